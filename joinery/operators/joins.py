@@ -8,9 +8,9 @@ catalogue promises:
 * the condition is always an equality of columns, so NULL keys never
   match, and inputs are aliased, so self-joins work;
 * every spelling of ``how`` that Spark accepts is accepted and passed on;
-* an equi-join salts its hot keys (see ``operators.skew``) unless
-  ``skew=False``; semi and anti joins first reduce the right side to its
-  distinct keys, since only existence matters;
+* an equi-join salts its hot keys (see ``operators.skew``) when it has
+  any, unless ``skew_safe=False``; semi and anti joins first reduce the
+  right side to its distinct keys, since only existence matters;
 * a cross join needs no condition and rejects one; its right side is
   broadcast only after a row count proves it small.
 """
@@ -90,6 +90,8 @@ def join(left: DataFrame, right: DataFrame, on: On = None, how: str = "inner", *
 
     if skew_safe:
         hot, most = skew.settings(left.sparkSession, hot_rows, max_hot_keys)
+        skew_safe = skew.has_hot_keys(left, rin, pairs, kind, hot)
+    if skew_safe:
         salted = skew.salt_inputs(left, rin, pairs, kind, hot, most)
         lin, rin, pad_filter = salted.left, salted.right, salted.pad_filter
     else:

@@ -27,6 +27,14 @@ Semi and anti joins only ask whether a key exists on the right, so their
 right side is reduced to distinct keys first, which removes its skew; only
 the left side is then split.
 
+When no key is hot, none of this is needed: ``has_hot_keys`` runs the
+statistics once as a small job (its answer is cached per pair of inputs) and
+the join then takes Spark's plain plan.  A stale cached answer never changes
+the rows, since both plans are exact; it only decides which one runs.
+Whenever salting is used,
+the statistics it relies on are recomputed inside the join's own plan, so
+they always describe the data being joined.
+
 Salts come from ``monotonically_increasing_id``, computed right after the
 input's own plan.  For a file scan, that number depends only on the split
 and the row's position in it, so a recomputed task deals its rows exactly as
@@ -40,7 +48,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from joinery.kinds import KEEPS_LEFT, KEEPS_RIGHT, ONE_SIDED
+from joinery.kinds import KEEPS_LEFT, KEEPS_RIGHT, LEFT_ANTI, ONE_SIDED
 from joinery.session import (
     DEFAULT_HOT_KEY_ROWS,
     DEFAULT_MAX_HOT_KEYS,
@@ -80,15 +88,25 @@ def _knames(n: int) -> list[str]:
     return [f"_jn_k{i}" for i in range(n)]
 
 
-def _keys_of(df: DataFrame, cols: list[str], in_left: bool) -> DataFrame:
+def _keys_of(df: DataFrame, cols: list[str], in_left: bool, keep_nulls: bool = False) -> DataFrame:
     names = _knames(len(cols))
-    not_null = _all([F.col(_q(c)).isNotNull() for c in cols])
+    if not keep_nulls:
+        df = df.where(_all([F.col(_q(c)).isNotNull() for c in cols]))
     one, zero = F.lit(1).cast("long"), F.lit(0).cast("long")
-    return df.where(not_null).select(*[F.col(_q(c)).alias(k) for c, k in zip(cols, names)],
+    return df.select(*[F.col(_q(c)).alias(k) for c, k in zip(cols, names)],
                                      (one if in_left else zero).alias(_NA),
                                      (zero if in_left else one).alias(_NB))
 
 
+def _key_stats(left: DataFrame, right: DataFrame, pairs: list[tuple[str, str]], kind: str,
+               null_groups: bool = False) -> DataFrame:
+    names = _knames(len(pairs))
+    keys = _keys_of(left, [lk for lk, _ in pairs], True, null_groups and kind in KEEPS_LEFT + (LEFT_ANTI,))
+    if kind not in ONE_SIDED:
+        keys = keys.unionAll(_keys_of(right, [rk for _, rk in pairs], False, null_groups and kind in KEEPS_RIGHT))
+    return keys.groupBy(*names).agg(F.sum(_NA).alias(_NA), F.sum(_NB).alias(_NB))
+
+
 def hot_keys(left: DataFrame, right: DataFrame, pairs: list[tuple[str, str]], kind: str,
              hot_rows: int, max_hot_keys: int) -> DataFrame:
     """The bounded table of hot keys with their row counts and fan-out.
@@ -100,10 +118,7 @@ def hot_keys(left: DataFrame, right: DataFrame, pairs: list[tuple[str, str]], ki
     both sides).
     """
     names = _knames(len(pairs))
-    keys = _keys_of(left, [lk for lk, _ in pairs], True)
-    if kind not in ONE_SIDED:
-        keys = keys.unionAll(_keys_of(right, [rk for _, rk in pairs], False))
-    stats = keys.groupBy(*names).agg(F.sum(_NA).alias(_NA), F.sum(_NB).alias(_NB))
+    stats = _key_stats(left, right, pairs, kind)
     big = F.greatest(F.col(_NA), F.col(_NB))
     hot = (stats.where(big >= F.lit(hot_rows))
                 .orderBy(big.desc(), *[F.col(k).asc() for k in names])
@@ -114,6 +129,29 @@ def hot_keys(left: DataFrame, right: DataFrame, pairs: list[tuple[str, str]], ki
                       ((F.col(_NA) > 0) & (F.col(_NB) > 0)).alias(BOTH))
 
 
+_HOT_CHECKS: dict[tuple, bool] = {}
+_HOT_CHECKS_KEPT = 512
+
+
+def has_hot_keys(left: DataFrame, right: DataFrame, pairs: list[tuple[str, str]], kind: str,
+                 hot_rows: int) -> bool:
+    """Whether any key reaches ``hot_rows`` rows on either side (left only,
+    for semi and anti joins).  NULL keys count as one group on a side whose
+    unmatched rows the join keeps, since they too would meet in one task.
+    Runs one aggregation of the key columns; the answer is remembered for
+    the same inputs, keys and threshold."""
+    one_sided = kind in ONE_SIDED
+    cache_key = (id(left.sparkSession), left.semanticHash(), None if one_sided else right.semanticHash(),
+                 tuple(pairs), one_sided, hot_rows)
+    if cache_key not in _HOT_CHECKS:
+        if len(_HOT_CHECKS) >= _HOT_CHECKS_KEPT:
+            _HOT_CHECKS.pop(next(iter(_HOT_CHECKS)))
+        stats = _key_stats(left, right, pairs, kind, null_groups=True)
+        big = F.greatest(F.col(_NA), F.col(_NB))
+        _HOT_CHECKS[cache_key] = bool(stats.where(big >= F.lit(hot_rows)).take(1))
+    return _HOT_CHECKS[cache_key]
+
+
 def _tag(df: DataFrame, keys: list[str], hot: DataFrame, is_left: bool, keep_both: bool) -> DataFrame:
     """Add the salt column (exploding replicated rows) to one join input."""
     names = _knames(len(keys))

@@ -5,8 +5,8 @@ text and hands it to ``spark.sql``, so Catalyst parses, optimises and plans
 it like any user query.  For equi-joins, the inputs are first salted as in
 ``operators.skew`` and registered as helper views, and the statement joins
 on ``key`` *and* the salt column; an outer join adds a ``WHERE`` that drops
-the spurious padded rows salting can create.  ``skew_safe=False`` gives the
-plain statement over the original views.
+the spurious padded rows salting can create.  Without hot keys, or with
+``skew_safe=False``, the statement is the plain one over the original views.
 """
 
 from __future__ import annotations
@@ -57,13 +57,17 @@ def _prepare(spark, left_view, right_view, on, kind, skew_safe, hot_rows, max_ho
     if distinct_right:
         keys = ", ".join(ident(rk) for _, rk in pairs)
         right = spark.sql(f"SELECT DISTINCT {keys} FROM {ident(right_view)}")
+    if skew_safe:
+        hot, _ = skew.settings(spark, hot_rows, max_hot_keys)
+        skew_safe = skew.has_hot_keys(left, right, pairs, kind, hot)
     if skew_safe:
         lname, rname, drop_pads = _salted_views(spark, left, right, pairs, kind, hot_rows, max_hot_keys)
-        return left, spark.table(right_view), pairs, ident(lname), ident(rname), drop_pads
+        return left, spark.table(right_view), pairs, ident(lname), ident(rname), drop_pads, True
     if distinct_right:
         keys = ", ".join(ident(rk) for _, rk in pairs)
-        return left, spark.table(right_view), pairs, ident(left_view), f"(SELECT DISTINCT {keys} FROM {ident(right_view)})", False
-    return left, right, pairs, ident(left_view), ident(right_view), False
+        distinct = f"(SELECT DISTINCT {keys} FROM {ident(right_view)})"
+        return left, spark.table(right_view), pairs, ident(left_view), distinct, False, False
+    return left, right, pairs, ident(left_view), ident(right_view), False, False
 
 
 def sql_join(spark: SparkSession, left_view: str, right_view: str, on, keywords: str = "INNER", *,
@@ -83,15 +87,15 @@ def sql_join(spark: SparkSession, left_view: str, right_view: str, on, keywords:
         return sql_cross_join(spark, left_view, right_view, suffixes=suffixes, prefixes=prefixes,
                               max_broadcast_rows=max_broadcast_rows)
     one_sided = kind in ONE_SIDED
-    left, right, pairs, lsrc, rsrc, drop_pads = _prepare(spark, left_view, right_view, on, kind, skew_safe,
-                                                         hot_rows, max_hot_keys, one_sided)
+    left, right, pairs, lsrc, rsrc, drop_pads, salted = _prepare(spark, left_view, right_view, on, kind, skew_safe,
+                                                                 hot_rows, max_hot_keys, one_sided)
     if one_sided:
         cols = ", ".join(f"A.{ident(c)}" for c in left.columns)
     else:
         lnames, rnames = output_names(left.columns, right.columns, suffixes, prefixes)
         cols = ", ".join([f"A.{ident(c)} AS {ident(n)}" for c, n in zip(left.columns, lnames)]
                          + [f"B.{ident(c)} AS {ident(n)}" for c, n in zip(right.columns, rnames)])
-    text = (f"SELECT {cols}\nFROM {lsrc} A\n{kw} JOIN {rsrc} B\nON {_on_clause(pairs, skew_safe)}"
+    text = (f"SELECT {cols}\nFROM {lsrc} A\n{kw} JOIN {rsrc} B\nON {_on_clause(pairs, salted)}"
             + _pad_where(drop_pads))
     return spark.sql(text)
 
@@ -119,11 +123,11 @@ def anti_via_left_join(spark: SparkSession, left_view: str, right_view: str, on,
     could be NULL in a matched row.  B is read as its distinct keys, which
     gives the same rows without first forming every matching pair.
     """
-    left, _, pairs, lsrc, rsrc, _ = _prepare(spark, left_view, right_view, on, LEFT_ANTI, skew_safe,
-                                             hot_rows, max_hot_keys, True)
+    left, _, pairs, lsrc, rsrc, _, salted = _prepare(spark, left_view, right_view, on, LEFT_ANTI, skew_safe,
+                                                     hot_rows, max_hot_keys, True)
     cols = ", ".join(f"A.{ident(c)}" for c in left.columns)
-    test = " AND ".join(f"B.{ident(rk)} IS NULL" for _, rk in pairs[:1])
-    return spark.sql(f"SELECT {cols}\nFROM {lsrc} A\nLEFT JOIN {rsrc} B\nON {_on_clause(pairs, skew_safe)}\n"
+    test = f"B.{ident(pairs[0][1])} IS NULL"
+    return spark.sql(f"SELECT {cols}\nFROM {lsrc} A\nLEFT JOIN {rsrc} B\nON {_on_clause(pairs, salted)}\n"
                      f"WHERE {test}")
 
 
@@ -134,11 +138,11 @@ def semi_via_exists(spark: SparkSession, left_view: str, right_view: str, on, *,
     ``SELECT A.* FROM A WHERE EXISTS (SELECT 1 FROM B WHERE B.k = A.k)``;
     Catalyst rewrites the subquery into a left semi join.
     """
-    left, _, pairs, lsrc, rsrc, _ = _prepare(spark, left_view, right_view, on, LEFT_SEMI, skew_safe,
-                                             hot_rows, max_hot_keys, True)
+    left, _, pairs, lsrc, rsrc, _, salted = _prepare(spark, left_view, right_view, on, LEFT_SEMI, skew_safe,
+                                                     hot_rows, max_hot_keys, True)
     cols = ", ".join(f"A.{ident(c)}" for c in left.columns)
     return spark.sql(f"SELECT {cols}\nFROM {lsrc} A\nWHERE EXISTS (SELECT 1 FROM {rsrc} B\n"
-                     f"              WHERE {_on_clause(pairs, skew_safe)})")
+                     f"              WHERE {_on_clause(pairs, salted)})")
 
 
 def cross_via_full_join(spark: SparkSession, left_view: str, right_view: str, *, suffixes=None, prefixes=None,
