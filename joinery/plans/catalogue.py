@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,6 +30,7 @@ from joinery.session import new_run_folder
 log = logging.getLogger("joinery")
 
 DATAFRAME, SPARK_SQL, STANDARD_SQL = "dataframe", "spark_sql", "standard_sql"
+CONCURRENT_WRITES = 4
 
 # (statement, style, kind, query) for the 17 statements of the catalogue.
 STATEMENTS: list[tuple[str, str, str, Callable[[SparkSession, str], DataFrame]]] = [
@@ -70,13 +72,20 @@ def join_catalogue(spark: SparkSession, base_dir: str) -> DataFrame:
     """
     run = new_run_folder(spark, "join_catalogue")
     S.register_sides(spark, base_dir)
-    rows = []
-    for name, style, kind, query in STATEMENTS:
+    statements = [(name, style, kind, query(spark, base_dir)) for name, style, kind, query in STATEMENTS]
+
+    def write(item):
+        name, style, kind, df = item
         folder = f"{run}/{name}"
-        query(spark, base_dir).write.mode("errorifexists").parquet(folder)
-        n = spark.read.parquet(folder).count()
+        df.write.mode("errorifexists").parquet(folder)
+        n = spark.read.parquet(folder).count()  # parquet footers answer this
         log.info("join_catalogue %s: %d rows in %s", name, n, folder)
-        rows.append((name, style, kind, n))
+        return name, style, kind, n
+
+    # The statements are independent Spark jobs; running a few at once
+    # keeps the cluster busy while one job waits on its last tasks.
+    with ThreadPoolExecutor(max_workers=CONCURRENT_WRITES) as pool:
+        rows = list(pool.map(write, statements))
     report = spark.createDataFrame(rows, REPORT_SCHEMA)
     report.coalesce(1).write.mode("errorifexists").parquet(f"{run}/_report")
     return spark.read.parquet(f"{run}/_report")

@@ -26,16 +26,29 @@ class DeclaredRead:
     violation: Column    # true for a row that breaks the declared schema
     source: DataFrame
 
+    rejects_folder: str | None = None
+
     def write_rejects(self, folder: str) -> str:
         """Write the rejected rows to ``folder`` (a new folder) and return it."""
         self.rejects.write.mode("errorifexists").parquet(folder)
+        self.rejects_folder = folder
         return folder
 
     def counts(self) -> dict[str, int]:
-        """Returned and rejected row counts, from one aggregation of the source."""
-        row = self.source.agg(F.count(F.lit(1)).alias("total"),
-                              F.count_if(self.violation).alias("rejected")).first()
-        total, rejected = int(row["total"]), int(row["rejected"])
+        """Returned and rejected row counts.
+
+        The total is a row count of the source, which parquet answers from
+        file footers; the rejected count comes from the written rejects
+        when they exist, else from one aggregation of the source.
+        """
+        spark = self.source.sparkSession
+        if self.rejects_folder is not None:
+            total = self.source.count()
+            rejected = spark.read.parquet(self.rejects_folder).count()
+        else:
+            row = self.source.agg(F.count(F.lit(1)).alias("total"),
+                                  F.count_if(self.violation).alias("rejected")).first()
+            total, rejected = int(row["total"]), int(row["rejected"])
         return {"returned": total - rejected, "rejected": rejected}
 
 
