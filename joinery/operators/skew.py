@@ -4,12 +4,15 @@ A shuffle join sends every row of a key to one task.  When one key holds a
 large share of a table (a catch-all account, a default value, NULL), that
 task does most of the work.  This module spreads such keys:
 
-1. **Statistics.**  Each side is aggregated by key (partial aggregation runs
-   map-side, so only one row per key and task is shuffled).  Keys with at
-   least ``hot_rows`` rows on either side are *hot*; the largest
-   ``max_hot_keys`` of them form a table whose size is bounded by that
-   limit, so it can be broadcast.  Keys beyond the limit stay on the plain
-   shuffle path, which is exact, only slower.
+1. **Statistics.**  A seeded sample of the key columns names the keys that
+   may be hot (``hot_candidates``, a bounded list kept on the driver).
+   Inside the join's plan those candidates are then counted exactly on
+   both sides: a broadcast semi join keeps only their rows, map-side, so
+   the count shuffles almost nothing.  Keys with at least ``hot_rows``
+   rows on either side are *hot*; at most ``max_hot_keys`` of them form a
+   table whose size is bounded by that limit, so it can be broadcast.  Keys
+   beyond the limit, or missed by the sample, stay on the plain shuffle
+   path, which is exact, only slower.
 2. **Salting.**  Every row gets a salt and the join runs on ``(key, salt)``.
    Cold keys have salt 0, so they shuffle exactly as before.  For a hot key,
    the side with more rows is *split*: its rows are dealt round-robin over
@@ -27,13 +30,12 @@ Semi and anti joins only ask whether a key exists on the right, so their
 right side is reduced to distinct keys first, which removes its skew; only
 the left side is then split.
 
-When no key is hot, none of this is needed: ``has_hot_keys`` runs the
-statistics once as a small job (its answer is cached per pair of inputs) and
-the join then takes Spark's plain plan.  A stale cached answer never changes
-the rows, since both plans are exact; it only decides which one runs.
-Whenever salting is used,
-the statistics it relies on are recomputed inside the join's own plan, so
-they always describe the data being joined.
+When the sample finds no candidate, none of this is needed and the join
+takes Spark's plain plan.  A stale cached list of candidates never changes
+the rows, since both plans are exact; it only decides which one runs and
+which keys are counted.  The counts that salting relies on (which side to
+split, how far, whether both sides have rows) are always computed inside
+the join's own plan, so they describe the data being joined.
 
 Salts come from ``monotonically_increasing_id``, computed right after the
 input's own plan.  For a file scan, that number depends only on the split
@@ -47,6 +49,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from joinery.kinds import KEEPS_LEFT, KEEPS_RIGHT, LEFT_ANTI, ONE_SIDED
 from joinery.session import (
@@ -64,6 +67,9 @@ NULL_SPREAD = 256
 # Upper bound on the fan-out of one hot key.
 MAX_FAN = 4096
 
+# Expected sample hits of a key with exactly hot_rows rows (see hot_candidates).
+SAMPLE_HITS = 64
+
 _NA, _NB, _FAN, _SPLIT_LEFT = "_jn_na", "_jn_nb", "_jn_fan", "_jn_split_left"
 
 
@@ -94,64 +100,109 @@ def _keys_of(df: DataFrame, cols: list[str], in_left: bool, keep_nulls: bool = F
         df = df.where(_all([F.col(_q(c)).isNotNull() for c in cols]))
     one, zero = F.lit(1).cast("long"), F.lit(0).cast("long")
     return df.select(*[F.col(_q(c)).alias(k) for c, k in zip(cols, names)],
-                                     (one if in_left else zero).alias(_NA),
-                                     (zero if in_left else one).alias(_NB))
+                     (one if in_left else zero).alias(_NA),
+                     (zero if in_left else one).alias(_NB))
 
 
-def _key_stats(left: DataFrame, right: DataFrame, pairs: list[tuple[str, str]], kind: str,
-               null_groups: bool = False) -> DataFrame:
-    names = _knames(len(pairs))
-    keys = _keys_of(left, [lk for lk, _ in pairs], True, null_groups and kind in KEEPS_LEFT + (LEFT_ANTI,))
-    if kind not in ONE_SIDED:
-        keys = keys.unionAll(_keys_of(right, [rk for _, rk in pairs], False, null_groups and kind in KEEPS_RIGHT))
-    return keys.groupBy(*names).agg(F.sum(_NA).alias(_NA), F.sum(_NB).alias(_NB))
+def _counts(left_keys: DataFrame, right_keys: DataFrame | None, n: int) -> DataFrame:
+    keys = left_keys if right_keys is None else left_keys.unionAll(right_keys)
+    return keys.groupBy(*_knames(n)).agg(F.sum(_NA).alias(_NA), F.sum(_NB).alias(_NB))
+
+
+@dataclass(frozen=True)
+class Candidates:
+    """Keys that may be hot, found on a sample; bounded by ``max_hot_keys``."""
+
+    keys: tuple[tuple, ...]   # non-NULL candidate keys
+    nulls: bool               # NULL keys are numerous on a side whose unmatched rows are kept
+
+    @property
+    def any(self) -> bool:
+        return bool(self.keys) or self.nulls
+
+
+_CANDIDATES: dict[tuple, Candidates] = {}
+_CANDIDATES_KEPT = 512
+
+
+def hot_candidates(left: DataFrame, right: DataFrame, pairs: list[tuple[str, str]], kind: str,
+                   hot_rows: int, max_hot_keys: int) -> Candidates:
+    """Keys that may reach ``hot_rows`` rows on either side, from a sample.
+
+    Each row is kept with probability ``SAMPLE_HITS / hot_rows`` (all rows
+    when that is 1 or more), so a key with ``hot_rows`` rows shows about
+    ``SAMPLE_HITS`` times and is flagged from half that.  Only key columns
+    are read and only sampled keys are shuffled.  A missed key is joined on
+    the plain path, which is exact; a key flagged by chance is counted
+    exactly later and dropped if it is not hot.  NULL keys count as one
+    group on a side whose unmatched rows the join keeps.  The answer is
+    cached for the same inputs, keys, kind and settings.
+    """
+    one_sided = kind in ONE_SIDED
+    cache_key = (id(left.sparkSession), left.semanticHash(), None if one_sided else right.semanticHash(),
+                 tuple(pairs), kind, hot_rows, max_hot_keys)
+    if cache_key in _CANDIDATES:
+        return _CANDIDATES[cache_key]
+    fraction = SAMPLE_HITS / hot_rows
+    flag = hot_rows if fraction >= 1 else SAMPLE_HITS // 2
+
+    def sampled(df: DataFrame, cols: list[str], in_left: bool, keep_nulls: bool, seed: int) -> DataFrame:
+        keys = _keys_of(df, cols, in_left, keep_nulls)
+        return keys if fraction >= 1 else keys.sample(fraction=fraction, seed=seed)
+
+    n = len(pairs)
+    lk = sampled(left, [lk for lk, _ in pairs], True, kind in KEEPS_LEFT + (LEFT_ANTI,), 17)
+    rk = None if one_sided else sampled(right, [rk for _, rk in pairs], False, kind in KEEPS_RIGHT, 29)
+    counts = _counts(lk, rk, n)
+    big = F.greatest(F.col(_NA), F.col(_NB))
+    rows = (counts.where(big >= F.lit(flag))
+                  .orderBy(big.desc())
+                  .limit(max_hot_keys + 1)
+                  .collect())
+    keys = tuple(tuple(r[k] for k in _knames(n)) for r in rows)
+    found = Candidates(tuple(k for k in keys if None not in k)[:max_hot_keys], any(None in k for k in keys))
+    if len(_CANDIDATES) >= _CANDIDATES_KEPT:
+        _CANDIDATES.pop(next(iter(_CANDIDATES)))
+    _CANDIDATES[cache_key] = found
+    return found
+
+
+def _only_candidates(df: DataFrame, cols: list[str], cands: DataFrame) -> DataFrame:
+    cond = _all([F.col(_q(c)) == F.col(k) for c, k in zip(cols, _knames(len(cols)))])
+    return df.join(F.broadcast(cands), cond, "left_semi")
 
 
 def hot_keys(left: DataFrame, right: DataFrame, pairs: list[tuple[str, str]], kind: str,
-             hot_rows: int, max_hot_keys: int) -> DataFrame:
-    """The bounded table of hot keys with their row counts and fan-out.
-
-    Both sides' keys are counted in one aggregation over their union, so
-    the statistics cost a single shuffle of partial counts.  Columns:
-    ``_jn_k0..``, ``_jn_na``, ``_jn_nb``, ``_jn_fan``, ``_jn_split_left``
-    (the left side is the one split) and ``_jn_both`` (the key has rows on
-    both sides).
+             hot_rows: int, max_hot_keys: int, candidates: Candidates | None = None) -> DataFrame:
+    """The bounded table of hot keys with exact row counts and fan-out.
+
+    With ``candidates``, only rows whose key is a candidate are counted: a
+    broadcast semi join filters the key columns map-side, so the count
+    shuffles a few rows per candidate and task.  Without, every key is
+    counted.  Columns: ``_jn_k0..``, ``_jn_na``, ``_jn_nb``, ``_jn_fan``,
+    ``_jn_split_left`` (the left side is the one split) and ``_jn_both``
+    (the key has rows on both sides).
     """
     names = _knames(len(pairs))
-    stats = _key_stats(left, right, pairs, kind)
+    lcols, rcols = [lk for lk, _ in pairs], [rk for _, rk in pairs]
+    if candidates is not None:
+        spark = left.sparkSession
+        key_fields = [T.StructField(k, left.schema[c].dataType, True) for c, k in zip(lcols, names)]
+        cands = spark.createDataFrame(list(candidates.keys), T.StructType(key_fields))
+        left = _only_candidates(left, lcols, cands)
+        right = right if kind in ONE_SIDED else _only_candidates(right, rcols, cands)
+    counts = _counts(_keys_of(left, lcols, True), None if kind in ONE_SIDED else _keys_of(right, rcols, False),
+                     len(pairs))
     big = F.greatest(F.col(_NA), F.col(_NB))
-    hot = (stats.where(big >= F.lit(hot_rows))
-                .orderBy(big.desc(), *[F.col(k).asc() for k in names])
-                .limit(max_hot_keys))
+    hot = (counts.where(big >= F.lit(hot_rows))
+                 .orderBy(big.desc(), *[F.col(k).asc() for k in names])
+                 .limit(max_hot_keys))
     fan = F.least(F.lit(MAX_FAN), F.ceil(big / F.lit(hot_rows))).cast("int")
     split_left = F.lit(True) if kind in ONE_SIDED else (F.col(_NA) >= F.col(_NB))
     return hot.select(*names, _NA, _NB, fan.alias(_FAN), split_left.alias(_SPLIT_LEFT),
                       ((F.col(_NA) > 0) & (F.col(_NB) > 0)).alias(BOTH))
 
 
-_HOT_CHECKS: dict[tuple, bool] = {}
-_HOT_CHECKS_KEPT = 512
-
-
-def has_hot_keys(left: DataFrame, right: DataFrame, pairs: list[tuple[str, str]], kind: str,
-                 hot_rows: int) -> bool:
-    """Whether any key reaches ``hot_rows`` rows on either side (left only,
-    for semi and anti joins).  NULL keys count as one group on a side whose
-    unmatched rows the join keeps, since they too would meet in one task.
-    Runs one aggregation of the key columns; the answer is remembered for
-    the same inputs, keys and threshold."""
-    one_sided = kind in ONE_SIDED
-    cache_key = (id(left.sparkSession), left.semanticHash(), None if one_sided else right.semanticHash(),
-                 tuple(pairs), one_sided, hot_rows)
-    if cache_key not in _HOT_CHECKS:
-        if len(_HOT_CHECKS) >= _HOT_CHECKS_KEPT:
-            _HOT_CHECKS.pop(next(iter(_HOT_CHECKS)))
-        stats = _key_stats(left, right, pairs, kind, null_groups=True)
-        big = F.greatest(F.col(_NA), F.col(_NB))
-        _HOT_CHECKS[cache_key] = bool(stats.where(big >= F.lit(hot_rows)).take(1))
-    return _HOT_CHECKS[cache_key]
-
-
 def _tag(df: DataFrame, keys: list[str], hot: DataFrame, is_left: bool, keep_both: bool) -> DataFrame:
     """Add the salt column (exploding replicated rows) to one join input."""
     names = _knames(len(keys))
@@ -173,13 +224,13 @@ def _tag(df: DataFrame, keys: list[str], hot: DataFrame, is_left: bool, keep_bot
 
 
 def salt_inputs(left: DataFrame, right: DataFrame, pairs: list[tuple[str, str]], kind: str,
-                hot_rows: int, max_hot_keys: int) -> Salted:
+                hot_rows: int, max_hot_keys: int, candidates: Candidates | None = None) -> Salted:
     """Salt both inputs of an equi-join of the given kind.
 
     ``right`` must already be reduced to its distinct keys for semi and
     anti joins.  The result joins on the key pairs plus ``SALT = SALT``.
     """
-    hot = hot_keys(left, right, pairs, kind, hot_rows, max_hot_keys)
+    hot = hot_keys(left, right, pairs, kind, hot_rows, max_hot_keys, candidates)
     outer = kind in KEEPS_LEFT or kind in KEEPS_RIGHT
     lt = _tag(left, [lk for lk, _ in pairs], hot, True, outer)
     rt = _tag(right, [rk for _, rk in pairs], hot, False, outer)

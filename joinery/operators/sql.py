@@ -27,9 +27,8 @@ def ident(name: str) -> str:
 
 
 def _salted_views(spark: SparkSession, left: DataFrame, right: DataFrame, pairs, kind: str,
-                  hot_rows: int | None, max_hot_keys: int | None) -> tuple[str, str, bool]:
-    hot, most = skew.settings(spark, hot_rows, max_hot_keys)
-    salted = skew.salt_inputs(left, right, pairs, kind, hot, most)
+                  hot: int, most: int, candidates) -> tuple[str, str, bool]:
+    salted = skew.salt_inputs(left, right, pairs, kind, hot, most, candidates)
     token = uuid.uuid4().hex[:10]
     lname, rname = f"_jn_salted_l_{token}", f"_jn_salted_r_{token}"
     salted.left.createOrReplaceTempView(lname)
@@ -58,10 +57,11 @@ def _prepare(spark, left_view, right_view, on, kind, skew_safe, hot_rows, max_ho
         keys = ", ".join(ident(rk) for _, rk in pairs)
         right = spark.sql(f"SELECT DISTINCT {keys} FROM {ident(right_view)}")
     if skew_safe:
-        hot, _ = skew.settings(spark, hot_rows, max_hot_keys)
-        skew_safe = skew.has_hot_keys(left, right, pairs, kind, hot)
+        hot, most = skew.settings(spark, hot_rows, max_hot_keys)
+        candidates = skew.hot_candidates(left, right, pairs, kind, hot, most)
+        skew_safe = candidates.any
     if skew_safe:
-        lname, rname, drop_pads = _salted_views(spark, left, right, pairs, kind, hot_rows, max_hot_keys)
+        lname, rname, drop_pads = _salted_views(spark, left, right, pairs, kind, hot, most, candidates)
         return left, spark.table(right_view), pairs, ident(lname), ident(rname), drop_pads, True
     if distinct_right:
         keys = ", ".join(ident(rk) for _, rk in pairs)

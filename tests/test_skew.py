@@ -85,3 +85,17 @@ def test_multi_column_keys(spark):
     got = Counter(tuple(r) for r in join(left, right, ["s", "k"], "left", hot_rows=1).collect())
     assert got == Counter([("a", 1, "p", "a", 1, "x"), ("a", 1, "s", "a", 1, "x"),
                            ("a", 2, "q", None, None, None), ("b", 1, "r", None, None, None)])
+
+
+def test_sampled_candidates_find_the_hot_key_and_stay_exact(spark):
+    # 6000 rows of key 5, 100 rows each of 60 other keys, 400 NULL keys.
+    lrows = [(5, f"h{i % 7}") for i in range(6000)] + [(k, "c") for k in range(100, 160) for _ in range(100)] \
+        + [(None, "n")] * 400
+    rrows = [(5, "r5"), (5, "r5"), (100, "r100"), (999, "r999")]
+    left, right = spark.createDataFrame(lrows, SCHEMA_L), spark.createDataFrame(rrows, SCHEMA_R)
+    cands = skew.hot_candidates(left, right, [("k", "k")], "full", 1000, 100)   # samples 6.4% of rows
+    assert (5,) in cands.keys and len(cands.keys) == 1 and not cands.nulls
+    got = Counter(tuple(r) for r in join(left, right, "k", "full", hot_rows=1000).collect())
+    assert got == Counter(brute_join(lrows, rrows, "full"))
+    hot = skew.hot_keys(left, right, [("k", "k")], "full", 1000, 100, cands).collect()
+    assert [(r["_jn_k0"], r["_jn_na"], r["_jn_nb"], r["_jn_fan"]) for r in hot] == [(5, 6000, 2, 6)]
