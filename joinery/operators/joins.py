@@ -91,7 +91,7 @@ def join(left: DataFrame, right: DataFrame, on: On = None, how: str = "inner", *
     if skew_safe:
         hot, most = skew.settings(left.sparkSession, hot_rows, max_hot_keys)
         candidates = skew.hot_candidates(left, rin, pairs, kind, hot, most)
-        skew_safe = candidates.any
+        skew_safe = candidates.any_for(kind)
     if skew_safe:
         salted = skew.salt_inputs(left, rin, pairs, kind, hot, most, candidates)
         lin, rin, pad_filter = salted.left, salted.right, salted.pad_filter

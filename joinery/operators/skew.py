@@ -114,11 +114,14 @@ class Candidates:
     """Keys that may be hot, found on a sample; bounded by ``max_hot_keys``."""
 
     keys: tuple[tuple, ...]   # non-NULL candidate keys
-    nulls: bool               # NULL keys are numerous on a side whose unmatched rows are kept
+    nulls_left: bool          # NULL keys are numerous on the left side
+    nulls_right: bool         # ... and on the right side
 
-    @property
-    def any(self) -> bool:
-        return bool(self.keys) or self.nulls
+    def any_for(self, kind: str) -> bool:
+        """Whether a join of this kind needs salting: a hot key, or many NULL
+        keys on a side whose unmatched rows it keeps."""
+        return (bool(self.keys) or (self.nulls_left and kind in KEEPS_LEFT + (LEFT_ANTI,))
+                or (self.nulls_right and kind in KEEPS_RIGHT))
 
 
 _CANDIDATES: dict[tuple, Candidates] = {}
@@ -134,13 +137,13 @@ def hot_candidates(left: DataFrame, right: DataFrame, pairs: list[tuple[str, str
     ``SAMPLE_HITS`` times and is flagged from half that.  Only key columns
     are read and only sampled keys are shuffled.  A missed key is joined on
     the plain path, which is exact; a key flagged by chance is counted
-    exactly later and dropped if it is not hot.  NULL keys count as one
-    group on a side whose unmatched rows the join keeps.  The answer is
-    cached for the same inputs, keys, kind and settings.
+    exactly later and dropped if it is not hot.  NULL keys form one group
+    per side.  The answer is cached for the same inputs, keys and settings,
+    and shared by all two-sided join kinds.
     """
     one_sided = kind in ONE_SIDED
     cache_key = (id(left.sparkSession), left.semanticHash(), None if one_sided else right.semanticHash(),
-                 tuple(pairs), kind, hot_rows, max_hot_keys)
+                 tuple(pairs), one_sided, hot_rows, max_hot_keys)
     if cache_key in _CANDIDATES:
         return _CANDIDATES[cache_key]
     fraction = SAMPLE_HITS / hot_rows
@@ -151,16 +154,18 @@ def hot_candidates(left: DataFrame, right: DataFrame, pairs: list[tuple[str, str
         return keys if fraction >= 1 else keys.sample(fraction=fraction, seed=seed)
 
     n = len(pairs)
-    lk = sampled(left, [lk for lk, _ in pairs], True, kind in KEEPS_LEFT + (LEFT_ANTI,), 17)
-    rk = None if one_sided else sampled(right, [rk for _, rk in pairs], False, kind in KEEPS_RIGHT, 29)
+    lk = sampled(left, [lk for lk, _ in pairs], True, True, 17)
+    rk = None if one_sided else sampled(right, [rk for _, rk in pairs], False, True, 29)
     counts = _counts(lk, rk, n)
-    big = F.greatest(F.col(_NA), F.col(_NB))
-    rows = (counts.where(big >= F.lit(flag))
-                  .orderBy(big.desc())
-                  .limit(max_hot_keys + 1)
+    rows = (counts.where(F.greatest(F.col(_NA), F.col(_NB)) >= F.lit(flag))
+                  .orderBy(F.greatest(F.col(_NA), F.col(_NB)).desc())
+                  .limit(max_hot_keys + 2)
                   .collect())
-    keys = tuple(tuple(r[k] for k in _knames(n)) for r in rows)
-    found = Candidates(tuple(k for k in keys if None not in k)[:max_hot_keys], any(None in k for k in keys))
+    keyed = [(tuple(r[k] for k in _knames(n)), r[_NA], r[_NB]) for r in rows]
+    # A key with a NULL in any column never matches: it only counts as the NULL group.
+    nulls_left = any(None in k and na >= flag for k, na, _ in keyed)
+    nulls_right = any(None in k and nb >= flag for k, _, nb in keyed)
+    found = Candidates(tuple(k for k, _, _ in keyed if None not in k)[:max_hot_keys], nulls_left, nulls_right)
     if len(_CANDIDATES) >= _CANDIDATES_KEPT:
         _CANDIDATES.pop(next(iter(_CANDIDATES)))
     _CANDIDATES[cache_key] = found
@@ -203,6 +208,17 @@ def hot_keys(left: DataFrame, right: DataFrame, pairs: list[tuple[str, str]], ki
                       ((F.col(_NA) > 0) & (F.col(_NB) > 0)).alias(BOTH))
 
 
+def hot_key_report(left: DataFrame, right: DataFrame, pairs: list[tuple[str, str]], hot_rows: int,
+                   max_hot_keys: int) -> DataFrame:
+    """The keys an equi-join of ``left`` and ``right`` would split: the key
+    columns (under the left names), rows per side, the fan-out and the side
+    that is split ('left' or 'right').  Every key is counted exactly."""
+    hot = hot_keys(left, right, pairs, "inner", hot_rows, max_hot_keys)
+    return hot.select(*[F.col(k).alias(lk) for k, (lk, _) in zip(_knames(len(pairs)), pairs)],
+                      F.col(_NA).alias("n_left"), F.col(_NB).alias("n_right"), F.col(_FAN).alias("fan"),
+                      F.when(F.col(_SPLIT_LEFT), F.lit("left")).otherwise(F.lit("right")).alias("split_side"))
+
+
 def _tag(df: DataFrame, keys: list[str], hot: DataFrame, is_left: bool, keep_both: bool) -> DataFrame:
     """Add the salt column (exploding replicated rows) to one join input."""
     names = _knames(len(keys))

@@ -59,7 +59,7 @@ def _prepare(spark, left_view, right_view, on, kind, skew_safe, hot_rows, max_ho
     if skew_safe:
         hot, most = skew.settings(spark, hot_rows, max_hot_keys)
         candidates = skew.hot_candidates(left, right, pairs, kind, hot, most)
-        skew_safe = candidates.any
+        skew_safe = candidates.any_for(kind)
     if skew_safe:
         lname, rname, drop_pads = _salted_views(spark, left, right, pairs, kind, hot, most, candidates)
         return left, spark.table(right_view), pairs, ident(lname), ident(rname), drop_pads, True

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from joinery import kinds
+from joinery.operators import skew
 from joinery.operators.joins import anti_join, pad
 from joinery.operators.profile import KEY, N_A, N_B, join_sizes, key_overlap, key_profile, rows_by_kind
 from joinery.plans.sides import SUFFIXES, sides
@@ -69,6 +70,17 @@ def approx_key_overlap(spark: SparkSession, base_dir: str) -> DataFrame:
     return ov.select(*[F.col(c).cast("double").alias(c) for c in ("keys_a", "keys_b", "keys_both", "keys_either")])
 
 
+def hot_join_keys(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The keys that the skew-aware join of side_a and side_b splits, at the
+    session's threshold (``joinery.skew.hotKeyRows``): rows on each side,
+    how many salts the key is dealt over and which side is split."""
+    a, b, _ = sides(spark, base_dir)
+    hot_rows, most = skew.settings(spark, None, None)
+    report = skew.hot_key_report(a, b, [("key", "key")], hot_rows, most)
+    return report.select("key", F.col("n_left").alias("n_a"), F.col("n_right").alias("n_b"), "fan",
+                         F.when(F.col("split_side") == "left", F.lit("a")).otherwise(F.lit("b")).alias("split_side"))
+
+
 def unmatched_both_sides(spark: SparkSession, base_dir: str) -> DataFrame:
     """The padded rows of the full join: unmatched A rows, then unmatched B rows.
 
@@ -122,3 +134,7 @@ SELECT a.key AS key_a, a.col1_a, a.col2_a, a.loaded_at AS loaded_at_a,
        b.key AS key_b, b.col1_b, b.col2_b, b.loaded_at AS loaded_at_b
 FROM side_a a FULL JOIN side_b b ON a.key = b.key
 WHERE a.key IS NULL OR b.key IS NULL OR NOT (a.key = b.key)"""
+HOT_KEYS_AT_DEFAULT_THRESHOLD_SQL = _PROFILE + """
+SELECT key, n_a, n_b, CAST(least(4096, ceil(greatest(n_a, n_b) / 1000000)) AS INTEGER) AS fan,
+       CASE WHEN n_a >= n_b THEN 'a' ELSE 'b' END AS split_side
+FROM p WHERE key IS NOT NULL AND greatest(n_a, n_b) >= 1000000"""

@@ -55,6 +55,7 @@ CASES = [
     (reports.approx_join_sizes, reports.JOIN_SIZES_SQL),
     (reports.approx_key_overlap, reports.KEY_OVERLAP_SQL),
     (reports.unmatched_both_sides, reports.UNMATCHED_ROWS_SQL),
+    (reports.hot_join_keys, reports.HOT_KEYS_AT_DEFAULT_THRESHOLD_SQL),
     (catalogue.join_catalogue, catalogue.STATEMENT_SIZES_SQL),
     (catalogue.join_forms_agree, catalogue.FORMS_PER_KIND_SQL),
     (catalogue.join_identity_checks, catalogue.OUTER_JOIN_IDENTITIES_SQL),

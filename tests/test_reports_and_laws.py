@@ -50,3 +50,18 @@ def test_stream_stream_outer_join_keeps_every_input_row(spark, sf_small):
     # Rows still inside the watermark horizon may remain in state; all others appear.
     a_out = out.where(F.col("loaded_at_a").isNotNull()).select("key_a", "col1_a", "col2_a", "loaded_at_a").distinct()
     assert a_out.count() <= a.distinct().count()
+
+
+def test_hot_join_keys_at_a_low_threshold(spark, sf_small):
+    spark.conf.set("joinery.skew.hotKeyRows", "50")
+    try:
+        got = {r["key"]: r for r in reports.hot_join_keys(spark, sf_small).collect()}
+    finally:
+        spark.conf.unset("joinery.skew.hotKeyRows")
+    profile = reports.join_key_profile(spark, sf_small).where("key IS NOT NULL").collect()
+    want = {r["key"]: r for r in profile if max(r["n_a"], r["n_b"]) >= 50}
+    assert set(got) == set(want) and 100 in got
+    for k, r in got.items():
+        big = max(want[k]["n_a"], want[k]["n_b"])
+        assert (r["n_a"], r["n_b"]) == (want[k]["n_a"], want[k]["n_b"])
+        assert r["fan"] == -(-big // 50) and r["split_side"] == ("a" if r["n_a"] >= r["n_b"] else "b")

@@ -74,6 +74,8 @@ def test_null_keys_are_spread(spark):
     rows = [(None, "n")] * 500 + [(1, "x")]
     left = spark.createDataFrame(rows, SCHEMA_L)
     right = spark.createDataFrame([(1, "y")], SCHEMA_R)
+    cands = skew.hot_candidates(left, right, [("k", "k")], "left", 100, 10)
+    assert cands.keys == () and cands.nulls_left and cands.any_for("left") and not cands.any_for("inner")
     salted = skew.salt_inputs(left, right, [("k", "k")], "left", hot_rows=10**6, max_hot_keys=10)
     assert salted.left.where(F.col("k").isNull()).select(skew.SALT).distinct().count() > 100
     assert join(left, right, "k", "left").count() == 501
@@ -94,7 +96,7 @@ def test_sampled_candidates_find_the_hot_key_and_stay_exact(spark):
     rrows = [(5, "r5"), (5, "r5"), (100, "r100"), (999, "r999")]
     left, right = spark.createDataFrame(lrows, SCHEMA_L), spark.createDataFrame(rrows, SCHEMA_R)
     cands = skew.hot_candidates(left, right, [("k", "k")], "full", 1000, 100)   # samples 6.4% of rows
-    assert (5,) in cands.keys and len(cands.keys) == 1 and not cands.nulls
+    assert cands.keys == ((5,),) and not cands.nulls_left and not cands.nulls_right
     got = Counter(tuple(r) for r in join(left, right, "k", "full", hot_rows=1000).collect())
     assert got == Counter(brute_join(lrows, rrows, "full"))
     hot = skew.hot_keys(left, right, [("k", "k")], "full", 1000, 100, cands).collect()
