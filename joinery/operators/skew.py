@@ -37,10 +37,11 @@ which keys are counted.  The counts that salting relies on (which side to
 split, how far, whether both sides have rows) are always computed inside
 the join's own plan, so they describe the data being joined.
 
-Salts come from ``monotonically_increasing_id``, computed right after the
-input's own plan.  For a file scan, that number depends only on the split
-and the row's position in it, so a recomputed task deals its rows exactly as
-the lost one did.
+Salts of split rows and NULL-key rows are dealt round-robin by position
+(``monotonically_increasing_id``).  Each input is first sorted within its
+partitions by row hash and content, so positions depend only on a
+partition's contents, never on the order a shuffle delivered them: a task
+recomputed after an executor is lost deals every row the same salt.
 """
 
 from __future__ import annotations
@@ -219,10 +220,34 @@ def hot_key_report(left: DataFrame, right: DataFrame, pairs: list[tuple[str, str
                       F.when(F.col(_SPLIT_LEFT), F.lit("left")).otherwise(F.lit("right")).alias("split_side"))
 
 
+def _orderable(dt: T.DataType) -> bool:
+    if isinstance(dt, T.MapType):
+        return False
+    if isinstance(dt, T.ArrayType):
+        return _orderable(dt.elementType)
+    if isinstance(dt, T.StructType):
+        return all(_orderable(f.dataType) for f in dt.fields)
+    return True
+
+
+def _fixed_order(df: DataFrame) -> DataFrame:
+    """Sort each partition by a row hash, then by the row itself.
+
+    Salts are dealt by position in the partition.  A file scan reproduces
+    its order when a lost task is recomputed, but the output of a shuffle
+    arrives in any order; after this local sort, equal contents give equal
+    positions (rows that tie are identical), so a recomputed task deals
+    every row the same salt as before.
+    """
+    cols = [F.col(_q(f.name)) for f in df.schema.fields if _orderable(f.dataType)]
+    return df.sortWithinPartitions(F.xxhash64(*cols), *cols) if cols else df
+
+
 def _tag(df: DataFrame, keys: list[str], hot: DataFrame, is_left: bool, keep_both: bool) -> DataFrame:
     """Add the salt column (exploding replicated rows) to one join input."""
     names = _knames(len(keys))
     cols = df.columns
+    df = _fixed_order(df)
     cond = _all([F.col(_q(c)) == F.col(k) for c, k in zip(keys, names)])
     tagged = df.join(F.broadcast(hot), cond, "left")
     is_hot = F.col(_FAN).isNotNull()

@@ -101,3 +101,13 @@ def test_sampled_candidates_find_the_hot_key_and_stay_exact(spark):
     assert got == Counter(brute_join(lrows, rrows, "full"))
     hot = skew.hot_keys(left, right, [("k", "k")], "full", 1000, 100, cands).collect()
     assert [(r["_jn_k0"], r["_jn_na"], r["_jn_nb"], r["_jn_fan"]) for r in hot] == [(5, 6000, 2, 6)]
+
+
+def test_salts_do_not_depend_on_shuffle_order(spark):
+    lrows, rrows = CASES["hot_left"]
+    left = spark.createDataFrame(lrows, SCHEMA_L).repartition(5, "v")  # rows arrive in shuffle order
+    right = spark.createDataFrame(rrows, SCHEMA_R)
+    salted = skew.salt_inputs(left, right, [("k", "k")], "full", hot_rows=8, max_hot_keys=100)
+    first = Counter(tuple(r) for r in salted.left.collect())
+    second = Counter(tuple(r) for r in salted.left.collect())
+    assert first == second
