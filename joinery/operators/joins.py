@@ -22,7 +22,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from joinery.kinds import CROSS, KEEPS_LEFT, KEEPS_RIGHT, ONE_SIDED, kind_of_how
+from joinery.kinds import CROSS, ONE_SIDED, kind_of_how
 from joinery.operators import skew
 from joinery.session import DEFAULT_SMALL_SIDE_ROWS, SMALL_SIDE_ROWS_CONF, conf_int
 
@@ -157,7 +157,3 @@ def pad(df: DataFrame, other: DataFrame, df_first: bool, df_names=None, other_na
     nulls = [F.lit(None).cast(f.dataType).alias(n) for f, n in zip(other.schema.fields, other_names)]
     return df.select(*(mine + nulls if df_first else nulls + mine))
 
-
-def kind_keeps(kind: str) -> tuple[bool, bool]:
-    """Whether a join kind keeps unmatched left rows and unmatched right rows."""
-    return kind in KEEPS_LEFT, kind in KEEPS_RIGHT
