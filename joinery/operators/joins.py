@@ -29,7 +29,7 @@ from joinery.session import DEFAULT_SMALL_SIDE_ROWS, SMALL_SIDE_ROWS_CONF, conf_
 L_ALIAS = "_jn_l"
 R_ALIAS = "_jn_r"
 
-On = str | tuple[str, str] | Sequence[str | tuple[str, str]] | None
+On = str | tuple[str, str] | Sequence[str | tuple[str, str]] | Column | None
 
 
 def key_pairs(on: On, left: DataFrame, right: DataFrame) -> list[tuple[str, str]]:
@@ -77,6 +77,10 @@ def join(left: DataFrame, right: DataFrame, on: On = None, how: str = "inner", *
     list of them; it must be None for a cross join.  Two-sided results hold
     all left columns, then all right columns.  Semi and anti results hold
     the left columns only, under their own names.
+
+    ``on`` may also be any boolean ``Column`` over the two inputs, such as a
+    range condition; it is handed to Spark unchanged, without hot-key
+    salting, since it names no key to count.
     """
     kind = kind_of_how(how)
     if kind == CROSS:
@@ -84,6 +88,12 @@ def join(left: DataFrame, right: DataFrame, on: On = None, how: str = "inner", *
             raise ValueError("a cross join takes no condition; use an inner join instead")
         return cross_join(left, right, suffixes=suffixes, prefixes=prefixes,
                           max_broadcast_rows=max_broadcast_rows)
+    if isinstance(on, Column):
+        joined = left.join(right, on, how)
+        if kind in ONE_SIDED:
+            return joined
+        lnames, rnames = output_names(list(left.columns), list(right.columns), suffixes, prefixes)
+        return joined.toDF(*(lnames + rnames))
     pairs = key_pairs(on, left, right)
     left_cols, right_cols = list(left.columns), list(right.columns)
     rin = right.select(*[F.col(f"`{rk}`") for _, rk in pairs]).distinct() if kind in ONE_SIDED else right

@@ -100,3 +100,22 @@ def test_invalid_arguments_are_rejected(golden):
 def test_declared_not_null_is_enforced_for_python_rows(spark):
     with pytest.raises(Exception):
         from_rows(spark, [(None, "x", "y")], LEFT_SCHEMA).collect()
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "right", "full", "left_anti", "left_semi"])
+def test_column_conditions_pass_through(golden, how):
+    left, right = golden
+    got = bag(join(left, right, left["id"] < right["id"], how, suffixes=("_l", "_r")))
+    lw, rw = 3, 3
+    pairs = [(lr, rr) for lr in LEFT_ROWS for rr in RIGHT_ROWS if lr[0] < rr[0]]
+    if how == "left_semi":
+        want = [lr for lr in LEFT_ROWS if any(lr[0] < rr[0] for rr in RIGHT_ROWS)]
+    elif how == "left_anti":
+        want = [lr for lr in LEFT_ROWS if not any(lr[0] < rr[0] for rr in RIGHT_ROWS)]
+    else:
+        want = [tuple(lr) + tuple(rr) for lr, rr in pairs]
+        if how in ("left", "full"):
+            want += [tuple(lr) + (None,) * rw for lr in LEFT_ROWS if not any(lr[0] < rr[0] for rr in RIGHT_ROWS)]
+        if how in ("right", "full"):
+            want += [(None,) * lw + tuple(rr) for rr in RIGHT_ROWS if not any(lr[0] < rr[0] for lr in LEFT_ROWS)]
+    assert got == Counter(want)
