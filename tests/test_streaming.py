@@ -11,7 +11,7 @@ import pytest
 from fixtures import brute_join
 
 from joinery.sources.tables import LANDED_LINES_SCHEMA, SIDE_A_SCHEMA, SIDE_B_SCHEMA
-from joinery.streaming.joins import stream_static_join, stream_stream_inner
+from joinery.streaming.joins import prepare_static_side, stream_static_join, stream_stream_inner
 from joinery.streaming.lines import stream_typed_lines
 from joinery.streaming.runner import StreamOutput, read_output, read_stream, run, run_with_stop
 
@@ -54,11 +54,13 @@ def all_a_rows():
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
-def test_stream_static_join_equals_batch_join(spark, arrivals, tmp_path, how):
+@pytest.mark.parametrize("broadcast_rows", [None, 0])
+def test_stream_static_join_equals_batch_join(spark, arrivals, tmp_path, how, broadcast_rows):
     folder, static = arrivals
     out = StreamOutput(str(tmp_path / f"out_{how}"))
     stream = read_stream(spark, folder, SIDE_A_SCHEMA, "side_a_*.parquet", max_files_per_trigger=1)
-    joined = stream_static_join(stream, static, "key", how)
+    joined = stream_static_join(stream, static, "key", how, folder=str(tmp_path / "static"),
+                                max_broadcast_rows=broadcast_rows)
     run(joined, out)
     got = Counter(tuple(r) for r in read_output(spark, out, joined.schema).collect())
     assert got == Counter(brute_join(all_a_rows(), B_ROWS, how))
@@ -69,9 +71,11 @@ def test_restart_writes_each_row_once(spark, arrivals, tmp_path, stop_after):
     folder, static = arrivals
     out = StreamOutput(str(tmp_path / f"restart_{stop_after}"))
 
+    side = prepare_static_side(static, ["key"], str(tmp_path / "static"), max_broadcast_rows=0)
+
     def build():
         stream = read_stream(spark, folder, SIDE_A_SCHEMA, "side_a_*.parquet", max_files_per_trigger=1)
-        return stream_static_join(stream, static, "key", "inner")
+        return stream_static_join(stream, side, "key", "inner", prepared=True)
 
     run_with_stop(build, out, stop_after_batches=stop_after)
     got = Counter(tuple(r) for r in read_output(spark, out, build().schema).collect())
