@@ -22,10 +22,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from joinery.kinds import CROSS, ONE_SIDED, kind_of_how
+from joinery.kinds import CROSS, FULL, LEFT, ONE_SIDED, RIGHT, kind_of_how
 from joinery.operators import skew
 from joinery.session import DEFAULT_SMALL_SIDE_ROWS, SMALL_SIDE_ROWS_CONF, conf_int
 
+OUTER = (LEFT, RIGHT, FULL)
 L_ALIAS = "_jn_l"
 R_ALIAS = "_jn_r"
 
@@ -95,28 +96,38 @@ def join(left: DataFrame, right: DataFrame, on: On = None, how: str = "inner", *
         lnames, rnames = output_names(list(left.columns), list(right.columns), suffixes, prefixes)
         return joined.toDF(*(lnames + rnames))
     pairs = key_pairs(on, left, right)
-    left_cols, right_cols = list(left.columns), list(right.columns)
     rin = right.select(*[F.col(f"`{rk}`") for _, rk in pairs]).distinct() if kind in ONE_SIDED else right
-
+    salted = False
     if skew_safe:
         hot, most = skew.settings(left.sparkSession, hot_rows, max_hot_keys)
         candidates = skew.hot_candidates(left, rin, pairs, kind, hot, most)
-        skew_safe = candidates.any_for(kind)
-    if skew_safe:
-        salted = skew.salt_inputs(left, rin, pairs, kind, hot, most, candidates)
-        lin, rin, pad_filter = salted.left, salted.right, salted.pad_filter
-    else:
-        lin, pad_filter = left, False
-
+        salted = candidates.any_for(kind)
+    lin, pad_filter = left, False
+    if salted:
+        s = skew.salt_inputs(left, rin, pairs, kind, hot, most, candidates)
+        lin, rin, pad_filter = s.left, s.right, s.pad_filter
+    return finish_join(lin, rin, pairs, how, kind, salted, pad_filter, list(left.columns), list(right.columns),
+                       suffixes, prefixes)
+
+
+def finish_join(lin: DataFrame, rin: DataFrame, pairs: list[tuple[str, str]], how: str, kind: str,
+                salted: bool, pad_filter: bool, left_cols: list[str], right_cols: list[str],
+                suffixes=None, prefixes=None) -> DataFrame:
+    """Join prepared inputs on their keys (and salt) and shape the output.
+
+    ``lin`` and ``rin`` are the inputs after any salting (``rin`` holds only
+    distinct keys for semi and anti joins); ``left_cols`` and ``right_cols``
+    are the original columns, which the result keeps.
+    """
     lq, rq = lin.alias(L_ALIAS), rin.alias(R_ALIAS)
     conds = [col_of(L_ALIAS, lk) == col_of(R_ALIAS, rk) for lk, rk in pairs]
-    if skew_safe:
+    if salted:
         conds.append(col_of(L_ALIAS, skew.SALT) == col_of(R_ALIAS, skew.SALT))
     cond = conds[0]
     for c in conds[1:]:
         cond = cond & c
     joined = lq.join(rq, cond, how)
-    if pad_filter:
+    if pad_filter and kind in OUTER:
         joined = joined.where(~skew.spurious_pad(col_of(L_ALIAS, skew.SALT), col_of(R_ALIAS, skew.SALT),
                                                  col_of(L_ALIAS, skew.BOTH), col_of(R_ALIAS, skew.BOTH)))
     if kind in ONE_SIDED:

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from joinery.kinds import CROSS, LEFT_ANTI, LEFT_SEMI, ONE_SIDED, kind_of_keywords
 from joinery.operators import skew
-from joinery.operators.joins import key_pairs, output_names, pad, small_side_fits
+from joinery.operators.joins import OUTER, key_pairs, output_names, pad, small_side_fits
 from joinery.session import DEFAULT_SMALL_SIDE_ROWS, SMALL_SIDE_ROWS_CONF, conf_int
 
 
@@ -44,6 +44,7 @@ def _on_clause(pairs, salted: bool) -> str:
 
 
 def _pad_where(salted_outer: bool) -> str:
+    """The WHERE clause dropping padded rows that salting fabricated."""
     if not salted_outer:
         return ""
     s, b = ident(skew.SALT), ident(skew.BOTH)
@@ -70,6 +71,34 @@ def _prepare(spark, left_view, right_view, on, kind, skew_safe, hot_rows, max_ho
     return left, right, pairs, ident(left_view), ident(right_view), False, False
 
 
+def _two_sided_cols(left_cols, right_cols, suffixes, prefixes) -> str:
+    lnames, rnames = output_names(left_cols, right_cols, suffixes, prefixes)
+    return ", ".join([f"A.{ident(c)} AS {ident(n)}" for c, n in zip(left_cols, lnames)]
+                     + [f"B.{ident(c)} AS {ident(n)}" for c, n in zip(right_cols, rnames)])
+
+
+def _join_text(kw: str, kind: str, left_cols, right_cols, lsrc: str, rsrc: str, pairs, salted: bool,
+               drop_pads: bool, suffixes, prefixes) -> str:
+    if kind in ONE_SIDED:
+        cols = ", ".join(f"A.{ident(c)}" for c in left_cols)
+    else:
+        cols = _two_sided_cols(left_cols, right_cols, suffixes, prefixes)
+    return (f"SELECT {cols}\nFROM {lsrc} A\n{kw} JOIN {rsrc} B\nON {_on_clause(pairs, salted)}"
+            + _pad_where(drop_pads and kind in OUTER))
+
+
+def _anti_text(left_cols, lsrc, rsrc, pairs, salted) -> str:
+    cols = ", ".join(f"A.{ident(c)}" for c in left_cols)
+    return (f"SELECT {cols}\nFROM {lsrc} A\nLEFT JOIN {rsrc} B\nON {_on_clause(pairs, salted)}\n"
+            f"WHERE B.{ident(pairs[0][1])} IS NULL")
+
+
+def _semi_text(left_cols, lsrc, rsrc, pairs, salted) -> str:
+    cols = ", ".join(f"A.{ident(c)}" for c in left_cols)
+    return (f"SELECT {cols}\nFROM {lsrc} A\nWHERE EXISTS (SELECT 1 FROM {rsrc} B\n"
+            f"              WHERE {_on_clause(pairs, salted)})")
+
+
 def sql_join(spark: SparkSession, left_view: str, right_view: str, on, keywords: str = "INNER", *,
              suffixes=None, prefixes=None, skew_safe: bool = True, hot_rows: int | None = None,
              max_hot_keys: int | None = None, max_broadcast_rows: int | None = None) -> DataFrame:
@@ -86,18 +115,33 @@ def sql_join(spark: SparkSession, left_view: str, right_view: str, on, keywords:
             raise ValueError("a cross join takes no condition")
         return sql_cross_join(spark, left_view, right_view, suffixes=suffixes, prefixes=prefixes,
                               max_broadcast_rows=max_broadcast_rows)
-    one_sided = kind in ONE_SIDED
     left, right, pairs, lsrc, rsrc, drop_pads, salted = _prepare(spark, left_view, right_view, on, kind, skew_safe,
-                                                                 hot_rows, max_hot_keys, one_sided)
-    if one_sided:
-        cols = ", ".join(f"A.{ident(c)}" for c in left.columns)
-    else:
-        lnames, rnames = output_names(left.columns, right.columns, suffixes, prefixes)
-        cols = ", ".join([f"A.{ident(c)} AS {ident(n)}" for c, n in zip(left.columns, lnames)]
-                         + [f"B.{ident(c)} AS {ident(n)}" for c, n in zip(right.columns, rnames)])
-    text = (f"SELECT {cols}\nFROM {lsrc} A\n{kw} JOIN {rsrc} B\nON {_on_clause(pairs, salted)}"
-            + _pad_where(drop_pads))
-    return spark.sql(text)
+                                                                 hot_rows, max_hot_keys, kind in ONE_SIDED)
+    return spark.sql(_join_text(kw, kind, left.columns, right.columns, lsrc, rsrc, pairs, salted, drop_pads,
+                                suffixes, prefixes))
+
+
+def sql_join_pair(spark: SparkSession, pair, keywords: str = "INNER", *, suffixes=None, prefixes=None) -> DataFrame:
+    """``sql_join`` over a ``JoinPair``'s prepared sides, registered as views."""
+    kind = kind_of_keywords(keywords)
+    if kind == CROSS:
+        raise ValueError("a join pair has keys; use sql_cross_join for a cross join")
+    lname, rname, p = pair.views(kind)
+    kw = " ".join(keywords.upper().split())
+    return spark.sql(_join_text(kw, kind, pair.left.columns, pair.right.columns, ident(lname), ident(rname),
+                                pair.pairs, p.salted, p.pad_filter, suffixes, prefixes))
+
+
+def anti_via_left_join_pair(spark: SparkSession, pair) -> DataFrame:
+    """``anti_via_left_join`` over a ``JoinPair``'s prepared sides."""
+    lname, rname, p = pair.views(LEFT_ANTI)
+    return spark.sql(_anti_text(pair.left.columns, ident(lname), ident(rname), pair.pairs, p.salted))
+
+
+def semi_via_exists_pair(spark: SparkSession, pair) -> DataFrame:
+    """``semi_via_exists`` over a ``JoinPair``'s prepared sides."""
+    lname, rname, p = pair.views(LEFT_SEMI)
+    return spark.sql(_semi_text(pair.left.columns, ident(lname), ident(rname), pair.pairs, p.salted))
 
 
 def sql_cross_join(spark: SparkSession, left_view: str, right_view: str, *, suffixes=None, prefixes=None,
@@ -125,10 +169,7 @@ def anti_via_left_join(spark: SparkSession, left_view: str, right_view: str, on,
     """
     left, _, pairs, lsrc, rsrc, _, salted = _prepare(spark, left_view, right_view, on, LEFT_ANTI, skew_safe,
                                                      hot_rows, max_hot_keys, True)
-    cols = ", ".join(f"A.{ident(c)}" for c in left.columns)
-    test = f"B.{ident(pairs[0][1])} IS NULL"
-    return spark.sql(f"SELECT {cols}\nFROM {lsrc} A\nLEFT JOIN {rsrc} B\nON {_on_clause(pairs, salted)}\n"
-                     f"WHERE {test}")
+    return spark.sql(_anti_text(left.columns, lsrc, rsrc, pairs, salted))
 
 
 def semi_via_exists(spark: SparkSession, left_view: str, right_view: str, on, *, skew_safe: bool = True,
@@ -140,9 +181,7 @@ def semi_via_exists(spark: SparkSession, left_view: str, right_view: str, on, *,
     """
     left, _, pairs, lsrc, rsrc, _, salted = _prepare(spark, left_view, right_view, on, LEFT_SEMI, skew_safe,
                                                      hot_rows, max_hot_keys, True)
-    cols = ", ".join(f"A.{ident(c)}" for c in left.columns)
-    return spark.sql(f"SELECT {cols}\nFROM {lsrc} A\nWHERE EXISTS (SELECT 1 FROM {rsrc} B\n"
-                     f"              WHERE {_on_clause(pairs, salted)})")
+    return spark.sql(_semi_text(left.columns, lsrc, rsrc, pairs, salted))
 
 
 def cross_via_full_join(spark: SparkSession, left_view: str, right_view: str, *, suffixes=None, prefixes=None,

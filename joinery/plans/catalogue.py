@@ -24,6 +24,8 @@ from pyspark.sql import types as T
 from joinery import kinds
 from joinery.functions.fingerprint import H1, H2, N, fingerprint
 from joinery.operators.joins import anti_join, pad
+from joinery.operators.pair import JoinPair
+from joinery.operators.sql import anti_via_left_join_pair, semi_via_exists_pair, sql_join_pair
 from joinery.plans import sides as S
 from joinery.session import new_run_folder
 
@@ -32,25 +34,55 @@ log = logging.getLogger("joinery")
 DATAFRAME, SPARK_SQL, STANDARD_SQL = "dataframe", "spark_sql", "standard_sql"
 CONCURRENT_WRITES = 4
 
-# (statement, style, kind, query) for the 17 statements of the catalogue.
-STATEMENTS: list[tuple[str, str, str, Callable[[SparkSession, str], DataFrame]]] = [
-    ("join_inner", DATAFRAME, kinds.INNER, S.join_inner),
-    ("join_left", DATAFRAME, kinds.LEFT, S.join_left),
-    ("join_right", DATAFRAME, kinds.RIGHT, S.join_right),
-    ("join_full", DATAFRAME, kinds.FULL, S.join_full),
-    ("join_anti", DATAFRAME, kinds.LEFT_ANTI, S.join_anti),
-    ("join_semi", DATAFRAME, kinds.LEFT_SEMI, S.join_semi),
-    ("join_cross", DATAFRAME, kinds.CROSS, S.join_cross),
-    ("sql_join_inner", SPARK_SQL, kinds.INNER, S.sql_join_inner),
-    ("sql_join_left", SPARK_SQL, kinds.LEFT, S.sql_join_left),
-    ("sql_join_right", SPARK_SQL, kinds.RIGHT, S.sql_join_right),
-    ("sql_join_full", SPARK_SQL, kinds.FULL, S.sql_join_full),
-    ("sql_join_anti", SPARK_SQL, kinds.LEFT_ANTI, S.sql_join_anti),
-    ("sql_join_semi", SPARK_SQL, kinds.LEFT_SEMI, S.sql_join_semi),
-    ("sql_join_cross", SPARK_SQL, kinds.CROSS, S.sql_join_cross),
-    ("std_anti_via_left_join", STANDARD_SQL, kinds.LEFT_ANTI, S.std_anti_via_left_join),
-    ("std_semi_via_exists", STANDARD_SQL, kinds.LEFT_SEMI, S.std_semi_via_exists),
-    ("std_cross_via_full_join", STANDARD_SQL, kinds.CROSS, S.std_cross_via_full_join),
+Build = Callable[[SparkSession, str, JoinPair], DataFrame]
+
+
+def _dataframe(how: str) -> Build:
+    def build(spark: SparkSession, base_dir: str, pair: JoinPair) -> DataFrame:
+        return pair.join(how, suffixes=S.SUFFIXES)
+    return build
+
+
+def _spark_sql(keywords: str) -> Build:
+    def build(spark: SparkSession, base_dir: str, pair: JoinPair) -> DataFrame:
+        return sql_join_pair(spark, pair, keywords, suffixes=S.SUFFIXES)
+    return build
+
+
+def _own(query: Callable[[SparkSession, str], DataFrame]) -> Build:
+    def build(spark: SparkSession, base_dir: str, pair: JoinPair) -> DataFrame:
+        return query(spark, base_dir)
+    return build
+
+
+def _anti_via_left_join(spark: SparkSession, base_dir: str, pair: JoinPair) -> DataFrame:
+    return anti_via_left_join_pair(spark, pair)
+
+
+def _semi_via_exists(spark: SparkSession, base_dir: str, pair: JoinPair) -> DataFrame:
+    return semi_via_exists_pair(spark, pair)
+
+
+# (statement, style, kind, build) for the 17 statements of the catalogue.
+# Equi-joins read one prepared pair of sides; cross joins read side_c as is.
+STATEMENTS: list[tuple[str, str, str, Build]] = [
+    ("join_inner", DATAFRAME, kinds.INNER, _dataframe("inner")),
+    ("join_left", DATAFRAME, kinds.LEFT, _dataframe("left")),
+    ("join_right", DATAFRAME, kinds.RIGHT, _dataframe("right")),
+    ("join_full", DATAFRAME, kinds.FULL, _dataframe("full")),
+    ("join_anti", DATAFRAME, kinds.LEFT_ANTI, _dataframe("left_anti")),
+    ("join_semi", DATAFRAME, kinds.LEFT_SEMI, _dataframe("left_semi")),
+    ("join_cross", DATAFRAME, kinds.CROSS, _own(S.join_cross)),
+    ("sql_join_inner", SPARK_SQL, kinds.INNER, _spark_sql("INNER")),
+    ("sql_join_left", SPARK_SQL, kinds.LEFT, _spark_sql("LEFT")),
+    ("sql_join_right", SPARK_SQL, kinds.RIGHT, _spark_sql("RIGHT")),
+    ("sql_join_full", SPARK_SQL, kinds.FULL, _spark_sql("FULL")),
+    ("sql_join_anti", SPARK_SQL, kinds.LEFT_ANTI, _spark_sql("LEFT ANTI")),
+    ("sql_join_semi", SPARK_SQL, kinds.LEFT_SEMI, _spark_sql("LEFT SEMI")),
+    ("sql_join_cross", SPARK_SQL, kinds.CROSS, _own(S.sql_join_cross)),
+    ("std_anti_via_left_join", STANDARD_SQL, kinds.LEFT_ANTI, _anti_via_left_join),
+    ("std_semi_via_exists", STANDARD_SQL, kinds.LEFT_SEMI, _semi_via_exists),
+    ("std_cross_via_full_join", STANDARD_SQL, kinds.CROSS, _own(S.std_cross_via_full_join)),
 ]
 
 REPORT_SCHEMA = T.StructType([
@@ -69,10 +101,15 @@ def join_catalogue(spark: SparkSession, base_dir: str) -> DataFrame:
     its folder incomplete and unreported, and a rerun writes a complete new
     one, so no folder ever holds doubled or partial output.  The run folder
     also gets the report itself, written last.
+
+    side_a and side_b are prepared once (salted where keys are hot,
+    partitioned on key and kept on the executors' disks), so the fourteen
+    equi-join statements shuffle neither side again.
     """
     run = new_run_folder(spark, "join_catalogue")
     S.register_sides(spark, base_dir)
-    statements = [(name, style, kind, query(spark, base_dir)) for name, style, kind, query in STATEMENTS]
+    pair = S.side_pair(spark, base_dir, persist=True)
+    statements = [(name, style, kind, build(spark, base_dir, pair)) for name, style, kind, build in STATEMENTS]
 
     def write(item):
         name, style, kind, df = item
@@ -84,8 +121,11 @@ def join_catalogue(spark: SparkSession, base_dir: str) -> DataFrame:
 
     # The statements are independent Spark jobs; running a few at once
     # keeps the cluster busy while one job waits on its last tasks.
-    with ThreadPoolExecutor(max_workers=CONCURRENT_WRITES) as pool:
-        rows = list(pool.map(write, statements))
+    try:
+        with ThreadPoolExecutor(max_workers=CONCURRENT_WRITES) as pool:
+            rows = list(pool.map(write, statements))
+    finally:
+        pair.release()
     report = spark.createDataFrame(rows, REPORT_SCHEMA)
     report.coalesce(1).write.mode("errorifexists").parquet(f"{run}/_report")
     return spark.read.parquet(f"{run}/_report")
@@ -94,10 +134,12 @@ def join_catalogue(spark: SparkSession, base_dir: str) -> DataFrame:
 def join_forms_agree(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per kind: how many forms it has, the DataFrame form's row count, and
     whether all its forms return the same bag of rows."""
-    prints = [fingerprint(query(spark, base_dir))
+    S.register_sides(spark, base_dir)
+    pair = S.side_pair(spark, base_dir)
+    prints = [fingerprint(build(spark, base_dir, pair))
               .select(F.lit(name).alias("statement"), F.lit(style).alias("style"), F.lit(kind).alias("kind"),
                       N, H1, H2)
-              for name, style, kind, query in STATEMENTS]
+              for name, style, kind, build in STATEMENTS]
     allp = prints[0]
     for p in prints[1:]:
         allp = allp.unionAll(p)
@@ -116,8 +158,9 @@ def join_identity_checks(spark: SparkSession, base_dir: str) -> DataFrame:
     b_names = ["key_b", "col1_b", "col2_b", "loaded_at_b"]
     only_a = pad(anti_join(a, b, "key"), b, True, a_names, b_names)
     only_b = pad(anti_join(b, a, "key"), a, False, b_names, a_names)
-    parts = (("inner", S.join_inner(spark, base_dir)), ("left", S.join_left(spark, base_dir)),
-             ("right", S.join_right(spark, base_dir)), ("full", S.join_full(spark, base_dir)),
+    pair = S.side_pair(spark, base_dir)
+    parts = (("inner", pair.join("inner", suffixes=S.SUFFIXES)), ("left", pair.join("left", suffixes=S.SUFFIXES)),
+             ("right", pair.join("right", suffixes=S.SUFFIXES)), ("full", pair.join("full", suffixes=S.SUFFIXES)),
              ("only_a", only_a), ("only_b", only_b))
     prints = None
     for name, df in parts:

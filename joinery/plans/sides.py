@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 from joinery import kinds
 from joinery.operators.joins import join
 from joinery.operators.preview import preview
-from joinery.operators.sql import anti_via_left_join, cross_via_full_join, semi_via_exists, sql_join
+from joinery.operators.pair import JoinPair
+from joinery.operators.sql import anti_via_left_join, cross_via_full_join, semi_via_exists, sql_join, sql_join_pair
 from joinery.session import new_run_folder, table_path
 from joinery.sources.tables import LEFT_DECLARED_SCHEMA, SIDE_A_SCHEMA, read_table, register_view
 from joinery.sources.typed import read_declared, report
@@ -82,13 +83,20 @@ def join_cross(spark: SparkSession, base_dir: str) -> DataFrame:
     return dataframe_join(spark, base_dir, "cross")
 
 
+def side_pair(spark: SparkSession, base_dir: str, persist: bool = False) -> JoinPair:
+    """side_a and side_b prepared once for several joins on key."""
+    a, b, _ = sides(spark, base_dir)
+    return JoinPair(a, b, "key", persist=persist)
+
+
 def join_how_synonyms(spark: SparkSession, base_dir: str) -> DataFrame:
     """Row count of the join under each of the 18 spellings of ``how``.
 
-    All counts come from one Spark job; spellings of one kind plan the same
-    join, so their shuffles are computed once and reused.
+    All counts come from one Spark job over one prepared pair of sides;
+    spellings of one kind plan the same join, so shuffles are shared.
     """
-    parts = [dataframe_join(spark, base_dir, spelling)
+    pair = side_pair(spark, base_dir)
+    parts = [(join_cross(spark, base_dir) if kind == kinds.CROSS else pair.join(spelling, suffixes=SUFFIXES))
              .agg(F.count(F.lit(1)).alias("n_rows"))
              .select(F.lit(spelling).alias("spelling"), F.lit(kind).alias("kind"), "n_rows")
              for spelling, kind in kinds.all_how_spellings()]
@@ -141,8 +149,12 @@ def sql_join_cross(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def sql_join_synonyms(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Row count of the SQL join under each of the 12 keyword spellings."""
-    parts = [spark_sql_join(spark, base_dir, kw)
+    """Row count of the SQL join under each of the 12 keyword spellings,
+    over one prepared pair of sides."""
+    register_sides(spark, base_dir)
+    pair = JoinPair(spark.table(A), spark.table(B), "key")
+    parts = [(sql_join(spark, A, C, None, kw) if kind == kinds.CROSS
+              else sql_join_pair(spark, pair, kw, suffixes=SUFFIXES))
              .agg(F.count(F.lit(1)).alias("n_rows"))
              .select(F.lit(kw).alias("spelling"), F.lit(kind).alias("kind"), "n_rows")
              for kw, kind in kinds.all_sql_keywords()]

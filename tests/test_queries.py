@@ -85,8 +85,9 @@ def test_hot_key_salting_path_matches_sql(spark, sf_small):
     """The side tables' catch-all key, made hot by a low threshold."""
     con = duck_for(sf_small)
     spark.conf.set("joinery.skew.hotKeyRows", "20")
+    multi_join = (catalogue.join_catalogue, catalogue.join_forms_agree, catalogue.join_identity_checks)
     try:
-        for query, sql in CASES[:19]:
+        for query, sql in CASES[:19] + [c for c in CASES if c[0] in multi_join]:
             assert_same_bag(query(spark, sf_small), con, sql)
     finally:
         spark.conf.unset("joinery.skew.hotKeyRows")
