@@ -81,6 +81,26 @@ def hot_join_keys(spark: SparkSession, base_dir: str) -> DataFrame:
                          F.when(F.col("split_side") == "left", F.lit("a")).otherwise(F.lit("b")).alias("split_side"))
 
 
+def exact_copies(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rows of side_a and side_b that occur more than once, with how often.
+
+    Every join repeats each copy, so these rows multiply join output.  The
+    count is aggregated map-side first, so even a copy that makes up much of
+    a table reaches the shuffle as one row per task.
+    """
+    a, b, _ = sides(spark, base_dir)
+    cols = ["key", "col1", "col2", "loaded_at"]
+
+    def copies(df: DataFrame, side: str, c1: str, c2: str) -> DataFrame:
+        return (df.groupBy("key", c1, c2, "loaded_at").agg(F.count(F.lit(1)).alias("copies"))
+                  .where(F.col("copies") > 1)
+                  .select(F.lit(side).alias("side"), "key", F.col(c1).alias("col1"), F.col(c2).alias("col2"),
+                          "loaded_at", "copies"))
+
+    return copies(a, "a", "col1_a", "col2_a").unionAll(copies(b, "b", "col1_b", "col2_b")).select(
+        "side", *cols, "copies")
+
+
 def unmatched_both_sides(spark: SparkSession, base_dir: str) -> DataFrame:
     """The padded rows of the full join: unmatched A rows, then unmatched B rows.
 
@@ -138,3 +158,9 @@ HOT_KEYS_AT_DEFAULT_THRESHOLD_SQL = _PROFILE + """
 SELECT key, n_a, n_b, CAST(least(4096, ceil(greatest(n_a, n_b) / 1000000)) AS INTEGER) AS fan,
        CASE WHEN n_a >= n_b THEN 'a' ELSE 'b' END AS split_side
 FROM p WHERE key IS NOT NULL AND greatest(n_a, n_b) >= 1000000"""
+EXACT_COPIES_SQL = """
+SELECT 'a' AS side, key, col1_a AS col1, col2_a AS col2, loaded_at, count(*) AS copies
+FROM side_a GROUP BY ALL HAVING count(*) > 1
+UNION ALL
+SELECT 'b' AS side, key, col1_b AS col1, col2_b AS col2, loaded_at, count(*) AS copies
+FROM side_b GROUP BY ALL HAVING count(*) > 1"""

@@ -50,6 +50,8 @@ CASES = [
     (lines.load_typed_lines, lines.TYPED_LINES_SQL),
     (lines.quarantine_lines, lines.QUARANTINED_LINES_SQL),
     (lines.lines_with_unknown_keys, lines.LINES_WITH_UNKNOWN_KEYS_SQL),
+    (lines.lines_with_known_keys, lines.LINES_WITH_KNOWN_KEYS_SQL),
+    (reports.exact_copies, reports.EXACT_COPIES_SQL),
     (reports.join_key_profile, reports.KEY_PROFILE_SQL),
     (reports.join_output_skew_top10, reports.TOP10_INNER_KEYS_SQL),
     (reports.approx_join_sizes, reports.JOIN_SIZES_SQL),
