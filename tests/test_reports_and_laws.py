@@ -1,8 +1,12 @@
 """Laws that tie the queries together, checked on the test tables."""
 
+import glob
+import os
+
 from pyspark.sql import functions as F
 
 from joinery.plans import catalogue, reports, sides
+from joinery.session import work_root
 from joinery.streaming import joins as stream_joins
 
 
@@ -65,3 +69,15 @@ def test_hot_join_keys_at_a_low_threshold(spark, sf_small):
         big = max(want[k]["n_a"], want[k]["n_b"])
         assert (r["n_a"], r["n_b"]) == (want[k]["n_a"], want[k]["n_b"])
         assert r["fan"] == -(-big // 50) and r["split_side"] == ("a" if r["n_a"] >= r["n_b"] else "b")
+
+
+def test_catalogue_runs_write_separate_complete_folders(spark, sf_small):
+    catalogue.join_catalogue(spark, sf_small)
+    catalogue.join_catalogue(spark, sf_small)
+    root = os.path.join(work_root(spark).removeprefix("file:"), "joinery", "join_catalogue")
+    runs = sorted(glob.glob(os.path.join(root, "run-*")), key=os.path.getmtime)[-2:]
+    assert len(runs) == 2 and runs[0] != runs[1]
+    for run in runs:
+        folders = [d for d in os.listdir(run) if not d.startswith("_")]
+        assert len(folders) == 17
+        assert all(os.path.exists(os.path.join(run, d, "_SUCCESS")) for d in folders + ["_report"])
