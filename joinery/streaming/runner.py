@@ -19,6 +19,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 _STATE_PROVIDER_CONF = "spark.sql.streaming.stateStore.providerClass"
+_CHANGELOG_CONF = "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled"
 
 
 @dataclass
@@ -57,6 +58,8 @@ def use_rocksdb_state(spark: SparkSession) -> None:
     current = spark.conf.get(_STATE_PROVIDER_CONF, None)
     if current is None or current.endswith("HDFSBackedStateStoreProvider"):
         spark.conf.set(_STATE_PROVIDER_CONF, ROCKSDB_PROVIDER)
+        # Checkpoint each batch's changes, not whole state snapshots.
+        spark.conf.set(_CHANGELOG_CONF, "true")
 
 
 def start(stream: DataFrame, out: StreamOutput, name: str | None = None) -> StreamingQuery:
