@@ -63,10 +63,15 @@ from joinery.session import (
 
 SALT = "_jn_salt"
 BOTH = "_jn_both"
-# Salts dealt to rows whose key is NULL; such rows match nothing anywhere.
-NULL_SPREAD = 256
-# Upper bound on the fan-out of one hot key.
-MAX_FAN = 4096
+# Salts dealt to rows whose key is NULL.  Such rows match nothing, so any
+# number of salts is safe; this many spreads them over every shuffle
+# partition even on a very large cluster.
+NULL_SPREAD = 1 << 20
+# Upper bound on the fan-out of one hot key.  The fan-out is at most
+# rows / hot_rows anyway, and copying the other side's rows once per salt
+# costs at most 1 / hot_rows of the join's own output, so the bound only
+# guards against a mistaken tiny threshold.
+MAX_FAN = 1 << 20
 
 # Expected sample hits of a key with exactly hot_rows rows (see hot_candidates).
 SAMPLE_HITS = 64

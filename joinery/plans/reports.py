@@ -155,7 +155,7 @@ SELECT a.key AS key_a, a.col1_a, a.col2_a, a.loaded_at AS loaded_at_a,
 FROM side_a a FULL JOIN side_b b ON a.key = b.key
 WHERE a.key IS NULL OR b.key IS NULL OR NOT (a.key = b.key)"""
 HOT_KEYS_AT_DEFAULT_THRESHOLD_SQL = _PROFILE + """
-SELECT key, n_a, n_b, CAST(least(4096, ceil(greatest(n_a, n_b) / 1000000)) AS INTEGER) AS fan,
+SELECT key, n_a, n_b, CAST(least(1048576, ceil(greatest(n_a, n_b) / 1000000)) AS INTEGER) AS fan,
        CASE WHEN n_a >= n_b THEN 'a' ELSE 'b' END AS split_side
 FROM p WHERE key IS NOT NULL AND greatest(n_a, n_b) >= 1000000"""
 EXACT_COPIES_SQL = """
