@@ -283,6 +283,46 @@ def salt_inputs(left: DataFrame, right: DataFrame, pairs: list[tuple[str, str]],
     return Salted(lt, rt, outer)
 
 
+def static_hot_keys(static: DataFrame, keys: list[str], hot_rows: int, max_hot_keys: int) -> DataFrame | None:
+    """The hot keys of a table that stays fixed while a stream joins it.
+
+    Counted exactly, once, and brought to the driver: at most
+    ``max_hot_keys`` rows.  Returned as a small table in the layout of
+    ``hot_keys`` (the fixed table is the split side), or None when no key
+    is hot.
+    """
+    names = _knames(len(keys))
+    rows = (_counts(_keys_of(static, keys, True), None, len(keys))
+            .where(F.col(_NA) >= F.lit(hot_rows))
+            .orderBy(F.col(_NA).desc(), *[F.col(k).asc() for k in names])
+            .limit(max_hot_keys)
+            .collect())
+    if not rows:
+        return None
+    fields = [T.StructField(k, static.schema[c].dataType, True) for c, k in zip(keys, names)]
+    fields += [T.StructField(_NA, T.LongType()), T.StructField(_NB, T.LongType()), T.StructField(_FAN, T.IntegerType()),
+               T.StructField(_SPLIT_LEFT, T.BooleanType()), T.StructField(BOTH, T.BooleanType())]
+    table = [tuple(r[k] for k in names) + (r[_NA], 0, min(MAX_FAN, -(-r[_NA] // hot_rows)), True, True)
+             for r in rows]
+    return static.sparkSession.createDataFrame(table, T.StructType(fields))
+
+
+def split_static(static: DataFrame, keys: list[str], hot: DataFrame) -> DataFrame:
+    """Deal the hot keys' rows of a fixed table over their salts (see
+    ``static_hot_keys``); other rows get salt 0."""
+    return _tag(static, keys, hot, True, True)
+
+
+def replicate_stream(stream: DataFrame, keys: list[str], hot: DataFrame) -> DataFrame:
+    """Copy each arriving row of a hot key once per salt of the fixed table;
+    other rows get salt 0.  Uses no row positions, so it works on a stream."""
+    names = _knames(len(keys))
+    cond = _all([F.col(_q(c)) == F.col(k) for c, k in zip(keys, names)])
+    tagged = stream.join(F.broadcast(hot), cond, "left")
+    salts = F.when(F.col(_FAN).isNotNull(), F.sequence(F.lit(0), F.col(_FAN) - 1)).otherwise(F.array(F.lit(0)))
+    return tagged.select(*[F.col(_q(c)) for c in stream.columns], F.explode(salts).alias(SALT), F.col(BOTH))
+
+
 def spurious_pad(l_salt: Column, r_salt: Column, l_both: Column, r_both: Column) -> Column:
     """True for a padded row whose key has rows on both sides (an artefact of salting)."""
     return F.coalesce(l_both, r_both, F.lit(False)) & (l_salt.isNull() | r_salt.isNull())

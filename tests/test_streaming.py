@@ -75,7 +75,7 @@ def test_restart_writes_each_row_once(spark, arrivals, tmp_path, stop_after):
 
     def build():
         stream = read_stream(spark, folder, SIDE_A_SCHEMA, "side_a_*.parquet", max_files_per_trigger=1)
-        return stream_static_join(stream, side, "key", "inner", prepared=True)
+        return stream_static_join(stream, static, "key", "inner", prepared=side)
 
     run_with_stop(build, out, stop_after_batches=stop_after)
     got = Counter(tuple(r) for r in read_output(spark, out, build().schema).collect())
@@ -103,3 +103,19 @@ def test_stream_typed_lines_on_made_up_deliveries(spark, tmp_path):
     typed = stream_typed_lines(spark, base)
     assert sorted(tuple(r) for r in typed.collect()) == [("drop/f1.csv", 2, "a", 7, "x", None),
                                                          ("drop/f1_resent.csv", 2, "a", 7, "x", None)]
+
+
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_hot_key_of_the_static_side_is_split(spark, arrivals, tmp_path, how):
+    folder, _ = arrivals
+    # A static side whose key 100 has 30 rows: with a threshold of 4 it is dealt over 8 salts.
+    rows = B_ROWS + [(100, f"h{i}", None, ts(1, i)) for i in range(30)]
+    static = spark.createDataFrame(rows, SIDE_B_SCHEMA)
+    side = prepare_static_side(static, ["key"], str(tmp_path / "static"), max_broadcast_rows=0, hot_rows=4)
+    assert side.hot is not None and side.hot.first()["_jn_fan"] == 8
+    out = StreamOutput(str(tmp_path / f"hot_{how}"))
+    stream = read_stream(spark, folder, SIDE_A_SCHEMA, "side_a_*.parquet", max_files_per_trigger=2)
+    joined = stream_static_join(stream, static, "key", how, prepared=side)
+    run(joined, out)
+    got = Counter(tuple(r) for r in read_output(spark, out, joined.schema).collect())
+    assert got == Counter(brute_join(all_a_rows(), rows, how))
