@@ -11,7 +11,7 @@ import pytest
 from fixtures import brute_join
 
 from joinery.sources.tables import LANDED_LINES_SCHEMA, SIDE_A_SCHEMA, SIDE_B_SCHEMA
-from joinery.streaming.joins import prepare_static_side, stream_static_join, stream_stream_inner
+from joinery.streaming.joins import prepare_static_side, stream_static_join, stream_stream_inner, stream_stream_outer
 from joinery.streaming.lines import stream_typed_lines
 from joinery.streaming.runner import StreamOutput, read_output, read_stream, run, run_with_stop
 
@@ -119,3 +119,29 @@ def test_hot_key_of_the_static_side_is_split(spark, arrivals, tmp_path, how):
     run(joined, out)
     got = Counter(tuple(r) for r in read_output(spark, out, joined.schema).collect())
     assert got == Counter(brute_join(all_a_rows(), rows, how))
+
+
+def test_stream_stream_outer_join_against_its_definition(spark, arrivals, tmp_path):
+    folder, _ = arrivals
+    # Made-up side_b arrivals: one row per key of side_a, some far in time from every side_a row.
+    b_rows = B_ROWS + [(2, "far", "x", dt.datetime(2026, 6, 30)), (4, "near", "y", ts(4, 30))]
+    write_files(spark, folder, [b_rows], SIDE_B_SCHEMA, "side_b")
+    out = StreamOutput(str(tmp_path / "outer"))
+    a = read_stream(spark, folder, SIDE_A_SCHEMA, "side_a_*.parquet")
+    b = read_stream(spark, folder, SIDE_B_SCHEMA, "side_b_*.parquet")
+    joined = stream_stream_outer(a, b, "key", "loaded_at", lateness="1 day", match_window="2 days")
+    run(joined, out)
+    rows = [tuple(r) for r in read_output(spark, out, joined.schema).collect()]
+    window = dt.timedelta(days=2)
+
+    def near(ra, rb):
+        return ra[0] is not None and ra[0] == rb[0] and abs(ra[3] - rb[3]) <= window
+
+    want_pairs = Counter(tuple(ra) + tuple(rb) for ra in all_a_rows() for rb in b_rows if near(ra, rb))
+    got_pairs = Counter(r for r in rows if r[0] is not None and r[4] is not None)
+    assert got_pairs == want_pairs
+    for r in rows:
+        if r[4] is None and r[3] is not None:      # a side_a row emitted padded
+            assert not any(near(r[:4], rb) for rb in b_rows)
+        if r[3] is None and r[7] is not None:      # a side_b row emitted padded
+            assert not any(near(ra, r[4:]) for ra in all_a_rows())
