@@ -249,10 +249,12 @@ def relation_alias(spark: SparkSession, base_dir: str) -> DataFrame:
 def source_typed_rows(spark: SparkSession, base_dir: str) -> DataFrame:
     """side_a under the catalogue's declared left schema (key INT NOT NULL,
     col1_a, col2_a).  Rows with a NULL key are written, with all their
-    columns, to a reject folder of this run, and both counts are reported."""
+    columns, to a reject folder of this run; the returned and rejected
+    counts are logged and written beside it."""
+    run = new_run_folder(spark, "source_typed_rows")
     declared = read_declared(spark, table_path(base_dir, A), LEFT_DECLARED_SCHEMA, SIDE_A_SCHEMA)
-    declared.write_rejects(new_run_folder(spark, "source_typed_rows") + "/rejects")
-    report("source_typed_rows", declared.counts())
+    declared.write_rejects(f"{run}/rejects")
+    report("source_typed_rows", declared.counts(), f"{run}/counts")
     return declared.rows
 
 

@@ -69,5 +69,10 @@ def read_declared(spark: SparkSession, path: str, declared: T.StructType,
     return DeclaredRead(rows, source.where(violation), violation, source)
 
 
-def report(name: str, counts: dict[str, int]) -> None:
+def report(name: str, counts: dict[str, int], folder: str | None = None) -> None:
+    """Log row counts and, given a folder, write them there as a one-row table."""
     log.info("%s: %s", name, ", ".join(f"{k}={v}" for k, v in counts.items()))
+    if folder is not None:
+        spark = SparkSession.getActiveSession()
+        schema = T.StructType([T.StructField(k, T.LongType(), False) for k in counts])
+        spark.createDataFrame([tuple(counts.values())], schema).coalesce(1).write.mode("errorifexists").parquet(folder)

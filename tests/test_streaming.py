@@ -10,6 +10,7 @@ from collections import Counter
 import pytest
 from fixtures import brute_join
 
+from joinery.plans.lines import judge_lines, valid_lines
 from joinery.sources.tables import LANDED_LINES_SCHEMA, SIDE_A_SCHEMA, SIDE_B_SCHEMA
 from joinery.streaming.joins import prepare_static_side, stream_static_join, stream_stream_inner, stream_stream_outer
 from joinery.streaming.lines import stream_typed_lines
@@ -145,3 +146,24 @@ def test_stream_stream_outer_join_against_its_definition(spark, arrivals, tmp_pa
             assert not any(near(r[:4], rb) for rb in b_rows)
         if r[3] is None and r[7] is not None:      # a side_b row emitted padded
             assert not any(near(ra, r[4:]) for ra in all_a_rows())
+
+
+@pytest.mark.parametrize("stop_after", [0, 1])
+def test_typed_lines_stream_resumes_without_duplicates(spark, tmp_path, stop_after):
+    # Made-up delivered lines in three files, one of them resent under a second name.
+    files = [[("drop/f1.csv", i, "a", str(i), "x", None) for i in range(2, 6)],
+             [("drop/f1_resent.csv", i, "a", str(i), "x", None) for i in range(2, 6)],
+             [("drop/f2.csv", 2, "b", "0x1F", "y", "z"), ("drop/f2.csv", 3, "b", "+7", "y", "z")]]
+    base = str(tmp_path / "landing")
+    write_files(spark, base, files, LANDED_LINES_SCHEMA, "landed_lines")
+    out = StreamOutput(str(tmp_path / f"typed_{stop_after}"))
+
+    def build():
+        lines = read_stream(spark, base, LANDED_LINES_SCHEMA, "landed_lines_*.parquet", max_files_per_trigger=1)
+        return valid_lines(judge_lines(lines))
+
+    run_with_stop(build, out, stop_after_batches=stop_after)
+    got = Counter(tuple(r) for r in read_output(spark, out, build().schema).collect())
+    want = Counter([(f, i, "a", i, "x", None) for f in ("drop/f1.csv", "drop/f1_resent.csv") for i in range(2, 6)]
+                   + [("drop/f2.csv", 3, "b", 7, "y", "z")])
+    assert got == want
