@@ -119,3 +119,8 @@ def test_column_conditions_pass_through(golden, how):
         if how in ("right", "full"):
             want += [(None,) * lw + tuple(rr) for rr in RIGHT_ROWS if not any(lr[0] < rr[0] for lr in LEFT_ROWS)]
     assert got == Counter(want)
+
+
+def test_sql_aliases_match_regardless_of_case(spark, golden):
+    df = spark.sql("SELECT l.id AS l_id, R.bird FROM golden_r r JOIN golden_l L ON L.id = r.id")
+    assert sum(bag(df).values()) == EXPECTED_SIZES["inner"]
