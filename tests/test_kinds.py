@@ -24,3 +24,10 @@ def test_sql_keywords_normalise(kw, kind):
 def test_unknown_spellings_are_rejected(bad):
     with pytest.raises(ValueError):
         kinds.kind_of_how(bad)
+
+
+def test_command_line_lists_every_job():
+    from joinery.__main__ import jobs
+    names = set(jobs())
+    assert {"join_inner", "sql_join_synonyms", "stream_join_restart", "load_typed_lines"} <= names
+    assert "sides" not in names and "register_sides" not in names
