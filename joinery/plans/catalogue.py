@@ -156,9 +156,9 @@ def join_identity_checks(spark: SparkSession, base_dir: str) -> DataFrame:
     a, b, _ = S.sides(spark, base_dir)
     a_names = ["key_a", "col1_a", "col2_a", "loaded_at_a"]
     b_names = ["key_b", "col1_b", "col2_b", "loaded_at_b"]
-    only_a = pad(anti_join(a, b, "key"), b, True, a_names, b_names)
-    only_b = pad(anti_join(b, a, "key"), a, False, b_names, a_names)
     pair = S.side_pair(spark, base_dir)
+    only_a = pad(pair.join("left_anti"), b, True, a_names, b_names)
+    only_b = pad(anti_join(b, a, "key"), a, False, b_names, a_names)
     parts = (("inner", pair.join("inner", suffixes=S.SUFFIXES)), ("left", pair.join("left", suffixes=S.SUFFIXES)),
              ("right", pair.join("right", suffixes=S.SUFFIXES)), ("full", pair.join("full", suffixes=S.SUFFIXES)),
              ("only_a", only_a), ("only_b", only_b))
