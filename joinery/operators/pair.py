@@ -44,6 +44,14 @@ class PreparedInputs:
 
 
 class JoinPair:
+    """``left`` and ``right`` prepared for equi-joins on ``on``.
+
+    ``join(how)`` and the SQL builders in ``operators.sql`` (``sql_join_pair``
+    and friends) read the prepared sides; results equal those of
+    ``operators.joins.join`` on the raw inputs.  Call ``release()`` when the
+    joins have run if ``persist=True``.
+    """
+
     def __init__(self, left: DataFrame, right: DataFrame, on, *, hot_rows: int | None = None,
                  max_hot_keys: int | None = None, skew_safe: bool = True, persist: bool = False):
         self.left, self.right = left, right
