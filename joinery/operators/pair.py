@@ -9,14 +9,15 @@ form) would otherwise sample, salt and shuffle both sides for each join.
 * semi and anti joins share another: the left side is split and the right
   side is reduced to its distinct keys first.
 
-With ``persist=True`` each prepared side is also hash-partitioned on its
-keys (and salt) into ``spark.sql.shuffle.partitions`` partitions and kept
-on the executors' disks, so every later join of the pair, in any form,
-finds both sides already co-partitioned and shuffles neither of them.  A
-lost executor's blocks are recomputed from the scans, with the same salts.
-``release()`` drops what the pair persisted.  Without ``persist``, joins
-built in one query still share their shuffles through Spark's exchange
-reuse.
+With ``persist=True`` each prepared side is also written once, under a
+folder of the shared work root, as a table bucketed and sorted on its keys
+(and salt) into ``spark.sql.shuffle.partitions`` buckets.  Every later join
+of the pair, in any form, reads both sides as bucketed scans that are
+already co-partitioned and shuffles neither of them; the written tables
+also cut the lineage, so a lost executor costs a re-read, not a
+re-shuffle.  ``release()`` forgets the tables (their files stay in the run
+folder).  Without ``persist``, joins built in one query still share their
+shuffles through Spark's exchange reuse.
 """
 
 from __future__ import annotations
@@ -24,13 +25,13 @@ from __future__ import annotations
 import uuid
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from joinery.kinds import FULL, LEFT_ANTI, ONE_SIDED, kind_of_how
 from joinery.operators import skew
 from joinery.operators.joins import finish_join, key_pairs
+from joinery.session import new_run_folder
 
 
 @dataclass
@@ -53,14 +54,16 @@ class JoinPair:
     """
 
     def __init__(self, left: DataFrame, right: DataFrame, on, *, hot_rows: int | None = None,
-                 max_hot_keys: int | None = None, skew_safe: bool = True, persist: bool = False):
+                 max_hot_keys: int | None = None, skew_safe: bool = True, persist: bool = False,
+                 folder: str | None = None):
         self.left, self.right = left, right
         self.pairs = key_pairs(on, left, right)
         self.skew_safe = skew_safe
         self.persist = persist
         self.hot_rows, self.max_hot_keys = skew.settings(left.sparkSession, hot_rows, max_hot_keys)
         self._prepared: dict[bool, PreparedInputs] = {}
-        self._persisted: list[DataFrame] = []
+        self._tables: list[str] = []
+        self._folder = folder
         self._views: dict[bool, tuple[str, str]] = {}
         self._plain_left: DataFrame | None = None
 
@@ -92,22 +95,29 @@ class JoinPair:
             s = skew.salt_inputs(left, right, self.pairs, widest, self.hot_rows, self.max_hot_keys, cands)
             left, right = s.left, s.right
         if self.persist:
-            n = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
             extra = [skew.SALT] if salted else []
             if salted or self._plain_left is None:
-                left = self._keep(left.repartition(n, *[F.col(f"`{k}`") for k in self.left_keys + extra]))
+                left = self._keep(left, self.left_keys + extra)
                 if not salted:
                     self._plain_left = left   # both classes of kinds read the same unsalted left side
             else:
                 left = self._plain_left
-            right = self._keep(right.repartition(n, *[F.col(f"`{k}`") for k in rkeys + extra]))
+            right = self._keep(right, rkeys + extra)
         return PreparedInputs(left, right, salted, salted and not one_sided)
 
-    def _keep(self, df: DataFrame) -> DataFrame:
-        df = df.persist(StorageLevel.DISK_ONLY)
-        df.count()  # fill the cache once, before concurrent joins read it
-        self._persisted.append(df)
-        return df
+    def _keep(self, df: DataFrame, cols: list[str]) -> DataFrame:
+        """Write ``df`` once as a table bucketed and sorted on ``cols`` and read it back."""
+        spark = df.sparkSession
+        n = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        if self._folder is None:
+            self._folder = new_run_folder(spark, "join_pair")
+        name = f"joinery_pair_{uuid.uuid4().hex[:12]}"
+        by = [F.col(f"`{c}`") for c in cols]
+        # One task per bucket, so each bucket is one file.
+        (df.repartition(n, *by).write.bucketBy(n, *cols).sortBy(*cols)
+           .option("path", f"{self._folder}/{name}").saveAsTable(name))
+        self._tables.append(name)
+        return spark.table(name)
 
     def join(self, how: str, *, suffixes=None, prefixes=None) -> DataFrame:
         """The pair joined under any spelling of an equi-join kind."""
@@ -130,7 +140,8 @@ class JoinPair:
         return lname, rname, p
 
     def release(self) -> None:
-        """Drop the data this pair persisted."""
-        for df in self._persisted:
-            df.unpersist()
-        self._persisted.clear()
+        """Forget the tables this pair wrote; their files stay in its folder."""
+        spark = self.left.sparkSession
+        for name in self._tables:
+            spark.sql(f"DROP TABLE IF EXISTS `{name}`")   # external: the files are kept
+        self._tables.clear()

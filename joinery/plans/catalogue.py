@@ -102,13 +102,13 @@ def join_catalogue(spark: SparkSession, base_dir: str) -> DataFrame:
     one, so no folder ever holds doubled or partial output.  The run folder
     also gets the report itself, written last.
 
-    side_a and side_b are prepared once (salted where keys are hot,
-    partitioned on key and kept on the executors' disks), so the fourteen
+    side_a and side_b are prepared once (salted where keys are hot, and
+    written as tables bucketed on key into the run folder), so the fourteen
     equi-join statements shuffle neither side again.
     """
     run = new_run_folder(spark, "join_catalogue")
     S.register_sides(spark, base_dir)
-    pair = S.side_pair(spark, base_dir, persist=True)
+    pair = S.side_pair(spark, base_dir, persist=True, folder=f"{run}/_prepared")
     statements = [(name, style, kind, build(spark, base_dir, pair)) for name, style, kind, build in STATEMENTS]
 
     def write(item):

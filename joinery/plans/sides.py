@@ -83,10 +83,11 @@ def join_cross(spark: SparkSession, base_dir: str) -> DataFrame:
     return dataframe_join(spark, base_dir, "cross")
 
 
-def side_pair(spark: SparkSession, base_dir: str, persist: bool = False) -> JoinPair:
-    """side_a and side_b prepared once for several joins on key."""
+def side_pair(spark: SparkSession, base_dir: str, persist: bool = False, folder: str | None = None) -> JoinPair:
+    """side_a and side_b prepared once for several joins on key (written
+    under ``folder`` when ``persist``)."""
     a, b, _ = sides(spark, base_dir)
-    return JoinPair(a, b, "key", persist=persist)
+    return JoinPair(a, b, "key", persist=persist, folder=folder)
 
 
 def join_how_synonyms(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -13,18 +13,6 @@ def plan_text(df):
     return df._jdf.queryExecution().executedPlan().toString()
 
 
-def outside_cached(text):
-    """The plan's lines that are not part of a cached relation's own plan."""
-    kept, skip_below = [], None
-    for line in text.splitlines():
-        indent = len(line) - len(line.lstrip(" :+-"))
-        if skip_below is not None and indent > skip_below:
-            continue
-        skip_below = indent if "InMemoryRelation" in line else None
-        kept.append(line)
-    return "\n".join(kept)
-
-
 EQUI = [sides.join_inner, sides.join_left, sides.join_right, sides.join_full, sides.join_anti, sides.join_semi,
         sides.sql_join_full, sides.std_anti_via_left_join, sides.std_semi_via_exists, sides.predicate_equals,
         shared.flagship_large_order_purchases, lines.lines_with_unknown_keys]
@@ -64,19 +52,18 @@ def test_cross_join_broadcasts_the_checked_small_side(spark, sf_mid):
 
 
 @pytest.mark.parametrize("hot_rows", [None, 20])
-def test_persisted_pair_joins_without_shuffles(spark, sf_small, hot_rows):
+def test_persisted_pair_joins_without_shuffles(spark, sf_small, hot_rows, tmp_path):
     old = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     a, b, _ = sides.sides(spark, sf_small)
-    pair = JoinPair(a, b, "key", persist=True, hot_rows=hot_rows)
+    pair = JoinPair(a, b, "key", persist=True, hot_rows=hot_rows, folder=str(tmp_path / "pair"))
     try:
         for how in ("inner", "left", "right", "full", "left_anti", "left_semi"):
             df = pair.join(how, suffixes=("_a", "_b"))
             df.count()
             text = plan_text(df)
-            # Shuffles may appear only in the one-time preparation, inside the cached relations.
-            outside = outside_cached(text)
-            assert "SortMergeJoin" in outside and "Exchange" not in outside, how
+            # Both sides are bucketed scans of the written preparation: no shuffle at all.
+            assert "SortMergeJoin" in text and "Bucketed: true" in text and "Exchange" not in text, how
     finally:
         pair.release()
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
