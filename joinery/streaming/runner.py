@@ -11,10 +11,12 @@ each row exactly once.  Both folders live under the shared work root.
 from __future__ import annotations
 
 import time
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
+from pyspark.errors import StreamingQueryException
 from pyspark.sql.streaming import StreamingQuery
 
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -84,25 +86,46 @@ def read_output(spark: SparkSession, out: StreamOutput, schema: T.StructType) ->
     return spark.read.schema(schema).parquet(out.data)
 
 
-def run_with_stop(build, out: StreamOutput, stop_after_batches: int = 0, timeout_s: float = 600.0) -> None:
+def run_with_stop(build, out: StreamOutput, stop_after_batches: int = 0, timeout_s: float = 600.0) -> StreamOutput:
     """Start a stream, stop it part-way, then restart it from its checkpoint
-    and let it finish.
+    and let it finish; return where its committed output is.
 
     ``build()`` returns the streaming DataFrame (a new one per start).  The
-    first run is stopped as soon as ``stop_after_batches`` micro-batches have
-    completed; with 0 it is stopped as soon as its first batch is running,
-    which interrupts that batch.
+    first run is stopped once ``stop_after_batches`` micro-batches have
+    completed; with 0 it is stopped while its first batch is processing,
+    after that batch's offsets were logged, which interrupts the batch.
+
+    A stream stopped while it was writing its very first offsets cannot
+    restart from that checkpoint.  Nothing had been committed then, so the
+    stream starts afresh in a new attempt folder beside the old one.
     """
     first = start(build(), out)
     deadline = time.monotonic() + timeout_s
     while first.isActive and time.monotonic() < deadline:
         done = len([p for p in first.recentProgress if p.get("numInputRows") is not None])
-        if (stop_after_batches == 0 and first.status.get("isTriggerActive")) or \
-                (stop_after_batches > 0 and done >= stop_after_batches):
+        processing = first.status.get("message") == "Processing new data"
+        if (stop_after_batches == 0 and processing) or (stop_after_batches > 0 and done >= stop_after_batches):
             break
-        time.sleep(0.05)
+        time.sleep(0.02)
     first.stop()
-    second = start(build(), out)
-    second.awaitTermination()
-    if second.exception() is not None:
-        raise RuntimeError(f"streaming query failed: {second.exception()}")
+    return resume(build, out, committed=first.lastProgress is not None)
+
+
+def resume(build, out: StreamOutput, committed: bool) -> StreamOutput:
+    """Restart a stopped stream from its checkpoint and run it to the end.
+
+    ``committed`` says whether the stopped run finished any micro-batch.  If
+    it did not, and the stop caught Spark writing its first offsets, the
+    checkpoint cannot be resumed; nothing was committed, so the stream runs
+    afresh in a new attempt folder beside the old one.  Returns the output
+    that holds the committed rows.
+    """
+    try:
+        run(build(), out)
+        return out
+    except StreamingQueryException as err:
+        if committed or "STATE_STORE_CHECKPOINT_LOCATION_NOT_EMPTY" not in str(err):
+            raise
+    fresh = StreamOutput(f"{out.folder}/attempt-{uuid.uuid4().hex[:8]}")
+    run(build(), fresh)
+    return fresh

@@ -5,6 +5,7 @@ exactly once."""
 import datetime as dt
 import glob
 import shutil
+import time
 from collections import Counter
 
 import pytest
@@ -14,7 +15,7 @@ from joinery.plans.lines import judge_lines, valid_lines
 from joinery.sources.tables import LANDED_LINES_SCHEMA, SIDE_A_SCHEMA, SIDE_B_SCHEMA
 from joinery.streaming.joins import prepare_static_side, stream_static_join, stream_stream_inner, stream_stream_outer
 from joinery.streaming.lines import stream_typed_lines
-from joinery.streaming.runner import StreamOutput, read_output, read_stream, run, run_with_stop
+from joinery.streaming.runner import StreamOutput, read_output, read_stream, resume, run, run_with_stop, start
 
 
 def ts(day, minute=0):
@@ -78,8 +79,8 @@ def test_restart_writes_each_row_once(spark, arrivals, tmp_path, stop_after):
         stream = read_stream(spark, folder, SIDE_A_SCHEMA, "side_a_*.parquet", max_files_per_trigger=1)
         return stream_static_join(stream, static, "key", "inner", prepared=side)
 
-    run_with_stop(build, out, stop_after_batches=stop_after)
-    got = Counter(tuple(r) for r in read_output(spark, out, build().schema).collect())
+    done = run_with_stop(build, out, stop_after_batches=stop_after)
+    got = Counter(tuple(r) for r in read_output(spark, done, build().schema).collect())
     assert got == Counter(brute_join(all_a_rows(), B_ROWS, "inner"))
 
 
@@ -162,8 +163,27 @@ def test_typed_lines_stream_resumes_without_duplicates(spark, tmp_path, stop_aft
         lines = read_stream(spark, base, LANDED_LINES_SCHEMA, "landed_lines_*.parquet", max_files_per_trigger=1)
         return valid_lines(judge_lines(lines))
 
-    run_with_stop(build, out, stop_after_batches=stop_after)
-    got = Counter(tuple(r) for r in read_output(spark, out, build().schema).collect())
+    done = run_with_stop(build, out, stop_after_batches=stop_after)
+    got = Counter(tuple(r) for r in read_output(spark, done, build().schema).collect())
     want = Counter([(f, i, "a", i, "x", None) for f in ("drop/f1.csv", "drop/f1_resent.csv") for i in range(2, 6)]
                    + [("drop/f2.csv", 3, "b", 7, "y", "z")])
     assert got == want
+
+
+def test_resume_after_a_stop_at_any_early_moment(spark, arrivals, tmp_path):
+    folder, static = arrivals
+    side = prepare_static_side(static, ["key"], str(tmp_path / "static"))
+    want = Counter(brute_join(all_a_rows(), B_ROWS, "inner"))
+
+    def build():
+        stream = read_stream(spark, folder, SIDE_A_SCHEMA, "side_a_*.parquet", max_files_per_trigger=1)
+        return stream_static_join(stream, static, "key", "inner", prepared=side)
+
+    for i in range(12):          # stops from "at once" to "during the first batches"
+        out = StreamOutput(str(tmp_path / f"early_{i}"))
+        first = start(build(), out)
+        time.sleep(0.02 * i)
+        first.stop()
+        done = resume(build, out, committed=first.lastProgress is not None)
+        got = Counter(tuple(r) for r in read_output(spark, done, build().schema).collect())
+        assert got == want, i
