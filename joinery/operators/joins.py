@@ -21,10 +21,17 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from joinery.kinds import CROSS, FULL, LEFT, ONE_SIDED, RIGHT, kind_of_how
 from joinery.operators import skew
-from joinery.session import DEFAULT_SMALL_SIDE_ROWS, SMALL_SIDE_ROWS_CONF, conf_int
+from joinery.session import (
+    DEFAULT_SMALL_SIDE_BYTES,
+    DEFAULT_SMALL_SIDE_ROWS,
+    SMALL_SIDE_BYTES_CONF,
+    SMALL_SIDE_ROWS_CONF,
+    conf_int,
+)
 
 OUTER = (LEFT, RIGHT, FULL)
 L_ALIAS = "_jn_l"
@@ -137,9 +144,21 @@ def finish_join(lin: DataFrame, rin: DataFrame, pairs: list[tuple[str, str]], ho
                          *[col_of(R_ALIAS, c).alias(n) for c, n in zip(right_cols, rnames)])
 
 
-def small_side_fits(df: DataFrame, max_rows: int) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows; reads at most max_rows + 1."""
-    return df.limit(max_rows + 1).count() <= max_rows
+def small_side_fits(df: DataFrame, max_rows: int, max_bytes: int | None = None) -> bool:
+    """True when ``df`` has at most ``max_rows`` rows whose size is at most
+    ``max_bytes`` (the ``joinery.broadcast.maxBytes`` setting by default).
+
+    Reads at most ``max_rows + 1`` rows.  A row's size counts the bytes of
+    its string and binary values and 8 bytes for any other value.
+    """
+    if max_bytes is None:
+        max_bytes = conf_int(df.sparkSession, SMALL_SIDE_BYTES_CONF, DEFAULT_SMALL_SIDE_BYTES)
+    widths = [F.coalesce(F.octet_length(F.col(f"`{f.name}`")), F.lit(0))
+              if isinstance(f.dataType, (T.StringType, T.BinaryType)) else F.lit(8)
+              for f in df.schema.fields]
+    row_bytes = sum(widths[1:], widths[0]) if widths else F.lit(0)
+    got = df.limit(max_rows + 1).agg(F.count(F.lit(1)).alias("n"), F.sum(row_bytes).alias("b")).first()
+    return got["n"] <= max_rows and (got["b"] or 0) <= max_bytes
 
 
 def cross_join(left: DataFrame, right: DataFrame, *, suffixes=None, prefixes=None,

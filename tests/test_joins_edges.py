@@ -3,7 +3,7 @@
 import pytest
 from fixtures import EDGE_CASES, EDGE_LEFT, EDGE_RIGHT
 
-from joinery.operators.joins import join
+from joinery.operators.joins import join, small_side_fits
 from joinery.operators.sql import cross_via_full_join, sql_join
 from joinery.sources.tables import register_view
 
@@ -44,3 +44,11 @@ def test_null_keys_never_match_even_each_other(spark):
     assert join(left, right, "k", "inner").count() == 0
     assert join(left, right, "k", "anti").count() == 1
     assert join(left, right, "k", "full").count() == 2
+
+
+def test_broadcast_check_bounds_rows_and_bytes(spark):
+    df = spark.createDataFrame([(i, "x" * 100) for i in range(10)], "k int, s string")
+    assert small_side_fits(df, 10, 10_000)
+    assert not small_side_fits(df, 9, 10_000)          # too many rows
+    assert not small_side_fits(df, 10, 500)            # 10 rows of 108 bytes each exceed 500
+    assert small_side_fits(spark.createDataFrame([], "k int, s string"), 0, 0)
