@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from joinery.llm import substring_dedup
+from joinery.llm import line_dedup, substring_dedup
 from joinery.session import table_path
 
 
@@ -18,3 +18,9 @@ def documents_without_repeated_passages(spark: SparkSession, base_dir: str) -> D
     docs = _table(spark, base_dir, "documents").select("doc_id", "text")
     kept = substring_dedup.remove_repeats(docs)
     return kept.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
+def documents_without_repeated_lines(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per document: how many of its lines repeat earlier ones, and the text without them."""
+    docs = _table(spark, base_dir, "documents").select("doc_id", "text")
+    return line_dedup.remove_repeated_lines(docs).select("doc_id", "lines_removed", F.col("text").alias("kept_text"))

@@ -7,9 +7,6 @@ cut into equal blocks wherever they stand, and there is one block for about seve
 words.  Consecutive blocks that the index knows from an earlier place form a
 factor; only at a factor's two ends, where a block differs but its anchor is
 known, are single windows compared.
-
-Copies inside one Arrow batch are settled there, so that a passage found in a
-large share of all documents sends one row a batch to the index, not one a copy.
 """
 
 from __future__ import annotations
@@ -23,39 +20,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from joinery.llm import words as w
+from joinery.llm.repeats import FINDINGS, PLACE, by_document, covered, later_places, settled
 from joinery.llm.rows import ID, MARK, TEXT, bare, named
 from joinery.session import new_run_folder
 
 WINDOW = 20
 ANCHOR = 8
 
-BLOCKS = f"anchor long, block long, {ID} long, {MARK} int, start int, n int"
-
-
-def _later_copies(value: np.ndarray, ids: np.ndarray, marks: np.ndarray, start: np.ndarray) -> np.ndarray:
-    """True where an equal value stands earlier, by document and position.  A repeated
-    row is no copy of itself; its findings are joined to all rows of its name."""
-    order = np.lexsort((start, marks, ids, value))
-    after, before = order[1:], order[:-1]
-    moved = (ids[after] != ids[before]) | (marks[after] != marks[before]) | (start[after] != start[before])
-    later = np.zeros(len(value), bool)
-    later[after] = moved & (value[after] == value[before])
-    return later
-
-
-def _batch(anchor, block, seen, ids, marks, start, n) -> pa.RecordBatch:
-    """Rows of BLOCKS.  A copy settled here has no block and a scattered anchor."""
-    scattered = w.mix(ids.astype(np.uint64) * np.uint64(31) + start.astype(np.uint64))
-    return pa.RecordBatch.from_arrays([
-        pa.array(np.where(seen, scattered, anchor).view(np.int64)), pa.array(block.view(np.int64), mask=seen),
-        pa.array(ids), pa.array(marks), pa.array(start.astype(np.int32)), pa.array(n.astype(np.int32))],
-        ["anchor", "block", ID, MARK, "start", "n"])
-
-
-def _settled(parts: list[tuple]) -> pa.RecordBatch:
-    anchor, block, ids, marks, start, n = (np.concatenate(x) for x in zip(*parts))
-    return _batch(anchor, block, _later_copies(block, ids, marks, start), ids, marks, start, n)
-
 
 def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     reach = WINDOW - ANCHOR + 1
@@ -78,7 +49,7 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             rows = row + part.rows.start
             found.append((grams[at], block, all_ids[rows], all_marks[rows], begin - words.bounds[row], n))
         if found:
-            yield _settled(found)
+            yield settled(found)
 
 
 def _single_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -97,7 +68,7 @@ def _single_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
             value, rows = grams[start + words.bounds[row]], row + part.rows.start
             found.append((value, value, all_ids[rows], all_marks[rows], start, np.ones(len(start), np.int64)))
         if found:
-            yield _settled(found)
+            yield settled(found)
 
 
 def _removed(text_col: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -107,12 +78,7 @@ def _removed(text_col: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Re
             parts = (text.as_py() or "").encode().split()
             n_words.append(len(parts))
             if spans.is_valid and len(spans):
-                edge = np.zeros(len(parts) + 1, np.int64)
-                start, n = (spans.values.field(i).to_numpy() for i in (0, 1))
-                np.add.at(edge, start, 1)
-                np.add.at(edge, start + n + WINDOW - 1, -1)
-                keep = np.cumsum(edge[:-1]) == 0
-                parts = [x for x, k in zip(parts, keep.tolist()) if k]
+                parts = [x for x, gone in zip(parts, covered(spans, len(parts), WINDOW).tolist()) if not gone]
             n_removed.append(n_words[-1] - len(parts))
             kept.append(b" ".join(parts).decode())
         names = [x for x in batch.schema.names if x != "_spans"]
@@ -134,26 +100,19 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     """
     spark = docs.sparkSession
     docs = docs.drop(*{"kept_text", "n_words", "n_removed"} - {id_col, text_col})
-    place = [ID, MARK, "start"]
-    here = F.struct(*place)
-    blocks = bare(docs, id_col, text_col).mapInArrow(_blocks, BLOCKS)
+    here = F.struct(*PLACE)
+    blocks = bare(docs, id_col, text_col).mapInArrow(_blocks, FINDINGS)
     alike = Window.partitionBy("anchor")
-    known = blocks.select("*", F.lag(F.struct("block", here.alias("at"))).over(alike.orderBy("block", *place)).alias("before"),
+    known = blocks.select("*", F.lag(F.struct("block", here.alias("at"))).over(alike.orderBy("block", *PLACE)).alias("before"),
                           (F.min("block").over(alike) != F.max("block").over(alike)).alias("varied"))
     seen = F.col("block").isNull() | F.coalesce((F.col("before.block") == F.col("block")) & (F.col("before.at") != here), F.lit(False))
     folder = new_run_folder(spark, "substring_dedup")
-    known.select(*place, "n", seen.alias("seen"), "varied").where("seen or varied").write.parquet(folder)
+    known.select(*PLACE, "n", seen.alias("seen"), "varied").where("seen or varied").write.parquet(folder)
     found = spark.read.schema(f"{ID} long, {MARK} int, start int, n int, seen boolean, varied boolean").parquet(folder)
 
-    def by_document(spans: DataFrame) -> DataFrame:
-        return spans.groupBy(ID, MARK).agg(F.collect_list(F.struct("start", "n")).alias("_spans"))
-
     ends = bare(docs, id_col, text_col).dropDuplicates([ID, MARK]).join(by_document(found.where("not seen")), [ID, MARK])
-    windows = ends.select(ID, MARK, TEXT, "_spans").mapInArrow(_single_windows, BLOCKS)
-    again = windows.select(*place, "n", "block",
-                           F.lag(here).over(Window.partitionBy("anchor").orderBy(*place)).alias("before"))
-    again = again.where(F.col("block").isNull() | (F.col("before") != here))
-    spans = by_document(found.where("seen").select(*place, "n").unionAll(again.select(*place, "n")))
+    windows = ends.select(ID, MARK, TEXT, "_spans").mapInArrow(_single_windows, FINDINGS)
+    spans = by_document(found.where("seen").select(*PLACE, "n").unionAll(later_places(windows)))
     joined = named(docs, id_col, text_col).join(spans, [ID, MARK], "left")
     kept = [f for f in docs.schema.fields]
     schema = ", ".join([f"`{f.name}` {f.dataType.simpleString()}" for f in kept]

@@ -78,9 +78,9 @@ class Words:
         return np.repeat(np.arange(len(self.bounds) - 1), np.diff(self.bounds))
 
 
-def split(part: Texts) -> Words:
-    """Find and hash the words of a slice."""
-    inside = ~SPACES[part.data]
+def split(part: Texts, between: np.ndarray = SPACES) -> Words:
+    """Find and hash the words of a slice: the runs without a byte marked in ``between``."""
+    inside = ~between[part.data]
     starts = np.empty(len(inside), bool)
     starts[:1] = True
     starts[1:] = ~inside[:-1]
