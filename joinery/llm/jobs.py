@@ -1,26 +1,72 @@
-"""The corpus jobs: each applies one operator to the tables of a folder and returns a digest row per document."""
+"""The corpus jobs: each applies one operator to the tables of a folder and returns its findings for each document."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from joinery.llm import line_dedup, substring_dedup
-from joinery.session import table_path
+from joinery.llm import bpe_codec, decontamination, line_dedup, near_duplicates, quality, substring_dedup, token_files
+from joinery.llm.rows import ID, LAST_ID
+from joinery.session import new_run_folder, table_path
 
 
 def _table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(base_dir, name))
 
 
-def documents_without_repeated_passages(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Per document: its words, how many lie in passages that repeat, and a hash of those kept."""
-    docs = _table(spark, base_dir, "documents").select("doc_id", "text")
-    kept = substring_dedup.remove_repeats(docs)
-    return kept.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
+def _documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    return _table(spark, base_dir, "documents").select("doc_id", "text")
+
+
+def _id(name: str) -> Column:
+    return F.nullif(F.col(name), F.lit(LAST_ID))
 
 
 def documents_without_repeated_lines(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per document: how many of its lines repeat earlier ones, and the text without them."""
-    docs = _table(spark, base_dir, "documents").select("doc_id", "text")
-    return line_dedup.remove_repeated_lines(docs).select("doc_id", "lines_removed", F.col("text").alias("kept_text"))
+    docs = line_dedup.remove_repeated_lines(_documents(spark, base_dir))
+    return docs.select("doc_id", "lines_removed", F.col("text").alias("kept_text"))
+
+
+def near_duplicate_classes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per document: the id of the first document that it equals or nearly equals, its own if there is none."""
+    found = near_duplicates.find_classes(_documents(spark, base_dir))
+    return found.select(_id(ID).alias("doc_id"), _id("class_id").alias("class_id"))
+
+
+def benchmark_items_in_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each document and benchmark item that it holds, with the edits between them."""
+    found = decontamination.find_items(_documents(spark, base_dir), _table(spark, base_dir, "benchmark"))
+    return found.select(_id(ID).alias("doc_id"), "item_id", "edits")
+
+
+def token_round_trip(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per document: the number and a hash of its token ids, and a hash of the bytes they decode to."""
+    coded = bpe_codec.decode(bpe_codec.encode(_documents(spark, base_dir)).drop("text"))
+    return coded.select("doc_id", F.size("tokens").cast("long").alias("n_tokens"),
+                        F.sha2(F.array_join(F.col("tokens").cast("array<string>"), ","), 256).alias("ids_sha256"),
+                        F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def trusted_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Ids of the documents labelled as good text."""
+    return _table(spark, base_dir, "labels").where("quality = 1").select("doc_id")
+
+
+def document_quality(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per document: its measures, whether it fails the rules, its likeness to trusted text and the verdict."""
+    return quality.judge(_documents(spark, base_dir), trusted_documents(spark, base_dir)).drop("text")
+
+
+def token_file_checksums(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Write the corpus as token files and return, read back from them, each document's place, size and checksum."""
+    folder = new_run_folder(spark, "token_files")
+    token_files.write(_documents(spark, base_dir), folder)
+    rows = token_files.with_starts(token_files.checksums(token_files.read(spark, folder)))
+    return rows.select("doc_id", "start", F.col("n_tokens").cast("long").alias("n_tokens"), "ids_crc32")
+
+
+def documents_without_repeated_passages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per document: its words, how many lie in passages that repeat, and a hash of those kept."""
+    kept = substring_dedup.remove_repeats(_documents(spark, base_dir))
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))

@@ -112,3 +112,23 @@ def gram_starts(bounds: np.ndarray, n: int) -> np.ndarray:
     counts = np.maximum(np.diff(bounds) - n + 1, 0)
     skipped = np.cumsum(counts) - counts
     return np.arange(counts.sum()) + np.repeat(bounds[:-1] - skipped, counts)
+
+
+def copies_in_row(values: np.ndarray, row: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """How often each value stood before in its row, and how often it stands there in all."""
+    order = np.lexsort((values, row))
+    v, r = values[order], row[order]
+    new = np.ones(len(v), bool)
+    new[1:] = (v[1:] != v[:-1]) | (r[1:] != r[:-1])
+    first = np.flatnonzero(new)
+    sizes = np.diff(np.append(first, len(v)))
+    before, total = np.empty(len(v), np.int64), np.empty(len(v), np.int64)
+    before[order] = np.arange(len(v)) - np.repeat(first, sizes)
+    total[order] = np.repeat(sizes, sizes)
+    return before, total
+
+
+def eight_bytes(data: np.ndarray) -> np.ndarray:
+    """The eight bytes from each position on as one number; zeros follow the end."""
+    padded = np.concatenate([data, np.zeros(8, np.uint8)])
+    return np.ndarray(len(data), "<u8", padded.data, strides=(1,)).copy()
