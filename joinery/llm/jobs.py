@@ -5,7 +5,17 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from joinery.llm import bpe_codec, decontamination, line_dedup, near_duplicates, quality, substring_dedup, token_files
+from joinery.llm import (
+    bpe_codec,
+    decontamination,
+    line_dedup,
+    near_duplicates,
+    quality,
+    secrets,
+    substring_dedup,
+    token_files,
+    toxicity,
+)
 from joinery.llm.rows import ID, LAST_ID
 from joinery.session import new_run_folder, table_path
 
@@ -70,3 +80,27 @@ def documents_without_repeated_passages(spark: SparkSession, base_dir: str) -> D
     """Per document: its words, how many lie in passages that repeat, and a hash of those kept."""
     kept = substring_dedup.remove_repeats(_documents(spark, base_dir))
     return kept.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
+def document_toxicity(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per document: how likely it is toxic, from labels of two thirds of the ids; ``held_out`` marks the rest."""
+    docs = _documents(spark, base_dir)
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 3 == 1, F.lit(False))
+    model = toxicity.train(docs, _table(spark, base_dir, "labels").where(~held_out))
+    scored = toxicity.score(docs, model)
+    return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
+
+
+def secrets_in_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per document: how many secrets of each known form it holds, a hash of their places, and the places of all secrets."""
+    docs = _documents(spark, base_dir)
+    found = secrets.find_secrets(docs, secrets.likelihood_ratios(secrets.labelled_samples(docs)))
+
+    def places(column: str) -> Column:
+        return F.array_join(F.transform(column, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("known_secrets", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    counts = [count(kind) for kind, *_ in secrets.FORMS]
+    return found.select("doc_id", *counts, F.sha2(places("known_secrets"), 256).alias("base_sha256"), places("secrets").alias("spans"))

@@ -7,7 +7,7 @@ and compared across documents.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -132,3 +132,9 @@ def eight_bytes(data: np.ndarray) -> np.ndarray:
     """The eight bytes from each position on as one number; zeros follow the end."""
     padded = np.concatenate([data, np.zeros(8, np.uint8)])
     return np.ndarray(len(data), "<u8", padded.data, strides=(1,)).copy()
+
+
+def prefix_hashes(data: np.ndarray, words: Words, lengths: Iterable[int]) -> list[np.ndarray]:
+    """The hashes of the words' first bytes, for each length; shorter words keep their own."""
+    values = _BYTE_VALUES[data]
+    return [range_hashes(values, words.begin, np.minimum(words.begin + n, words.end)) for n in lengths]
