@@ -4,16 +4,17 @@ Each row holds a document's id, its number of tokens and its ids.  Ids are dicti
 encoded; row groups and pages are kept small enough, and page indexes are written, so that
 a reader can take the metadata alone or the tokens of a few documents.
 
-Encoding works on the parts of a text between single spaces.  Each distinct part is
-given to the tokenizer once and then looked up, since a pre-token always ends before a
-space that follows other than white space, or that only precedes other than white space.
-Texts with longer white space around a space are encoded whole.
+Encoding works on small parts of a text, and each distinct part is given to the tokenizer
+once and then looked up.  Texts are cut where a pre-token always ends: before a space,
+after a letter and before a mark, and around a line break between words.  Texts with longer
+white space around a space are encoded whole.
 """
 
 from __future__ import annotations
 
 import os
 import zlib
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache, partial
 
@@ -25,12 +26,15 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+SLICE_BYTES = 6 << 20         # text encoded at a time
 END = 0                       # the id that closes each document
 ROW_GROUP_BYTES = 32 << 20
 PAGE_ROWS = 2_000
-REMEMBERED = 1_000_000        # distinct parts that a task remembers before it starts anew
+REMEMBERED = 400_000          # distinct parts that a task remembers before it starts anew
 
-_WHOLE = r"[\s\p{Z}\x{85}\x{1c}-\x{1f}] ([\s\p{Z}\x{85}\x{1c}-\x{1f}]|$)"
+_WHITE = r"\s\p{Z}\x{0b}\x{85}\x{1c}-\x{1f}"
+_WHOLE = rf"[{_WHITE}] ([{_WHITE}]|$)|\x00"
+_CUTS = [(r"(\pL)([^\pL" + _WHITE + "]+)", "\\1\0\\2"), (rf"([^{_WHITE}])\n(\pL)", "\\1\0\n\0\\2")]
 SCHEMA = "doc_id long, part int, row long, n_tokens int, tokens array<int>"
 
 
@@ -44,21 +48,26 @@ class Encoder:
 
     def forget(self) -> None:
         self.known: dict[str, int] = {}
-        self.ids, self.ends = [np.zeros(0, np.int32)], [0]
-
-    def ids_of(self, texts: list[str]) -> list[np.ndarray]:
-        found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(e.ids, np.int32) for e in found]
+        self.ids, self.ends = np.zeros(0, np.int32), np.zeros(1, np.int64)
+
+    def ids_of(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts in a line, and their number for each."""
+        ids, counts = array("i"), []
+        for i in range(0, len(texts), 20_000):
+            for found in self.tokenizer.encode_batch_fast(texts[i:i + 20_000], add_special_tokens=False):
+                own = found.ids
+                ids.extend(own)
+                counts.append(len(own))
+        return np.array(ids, np.int32), np.array(counts, np.int64)
 
     def _places(self, parts: list[str]) -> np.ndarray:
-        new = list(dict.fromkeys(p for p in parts if p not in self.known))
-        for i in range(0, len(new), 20_000):
-            some = new[i:i + 20_000]
-            ids = [e.ids for e in self.tokenizer.encode_batch_fast(some, add_special_tokens=False)]
-            self.known.update(zip(some, range(len(self.ends) - 1, len(self.ends) - 1 + len(some))))
-            self.ends += (np.cumsum([len(x) for x in ids]) + self.ends[-1]).tolist()
-            self.ids.append(np.fromiter((x for own in ids for x in own), np.int32))
-        return np.fromiter((self.known[p] for p in parts), np.int64, len(parts))
+        """Where the ids of each part are kept; new ones are encoded first."""
+        new = [p for p in parts if p not in self.known]
+        ids, counts = self.ids_of(new)
+        self.known.update(zip(new, range(len(self.ends) - 1, len(self.ends) - 1 + len(new))))
+        self.ids = np.concatenate([self.ids, ids])
+        self.ends = np.concatenate([self.ends, self.ends[-1] + np.cumsum(counts)])
+        return np.fromiter(map(self.known.__getitem__, parts), np.int64, len(parts))
 
     def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids in a line, each text's followed by END, and the number for each text."""
@@ -66,23 +75,24 @@ class Encoder:
             self.forget()
         texts = texts.fill_null("")
         whole = pc.match_substring_regex(texts, _WHOLE)
-        split = pc.split_pattern(pc.if_else(whole, "", texts), " ")
+        cut = pc.if_else(whole, "", texts)
+        for pattern, parted in _CUTS:
+            cut = pc.replace_substring_regex(cut, pattern, parted)
+        split = pc.split_pattern(pc.replace_substring(cut, " ", "\0 "), "\0")
         bounds = split.offsets.to_numpy().astype(np.int64)
-        bounds, parts = bounds - bounds[0], split.flatten()
-        coded = parts.dictionary_encode()
-        places = self._places([" " + p for p in coded.dictionary.to_pylist()])[coded.indices.to_numpy()]
-        places[bounds[:-1]] = self._places(parts.take(pa.array(bounds[:-1])).to_pylist())
-        self.ids, ends = [np.concatenate(self.ids)], np.array(self.ends)
-        first, sizes = ends[places], ends[places + 1] - ends[places]
+        coded = split.flatten().dictionary_encode()
+        bounds, places = bounds - bounds[0], self._places(coded.dictionary.to_pylist())[coded.indices.to_numpy()]
+        first, sizes = self.ends[places], self.ends[places + 1] - self.ends[places]
         taken = np.cumsum(sizes)
         counts = np.diff(np.concatenate([[0], taken])[bounds]) + 1
         at = np.repeat(first - taken + sizes, sizes) + np.arange(taken[-1] if len(taken) else 0)
-        ids = np.insert(self.ids[0][at], np.cumsum(counts - 1), END)
+        ids = np.insert(self.ids[at], np.cumsum(counts - 1), END)
         rows = np.flatnonzero(whole.to_numpy(zero_copy_only=False))
         if len(rows):
             own = np.split(ids, np.cumsum(counts)[:-1])
-            for row, found in zip(rows.tolist(), self.ids_of(texts.take(pa.array(rows)).to_pylist())):
-                own[row], counts[row] = np.append(found, END), len(found) + 1
+            found, sizes = self.ids_of(texts.take(pa.array(rows)).to_pylist())
+            for row, some in zip(rows.tolist(), np.split(found, np.cumsum(sizes)[:-1])):
+                own[row], counts[row] = np.append(some, END), len(some) + 1
             ids = np.concatenate(own)
         return ids.astype(np.int32), counts
 
@@ -96,7 +106,7 @@ def _encoded(tokenizer: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.R
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     encode, part, row = encoder(tokenizer), TaskContext.get().partitionId(), 0
     for batch in batches:
-        rows = max(1, int(len(batch) * (8 << 20) / max(8 << 20, batch.nbytes)))
+        rows = max(1, int(len(batch) * SLICE_BYTES / max(SLICE_BYTES, batch.nbytes)))
         for some in (batch.slice(i, rows) for i in range(0, len(batch), rows)):
             ids, counts = encode(some.column(1))
             ends = np.concatenate([[0], np.cumsum(counts)]).astype(np.int32)
