@@ -8,8 +8,10 @@ Documents that share a value are candidates; a banded alignment of their words
 decides.  Similarity is 1 - edits / words of the longer text.
 
 Exact copies are one node from the start.  Groups of candidates are searched by
-leaders, never by all pairs: members are aligned with the first document of their
-group, those unlike it form a new group, and so on until none is left.
+leaders, never by all pairs: members are aligned with the first document of their group.
+Those unlike it are grouped anew, now by one more sketch value, until no group is left.
+Texts that only share a passage part ways after a few values; texts alike by
+``SIMILARITY`` stay together for some of the ``SKETCHES`` values that groups start from.
 """
 
 from __future__ import annotations
@@ -96,10 +98,10 @@ def _led(groups: DataFrame) -> DataFrame:
     """Pairs (a, b) of each group's members with a leader b.  A large group's members first
     meet the leaders of its parts, and these the leader of all."""
     parts = groups.withColumn("part", F.pmod(F.hash("node"), F.lit(SPLIT)))
-    leaders = parts.groupBy("key", "part").agg(F.min("node").alias("b"))
-    inner = parts.join(leaders, ["key", "part"]).select("key", F.col("node").alias("a"), "b")
+    leaders = parts.groupBy("key", "at", "part").agg(F.min("node").alias("b"))
+    inner = parts.join(leaders, ["key", "at", "part"]).select("at", F.col("node").alias("a"), "b")
     tops = leaders.groupBy("key").agg(F.min("b").alias("top"))
-    outer = leaders.join(tops, "key").select("key", F.col("b").alias("a"), F.col("top").alias("b"))
+    outer = leaders.join(tops, "key").select("at", F.col("b").alias("a"), F.col("top").alias("b"))
     return inner.unionAll(outer).where("a != b")
 
 
@@ -143,9 +145,16 @@ def find_classes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     copies = _kept(rows.groupBy("digest").agg(F.min("node").alias("first"), F.min_by("keys", "node").alias("keys")),
                    f"{folder}/copies")
 
-    groups = copies.select(F.col("first").alias("node"), F.explode("keys").alias("key"))
-    shared = groups.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key")
-    groups = _kept(groups.join(shared, "key"), f"{folder}/groups-0")
+    def grouped(members: DataFrame, values: int) -> DataFrame:
+        """Members (node, at) with a key of so many sketch values from ``at`` on, without those that are alone."""
+        keys = members.join(copies.select(F.col("first").alias("node"), "keys"), "node").where("size(keys) > 0")
+        chosen = F.slice(F.concat("keys", "keys"), F.col("at") + 1, values)
+        keys = keys.select("node", "at", F.xxhash64("at", chosen).alias("key"))
+        shared = keys.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key")
+        return _kept(keys.join(shared, "key"), f"{folder}/groups-{values}")
+
+    every = F.explode(F.sequence(F.lit(0), F.lit(SKETCHES - 1))).alias("at")
+    groups = grouped(copies.select(F.col("first").alias("node"), every), 1)
     found, turn = None, 0
     while not groups.isEmpty():
         pairs = _kept(_led(groups), f"{folder}/pairs-{turn}")
@@ -159,9 +168,11 @@ def find_classes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
         found = good if found is None else found.unionAll(good)
         unlike = tried.where("not alike")
         texts = unlike.select(F.col("a.id").alias(ID), F.col("a.mark").alias(MARK), F.col("text_a").alias(TEXT))
-        left = pairs.join(unlike.select("a", "b"), ["a", "b"], "left_semi").select("key", F.col("a").alias("node"))
+        left = pairs.join(unlike.select("a", "b"), ["a", "b"], "left_semi").select(F.col("a").alias("node"), "at").distinct()
         turn += 1
-        groups = _kept(left.distinct(), f"{folder}/groups-{turn}")
+        if turn == SKETCHES:
+            break
+        groups = grouped(left, turn + 1)
 
     nodes = rows.select(ID, MARK, "digest").dropDuplicates([ID, MARK]).join(copies.select("digest", "first"), "digest")
     low = F.col("first")
