@@ -184,7 +184,7 @@ def _only_candidates(df: DataFrame, cols: list[str], cands: DataFrame) -> DataFr
 
 
 def hot_keys(left: DataFrame, right: DataFrame, pairs: list[tuple[str, str]], kind: str,
-             hot_rows: int, max_hot_keys: int, candidates: Candidates | None = None) -> DataFrame:
+             hot_rows: int, max_hot_keys: int | None, candidates: Candidates | None = None) -> DataFrame:
     """The bounded table of hot keys with exact row counts and fan-out.
 
     With ``candidates``, only rows whose key is a candidate are counted: a
@@ -205,21 +205,20 @@ def hot_keys(left: DataFrame, right: DataFrame, pairs: list[tuple[str, str]], ki
     counts = _counts(_keys_of(left, lcols, True), None if kind in ONE_SIDED else _keys_of(right, rcols, False),
                      len(pairs))
     big = F.greatest(F.col(_NA), F.col(_NB))
-    hot = (counts.where(big >= F.lit(hot_rows))
-                 .orderBy(big.desc(), *[F.col(k).asc() for k in names])
-                 .limit(max_hot_keys))
+    hot = counts.where(big >= F.lit(hot_rows))
+    if max_hot_keys is not None:
+        hot = hot.orderBy(big.desc(), *[F.col(k).asc() for k in names]).limit(max_hot_keys)
     fan = F.least(F.lit(MAX_FAN), F.ceil(big / F.lit(hot_rows))).cast("int")
     split_left = F.lit(True) if kind in ONE_SIDED else (F.col(_NA) >= F.col(_NB))
     return hot.select(*names, _NA, _NB, fan.alias(_FAN), split_left.alias(_SPLIT_LEFT),
                       ((F.col(_NA) > 0) & (F.col(_NB) > 0)).alias(BOTH))
 
 
-def hot_key_report(left: DataFrame, right: DataFrame, pairs: list[tuple[str, str]], hot_rows: int,
-                   max_hot_keys: int) -> DataFrame:
+def hot_key_report(left: DataFrame, right: DataFrame, pairs: list[tuple[str, str]], hot_rows: int) -> DataFrame:
     """The keys an equi-join of ``left`` and ``right`` would split: the key
     columns (under the left names), rows per side, the fan-out and the side
     that is split ('left' or 'right').  Every key is counted exactly."""
-    hot = hot_keys(left, right, pairs, "inner", hot_rows, max_hot_keys)
+    hot = hot_keys(left, right, pairs, "inner", hot_rows, None)
     return hot.select(*[F.col(k).alias(lk) for k, (lk, _) in zip(_knames(len(pairs)), pairs)],
                       F.col(_NA).alias("n_left"), F.col(_NB).alias("n_right"), F.col(_FAN).alias("fan"),
                       F.when(F.col(_SPLIT_LEFT), F.lit("left")).otherwise(F.lit("right")).alias("split_side"))

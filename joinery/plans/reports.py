@@ -75,8 +75,8 @@ def hot_join_keys(spark: SparkSession, base_dir: str) -> DataFrame:
     session's threshold (``joinery.skew.hotKeyRows``): rows on each side,
     how many salts the key is dealt over and which side is split."""
     a, b, _ = sides(spark, base_dir)
-    hot_rows, most = skew.settings(spark, None, None)
-    report = skew.hot_key_report(a, b, [("key", "key")], hot_rows, most)
+    hot_rows, _ = skew.settings(spark, None, None)
+    report = skew.hot_key_report(a, b, [("key", "key")], hot_rows)
     return report.select("key", F.col("n_left").alias("n_a"), F.col("n_right").alias("n_b"), "fan",
                          F.when(F.col("split_side") == "left", F.lit("a")).otherwise(F.lit("b")).alias("split_side"))
 

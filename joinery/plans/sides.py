@@ -68,6 +68,12 @@ def join_full(spark: SparkSession, base_dir: str) -> DataFrame:
     return dataframe_join(spark, base_dir, "full")
 
 
+def join_on_two_columns(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Full join on key and code together; a NULL in either column matches nothing."""
+    a, b = read_table(spark, base_dir, "side_a"), read_table(spark, base_dir, "side_b")
+    return join(a, b, ["key", ("col2_a", "col2_b")], "full", suffixes=SUFFIXES)
+
+
 def join_anti(spark: SparkSession, base_dir: str) -> DataFrame:
     """A rows with no B row of equal key; NULL-key rows are always kept."""
     return dataframe_join(spark, base_dir, "left_anti")
@@ -290,6 +296,8 @@ _B_AS = "b.key AS key_b, b.col1_b, b.col2_b, b.loaded_at AS loaded_at_b"
 INNER_PAIRS_SQL = f"SELECT {_A_AS}, {_B_AS} FROM side_a a JOIN side_b b ON a.key = b.key"
 LEFT_PAIRS_SQL = f"SELECT {_A_AS}, {_B_AS} FROM side_a a LEFT JOIN side_b b ON a.key = b.key"
 RIGHT_PAIRS_SQL = f"SELECT {_A_AS}, {_B_AS} FROM side_a a RIGHT JOIN side_b b ON a.key = b.key"
+FULL_PAIRS_ON_KEY_AND_CODE_SQL = (f"SELECT {_A_AS}, {_B_AS} FROM side_a a FULL JOIN side_b b "
+                                  "ON a.key = b.key AND a.col2_a = b.col2_b")
 FULL_PAIRS_SQL = f"SELECT {_A_AS}, {_B_AS} FROM side_a a FULL JOIN side_b b ON a.key = b.key"
 UNMATCHED_A_ROWS_SQL = "SELECT * FROM side_a a WHERE NOT EXISTS (SELECT 1 FROM side_b b WHERE b.key = a.key)"
 MATCHED_A_ROWS_SQL = "SELECT * FROM side_a a WHERE EXISTS (SELECT 1 FROM side_b b WHERE b.key = a.key)"

@@ -47,6 +47,22 @@ LANDED_LINES_SCHEMA = T.StructType([
 ])
 
 # The declared left table of the join catalogue: the key may not be NULL.
+NOTICES_SCHEMA = T.StructType([
+    T.StructField("notice_id", T.LongType()),
+    T.StructField("account", T.LongType()),
+    T.StructField("subject", T.StringType()),
+    T.StructField("sent_at", T.TimestampType()),
+    T.StructField("landed_at", T.TimestampType()),
+])
+
+REPLIES_SCHEMA = T.StructType([
+    T.StructField("reply_id", T.LongType()),
+    T.StructField("account", T.LongType()),
+    T.StructField("body", T.StringType()),
+    T.StructField("replied_at", T.TimestampType()),
+    T.StructField("landed_at", T.TimestampType()),
+])
+
 LEFT_DECLARED_SCHEMA = T.StructType([
     T.StructField("key", T.IntegerType(), False),
     T.StructField("col1_a", T.StringType(), True),

@@ -54,6 +54,15 @@ def read_stream(spark: SparkSession, folder: str, schema: T.StructType, file_glo
     return reader.parquet(folder)
 
 
+def read_table_stream(spark: SparkSession, base_dir: str, name: str, schema: T.StructType,
+                      max_files_per_trigger: int | None = None) -> DataFrame:
+    """Read a whole table as a stream, whether it is one file or a folder of part files.
+
+    A file source lists what its path matches; the pattern matches the table's own path
+    alone, so no other table's files are read."""
+    return read_stream(spark, f"{base_dir}/{name}.parque[t]", schema, max_files_per_trigger=max_files_per_trigger)
+
+
 def use_rocksdb_state(spark: SparkSession) -> None:
     """Keep large join state in RocksDB (on local disk, checkpointed) instead
     of the JVM heap, unless the session already chose a provider."""

@@ -11,7 +11,7 @@ from collections import Counter
 import duckdb
 
 TABLES = ("region", "nation", "customer", "supplier", "part", "orders", "lineitem", "events", "documents",
-          "labels", "side_a", "side_b", "side_c", "landed_lines")
+          "labels", "side_a", "side_b", "side_c", "landed_lines", "notices", "replies")
 
 
 def data_root() -> str:

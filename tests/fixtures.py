@@ -2,18 +2,17 @@
 
 from pyspark.sql import types as T
 
-# Left: one-to-one (10), one-to-many (20), left only with two payloads (30),
-# two identical rows (50).  Right: right-only keys 40 and 60.
+# One key for each combination of 0 to 3 left rows and 0 to 3 right rows; the third row of
+# a key is an exact copy of its second.
 LEFT_SCHEMA = T.StructType([T.StructField("id", T.IntegerType(), False),
                             T.StructField("tree", T.StringType(), True),
                             T.StructField("plot", T.StringType(), True)])
 RIGHT_SCHEMA = T.StructType([T.StructField("id", T.IntegerType(), False),
                              T.StructField("bird", T.StringType(), True),
                              T.StructField("nest", T.StringType(), True)])
-LEFT_ROWS = [(10, "ash", "n1"), (20, "birch", "n2"), (30, "cedar", "n3"), (30, "cypress", "n4"),
-             (50, "elm", "n5"), (50, "elm", "n5")]
-RIGHT_ROWS = [(10, "wren", "s1"), (20, "finch", "s2"), (20, "robin", "s3"), (40, "heron", "s4"),
-              (50, "owl", "s5"), (60, "swift", "s6")]
+COMBINATIONS = {7 * n_left + n_right: (n_left, n_right) for n_left in range(4) for n_right in range(4)}
+LEFT_ROWS = [(key, f"tree {key}", f"plot {min(i, 1)}") for key, (n, _) in COMBINATIONS.items() for i in range(n)]
+RIGHT_ROWS = [(key, f"bird {key}", f"nest {min(i, 1)}") for key, (_, n) in COMBINATIONS.items() for i in range(n)]
 
 EDGE_LEFT = T.StructType([T.StructField("k", T.IntegerType(), True), T.StructField("a", T.StringType(), True)])
 EDGE_RIGHT = T.StructType([T.StructField("k", T.IntegerType(), True), T.StructField("b", T.StringType(), True)])

@@ -32,18 +32,13 @@ def bag(df):
     return Counter(tuple(r) for r in df.collect())
 
 
-EXPECTED_SIZES = {"inner": 5, "left": 7, "right": 7, "full": 9, "left_anti": 2, "left_semi": 4, "cross": 36}
-
-
 @pytest.mark.parametrize("spelling,kind", kinds.all_how_spellings())
 @pytest.mark.parametrize("mode", list(SKEW_MODES))
 def test_dataframe_join_every_spelling(golden, spelling, kind, mode):
     left, right = golden
     on = None if kind == kinds.CROSS else "id"
     opts = {} if kind == kinds.CROSS else SKEW_MODES[mode]
-    got = bag(join(left, right, on, spelling, **opts))
-    assert got == expected(kind)
-    assert sum(got.values()) == EXPECTED_SIZES[kind]
+    assert bag(join(left, right, on, spelling, **opts)) == expected(kind)
 
 
 @pytest.mark.parametrize("keywords,kind", kinds.all_sql_keywords())

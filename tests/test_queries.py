@@ -15,6 +15,8 @@ CASES = [
     (sides.join_left, sides.LEFT_PAIRS_SQL),
     (sides.join_right, sides.RIGHT_PAIRS_SQL),
     (sides.join_full, sides.FULL_PAIRS_SQL),
+    (sides.join_on_two_columns, sides.FULL_PAIRS_ON_KEY_AND_CODE_SQL),
+    (stream_joins.stream_stream_join_left, stream_joins.NOTICES_WITH_REPLIES_SQL),
     (sides.join_anti, sides.UNMATCHED_A_ROWS_SQL),
     (sides.join_semi, sides.MATCHED_A_ROWS_SQL),
     (sides.join_cross, sides.A_CROSS_C_SQL),

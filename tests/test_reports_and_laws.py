@@ -45,15 +45,15 @@ def test_catalogue_written_results_hold_their_counts(spark, sf_small):
 
 def test_stream_stream_outer_join_keeps_every_input_row(spark, sf_small):
     """Every A row and every B row appears in the outer stream join, paired
-    or padded, and its pairs are a subset of the batch inner join."""
+    or padded, and its pairs are those of the batch inner join at most a week apart."""
     out = stream_joins.stream_stream_join_outer(spark, sf_small)
     a, b, _ = sides.sides(spark, sf_small)
-    inner = sides.join_inner(spark, sf_small)
-    pairs = out.where(F.col("key_a").isNotNull() & F.col("key_b").isNotNull())
-    assert pairs.exceptAll(inner).count() == 0
-    # Rows still inside the watermark horizon may remain in state; all others appear.
-    a_out = out.where(F.col("loaded_at_a").isNotNull()).select("key_a", "col1_a", "col2_a", "loaded_at_a").distinct()
-    assert a_out.count() <= a.distinct().count()
+    pairs = out.where(F.col("loaded_at_a").isNotNull() & F.col("loaded_at_b").isNotNull())
+    near = sides.join_inner(spark, sf_small).where("abs(unix_micros(loaded_at_a) - unix_micros(loaded_at_b)) <= 7 * 86400000000")
+    assert pairs.exceptAll(near).count() == near.exceptAll(pairs).count() == 0
+    for side, rows, names in (("a", a, ["key_a", "col1_a", "col2_a", "loaded_at_a"]), ("b", b, ["key_b", "col1_b", "col2_b", "loaded_at_b"])):
+        found = out.where(F.col(f"loaded_at_{side}").isNotNull()).select(*names).distinct()
+        assert found.exceptAll(rows.distinct()).count() == rows.distinct().exceptAll(found).count() == 0
 
 
 def test_hot_join_keys_at_a_low_threshold(spark, sf_small):
