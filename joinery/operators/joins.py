@@ -77,7 +77,7 @@ def output_names(left_cols: list[str], right_cols: list[str], suffixes=None, pre
 
 def join(left: DataFrame, right: DataFrame, on: On = None, how: str = "inner", *,
          suffixes: tuple[str, str] | None = None, prefixes: tuple[str, str] | None = None,
-         skew_safe: bool = True, hot_rows: int | None = None, max_hot_keys: int | None = None,
+         skew_safe: bool = True, hot_rows: int | None = None, hot_pairs: int | None = None,
          max_broadcast_rows: int | None = None) -> DataFrame:
     """Join ``left`` and ``right`` on equal keys with any spelling of ``how``.
 
@@ -106,12 +106,12 @@ def join(left: DataFrame, right: DataFrame, on: On = None, how: str = "inner", *
     rin = right.select(*[F.col(f"`{rk}`") for _, rk in pairs]).distinct() if kind in ONE_SIDED else right
     salted = False
     if skew_safe:
-        hot, most = skew.settings(left.sparkSession, hot_rows, max_hot_keys)
-        candidates = skew.hot_candidates(left, rin, pairs, kind, hot, most)
+        hot, most_pairs = skew.settings(left.sparkSession, hot_rows, hot_pairs)
+        candidates = skew.hot_candidates(left, rin, pairs, kind, hot, most_pairs)
         salted = candidates.any_for(kind)
     lin, pad_filter = left, False
     if salted:
-        s = skew.salt_inputs(left, rin, pairs, kind, hot, most, candidates)
+        s = skew.salt_inputs(left, rin, pairs, kind, hot, most_pairs, candidates)
         lin, rin, pad_filter = s.left, s.right, s.pad_filter
     return finish_join(lin, rin, pairs, how, kind, salted, pad_filter, list(left.columns), list(right.columns),
                        suffixes, prefixes)

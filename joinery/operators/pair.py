@@ -5,7 +5,7 @@ form) would otherwise sample, salt and shuffle both sides for each join.
 ``JoinPair`` does that work once per class of join kinds:
 
 * two-sided kinds (inner, left, right, full) share one salting, which
-  splits the larger side of each hot key and copies the other;
+  deals both sides of each hot key over a grid;
 * semi and anti joins share another: the left side is split and the right
   side is reduced to its distinct keys first.
 
@@ -54,13 +54,13 @@ class JoinPair:
     """
 
     def __init__(self, left: DataFrame, right: DataFrame, on, *, hot_rows: int | None = None,
-                 max_hot_keys: int | None = None, skew_safe: bool = True, persist: bool = False,
+                 hot_pairs: int | None = None, skew_safe: bool = True, persist: bool = False,
                  folder: str | None = None):
         self.left, self.right = left, right
         self.pairs = key_pairs(on, left, right)
         self.skew_safe = skew_safe
         self.persist = persist
-        self.hot_rows, self.max_hot_keys = skew.settings(left.sparkSession, hot_rows, max_hot_keys)
+        self.hot_rows, self.hot_pairs = skew.settings(left.sparkSession, hot_rows, hot_pairs)
         self._prepared: dict[bool, PreparedInputs] = {}
         self._tables: list[str] = []
         self._folder = folder
@@ -88,11 +88,11 @@ class JoinPair:
         widest = LEFT_ANTI if one_sided else FULL   # the kind that keeps the most unmatched rows
         salted = False
         if self.skew_safe:
-            cands = skew.hot_candidates(self.left, right, self.pairs, widest, self.hot_rows, self.max_hot_keys)
+            cands = skew.hot_candidates(self.left, right, self.pairs, widest, self.hot_rows, self.hot_pairs)
             salted = cands.any_for(widest)
         left = self.left
         if salted:
-            s = skew.salt_inputs(left, right, self.pairs, widest, self.hot_rows, self.max_hot_keys, cands)
+            s = skew.salt_inputs(left, right, self.pairs, widest, self.hot_rows, self.hot_pairs, cands)
             left, right = s.left, s.right
         if self.persist:
             extra = [skew.SALT] if salted else []

@@ -1,52 +1,50 @@
 """Hot-key statistics and salting, so that no join key lands in one task.
 
-A shuffle join sends every row of a key to one task.  When one key holds a
-large share of a table (a catch-all account, a default value, NULL), that
-task does most of the work.  This module spreads such keys:
+A shuffle join sends every row of a key to one task.  When a key holds a
+large share of a table (a catch-all account, a default value, NULL), or is
+frequent on both sides and so forms very many pairs, that task does most of
+the work.  This module spreads such keys:
 
 1. **Statistics.**  A seeded sample of the key columns names the keys that
-   may be hot (``hot_candidates``, a bounded list kept on the driver).
-   Inside the join's plan those candidates are then counted exactly on
-   both sides: a broadcast semi join keeps only their rows, map-side, so
-   the count shuffles almost nothing.  Keys with at least ``hot_rows``
-   rows on either side are *hot*; at most ``max_hot_keys`` of them form a
-   table whose size is bounded by that limit, so it can be broadcast.  Keys
-   beyond the limit, or missed by the sample, stay on the plain shuffle
-   path, which is exact, only slower.
+   may be hot (``hot_candidates``).  Inside the join's plan those candidates
+   are then counted exactly on both sides: a broadcast semi join keeps only
+   their rows, map-side, so the count shuffles almost nothing.  If there are
+   too many to list, every key is counted instead.  A key is *hot* if a side
+   has ``hot_rows`` rows of it, or if it forms ``hot_pairs`` pairs.
 2. **Salting.**  Every row gets a salt and the join runs on ``(key, salt)``.
-   Cold keys have salt 0, so they shuffle exactly as before.  For a hot key,
-   the side with more rows is *split*: its rows are dealt round-robin over
-   ``fan = ceil(rows / hot_rows)`` salts.  The other side is *replicated*:
-   each of its rows is copied once per salt.  Each split row therefore meets
-   every row of the other side exactly once.
+   Cold keys have salt 0, so they shuffle exactly as before.  The salts of a
+   hot key are the cells of a grid: its left rows are dealt over the grid's
+   rows and copied to each cell there, its right rows are dealt over the
+   columns likewise.  Each pair meets in exactly one cell, and no cell holds
+   much more than ``hot_rows`` rows of a side or ``hot_pairs`` pairs.
 3. **NULL keys** never match, but a table with many of them would still
    hash them to one task.  They get a spread salt as well.
-4. **Outer joins.**  A replicated row that lands in a salt holding no rows of
-   the split side would come out padded although its key does match.  The
-   statistics know which hot keys have rows on both sides; padded rows of
-   those keys are spurious and are filtered out after the join.
+4. **Outer joins.**  A row copied to a cell without rows of the other side
+   would come out padded although its key does match.  The statistics know
+   which hot keys have rows on both sides; padded rows of those keys are
+   spurious and are filtered out after the join.
 
 Semi and anti joins only ask whether a key exists on the right, so their
 right side is reduced to distinct keys first, which removes its skew; only
 the left side is then split.
 
 When the sample finds no candidate, none of this is needed and the join
-takes Spark's plain plan.  A stale cached list of candidates never changes
-the rows, since both plans are exact; it only decides which one runs and
-which keys are counted.  The counts that salting relies on (which side to
-split, how far, whether both sides have rows) are always computed inside
-the join's own plan, so they describe the data being joined.
-
-Salts of split rows and NULL-key rows are dealt round-robin by position
-(``monotonically_increasing_id``).  Each input is first sorted within its
-partitions by row hash and content, so positions depend only on a
-partition's contents, never on the order a shuffle delivered them: a task
-recomputed after an executor is lost deals every row the same salt.
+takes Spark's plain plan.  A key that the sample misses, or a stale cached
+list of candidates, never changes the rows, since both plans are exact.
+The counts that salting relies on are always computed inside the join's own
+plan, so they describe the data being joined.
+
+Rows are dealt by position (``monotonically_increasing_id``).  Each input is
+first sorted within its partitions by key and content, so positions
+depend only on a partition's contents, never on the order a shuffle
+delivered them: a task recomputed after an executor is lost deals every row
+the same salt.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
+from math import sqrt
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -54,10 +52,10 @@ from pyspark.sql import types as T
 
 from joinery.kinds import KEEPS_LEFT, KEEPS_RIGHT, LEFT_ANTI, ONE_SIDED
 from joinery.session import (
+    DEFAULT_HOT_KEY_PAIRS,
     DEFAULT_HOT_KEY_ROWS,
-    DEFAULT_MAX_HOT_KEYS,
+    HOT_KEY_PAIRS_CONF,
     HOT_KEY_ROWS_CONF,
-    MAX_HOT_KEYS_CONF,
     conf_int,
 )
 
@@ -67,16 +65,15 @@ BOTH = "_jn_both"
 # number of salts is safe; this many spreads them over every shuffle
 # partition even on a very large cluster.
 NULL_SPREAD = 1 << 20
-# Upper bound on the fan-out of one hot key.  The fan-out is at most
-# rows / hot_rows anyway, and copying the other side's rows once per salt
-# costs at most 1 / hot_rows of the join's own output, so the bound only
-# guards against a mistaken tiny threshold.
-MAX_FAN = 1 << 20
+# Candidates listed on the driver and broadcast; beyond it every key is counted.
+MOST_LISTED = 100_000
 
-# Expected sample hits of a key with exactly hot_rows rows (see hot_candidates).
+# Expected sample hits of a key at the threshold (see hot_candidates).
 SAMPLE_HITS = 64
 
-_NA, _NB, _FAN, _SPLIT_LEFT = "_jn_na", "_jn_nb", "_jn_fan", "_jn_split_left"
+_NA, _NB, _ROW = "_jn_na", "_jn_nb", "_jn_row"
+# Parts over which the left and the right rows of a hot key are dealt.
+_LEFT_PARTS, _RIGHT_PARTS = "_jn_left_parts", "_jn_right_parts"
 
 
 @dataclass
@@ -88,12 +85,12 @@ class Salted:
     pad_filter: bool  # drop spurious padded rows of hot keys after the join
 
 
-def settings(spark, hot_rows: int | None, max_hot_keys: int | None) -> tuple[int, int]:
-    hot = hot_rows if hot_rows is not None else conf_int(spark, HOT_KEY_ROWS_CONF, DEFAULT_HOT_KEY_ROWS)
-    most = max_hot_keys if max_hot_keys is not None else conf_int(spark, MAX_HOT_KEYS_CONF, DEFAULT_MAX_HOT_KEYS)
-    if hot < 1 or most < 1:
-        raise ValueError("hot_rows and max_hot_keys must be positive")
-    return hot, most
+def settings(spark, hot_rows: int | None, hot_pairs: int | None) -> tuple[int, int]:
+    rows = hot_rows if hot_rows is not None else conf_int(spark, HOT_KEY_ROWS_CONF, DEFAULT_HOT_KEY_ROWS)
+    pairs = hot_pairs if hot_pairs is not None else conf_int(spark, HOT_KEY_PAIRS_CONF, DEFAULT_HOT_KEY_PAIRS)
+    if rows < 1 or pairs < 1:
+        raise ValueError("hot_rows and hot_pairs must be positive")
+    return rows, pairs
 
 
 def _knames(n: int) -> list[str]:
@@ -115,18 +112,24 @@ def _counts(left_keys: DataFrame, right_keys: DataFrame | None, n: int) -> DataF
     return keys.groupBy(*_knames(n)).agg(F.sum(_NA).alias(_NA), F.sum(_NB).alias(_NB))
 
 
+def _is_hot(rows: float, pairs: float, slack: int = 0) -> Column:
+    """Whether a key's counts reach a number of rows on a side, or of pairs."""
+    na, nb = (F.col(c).cast("double") + slack for c in (_NA, _NB))
+    return (F.greatest(F.col(_NA), F.col(_NB)) >= F.lit(rows)) | (na * nb >= F.lit(float(pairs)))
+
+
 @dataclass(frozen=True)
 class Candidates:
-    """Keys that may be hot, found on a sample; bounded by ``max_hot_keys``."""
+    """Keys that may be hot, found on a sample."""
 
-    keys: tuple[tuple, ...]   # non-NULL candidate keys
-    nulls_left: bool          # NULL keys are numerous on the left side
-    nulls_right: bool         # ... and on the right side
+    keys: tuple[tuple, ...] | None   # non-NULL candidate keys; None if there are too many to list
+    nulls_left: bool                 # NULL keys are numerous on the left side
+    nulls_right: bool                # ... and on the right side
 
     def any_for(self, kind: str) -> bool:
         """Whether a join of this kind needs salting: a hot key, or many NULL
         keys on a side whose unmatched rows it keeps."""
-        return (bool(self.keys) or (self.nulls_left and kind in KEEPS_LEFT + (LEFT_ANTI,))
+        return (self.keys != () or (self.nulls_left and kind in KEEPS_LEFT + (LEFT_ANTI,))
                 or (self.nulls_right and kind in KEEPS_RIGHT))
 
 
@@ -135,43 +138,46 @@ _CANDIDATES_KEPT = 512
 
 
 def hot_candidates(left: DataFrame, right: DataFrame, pairs: list[tuple[str, str]], kind: str,
-                   hot_rows: int, max_hot_keys: int) -> Candidates:
-    """Keys that may reach ``hot_rows`` rows on either side, from a sample.
-
-    Each row is kept with probability ``SAMPLE_HITS / hot_rows`` (all rows
-    when that is 1 or more), so a key with ``hot_rows`` rows shows about
-    ``SAMPLE_HITS`` times and is flagged from half that.  Only key columns
-    are read and only sampled keys are shuffled.  A missed key is joined on
-    the plain path, which is exact; a key flagged by chance is counted
-    exactly later and dropped if it is not hot.  NULL keys form one group
-    per side.  The answer is cached for the same inputs, keys and settings,
-    and shared by all two-sided join kinds.
+                   hot_rows: int, hot_pairs: int) -> Candidates:
+    """Keys that may reach ``hot_rows`` rows on a side or form ``hot_pairs`` pairs, from a sample.
+
+    A key that forms ``hot_pairs`` pairs has at least their square root in
+    rows on one side.  Rows are sampled so that a key of that many rows, or
+    of ``hot_rows``, shows about ``SAMPLE_HITS`` times, and keys are flagged
+    from half the thresholds.  Only key columns are read and only sampled
+    keys are shuffled.  A missed key is joined on the plain path, which is
+    exact; a key flagged by chance is counted exactly later and dropped if
+    it is not hot.  NULL keys form one group per side.  The answer is cached
+    for the same inputs, keys and settings, and shared by all two-sided join
+    kinds.
     """
     one_sided = kind in ONE_SIDED
     cache_key = (id(left.sparkSession), left.semanticHash(), None if one_sided else right.semanticHash(),
-                 tuple(pairs), one_sided, hot_rows, max_hot_keys)
+                 tuple(pairs), one_sided, hot_rows, hot_pairs)
     if cache_key in _CANDIDATES:
         return _CANDIDATES[cache_key]
-    fraction = SAMPLE_HITS / hot_rows
-    flag = hot_rows if fraction >= 1 else SAMPLE_HITS // 2
-
-    def sampled(df: DataFrame, cols: list[str], in_left: bool, keep_nulls: bool, seed: int) -> DataFrame:
-        keys = _keys_of(df, cols, in_left, keep_nulls)
+    fraction = SAMPLE_HITS / (hot_rows if one_sided else min(hot_rows, sqrt(hot_pairs)))
+    if fraction >= 1:
+        many, flagged = hot_rows, _is_hot(hot_rows, hot_pairs)
+    else:   # the slack allows for a side too small to show in the sample
+        many = hot_rows * fraction / 2
+        flagged = _is_hot(many, hot_pairs * fraction**2 / 2, slack=SAMPLE_HITS // 8)
+
+    def sampled(df: DataFrame, cols: list[str], in_left: bool, seed: int) -> DataFrame:
+        keys = _keys_of(df, cols, in_left, keep_nulls=True)
         return keys if fraction >= 1 else keys.sample(fraction=fraction, seed=seed)
 
-    n = len(pairs)
-    lk = sampled(left, [lk for lk, _ in pairs], True, True, 17)
-    rk = None if one_sided else sampled(right, [rk for _, rk in pairs], False, True, 29)
-    counts = _counts(lk, rk, n)
-    rows = (counts.where(F.greatest(F.col(_NA), F.col(_NB)) >= F.lit(flag))
-                  .orderBy(F.greatest(F.col(_NA), F.col(_NB)).desc())
-                  .limit(max_hot_keys + 2)
-                  .collect())
-    keyed = [(tuple(r[k] for k in _knames(n)), r[_NA], r[_NB]) for r in rows]
+    names = _knames(len(pairs))
+    lk = sampled(left, [lk for lk, _ in pairs], True, 17)
+    rk = None if one_sided else sampled(right, [rk for _, rk in pairs], False, 29)
     # A key with a NULL in any column never matches: it only counts as the NULL group.
-    nulls_left = any(None in k and na >= flag for k, na, _ in keyed)
-    nulls_right = any(None in k and nb >= flag for k, _, nb in keyed)
-    found = Candidates(tuple(k for k, _, _ in keyed if None not in k)[:max_hot_keys], nulls_left, nulls_right)
+    no_match = _any([F.col(k).isNull() for k in names])
+    counts = _counts(lk, rk, len(pairs)).select(*[F.when(~no_match, F.col(k)).alias(k) for k in names], _NA, _NB)
+    rows = counts.where(flagged).orderBy(F.col(names[0]).asc_nulls_first()).limit(MOST_LISTED + 1).collect()
+    nulls = [r for r in rows if r[names[0]] is None]
+    keys = tuple(tuple(r[k] for k in names) for r in rows if r[names[0]] is not None)
+    found = Candidates(keys if len(rows) <= MOST_LISTED else None,
+                       any(r[_NA] >= many for r in nulls), any(r[_NB] >= many for r in nulls))
     if len(_CANDIDATES) >= _CANDIDATES_KEPT:
         _CANDIDATES.pop(next(iter(_CANDIDATES)))
     _CANDIDATES[cache_key] = found
@@ -184,19 +190,20 @@ def _only_candidates(df: DataFrame, cols: list[str], cands: DataFrame) -> DataFr
 
 
 def hot_keys(left: DataFrame, right: DataFrame, pairs: list[tuple[str, str]], kind: str,
-             hot_rows: int, max_hot_keys: int | None, candidates: Candidates | None = None) -> DataFrame:
-    """The bounded table of hot keys with exact row counts and fan-out.
-
-    With ``candidates``, only rows whose key is a candidate are counted: a
-    broadcast semi join filters the key columns map-side, so the count
-    shuffles a few rows per candidate and task.  Without, every key is
-    counted.  Columns: ``_jn_k0..``, ``_jn_na``, ``_jn_nb``, ``_jn_fan``,
-    ``_jn_split_left`` (the left side is the one split) and ``_jn_both``
-    (the key has rows on both sides).
+             hot_rows: int, hot_pairs: int, candidates: Candidates | None = None) -> DataFrame:
+    """The table of hot keys with exact row counts and the parts each side is dealt over.
+
+    With listed ``candidates``, only rows whose key is a candidate are
+    counted: a broadcast semi join filters the key columns map-side, so the
+    count shuffles a few rows per candidate and task.  Without, every key is
+    counted.  Columns: ``_jn_k0..``, ``_jn_na``, ``_jn_nb``,
+    ``_jn_left_parts``, ``_jn_right_parts`` and ``_jn_both`` (the key has
+    rows on both sides).
     """
     names = _knames(len(pairs))
     lcols, rcols = [lk for lk, _ in pairs], [rk for _, rk in pairs]
-    if candidates is not None:
+    listed = candidates is not None and candidates.keys is not None
+    if listed:
         spark = left.sparkSession
         key_fields = [T.StructField(k, left.schema[c].dataType, True) for c, k in zip(lcols, names)]
         cands = spark.createDataFrame(list(candidates.keys), T.StructType(key_fields))
@@ -204,24 +211,27 @@ def hot_keys(left: DataFrame, right: DataFrame, pairs: list[tuple[str, str]], ki
         right = right if kind in ONE_SIDED else _only_candidates(right, rcols, cands)
     counts = _counts(_keys_of(left, lcols, True), None if kind in ONE_SIDED else _keys_of(right, rcols, False),
                      len(pairs))
-    big = F.greatest(F.col(_NA), F.col(_NB))
-    hot = counts.where(big >= F.lit(hot_rows))
-    if max_hot_keys is not None:
-        hot = hot.orderBy(big.desc(), *[F.col(k).asc() for k in names]).limit(max_hot_keys)
-    fan = F.least(F.lit(MAX_FAN), F.ceil(big / F.lit(hot_rows))).cast("int")
-    split_left = F.lit(True) if kind in ONE_SIDED else (F.col(_NA) >= F.col(_NB))
-    return hot.select(*names, _NA, _NB, fan.alias(_FAN), split_left.alias(_SPLIT_LEFT),
-                      ((F.col(_NA) > 0) & (F.col(_NB) > 0)).alias(BOTH))
 
+    def parts(own: str, other: str) -> Column:
+        # Cells are square where both sides are long; a short side stays whole.
+        by_pairs = F.col(own) * F.least(F.col(other).cast("double"), F.lit(sqrt(hot_pairs))) / F.lit(float(hot_pairs))
+        return F.greatest(F.lit(1), F.ceil(F.greatest(F.col(own) / F.lit(hot_rows), by_pairs))).cast("long")
+
+    hot = counts.where(_is_hot(hot_rows, hot_pairs)).select(
+        *names, _NA, _NB, parts(_NA, _NB).alias(_LEFT_PARTS), parts(_NB, _NA).alias(_RIGHT_PARTS),
+        ((F.col(_NA) > 0) & (F.col(_NB) > 0)).alias(BOTH))
+    return F.broadcast(hot) if listed else hot
 
-def hot_key_report(left: DataFrame, right: DataFrame, pairs: list[tuple[str, str]], hot_rows: int) -> DataFrame:
+
+def hot_key_report(left: DataFrame, right: DataFrame, pairs: list[tuple[str, str]], hot_rows: int,
+                   hot_pairs: int) -> DataFrame:
     """The keys an equi-join of ``left`` and ``right`` would split: the key
-    columns (under the left names), rows per side, the fan-out and the side
-    that is split ('left' or 'right').  Every key is counted exactly."""
-    hot = hot_keys(left, right, pairs, "inner", hot_rows, None)
+    columns (under the left names), rows per side, and the parts over which
+    each side's rows are dealt.  Every key is counted exactly."""
+    hot = hot_keys(left, right, pairs, "inner", hot_rows, hot_pairs)
     return hot.select(*[F.col(k).alias(lk) for k, (lk, _) in zip(_knames(len(pairs)), pairs)],
-                      F.col(_NA).alias("n_left"), F.col(_NB).alias("n_right"), F.col(_FAN).alias("fan"),
-                      F.when(F.col(_SPLIT_LEFT), F.lit("left")).otherwise(F.lit("right")).alias("split_side"))
+                      F.col(_NA).alias("n_left"), F.col(_NB).alias("n_right"),
+                      F.col(_LEFT_PARTS).alias("parts_left"), F.col(_RIGHT_PARTS).alias("parts_right"))
 
 
 def _orderable(dt: T.DataType) -> bool:
@@ -234,76 +244,75 @@ def _orderable(dt: T.DataType) -> bool:
     return True
 
 
-def _fixed_order(df: DataFrame) -> DataFrame:
-    """Sort each partition by a row hash, then by the row itself.
+def _numbered(df: DataFrame, keys: list[str]) -> DataFrame:
+    """Sort each partition by key, row hash and the row itself, and number its rows.
+
+    Rows of one key get consecutive numbers, so they are dealt evenly.
 
-    Salts are dealt by position in the partition.  A file scan reproduces
-    its order when a lost task is recomputed, but the output of a shuffle
-    arrives in any order; after this local sort, equal contents give equal
-    positions (rows that tie are identical), so a recomputed task deals
-    every row the same salt as before.
+    A file scan reproduces its order when a lost task is recomputed, but the
+    output of a shuffle arrives in any order; after this local sort, equal
+    contents give equal positions (rows that tie are identical).  The numbers
+    are taken right above the sort: Spark drops a sort whose order nothing
+    but a join reads.
     """
     cols = [F.col(_q(f.name)) for f in df.schema.fields if _orderable(f.dataType)]
-    return df.sortWithinPartitions(F.xxhash64(*cols), *cols) if cols else df
+    ordered = df.sortWithinPartitions(*[F.col(_q(k)) for k in keys], F.xxhash64(*cols), *cols)
+    return ordered.withColumn(_ROW, F.monotonically_increasing_id())
+
+
+def _cells(number: Column, is_left: bool) -> Column:
+    """The salts of a hot key's row: the cells in its row (left) or column (right) of the grid."""
+    rows, columns = F.col(_LEFT_PARTS), F.col(_RIGHT_PARTS)
+    if is_left:
+        first = F.pmod(number, rows) * columns
+        return F.sequence(first, first + columns - 1)
+    first = F.pmod(number, columns)
+    return F.sequence(first, first + (rows - 1) * columns, columns)
 
 
 def _tag(df: DataFrame, keys: list[str], hot: DataFrame, is_left: bool, keep_both: bool) -> DataFrame:
-    """Add the salt column (exploding replicated rows) to one join input."""
-    names = _knames(len(keys))
-    cols = df.columns
-    df = _fixed_order(df)
-    cond = _all([F.col(_q(c)) == F.col(k) for c, k in zip(keys, names)])
-    tagged = df.join(F.broadcast(hot), cond, "left")
-    is_hot = F.col(_FAN).isNotNull()
-    split_here = F.col(_SPLIT_LEFT) if is_left else ~F.col(_SPLIT_LEFT)
+    """Add the salt column to one join input, with a copy of a hot key's row for each of its cells."""
+    cond = _all([F.col(_q(c)) == F.col(k) for c, k in zip(keys, _knames(len(keys)))])
+    tagged = _numbered(df, keys).join(hot, cond, "left")
     any_null = _any([F.col(_q(c)).isNull() for c in keys])
-    row_no = F.monotonically_increasing_id()
-    single = (F.when(any_null, F.pmod(row_no, F.lit(NULL_SPREAD)))
-               .when(is_hot & split_here, F.pmod(row_no, F.col(_FAN).cast("long")))
-               .otherwise(F.lit(0)).cast("int"))
-    salts = F.when(is_hot & ~split_here, F.sequence(F.lit(0), F.col(_FAN) - 1)).otherwise(F.array(single))
-    out = [F.col(_q(c)) for c in cols] + [F.explode(salts).alias(SALT)]
+    salts = (F.when(any_null, F.array(F.pmod(F.col(_ROW), F.lit(NULL_SPREAD))))
+              .when(F.col(_LEFT_PARTS).isNotNull(), _cells(F.col(_ROW), is_left))
+              .otherwise(F.array(F.lit(0).cast("long"))))
+    out = [F.col(_q(c)) for c in df.columns] + [F.explode(salts).alias(SALT)]
     if keep_both:
         out.append(F.col(BOTH))
     return tagged.select(*out)
 
 
 def salt_inputs(left: DataFrame, right: DataFrame, pairs: list[tuple[str, str]], kind: str,
-                hot_rows: int, max_hot_keys: int, candidates: Candidates | None = None) -> Salted:
+                hot_rows: int, hot_pairs: int, candidates: Candidates | None = None) -> Salted:
     """Salt both inputs of an equi-join of the given kind.
 
     ``right`` must already be reduced to its distinct keys for semi and
     anti joins.  The result joins on the key pairs plus ``SALT = SALT``.
     """
-    hot = hot_keys(left, right, pairs, kind, hot_rows, max_hot_keys, candidates)
+    hot = hot_keys(left, right, pairs, kind, hot_rows, hot_pairs, candidates)
     outer = kind in KEEPS_LEFT or kind in KEEPS_RIGHT
     lt = _tag(left, [lk for lk, _ in pairs], hot, True, outer)
     rt = _tag(right, [rk for _, rk in pairs], hot, False, outer)
     return Salted(lt, rt, outer)
 
 
-def static_hot_keys(static: DataFrame, keys: list[str], hot_rows: int, max_hot_keys: int) -> DataFrame | None:
+def static_hot_keys(static: DataFrame, keys: list[str], hot_rows: int, folder: str) -> DataFrame | None:
     """The hot keys of a table that stays fixed while a stream joins it.
 
-    Counted exactly, once, and brought to the driver: at most
-    ``max_hot_keys`` rows.  Returned as a small table in the layout of
-    ``hot_keys`` (the fixed table is the split side), or None when no key
-    is hot.
+    Counted exactly, once, and written to ``folder``.  Returned in the
+    layout of ``hot_keys`` (the fixed table is the left, split side), or
+    None when no key is hot.
     """
-    names = _knames(len(keys))
-    rows = (_counts(_keys_of(static, keys, True), None, len(keys))
-            .where(F.col(_NA) >= F.lit(hot_rows))
-            .orderBy(F.col(_NA).desc(), *[F.col(k).asc() for k in names])
-            .limit(max_hot_keys)
-            .collect())
-    if not rows:
-        return None
-    fields = [T.StructField(k, static.schema[c].dataType, True) for c, k in zip(keys, names)]
-    fields += [T.StructField(_NA, T.LongType()), T.StructField(_NB, T.LongType()), T.StructField(_FAN, T.IntegerType()),
-               T.StructField(_SPLIT_LEFT, T.BooleanType()), T.StructField(BOTH, T.BooleanType())]
-    table = [tuple(r[k] for k in names) + (r[_NA], 0, min(MAX_FAN, -(-r[_NA] // hot_rows)), True, True)
-             for r in rows]
-    return static.sparkSession.createDataFrame(table, T.StructType(fields))
+    one = F.lit(1).cast("long")
+    hot = (_counts(_keys_of(static, keys, True), None, len(keys)).where(F.col(_NA) >= F.lit(hot_rows))
+           .select(*_knames(len(keys)), _NA, _NB, F.ceil(F.col(_NA) / F.lit(hot_rows)).cast("long").alias(_LEFT_PARTS),
+                   one.alias(_RIGHT_PARTS), F.lit(True).alias(BOTH)))
+    hot.write.parquet(folder)
+    written = static.sparkSession.read.schema(hot.schema).parquet(folder)
+    n = written.count()
+    return None if n == 0 else F.broadcast(written) if n <= MOST_LISTED else written
 
 
 def split_static(static: DataFrame, keys: list[str], hot: DataFrame) -> DataFrame:
@@ -315,10 +324,10 @@ def split_static(static: DataFrame, keys: list[str], hot: DataFrame) -> DataFram
 def replicate_stream(stream: DataFrame, keys: list[str], hot: DataFrame) -> DataFrame:
     """Copy each arriving row of a hot key once per salt of the fixed table;
     other rows get salt 0.  Uses no row positions, so it works on a stream."""
-    names = _knames(len(keys))
-    cond = _all([F.col(_q(c)) == F.col(k) for c, k in zip(keys, names)])
-    tagged = stream.join(F.broadcast(hot), cond, "left")
-    salts = F.when(F.col(_FAN).isNotNull(), F.sequence(F.lit(0), F.col(_FAN) - 1)).otherwise(F.array(F.lit(0)))
+    cond = _all([F.col(_q(c)) == F.col(k) for c, k in zip(keys, _knames(len(keys)))])
+    tagged = stream.join(hot, cond, "left")
+    zero = F.lit(0).cast("long")
+    salts = F.when(F.col(_LEFT_PARTS).isNotNull(), _cells(zero, False)).otherwise(F.array(zero))
     return tagged.select(*[F.col(_q(c)) for c in stream.columns], F.explode(salts).alias(SALT), F.col(BOTH))
 
 

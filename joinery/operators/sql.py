@@ -27,8 +27,8 @@ def ident(name: str) -> str:
 
 
 def _salted_views(spark: SparkSession, left: DataFrame, right: DataFrame, pairs, kind: str,
-                  hot: int, most: int, candidates) -> tuple[str, str, bool]:
-    salted = skew.salt_inputs(left, right, pairs, kind, hot, most, candidates)
+                  hot: int, most_pairs: int, candidates) -> tuple[str, str, bool]:
+    salted = skew.salt_inputs(left, right, pairs, kind, hot, most_pairs, candidates)
     token = uuid.uuid4().hex[:10]
     lname, rname = f"_jn_salted_l_{token}", f"_jn_salted_r_{token}"
     salted.left.createOrReplaceTempView(lname)
@@ -51,18 +51,18 @@ def _pad_where(salted_outer: bool) -> str:
     return f"\nWHERE NOT (coalesce(A.{b}, B.{b}, false) AND (A.{s} IS NULL OR B.{s} IS NULL))"
 
 
-def _prepare(spark, left_view, right_view, on, kind, skew_safe, hot_rows, max_hot_keys, distinct_right):
+def _prepare(spark, left_view, right_view, on, kind, skew_safe, hot_rows, hot_pairs, distinct_right):
     left, right = spark.table(left_view), spark.table(right_view)
     pairs = key_pairs(on, left, right)
     if distinct_right:
         keys = ", ".join(ident(rk) for _, rk in pairs)
         right = spark.sql(f"SELECT DISTINCT {keys} FROM {ident(right_view)}")
     if skew_safe:
-        hot, most = skew.settings(spark, hot_rows, max_hot_keys)
-        candidates = skew.hot_candidates(left, right, pairs, kind, hot, most)
+        hot, most_pairs = skew.settings(spark, hot_rows, hot_pairs)
+        candidates = skew.hot_candidates(left, right, pairs, kind, hot, most_pairs)
         skew_safe = candidates.any_for(kind)
     if skew_safe:
-        lname, rname, drop_pads = _salted_views(spark, left, right, pairs, kind, hot, most, candidates)
+        lname, rname, drop_pads = _salted_views(spark, left, right, pairs, kind, hot, most_pairs, candidates)
         return left, spark.table(right_view), pairs, ident(lname), ident(rname), drop_pads, True
     if distinct_right:
         keys = ", ".join(ident(rk) for _, rk in pairs)
@@ -101,7 +101,7 @@ def _semi_text(left_cols, lsrc, rsrc, pairs, salted) -> str:
 
 def sql_join(spark: SparkSession, left_view: str, right_view: str, on, keywords: str = "INNER", *,
              suffixes=None, prefixes=None, skew_safe: bool = True, hot_rows: int | None = None,
-             max_hot_keys: int | None = None, max_broadcast_rows: int | None = None) -> DataFrame:
+             hot_pairs: int | None = None, max_broadcast_rows: int | None = None) -> DataFrame:
     """``SELECT ... FROM left A <keywords> JOIN right B ON A.k = B.k`` over two views.
 
     ``keywords`` is any spelling Spark accepts before JOIN (``LEFT OUTER``,
@@ -116,7 +116,7 @@ def sql_join(spark: SparkSession, left_view: str, right_view: str, on, keywords:
         return sql_cross_join(spark, left_view, right_view, suffixes=suffixes, prefixes=prefixes,
                               max_broadcast_rows=max_broadcast_rows)
     left, right, pairs, lsrc, rsrc, drop_pads, salted = _prepare(spark, left_view, right_view, on, kind, skew_safe,
-                                                                 hot_rows, max_hot_keys, kind in ONE_SIDED)
+                                                                 hot_rows, hot_pairs, kind in ONE_SIDED)
     return spark.sql(_join_text(kw, kind, left.columns, right.columns, lsrc, rsrc, pairs, salted, drop_pads,
                                 suffixes, prefixes))
 
@@ -159,7 +159,7 @@ def sql_cross_join(spark: SparkSession, left_view: str, right_view: str, *, suff
 
 
 def anti_via_left_join(spark: SparkSession, left_view: str, right_view: str, on, *, skew_safe: bool = True,
-                       hot_rows: int | None = None, max_hot_keys: int | None = None) -> DataFrame:
+                       hot_rows: int | None = None, hot_pairs: int | None = None) -> DataFrame:
     """The anti join in portable SQL: a left join that keeps padded rows.
 
     ``SELECT A.* FROM A LEFT JOIN B ON A.k = B.k WHERE B.k IS NULL``.  The
@@ -168,19 +168,19 @@ def anti_via_left_join(spark: SparkSession, left_view: str, right_view: str, on,
     gives the same rows without first forming every matching pair.
     """
     left, _, pairs, lsrc, rsrc, _, salted = _prepare(spark, left_view, right_view, on, LEFT_ANTI, skew_safe,
-                                                     hot_rows, max_hot_keys, True)
+                                                     hot_rows, hot_pairs, True)
     return spark.sql(_anti_text(left.columns, lsrc, rsrc, pairs, salted))
 
 
 def semi_via_exists(spark: SparkSession, left_view: str, right_view: str, on, *, skew_safe: bool = True,
-                    hot_rows: int | None = None, max_hot_keys: int | None = None) -> DataFrame:
+                    hot_rows: int | None = None, hot_pairs: int | None = None) -> DataFrame:
     """The semi join in portable SQL: a correlated ``EXISTS`` subquery.
 
     ``SELECT A.* FROM A WHERE EXISTS (SELECT 1 FROM B WHERE B.k = A.k)``;
     Catalyst rewrites the subquery into a left semi join.
     """
     left, _, pairs, lsrc, rsrc, _, salted = _prepare(spark, left_view, right_view, on, LEFT_SEMI, skew_safe,
-                                                     hot_rows, max_hot_keys, True)
+                                                     hot_rows, hot_pairs, True)
     return spark.sql(_semi_text(left.columns, lsrc, rsrc, pairs, salted))
 
 

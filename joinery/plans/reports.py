@@ -72,13 +72,11 @@ def approx_key_overlap(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def hot_join_keys(spark: SparkSession, base_dir: str) -> DataFrame:
     """The keys that the skew-aware join of side_a and side_b splits, at the
-    session's threshold (``joinery.skew.hotKeyRows``): rows on each side,
-    how many salts the key is dealt over and which side is split."""
+    session's thresholds (``joinery.skew.hotKeyRows`` and ``hotKeyPairs``):
+    rows on each side, and over how many parts each side's rows are dealt."""
     a, b, _ = sides(spark, base_dir)
-    hot_rows, _ = skew.settings(spark, None, None)
-    report = skew.hot_key_report(a, b, [("key", "key")], hot_rows)
-    return report.select("key", F.col("n_left").alias("n_a"), F.col("n_right").alias("n_b"), "fan",
-                         F.when(F.col("split_side") == "left", F.lit("a")).otherwise(F.lit("b")).alias("split_side"))
+    report = skew.hot_key_report(a, b, [("key", "key")], *skew.settings(spark, None, None))
+    return report.toDF("key", "n_a", "n_b", "parts_a", "parts_b")
 
 
 def exact_copies(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -155,9 +153,10 @@ SELECT a.key AS key_a, a.col1_a, a.col2_a, a.loaded_at AS loaded_at_a,
 FROM side_a a FULL JOIN side_b b ON a.key = b.key
 WHERE a.key IS NULL OR b.key IS NULL OR NOT (a.key = b.key)"""
 HOT_KEYS_AT_DEFAULT_THRESHOLD_SQL = _PROFILE + """
-SELECT key, n_a, n_b, CAST(least(1048576, ceil(greatest(n_a, n_b) / 1000000)) AS INTEGER) AS fan,
-       CASE WHEN n_a >= n_b THEN 'a' ELSE 'b' END AS split_side
-FROM p WHERE key IS NOT NULL AND greatest(n_a, n_b) >= 1000000"""
+SELECT key, n_a, n_b,
+       CAST(greatest(1, ceil(greatest(n_a / 1e6, n_a * least(n_b, 1e4) / 1e8))) AS BIGINT) AS parts_a,
+       CAST(greatest(1, ceil(greatest(n_b / 1e6, n_b * least(n_a, 1e4) / 1e8))) AS BIGINT) AS parts_b
+FROM p WHERE key IS NOT NULL AND (greatest(n_a, n_b) >= 1000000 OR n_a * n_b >= 100000000)"""
 EXACT_COPIES_SQL = """
 SELECT 'a' AS side, key, col1_a AS col1, col2_a AS col2, loaded_at, count(*) AS copies
 FROM side_a GROUP BY ALL HAVING count(*) > 1

@@ -17,12 +17,12 @@ from pyspark.sql import SparkSession
 
 # Session settings read by the skew-aware joins (see operators/skew.py).
 HOT_KEY_ROWS_CONF = "joinery.skew.hotKeyRows"
-MAX_HOT_KEYS_CONF = "joinery.skew.maxHotKeys"
+HOT_KEY_PAIRS_CONF = "joinery.skew.hotKeyPairs"
 SMALL_SIDE_ROWS_CONF = "joinery.broadcast.maxRows"
 SMALL_SIDE_BYTES_CONF = "joinery.broadcast.maxBytes"
 
 DEFAULT_HOT_KEY_ROWS = 1_000_000
-DEFAULT_MAX_HOT_KEYS = 10_000
+DEFAULT_HOT_KEY_PAIRS = 100_000_000
 DEFAULT_SMALL_SIDE_ROWS = 100_000
 DEFAULT_SMALL_SIDE_BYTES = 64 * 1024 * 1024
 

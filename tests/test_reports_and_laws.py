@@ -68,7 +68,7 @@ def test_hot_join_keys_at_a_low_threshold(spark, sf_small):
     for k, r in got.items():
         big = max(want[k]["n_a"], want[k]["n_b"])
         assert (r["n_a"], r["n_b"]) == (want[k]["n_a"], want[k]["n_b"])
-        assert r["fan"] == -(-big // 50) and r["split_side"] == ("a" if r["n_a"] >= r["n_b"] else "b")
+        assert max(r["parts_a"], r["parts_b"]) == -(-big // 50)
 
 
 def test_catalogue_runs_write_separate_complete_folders(spark, sf_small):

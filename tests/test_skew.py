@@ -51,7 +51,7 @@ def test_salted_join_equals_definition(spark, case, kind):
 def test_hot_key_is_spread_over_many_salts(spark):
     lrows, rrows = CASES["hot_left"]
     left, right = spark.createDataFrame(lrows, SCHEMA_L), spark.createDataFrame(rrows, SCHEMA_R)
-    salted = skew.salt_inputs(left, right, [("k", "k")], "inner", hot_rows=8, max_hot_keys=100)
+    salted = skew.salt_inputs(left, right, [("k", "k")], "inner", hot_rows=8, hot_pairs=10**9)
     hot_left = salted.left.where(F.col("k") == 7)
     n_hot = hot_left.count()
     per_salt = [r["count"] for r in hot_left.groupBy(skew.SALT).count().collect()]
@@ -63,20 +63,41 @@ def test_hot_key_is_spread_over_many_salts(spark):
     assert hot_right.count() == n_right * len(per_salt)
 
 
-def test_keys_beyond_the_hot_limit_stay_exact(spark):
+def test_more_hot_keys_than_can_be_listed_are_all_split(spark, monkeypatch):
+    monkeypatch.setattr(skew, "MOST_LISTED", 3)
     lrows, rrows = CASES["hot_both"]
     left, right = spark.createDataFrame(lrows, SCHEMA_L), spark.createDataFrame(rrows, SCHEMA_R)
-    got = Counter(tuple(r) for r in join(left, right, "k", "full", hot_rows=2, max_hot_keys=3).collect())
+    cands = skew.hot_candidates(left, right, [("k", "k")], "full", 2, 10**9)
+    assert cands.keys is None and cands.any_for("full")
+    counts = Counter(k for k, _ in lrows), Counter(k for k, _ in rrows)
+    hot = skew.hot_keys(left, right, [("k", "k")], "full", 2, 10**9, cands).collect()
+    assert {r["_jn_k0"] for r in hot} == {k for c in counts for k, n in c.items() if k is not None and n >= 2}
+    got = Counter(tuple(r) for r in join(left, right, "k", "full", hot_rows=2).collect())
     assert got == Counter(brute_join(lrows, rrows, "full"))
 
 
+@pytest.mark.parametrize("kind", ["inner", "left", "right", "full"])
+def test_key_frequent_on_both_sides_is_split_by_pairs(spark, kind):
+    lrows = [(7, f"a{i}") for i in range(90)] + [(1, "x"), (None, "n")]
+    rrows = [(7, f"b{i}") for i in range(80)] + [(2, "y"), (None, "m")]
+    left, right = spark.createDataFrame(lrows, SCHEMA_L), spark.createDataFrame(rrows, SCHEMA_R)
+    assert skew.hot_candidates(left, right, [("k", "k")], kind, 100, 400).keys == ((7,),)
+    salted = skew.salt_inputs(left, right, [("k", "k")], kind, hot_rows=100, hot_pairs=400)
+    cells = (salted.left.where("k = 7").groupBy(skew.SALT).agg(F.count("*").alias("l"))
+             .join(salted.right.where("k = 7").groupBy(skew.SALT).agg(F.count("*").alias("r")), skew.SALT).collect())
+    assert len(cells) == 5 * 4 and sum(c["l"] * c["r"] for c in cells) == 90 * 80
+    assert max(c["l"] * c["r"] for c in cells) <= 2 * 400
+    got = Counter(tuple(r) for r in join(left, right, "k", kind, hot_rows=100, hot_pairs=400).collect())
+    assert got == Counter(brute_join(lrows, rrows, kind))
+
+
 def test_null_keys_are_spread(spark):
     rows = [(None, "n")] * 500 + [(1, "x")]
     left = spark.createDataFrame(rows, SCHEMA_L)
     right = spark.createDataFrame([(1, "y")], SCHEMA_R)
-    cands = skew.hot_candidates(left, right, [("k", "k")], "left", 100, 10)
+    cands = skew.hot_candidates(left, right, [("k", "k")], "left", 100, 10**6)
     assert cands.keys == () and cands.nulls_left and cands.any_for("left") and not cands.any_for("inner")
-    salted = skew.salt_inputs(left, right, [("k", "k")], "left", hot_rows=10**6, max_hot_keys=10)
+    salted = skew.salt_inputs(left, right, [("k", "k")], "left", hot_rows=10**6, hot_pairs=10**9)
     assert salted.left.where(F.col("k").isNull()).select(skew.SALT).distinct().count() > 100
     assert join(left, right, "k", "left").count() == 501
 
@@ -95,19 +116,21 @@ def test_sampled_candidates_find_the_hot_key_and_stay_exact(spark):
         + [(None, "n")] * 400
     rrows = [(5, "r5"), (5, "r5"), (100, "r100"), (999, "r999")]
     left, right = spark.createDataFrame(lrows, SCHEMA_L), spark.createDataFrame(rrows, SCHEMA_R)
-    cands = skew.hot_candidates(left, right, [("k", "k")], "full", 1000, 100)   # samples 6.4% of rows
+    cands = skew.hot_candidates(left, right, [("k", "k")], "full", 1000, 10**9)   # samples 6.4% of rows
     assert cands.keys == ((5,),) and not cands.nulls_left and not cands.nulls_right
     got = Counter(tuple(r) for r in join(left, right, "k", "full", hot_rows=1000).collect())
     assert got == Counter(brute_join(lrows, rrows, "full"))
-    hot = skew.hot_keys(left, right, [("k", "k")], "full", 1000, 100, cands).collect()
-    assert [(r["_jn_k0"], r["_jn_na"], r["_jn_nb"], r["_jn_fan"]) for r in hot] == [(5, 6000, 2, 6)]
+    hot = skew.hot_keys(left, right, [("k", "k")], "full", 1000, 10**9, cands).collect()
+    assert [(r["_jn_k0"], r["_jn_na"], r["_jn_nb"], r["_jn_left_parts"], r["_jn_right_parts"]) for r in hot] \
+        == [(5, 6000, 2, 6, 1)]
 
 
 def test_salts_do_not_depend_on_shuffle_order(spark):
     lrows, rrows = CASES["hot_left"]
     left = spark.createDataFrame(lrows, SCHEMA_L).repartition(5, "v")  # rows arrive in shuffle order
     right = spark.createDataFrame(rrows, SCHEMA_R)
-    salted = skew.salt_inputs(left, right, [("k", "k")], "full", hot_rows=8, max_hot_keys=100)
+    salted = skew.salt_inputs(left, right, [("k", "k")], "full", hot_rows=8, hot_pairs=10**9)
+    assert "Sort [" in salted.left._jdf.queryExecution().optimizedPlan().toString()
     first = Counter(tuple(r) for r in salted.left.collect())
     second = Counter(tuple(r) for r in salted.left.collect())
     assert first == second
