@@ -9,7 +9,7 @@ would be large or skewed.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from joinery import kinds
@@ -17,6 +17,7 @@ from joinery.operators import skew
 from joinery.operators.joins import anti_join, pad
 from joinery.operators.profile import KEY, N_A, N_B, join_sizes, key_overlap, key_profile, rows_by_kind
 from joinery.plans.sides import SUFFIXES, sides
+from joinery.sources.tables import read_table
 
 
 def _profile(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -113,6 +114,46 @@ def unmatched_both_sides(spark: SparkSession, base_dir: str) -> DataFrame:
     return only_a.unionAll(only_b)
 
 
+# Which column refers to which table, by the table's first column.
+REFERENCES = {
+    "orders.o_custkey": "customer",
+    "events.user_id": "customer",
+    "lineitem.l_orderkey": "orders",
+    "lineitem.l_partkey": "part",
+    "lineitem.l_suppkey": "supplier",
+    "customer.c_nationkey": "nation",
+    "supplier.s_nationkey": "nation",
+    "nation.n_regionkey": "region",
+    "labels.doc_id": "documents",
+}
+
+
+def foreign_key_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per reference between the shared tables: its rows, those with NULL, those that name no
+    parent row, and the parent rows that none names.
+
+    An inner join on the reference loses the second and third, a full join adds the last.
+    Values are counted map-side before they are shuffled, so frequent ones do no harm."""
+    counts = spark.createDataFrame([(c, p, None, 0, 0) for c, p in REFERENCES.items()],
+                                   "child_column string, parent_table string, value long, n_child long, n_parent long")
+    for child, parent in REFERENCES.items():
+        table, column = child.split(".")
+        rows, parents = read_table(spark, base_dir, table), read_table(spark, base_dir, parent)
+        for values, own in ((rows.select(column), (1, 0)), (parents.select(parents.columns[0]), (0, 1))):
+            counts = counts.unionAll(values.select(F.lit(child), F.lit(parent), F.col(values.columns[0]).cast("long"),
+                                                   *[F.lit(n).cast("long") for n in own]))
+    by_value = counts.groupBy("child_column", "parent_table", "value").agg(F.sum("n_child").alias("n_child"), F.sum("n_parent").alias("n_parent"))
+    null = F.col("value").isNull()
+
+    def total(column: str, condition) -> Column:
+        return F.sum(F.when(condition, F.col(column)).otherwise(0))
+
+    return by_value.groupBy("child_column", "parent_table").agg(
+        F.sum("n_child").alias("n_rows"), total("n_child", null).alias("n_null"),
+        total("n_child", ~null & (F.col("n_parent") == 0)).alias("n_unknown"),
+        total("n_parent", null | (F.col("n_child") == 0)).alias("n_unused"))
+
+
 # What each query returns, as DuckDB SQL over side_a, side_b and side_c.
 
 _PROFILE = """
@@ -163,3 +204,13 @@ FROM side_a GROUP BY ALL HAVING count(*) > 1
 UNION ALL
 SELECT 'b' AS side, key, col1_b AS col1, col2_b AS col2, loaded_at, count(*) AS copies
 FROM side_b GROUP BY ALL HAVING count(*) > 1"""
+_PARENT_KEYS = {"customer": "c_custkey", "orders": "o_orderkey", "part": "p_partkey", "supplier": "s_suppkey",
+                "nation": "n_nationkey", "region": "r_regionkey", "documents": "doc_id"}
+REFERENCE_COUNTS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{child}' AS child_column, '{parent}' AS parent_table, (SELECT count(*) FROM {table}) AS n_rows, "
+    f"(SELECT count(*) FROM {table} WHERE {column} IS NULL) AS n_null, "
+    f"(SELECT count(*) FROM {table} c WHERE {column} IS NOT NULL AND NOT EXISTS "
+    f"(SELECT 1 FROM {parent} p WHERE p.{_PARENT_KEYS[parent]} = c.{column})) AS n_unknown, "
+    f"(SELECT count(*) FROM {parent} p WHERE NOT EXISTS "
+    f"(SELECT 1 FROM {table} c WHERE p.{_PARENT_KEYS[parent]} = c.{column})) AS n_unused"
+    for child, parent in REFERENCES.items() for table, column in [child.split(".")])

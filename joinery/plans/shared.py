@@ -84,8 +84,45 @@ def nation_pairs_same_region(spark: SparkSession, base_dir: str) -> DataFrame:
                         F.col("l_n_regionkey").alias("n_regionkey"))
 
 
+def enriched_order_lines(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every order line beside its order, customer, part and supplier and their nations and regions.
+
+    A line stays, padded, where a key is NULL or unknown.  Each looked-up table holds a key
+    once.  Customers meet their orders first, so the lines are shuffled for one table less."""
+    def table(name: str, *columns: str) -> DataFrame:
+        return read_table(spark, base_dir, name).select(*columns)
+
+    places = join(table("nation", "n_nationkey", "n_name", "n_regionkey"), table("region", "r_regionkey", "r_name"),
+                  ("n_regionkey", "r_regionkey"), "left").select("n_nationkey", "n_name", "r_name")
+
+    def placed(rows: DataFrame, nation_key: str, prefix: str) -> DataFrame:
+        named = places.toDF("n_nationkey", f"{prefix}_nation", f"{prefix}_region")
+        return join(rows, named, (nation_key, "n_nationkey"), "left").drop("n_nationkey", nation_key)
+
+    customers = placed(table("customer", "c_custkey", "c_name", "c_mktsegment", "c_nationkey"), "c_nationkey", "customer")
+    suppliers = placed(table("supplier", "s_suppkey", "s_name", "s_nationkey"), "s_nationkey", "supplier")
+    orders = join(table("orders", "o_orderkey", "o_custkey", "o_orderdate", "o_orderstatus", "o_orderpriority"), customers,
+                  ("o_custkey", "c_custkey"), "left")
+    wide = table("lineitem", "l_orderkey", "l_linenumber", "l_quantity", "l_extendedprice", "l_discount", "l_partkey", "l_suppkey")
+    for rows, keys in ((orders, ("l_orderkey", "o_orderkey")), (table("part", "p_partkey", "p_name", "p_brand"), ("l_partkey", "p_partkey")),
+                       (suppliers, ("l_suppkey", "s_suppkey"))):
+        wide = join(wide, rows, keys, "left")
+    return wide.select("l_orderkey", "l_linenumber", "l_quantity", "l_extendedprice", "l_discount",
+                       F.to_date("o_orderdate").alias("order_date"), "o_orderstatus", "o_orderpriority", "c_name", "c_mktsegment",
+                       "customer_nation", "customer_region", "p_name", "p_brand", "s_name", "supplier_nation", "supplier_region")
+
+
 # What each query returns, as DuckDB SQL over the shared tables.
 
+ENRICHED_LINES_SQL = """
+SELECT l_orderkey, l_linenumber, l_quantity, l_extendedprice, l_discount, CAST(o_orderdate AS DATE) AS order_date,
+       o_orderstatus, o_orderpriority, c_name, c_mktsegment, cn.n_name AS customer_nation, cr.r_name AS customer_region,
+       p_name, p_brand, s_name, sn.n_name AS supplier_nation, sr.r_name AS supplier_region
+FROM lineitem LEFT JOIN orders ON l_orderkey = o_orderkey LEFT JOIN customer ON o_custkey = c_custkey
+LEFT JOIN part ON l_partkey = p_partkey LEFT JOIN supplier ON l_suppkey = s_suppkey
+LEFT JOIN nation cn ON c_nationkey = cn.n_nationkey LEFT JOIN region cr ON cn.n_regionkey = cr.r_regionkey
+LEFT JOIN nation sn ON s_nationkey = sn.n_nationkey LEFT JOIN region sr ON sn.n_regionkey = sr.r_regionkey"""
+
 _LARGE_AND_PURCHASES = (
     "WITH l AS (SELECT o_custkey, o_orderstatus, o_orderpriority FROM orders WHERE o_totalprice > 450000), "
     "r AS (SELECT user_id, event_id, event_type FROM events WHERE event_type = 'purchase') ")

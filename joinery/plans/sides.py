@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from joinery import kinds
+from joinery.operators.as_of import as_of_join
 from joinery.operators.joins import join
 from joinery.operators.preview import preview
 from joinery.operators.pair import JoinPair
@@ -53,6 +54,11 @@ def join_inner(spark: SparkSession, base_dir: str) -> DataFrame:
     return dataframe_join(spark, base_dir, "inner")
 
 
+def join_as_of(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each A row beside the B row of its key that was current when it was loaded."""
+    return as_of_join(read_table(spark, base_dir, A), read_table(spark, base_dir, B), "key", "loaded_at", suffixes=SUFFIXES)
+
+
 def join_left(spark: SparkSession, base_dir: str) -> DataFrame:
     """Inner pairs plus each unmatched A row, padded with NULLs."""
     return dataframe_join(spark, base_dir, "left")
@@ -333,3 +339,10 @@ A_ROWS_SQL = "SELECT * FROM side_a"
 A_FIRST_20_SQL = ("SELECT CAST(row_number() OVER (ORDER BY key NULLS FIRST, loaded_at NULLS FIRST, "
                   "col1_a NULLS FIRST, col2_a NULLS FIRST) AS INTEGER) AS rank, key, col1_a, col2_a, loaded_at "
                   "FROM side_a ORDER BY rank LIMIT 20")
+A_WITH_CURRENT_B_SQL = """
+WITH a AS (SELECT *, row_number() OVER () AS id FROM side_a),
+m AS (SELECT a.id, b.*, row_number() OVER (PARTITION BY a.id ORDER BY b.loaded_at DESC, b.col1_b NULLS FIRST,
+                                           b.col2_b NULLS FIRST) AS place
+      FROM a JOIN side_b b ON a.key = b.key AND b.loaded_at <= a.loaded_at)
+SELECT a.key AS key_a, col1_a, col2_a, a.loaded_at AS loaded_at_a, m.key AS key_b, col1_b, col2_b, m.loaded_at AS loaded_at_b
+FROM a LEFT JOIN m ON a.id = m.id AND place = 1"""

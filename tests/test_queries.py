@@ -6,7 +6,7 @@ import os
 import pytest
 from bags import assert_same_bag, duck_for
 
-from joinery.plans import catalogue, lines, reports, shared, sides
+from joinery.plans import catalogue, deliveries, lines, reports, shared, sides
 from joinery.streaming import joins as stream_joins
 from joinery.streaming import lines as stream_lines
 
@@ -60,6 +60,10 @@ CASES = [
     (reports.approx_key_overlap, reports.KEY_OVERLAP_SQL),
     (reports.unmatched_both_sides, reports.UNMATCHED_ROWS_SQL),
     (reports.hot_join_keys, reports.HOT_KEYS_AT_DEFAULT_THRESHOLD_SQL),
+    (sides.join_as_of, sides.A_WITH_CURRENT_B_SQL),
+    (shared.enriched_order_lines, shared.ENRICHED_LINES_SQL),
+    (reports.foreign_key_report, reports.REFERENCE_COUNTS_SQL),
+    (deliveries.apply_deliveries, deliveries.SIDES_AFTER_DELIVERY_SQL),
     (catalogue.join_catalogue, catalogue.STATEMENT_SIZES_SQL),
     (catalogue.join_forms_agree, catalogue.FORMS_PER_KIND_SQL),
     (catalogue.join_identity_checks, catalogue.OUTER_JOIN_IDENTITIES_SQL),
