@@ -2,7 +2,7 @@
 counted and cross-checked.
 
 * ``join_catalogue`` writes each statement's full result to its own folder
-  of a fresh run folder and reports each written row count.
+  of the run's folder and reports each written row count.
 * ``join_forms_agree`` checks that the forms of each kind give equal bags.
 * ``join_identity_checks`` checks the identities that define outer joins.
 
@@ -14,6 +14,7 @@ shuffling every row of every result.
 from __future__ import annotations
 
 import logging
+import uuid
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 
@@ -27,7 +28,7 @@ from joinery.operators.joins import anti_join, pad
 from joinery.operators.pair import JoinPair
 from joinery.operators.sql import anti_via_left_join_pair, semi_via_exists_pair, sql_join_pair
 from joinery.plans import sides as S
-from joinery.session import new_run_folder
+from joinery.session import folder_exists, publish, run_folder
 
 log = logging.getLogger("joinery")
 
@@ -96,25 +97,29 @@ REPORT_SCHEMA = T.StructType([
 def join_catalogue(spark: SparkSession, base_dir: str) -> DataFrame:
     """Run all 17 statements, write each full result, report written sizes.
 
-    Each run writes into a folder of its own; a statement's folder is
-    complete once Spark's commit marks it so.  A run stopped part-way leaves
-    its folder incomplete and unreported, and a rerun writes a complete new
-    one, so no folder ever holds doubled or partial output.  The run folder
-    also gets the report itself, written last.
+    Each result is written to a staging folder and gets its own name in the
+    run's folder only when it is complete, so no statement's folder ever
+    holds doubled or partial output.  A stopped run that is started again
+    under the same name (``session.run_folder``) writes only the statements
+    that are missing.  The report itself is written last.
 
     side_a and side_b are prepared once (salted where keys are hot, and
     written as tables bucketed on key into the run folder), so the fourteen
     equi-join statements shuffle neither side again.
     """
-    run = new_run_folder(spark, "join_catalogue")
+    run = run_folder(spark, "join_catalogue")
+    staging = f"{run}/_staging/{uuid.uuid4().hex[:12]}"
     S.register_sides(spark, base_dir)
-    pair = S.side_pair(spark, base_dir, persist=True, folder=f"{run}/_prepared")
-    statements = [(name, style, kind, build(spark, base_dir, pair)) for name, style, kind, build in STATEMENTS]
+    pair = S.side_pair(spark, base_dir, persist=True, folder=f"{staging}/_prepared")
+    statements = [(name, style, kind, None if folder_exists(spark, f"{run}/{name}") else build(spark, base_dir, pair))
+                  for name, style, kind, build in STATEMENTS]
 
     def write(item):
         name, style, kind, df = item
         folder = f"{run}/{name}"
-        df.write.mode("errorifexists").parquet(folder)
+        if df is not None:
+            df.write.parquet(f"{staging}/{name}")
+            publish(spark, f"{staging}/{name}", folder)
         n = spark.read.parquet(folder).count()  # parquet footers answer this
         log.info("join_catalogue %s: %d rows in %s", name, n, folder)
         return name, style, kind, n
@@ -127,7 +132,9 @@ def join_catalogue(spark: SparkSession, base_dir: str) -> DataFrame:
     finally:
         pair.release()
     report = spark.createDataFrame(rows, REPORT_SCHEMA)
-    report.coalesce(1).write.mode("errorifexists").parquet(f"{run}/_report")
+    if not folder_exists(spark, f"{run}/_report"):
+        report.coalesce(1).write.parquet(f"{staging}/_report")
+        publish(spark, f"{staging}/_report", f"{run}/_report")
     return spark.read.parquet(f"{run}/_report")
 
 

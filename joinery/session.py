@@ -20,6 +20,8 @@ HOT_KEY_ROWS_CONF = "joinery.skew.hotKeyRows"
 HOT_KEY_PAIRS_CONF = "joinery.skew.hotKeyPairs"
 SMALL_SIDE_ROWS_CONF = "joinery.broadcast.maxRows"
 SMALL_SIDE_BYTES_CONF = "joinery.broadcast.maxBytes"
+# Names a run, so that it can be stopped and continued.
+RUN_NAME_CONF = "joinery.run.name"
 
 DEFAULT_HOT_KEY_ROWS = 1_000_000
 DEFAULT_HOT_KEY_PAIRS = 100_000_000
@@ -55,6 +57,27 @@ def new_run_folder(spark: SparkSession, job: str) -> str:
     return f"{work_root(spark)}/joinery/{job}/run-{uuid.uuid4().hex[:12]}"
 
 
+def run_folder(spark: SparkSession, job: str) -> str:
+    """The folder of the run that ``joinery.run.name`` names, or a new one without that setting.
+
+    A job stopped part-way and started again under the same name goes on in its
+    folder.  A name stands for one run over the same tables."""
+    name = spark.conf.get(RUN_NAME_CONF, None)
+    return f"{work_root(spark)}/joinery/{job}/named-{name}" if name else new_run_folder(spark, job)
+
+
+def folder_exists(spark: SparkSession, folder: str) -> bool:
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    return path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).exists(path)
+
+
+def publish(spark: SparkSession, staged: str, folder: str) -> None:
+    """Give a completely written folder its final name, so that no partial one ever bears it."""
+    old, new = (spark._jvm.org.apache.hadoop.fs.Path(p) for p in (staged, folder))
+    if not old.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).rename(old, new):
+        raise OSError(f"could not rename {staged} to {folder}")
+
+
 def table_path(base_dir: str, name: str) -> str:
     """Path of a named parquet table inside a data folder."""
     return os.path.join(base_dir, f"{name}.parquet")

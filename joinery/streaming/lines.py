@@ -12,14 +12,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from joinery.plans.lines import invalid_lines, judge_lines, valid_lines
-from joinery.session import new_run_folder
+from joinery.session import run_folder
 from joinery.sources.tables import LANDED_LINES_SCHEMA
 from joinery.streaming.runner import StreamOutput, read_output, read_table_stream, run
 
 
 def stream_typed_lines(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Stream landed_lines into a typed table and a quarantine; return the typed rows."""
-    folder = new_run_folder(spark, "stream_typed_lines")
+    """Stream landed_lines into a typed table and a quarantine; return the typed rows.
+
+    Started again under the same run name (``session.run_folder``), it continues from its
+    checkpoints: after a stop, or when more lines have landed."""
+    folder = run_folder(spark, "stream_typed_lines")
     typed_out, quarantine_out = StreamOutput(f"{folder}/typed"), StreamOutput(f"{folder}/quarantine")
     typed = valid_lines(judge_lines(read_table_stream(spark, base_dir, "landed_lines", LANDED_LINES_SCHEMA)))
     quarantined = invalid_lines(judge_lines(read_table_stream(spark, base_dir, "landed_lines", LANDED_LINES_SCHEMA)))

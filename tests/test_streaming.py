@@ -101,7 +101,8 @@ def test_stream_typed_lines_on_made_up_deliveries(spark, tmp_path):
     lines = [("drop/f1.csv", 2, "a", " 7 ", "x", None), ("drop/f1.csv", 3, "a", "1e3", "y", "z"),
              ("drop/f1_resent.csv", 2, "a", " 7 ", "x", None), ("drop/f2.csv", 2, "b", None, "w", "v")]
     base = str(tmp_path / "base")
-    write_files(spark, base, [lines[:2], lines[2:]], LANDED_LINES_SCHEMA, "landed_lines")
+    for part in (lines[:2], lines[2:]):   # a table of two part files
+        spark.createDataFrame(part, LANDED_LINES_SCHEMA).coalesce(1).write.mode("append").parquet(f"{base}/landed_lines.parquet")
     typed = stream_typed_lines(spark, base)
     assert sorted(tuple(r) for r in typed.collect()) == [("drop/f1.csv", 2, "a", 7, "x", None),
                                                          ("drop/f1_resent.csv", 2, "a", 7, "x", None)]
