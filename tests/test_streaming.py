@@ -115,7 +115,7 @@ def test_hot_key_of_the_static_side_is_split(spark, arrivals, tmp_path, how):
     rows = B_ROWS + [(100, f"h{i}", None, ts(1, i)) for i in range(30)]
     static = spark.createDataFrame(rows, SIDE_B_SCHEMA)
     side = prepare_static_side(static, ["key"], str(tmp_path / "static"), max_broadcast_rows=0, hot_rows=4)
-    assert side.hot is not None and side.hot.first()["_jn_fan"] == 8
+    assert side.hot is not None and side.hot.first()["_jn_left_parts"] == 8
     out = StreamOutput(str(tmp_path / f"hot_{how}"))
     stream = read_stream(spark, folder, SIDE_A_SCHEMA, "side_a_*.parquet", max_files_per_trigger=2)
     joined = stream_static_join(stream, static, "key", how, prepared=side)
