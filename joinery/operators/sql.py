@@ -189,26 +189,17 @@ def cross_via_full_join(spark: SparkSession, left_view: str, right_view: str, *,
     """The cross join in portable SQL: ``A FULL JOIN C ON TRUE``.
 
     With rows on both sides this is the cross product; with exactly one side
-    empty it returns the other side's rows, padded.  Spark runs a full join
-    without equality as a broadcast nested-loop join, so the statement is
-    issued with C broadcast once a bounded count proves C small.  For a
-    larger C the same rows are produced without that plan: the product when
-    both sides have rows, else the non-empty side padded.
+    empty it returns the other side's rows, padded.  Spark would run the full
+    join as a nested loop that passes over A once more to find unmatched rows.
+    Since a row can only be unmatched if the other side is empty, that is
+    tested first, and the statement is then the plain product.
     """
     left, right = spark.table(left_view), spark.table(right_view)
-    limit = max_broadcast_rows if max_broadcast_rows is not None else \
-        conf_int(spark, SMALL_SIDE_ROWS_CONF, DEFAULT_SMALL_SIDE_ROWS)
     lnames, rnames = output_names(left.columns, right.columns, suffixes, prefixes)
-    cols = ", ".join([f"A.{ident(c)} AS {ident(n)}" for c, n in zip(left.columns, lnames)]
-                     + [f"C.{ident(c)} AS {ident(n)}" for c, n in zip(right.columns, rnames)])
-    if small_side_fits(right, limit):
-        return spark.sql(f"SELECT /*+ BROADCAST(C) */ {cols}\nFROM {ident(left_view)} A\n"
-                         f"FULL JOIN {ident(right_view)} C ON TRUE")
-    left_empty = left.limit(1).count() == 0
-    right_empty = right.limit(1).count() == 0
-    if not left_empty and not right_empty:
+    left_empty = left.isEmpty()
+    if not left_empty and not right.isEmpty():
         return sql_cross_join(spark, left_view, right_view, suffixes=suffixes, prefixes=prefixes,
-                              max_broadcast_rows=0)
+                              max_broadcast_rows=max_broadcast_rows)
     # At most one side has rows: those rows come out once each, padded.
     if left_empty:
         return pad(right, left, False, rnames, lnames)

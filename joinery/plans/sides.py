@@ -238,16 +238,11 @@ def project_one_side(spark: SparkSession, base_dir: str) -> DataFrame:
     """A LEFT JOIN B, keeping A's columns only: each A row max(n, 1) times,
     where n counts B's rows with its key.
 
-    Only A's columns are kept, so B contributes nothing but n: B is reduced
-    to one count per key (partial counts map-side, so a key repeated in B
-    costs nothing extra), left-joined, and each A row is repeated in place.
+    B is read as its keys alone, so the pairs carry nothing of it.
     """
     a, b, _ = sides(spark, base_dir)
-    counts = b.where(F.col("key").isNotNull()).groupBy("key").agg(F.count(F.lit(1)).alias("_n"))
-    joined = join(a, counts, "key", "left", suffixes=SUFFIXES)
-    copies = F.explode(F.array_repeat(F.lit(True), F.coalesce(F.col("_n"), F.lit(1)).cast("int")))
-    return joined.select(F.col("key_a").alias("key"), "col1_a", "col2_a", "loaded_at", copies.alias("_copy")) \
-                 .drop("_copy")
+    joined = join(a, b.select("key"), "key", "left", suffixes=SUFFIXES)
+    return joined.select(F.col("key_a").alias("key"), "col1_a", "col2_a", "loaded_at")
 
 
 def relation_alias(spark: SparkSession, base_dir: str) -> DataFrame:
