@@ -14,11 +14,11 @@ from __future__ import annotations
 import argparse
 import sys
 
-from joinery.plans import catalogue, lines, reports, shared, sides
+from joinery.plans import catalogue, deliveries, lines, reports, shared, sides
 from joinery.streaming import joins as stream_joins
 from joinery.streaming import lines as stream_lines
 
-_MODULES = (sides, shared, lines, reports, catalogue, stream_joins, stream_lines)
+_MODULES = (sides, shared, lines, deliveries, reports, catalogue, stream_joins, stream_lines)
 
 
 def jobs() -> dict:
