@@ -7,11 +7,11 @@ edit distance, not just in their set of words, therefore agree in sketch values.
 Documents that share a value are candidates; a banded alignment of their words
 decides.  Similarity is 1 - edits / words of the longer text.
 
-Exact copies are one node from the start.  Groups of candidates are searched by
-leaders, never by all pairs: members are aligned with the first document of their group.
-Those unlike it are grouped anew, now by one more sketch value, until no group is left.
-Texts that only share a passage part ways after a few values; texts alike by
-``SIMILARITY`` stay together for some of the ``SKETCHES`` values that groups start from.
+Exact copies are one node from the start.  The members of a group of candidates are first
+aligned with a leader.  A group is done when links, of whatever group, join all its members.
+Where few pairs are still apart, all of these are aligned.  Larger groups are split by twice
+as many sketch values, with all their members, and led by the member that has the most links.
+Groups that no further value can split are compared pair by pair, so none is left undecided.
 """
 
 from __future__ import annotations
@@ -20,7 +20,6 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,6 +33,7 @@ PICKED = 2
 SKETCHES = 16
 SIMILARITY = 0.8
 SPLIT = 16  # a group's members meet their leaders in so many parts, then the leaders meet
+APART = 16  # a group with at most so many pairs apart for each member is compared in whole
 
 _FACTORS = np.random.default_rng(7).integers(1, 2**63, SKETCHES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
@@ -83,9 +83,7 @@ def _compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             a, b = a.as_py().encode().split(), b.as_py().encode().split()
             most = int(round((1 - SIMILARITY) * max(len(a), len(b)), 9))
             alike.append(banded_distance(a, b, most) is not None)
-        mask = pa.array(alike)
-        lost = [pa.compute.if_else(mask, pa.scalar(None, pa.string()), batch.column(c).cast(pa.string())) for c in ("text_a", "text_b")]
-        yield pa.RecordBatch.from_arrays([batch.column("a"), batch.column("b"), mask, *lost], ["a", "b", "alike", "text_a", "text_b"])
+        yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(alike, pa.bool_())], [*batch.schema.names, "alike"])
 
 
 def _kept(df: DataFrame, folder: str) -> DataFrame:
@@ -99,12 +97,31 @@ def _led(groups: DataFrame) -> DataFrame:
     meet the leaders of its parts, and these the leader of all."""
     parts = groups.withColumn("part", F.pmod(F.hash("node"), F.lit(SPLIT)))
     leaders = parts.groupBy("key", "at", "part").agg(F.min("node").alias("b"))
-    inner = parts.join(leaders, ["key", "at", "part"]).select("at", F.col("node").alias("a"), "b")
+    inner = parts.join(leaders, ["key", "at", "part"]).select(F.col("node").alias("a"), "b")
     tops = leaders.groupBy("key").agg(F.min("b").alias("top"))
-    outer = leaders.join(tops, "key").select("at", F.col("b").alias("a"), F.col("top").alias("b"))
+    outer = leaders.join(tops, "key").select(F.col("b").alias("a"), F.col("top").alias("b"))
     return inner.unionAll(outer).where("a != b")
 
 
+def _linked(groups: DataFrame, links: DataFrame) -> DataFrame:
+    """Pairs (a, b) of each group's members with the one that has the most links (a, b) so far.
+    Among equals the choice changes with ``at``."""
+    ends = links.select(F.explode(F.array("a", "b")).alias("node")).groupBy("node").agg(F.count("*").alias("links"))
+    rank = F.struct(F.coalesce("links", F.lit(0)), F.xxhash64("node", "at"))
+    tops = groups.join(ends, "node", "left").groupBy("key").agg(F.max_by("node", rank).alias("b"))
+    tops = tops.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(SPLIT - 1))))
+    parts = groups.select("key", F.col("node").alias("a"), F.pmod(F.hash("node"), F.lit(SPLIT)).alias("part"))
+    return parts.join(tops, ["key", "part"]).where("a != b").select("a", "b")
+
+
+def _apart(groups: DataFrame) -> DataFrame:
+    """All pairs (a, b) of each group's members that differ in ``low``.  ``most`` is the commonest one in the group."""
+    rest = groups.where("low != most").select("key", F.col("node").alias("b"), F.col("low").alias("low_b"),
+                                              F.explode(F.sequence(F.lit(0), F.lit(SPLIT - 1))).alias("part"))
+    parts = groups.select("key", F.col("node").alias("a"), "low", "most", F.pmod(F.hash("node"), F.lit(SPLIT)).alias("part"))
+    return parts.join(rest, ["key", "part"]).where("low != low_b and (low = most or a > b)").select("a", "b")
+
+
 def connected(edges: DataFrame, folder: str) -> DataFrame:
     """The smallest node (``low``) of each node's component, by alternating large and small
     stars (Kiveris et al. 2014).  Single nodes are absent."""
@@ -142,43 +159,54 @@ def find_classes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     rows = texts.withColumn("digest", F.md5(TEXT)).mapInArrow(
         _sketch_rows, f"{ID} long, {MARK} int, digest string, keys array<long>")
     rows = _kept(rows, f"{folder}/sketches").withColumn("node", F.struct(F.col(ID).alias("id"), F.col(MARK).alias("mark")))
+    texts = texts.select(F.struct(F.col(ID).alias("id"), F.col(MARK).alias("mark")).alias("node"), TEXT)
     copies = _kept(rows.groupBy("digest").agg(F.min("node").alias("first"), F.min_by("keys", "node").alias("keys")),
                    f"{folder}/copies")
 
-    def grouped(members: DataFrame, values: int) -> DataFrame:
+    def grouped(members: DataFrame, values: int, turn: int) -> DataFrame:
         """Members (node, at) with a key of so many sketch values from ``at`` on, without those that are alone."""
         keys = members.join(copies.select(F.col("first").alias("node"), "keys"), "node").where("size(keys) > 0")
         chosen = F.slice(F.concat("keys", "keys"), F.col("at") + 1, values)
         keys = keys.select("node", "at", F.xxhash64("at", chosen).alias("key"))
         shared = keys.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key")
-        return _kept(keys.join(shared, "key"), f"{folder}/groups-{values}")
+        return _kept(keys.join(shared, "key"), f"{folder}/groups-{turn}")
 
     every = F.explode(F.sequence(F.lit(0), F.lit(SKETCHES - 1))).alias("at")
-    groups = grouped(copies.select(F.col("first").alias("node"), every), 1)
-    found, turn = None, 0
-    while not groups.isEmpty():
-        pairs = _kept(_led(groups), f"{folder}/pairs-{turn}")
-        new = pairs.select("a", "b").distinct()
+    groups = grouped(copies.select(F.col("first").alias("node"), every), 1, 0)
+    pairs, tried, classes, values, turn = _led(groups), None, None, 1, 0
+    while True:
+        new = pairs.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
+        new = _kept(new if tried is None else new.join(tried.select("a", "b"), ["a", "b"], "left_anti"), f"{folder}/pairs-{turn}")
+        if groups.isEmpty() and new.isEmpty():
+            break
         for side in ("a", "b"):
-            own = texts.select(F.struct(F.col(ID).alias("id"), F.col(MARK).alias("mark")).alias(side), F.col(TEXT).alias(f"text_{side}"))
-            new = new.join(own.dropDuplicates([side]) if turn else own, side)
-        schema = "a struct<id:long,mark:int>, b struct<id:long,mark:int>, alike boolean, text_a string, text_b string"
-        tried = _kept(new.select("a", "b", "text_a", "text_b").mapInArrow(_compared, schema), f"{folder}/tried-{turn}")
-        good = tried.where("alike").select("a", "b")
-        found = good if found is None else found.unionAll(good)
-        unlike = tried.where("not alike")
-        texts = unlike.select(F.col("a.id").alias(ID), F.col("a.mark").alias(MARK), F.col("text_a").alias(TEXT))
-        left = pairs.join(unlike.select("a", "b"), ["a", "b"], "left_semi").select(F.col("a").alias("node"), "at").distinct()
-        turn += 1
-        if turn == SKETCHES:
+            new = new.join(texts.select(F.col("node").alias(side), F.col(TEXT).alias(f"text_{side}")), side)
+        schema = "a struct<id:long,mark:int>, b struct<id:long,mark:int>, text_a string, text_b string, alike boolean"
+        compared = new.select("a", "b", "text_a", "text_b").mapInArrow(_compared, schema)
+        compared = _kept(compared if turn == 0 else compared.drop("text_a", "text_b"), f"{folder}/tried-{turn}")
+        tried = compared.select("a", "b", "alike") if tried is None else tried.unionAll(compared.select("a", "b", "alike"))
+        links = tried.where("alike").select("a", "b")
+        classes = connected(links, f"{folder}/classes-{turn}")
+
+        members = groups.join(classes, "node", "left").withColumn("low", F.coalesce("low", "node"))
+        sizes = members.groupBy("key", "low").agg(F.count("*").alias("n")).groupBy("key").agg(
+            F.sum("n").alias("n"), F.sum(F.col("n") * F.col("n")).alias("joined"), F.max_by("low", F.struct("n", "low")).alias("most"))
+        members = _kept(members.join(sizes.where("joined < n * n"), "key"), f"{folder}/open-{turn}")
+        if members.isEmpty():
             break
-        groups = grouped(left, turn + 1)
+        if turn == 0:  # every member of a group was in a pair
+            both = F.explode(F.array(*[F.struct(F.col(x).alias("node"), F.col(f"text_{x}").alias(TEXT)) for x in "ab"])).alias("x")
+            texts = compared.select(both).select("x.*").join(members.select("node").distinct(), "node", "left_semi")
+            texts = _kept(texts.dropDuplicates(["node"]), f"{folder}/texts")
+        few = F.lit(values == SKETCHES) | (F.col("n") * F.col("n") - F.col("joined") <= 2 * APART * F.col("n"))
+        values, turn = min(2 * values, SKETCHES), turn + 1
+        groups = grouped(members.where(~few).select("node", "at"), values, turn)
+        pairs = _apart(members.where(few)).unionAll(_linked(groups, links))
 
     nodes = rows.select(ID, MARK, "digest").dropDuplicates([ID, MARK]).join(copies.select("digest", "first"), "digest")
     low = F.col("first")
-    if found is not None:
-        classes = connected(found, f"{folder}/classes").withColumnRenamed("node", "first")
-        nodes, low = nodes.join(classes, "first", "left"), F.coalesce("low", "first")
+    if classes is not None:
+        nodes, low = nodes.join(classes.withColumnRenamed("node", "first"), "first", "left"), F.coalesce("low", "first")
     return nodes.select(ID, MARK, low.getField("id").alias("class_id"), low.getField("mark").alias("class_mark"))
 
 
