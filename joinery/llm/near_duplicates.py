@@ -5,7 +5,9 @@ A document's sketch takes, for each of ``SKETCHES`` hash functions, the
 Repeated sequences are told apart by their occurrence number.  Documents alike in
 edit distance, not just in their set of words, therefore agree in sketch values.
 Documents that share a value are candidates; a banded alignment of their words
-decides.  Similarity is 1 - edits / words of the longer text.
+decides.  Similarity is 1 - edits / words of the longer text.  Single words changed all over
+a text cost the most sequences: a pair with 12% of its words changed so becomes a candidate
+with a chance of over 0.99, one with 20% with about 0.92.
 
 Exact copies are one node from the start.  The members of a group of candidates are first
 aligned with a leader.  A group is done when links, of whatever group, join all its members.
@@ -30,7 +32,7 @@ from joinery.session import new_run_folder
 
 SHINGLE = 5
 PICKED = 2
-SKETCHES = 16
+SKETCHES = 64
 SIMILARITY = 0.8
 SPLIT = 16  # a group's members meet their leaders in so many parts, then the leaders meet
 APART = 16  # a group with at most so many pairs apart for each member is compared in whole
@@ -165,14 +167,15 @@ def find_classes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
 
     def grouped(members: DataFrame, values: int, turn: int) -> DataFrame:
         """Members (node, at) with a key of so many sketch values from ``at`` on, without those that are alone."""
-        keys = members.join(copies.select(F.col("first").alias("node"), "keys"), "node").where("size(keys) > 0")
+        keys = members.join(copies.select(F.col("first").alias("node"), "keys"), "node")
         chosen = F.slice(F.concat("keys", "keys"), F.col("at") + 1, values)
-        keys = keys.select("node", "at", F.xxhash64("at", chosen).alias("key"))
-        shared = keys.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key")
-        return _kept(keys.join(shared, "key"), f"{folder}/groups-{turn}")
+        return shared(keys.select("node", "at", F.xxhash64("at", chosen).alias("key")), turn)
 
-    every = F.explode(F.sequence(F.lit(0), F.lit(SKETCHES - 1))).alias("at")
-    groups = grouped(copies.select(F.col("first").alias("node"), every), 1, 0)
+    def shared(keys: DataFrame, turn: int) -> DataFrame:
+        several = keys.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key")
+        return _kept(keys.join(several, "key"), f"{folder}/groups-{turn}")
+
+    groups = shared(copies.select(F.col("first").alias("node"), F.posexplode("keys").alias("at", "key")), 0)
     pairs, tried, classes, values, turn = _led(groups), None, None, 1, 0
     while True:
         new = pairs.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
