@@ -5,41 +5,44 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from joinery.operators.joins import output_names
+from joinery.operators.joins import look_up, output_names
 
 
 def as_of_join(left: DataFrame, right: DataFrame, key: str, time: str, *, suffixes: tuple[str, str] = ("_a", "_b"),
-               span: str = "hour") -> DataFrame:
+               span: str = "hour", hot_rows: int | None = None) -> DataFrame:
     """Each left row beside the right row of its ``key`` with the latest ``time`` not after its own.
 
     Of right rows with the same key and time, the one with the smallest other
     columns counts, in column order and NULL first.  A left row without such a
     row, or without a key or time, appears once, padded.
 
-    No pairs are formed: both tables are stacked and each row takes the last
-    right row before it.  A key is worked through in pieces of one ``span``
-    (a unit of ``date_trunc``), so that no task sorts all rows of a hot key;
-    the last right row of each piece is then handed on to the later ones.
+    No pairs are formed.  The distinct times of each key, of which a bulk load has one,
+    are stacked with the right rows, and each takes the last right row before it.  A key is
+    worked through in pieces of one ``span`` (a unit of ``date_trunc``), and the last right
+    row of each piece is handed on to the later ones.  The left rows then look up their key
+    and time, where those that share both are dealt over tasks beyond ``hot_rows``.
     """
     rest = [c for c in right.columns if c not in (key, time)]
-    candidates = (right.where(F.col(key).isNotNull() & F.col(time).isNotNull())
-                       .groupBy(key, time).agg(F.min(F.struct(*[F.col(f"`{c}`") for c in rest])).alias("rest")))
-    found = F.struct(F.col(key).alias("key"), F.col(time).alias("time"), "rest")
-    order = F.struct(F.col(time).alias("time"), found.alias("row"))
-    rows = candidates.select(key, time, order.alias("found")).unionByName(
-        left.select(key, time, F.struct(*[F.col(f"`{c}`") for c in left.columns]).alias("own")), allowMissingColumns=True)
-    rows = rows.withColumn("piece", F.date_trunc(span, time))
-
-    until_now = (Window.partitionBy(key, "piece").orderBy(F.col(time), F.col("own").isNotNull())
+    known = F.col(f"`{key}`").isNotNull() & F.col(f"`{time}`").isNotNull()
+    named = [F.col(f"`{key}`").alias("_key"), F.col(f"`{time}`").alias("_time")]
+    candidates = right.where(known).groupBy(*named).agg(F.min(F.struct(*[F.col(f"`{c}`") for c in rest])).alias("rest"))
+    row = F.struct(F.col("_time").alias("time"), F.col("_key").alias("key"), "rest")
+    asked = left.where(known).select(*named).distinct()
+    rows = (candidates.select("_key", "_time", row.alias("found")).unionByName(asked, allowMissingColumns=True)
+            .withColumn("piece", F.date_trunc(span, "_time")))
+
+    until_now = (Window.partitionBy("_key", "piece").orderBy(F.col("_time"), F.col("found").isNull())
                  .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    within = rows.withColumn("found", F.last("found", ignorenulls=True).over(until_now)).where("own is not null")
-    before = Window.partitionBy(key).orderBy("piece").rowsBetween(Window.unboundedPreceding, -1)
-    earlier = (rows.groupBy(key, "piece").agg(F.max("found").alias("latest"))
-                   .select(key, "piece", F.last("latest", ignorenulls=True).over(before).alias("earlier"))
+    within = rows.select("_key", "_time", "piece", F.col("found").isNull().alias("asked"),
+                         F.last("found", ignorenulls=True).over(until_now).alias("found")).where("asked")
+    before = Window.partitionBy("_key").orderBy("piece").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = (rows.groupBy("_key", "piece").agg(F.max_by("found", F.when(F.col("found").isNotNull(), F.col("_time"))).alias("latest"))
+                   .select("_key", "piece", F.last("latest", ignorenulls=True).over(before).alias("earlier"))
                    .where("earlier is not null"))
-    joined = within.join(earlier, [key, "piece"], "left").select("own", F.coalesce("found", "earlier")["row"].alias("row"))
+    answers = within.join(earlier, ["_key", "piece"], "left").select("_key", "_time", F.coalesce("found", "earlier").alias("_row"))
 
-    places = {key: F.col("row.key"), time: F.col("row.time")} | {c: F.col("row.rest")[c] for c in rest}
+    joined = look_up(left, answers, [(key, "_key"), (time, "_time")], hot_rows=hot_rows)
+    places = {key: F.col("_row.key"), time: F.col("_row.time")} | {c: F.col("_row.rest")[c] for c in rest}
     lnames, rnames = output_names(left.columns, right.columns, suffixes)
-    return joined.select(*[F.col("own")[c].alias(n) for c, n in zip(left.columns, lnames)],
+    return joined.select(*[F.col(f"`{c}`").alias(n) for c, n in zip(left.columns, lnames)],
                          *[places[c].alias(n) for c, n in zip(right.columns, rnames)])

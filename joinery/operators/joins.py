@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from joinery.kinds import CROSS, FULL, LEFT, ONE_SIDED, RIGHT, kind_of_how
+from joinery.kinds import CROSS, FULL, LEFT, LEFT_SEMI, ONE_SIDED, RIGHT, kind_of_how
 from joinery.operators import skew
 from joinery.session import (
     DEFAULT_SMALL_SIDE_BYTES,
@@ -117,6 +117,25 @@ def join(left: DataFrame, right: DataFrame, on: On = None, how: str = "inner", *
                        suffixes, prefixes)
 
 
+def look_up(left: DataFrame, table: DataFrame, on: On, *, key_rows: DataFrame | None = None,
+            suffixes: tuple[str, str] | None = None, hot_rows: int | None = None) -> DataFrame:
+    """Left join to a table that holds each key once, such as a dimension table.
+
+    Only left keys can be hot then, so only they are sampled and counted.  Where
+    ``left`` is itself the result of joins, pass as ``key_rows`` a table with the same
+    rows' keys that is cheaper to read; otherwise ``left`` runs once more for the sample.
+    """
+    pairs = key_pairs(on, left, table)
+    hot, most_pairs = skew.settings(left.sparkSession, hot_rows, None)
+    keys = left if key_rows is None else key_rows
+    candidates = skew.hot_candidates(keys, table, pairs, LEFT_SEMI, hot, most_pairs)
+    lin, rin, salted = left, table, candidates.any_for(LEFT)
+    if salted:   # each left row has one cell, so no padded row is spurious
+        s = skew.salt_inputs(left, table, pairs, LEFT_SEMI, hot, most_pairs, candidates, keys)
+        lin, rin = s.left, s.right
+    return finish_join(lin, rin, pairs, "left", LEFT, salted, False, list(left.columns), list(table.columns), suffixes)
+
+
 def finish_join(lin: DataFrame, rin: DataFrame, pairs: list[tuple[str, str]], how: str, kind: str,
                 salted: bool, pad_filter: bool, left_cols: list[str], right_cols: list[str],
                 suffixes=None, prefixes=None) -> DataFrame:

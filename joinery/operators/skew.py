@@ -34,11 +34,11 @@ list of candidates, never changes the rows, since both plans are exact.
 The counts that salting relies on are always computed inside the join's own
 plan, so they describe the data being joined.
 
-Rows are dealt by position (``monotonically_increasing_id``).  Each input is
-first sorted within its partitions by key and content, so positions
-depend only on a partition's contents, never on the order a shuffle
+Rows are dealt by position (``monotonically_increasing_id``).  The rows to be
+dealt are first sorted within their partitions by hashes of key and content, so
+positions depend only on a partition's contents, never on the order a shuffle
 delivered them: a task recomputed after an executor is lost deals every row
-the same salt.
+the same salt.  Rows of cold keys all tie in that sort.
 """
 
 from __future__ import annotations
@@ -159,9 +159,12 @@ def hot_candidates(left: DataFrame, right: DataFrame, pairs: list[tuple[str, str
     fraction = SAMPLE_HITS / (hot_rows if one_sided else min(hot_rows, sqrt(hot_pairs)))
     if fraction >= 1:
         many, flagged = hot_rows, _is_hot(hot_rows, hot_pairs)
-    else:   # the slack allows for a side too small to show in the sample
+    else:
         many = hot_rows * fraction / 2
-        flagged = _is_hot(many, hot_pairs * fraction**2 / 2, slack=SAMPLE_HITS // 8)
+        # Against distinct right keys no key forms more pairs than it has rows.  Otherwise
+        # the slack allows for a side too small to show in the sample.
+        flagged = (F.col(_NA) >= F.lit(many)) if one_sided else \
+            _is_hot(many, hot_pairs * fraction**2 / 2, slack=SAMPLE_HITS // 8)
 
     def sampled(df: DataFrame, cols: list[str], in_left: bool, seed: int) -> DataFrame:
         keys = _keys_of(df, cols, in_left, keep_nulls=True)
@@ -244,19 +247,17 @@ def _orderable(dt: T.DataType) -> bool:
     return True
 
 
-def _numbered(df: DataFrame, keys: list[str]) -> DataFrame:
-    """Sort each partition by key, row hash and the row itself, and number its rows.
+def _numbered(df: DataFrame, keys: list[str], dealt: Column) -> DataFrame:
+    """Number the rows of each partition, those to be ``dealt`` in an order that a repeated task finds again.
 
-    Rows of one key get consecutive numbers, so they are dealt evenly.
-
-    A file scan reproduces its order when a lost task is recomputed, but the
-    output of a shuffle arrives in any order; after this local sort, equal
-    contents give equal positions (rows that tie are identical).  The numbers
-    are taken right above the sort: Spark drops a sort whose order nothing
-    but a join reads.
+    The output of a shuffle arrives in any order.  Sorted by hashes of key and
+    content, equal contents give equal places (rows that tie are identical), and
+    the rows of one key get consecutive numbers, so they are dealt evenly.  The
+    numbers are taken right above the sort: Spark drops a sort whose order
+    nothing but a join reads.
     """
     cols = [F.col(_q(f.name)) for f in df.schema.fields if _orderable(f.dataType)]
-    ordered = df.sortWithinPartitions(*[F.col(_q(k)) for k in keys], F.xxhash64(*cols), *cols)
+    ordered = df.sortWithinPartitions(F.when(dealt, F.xxhash64(*[F.col(_q(k)) for k in keys])), F.when(dealt, F.xxhash64(*cols)))
     return ordered.withColumn(_ROW, F.monotonically_increasing_id())
 
 
@@ -273,8 +274,8 @@ def _cells(number: Column, is_left: bool) -> Column:
 def _tag(df: DataFrame, keys: list[str], hot: DataFrame, is_left: bool, keep_both: bool) -> DataFrame:
     """Add the salt column to one join input, with a copy of a hot key's row for each of its cells."""
     cond = _all([F.col(_q(c)) == F.col(k) for c, k in zip(keys, _knames(len(keys)))])
-    tagged = _numbered(df, keys).join(hot, cond, "left")
     any_null = _any([F.col(_q(c)).isNull() for c in keys])
+    tagged = _numbered(df.join(hot, cond, "left"), keys, any_null | F.col(_LEFT_PARTS).isNotNull())
     salts = (F.when(any_null, F.array(F.pmod(F.col(_ROW), F.lit(NULL_SPREAD))))
               .when(F.col(_LEFT_PARTS).isNotNull(), _cells(F.col(_ROW), is_left))
               .otherwise(F.array(F.lit(0).cast("long"))))
@@ -285,13 +286,15 @@ def _tag(df: DataFrame, keys: list[str], hot: DataFrame, is_left: bool, keep_bot
 
 
 def salt_inputs(left: DataFrame, right: DataFrame, pairs: list[tuple[str, str]], kind: str,
-                hot_rows: int, hot_pairs: int, candidates: Candidates | None = None) -> Salted:
+                hot_rows: int, hot_pairs: int, candidates: Candidates | None = None,
+                key_rows: DataFrame | None = None) -> Salted:
     """Salt both inputs of an equi-join of the given kind.
 
     ``right`` must already be reduced to its distinct keys for semi and
     anti joins.  The result joins on the key pairs plus ``SALT = SALT``.
+    The left keys are counted in ``key_rows``, if given.
     """
-    hot = hot_keys(left, right, pairs, kind, hot_rows, hot_pairs, candidates)
+    hot = hot_keys(left if key_rows is None else key_rows, right, pairs, kind, hot_rows, hot_pairs, candidates)
     outer = kind in KEEPS_LEFT or kind in KEEPS_RIGHT
     lt = _tag(left, [lk for lk, _ in pairs], hot, True, outer)
     rt = _tag(right, [rk for _, rk in pairs], hot, False, outer)

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from joinery.operators.joins import join
+from joinery.operators.joins import join, look_up
 from joinery.sources.tables import read_table
 
 LARGE_ORDER_PRICE = 450000
@@ -92,21 +92,21 @@ def enriched_order_lines(spark: SparkSession, base_dir: str) -> DataFrame:
     def table(name: str, *columns: str) -> DataFrame:
         return read_table(spark, base_dir, name).select(*columns)
 
-    places = join(table("nation", "n_nationkey", "n_name", "n_regionkey"), table("region", "r_regionkey", "r_name"),
-                  ("n_regionkey", "r_regionkey"), "left").select("n_nationkey", "n_name", "r_name")
+    places = look_up(table("nation", "n_nationkey", "n_name", "n_regionkey"), table("region", "r_regionkey", "r_name"),
+                     ("n_regionkey", "r_regionkey")).select("n_nationkey", "n_name", "r_name")
 
     def placed(rows: DataFrame, nation_key: str, prefix: str) -> DataFrame:
         named = places.toDF("n_nationkey", f"{prefix}_nation", f"{prefix}_region")
-        return join(rows, named, (nation_key, "n_nationkey"), "left").drop("n_nationkey", nation_key)
+        return look_up(rows, named, (nation_key, "n_nationkey")).drop("n_nationkey", nation_key)
 
     customers = placed(table("customer", "c_custkey", "c_name", "c_mktsegment", "c_nationkey"), "c_nationkey", "customer")
     suppliers = placed(table("supplier", "s_suppkey", "s_name", "s_nationkey"), "s_nationkey", "supplier")
-    orders = join(table("orders", "o_orderkey", "o_custkey", "o_orderdate", "o_orderstatus", "o_orderpriority"), customers,
-                  ("o_custkey", "c_custkey"), "left")
-    wide = table("lineitem", "l_orderkey", "l_linenumber", "l_quantity", "l_extendedprice", "l_discount", "l_partkey", "l_suppkey")
+    orders = look_up(table("orders", "o_orderkey", "o_custkey", "o_orderdate", "o_orderstatus", "o_orderpriority"), customers,
+                     ("o_custkey", "c_custkey"))
+    lines = wide = table("lineitem", "l_orderkey", "l_linenumber", "l_quantity", "l_extendedprice", "l_discount", "l_partkey", "l_suppkey")
     for rows, keys in ((orders, ("l_orderkey", "o_orderkey")), (table("part", "p_partkey", "p_name", "p_brand"), ("l_partkey", "p_partkey")),
                        (suppliers, ("l_suppkey", "s_suppkey"))):
-        wide = join(wide, rows, keys, "left")
+        wide = look_up(wide, rows, keys, key_rows=lines)
     return wide.select("l_orderkey", "l_linenumber", "l_quantity", "l_extendedprice", "l_discount",
                        F.to_date("o_orderdate").alias("order_date"), "o_orderstatus", "o_orderpriority", "c_name", "c_mktsegment",
                        "customer_nation", "customer_region", "p_name", "p_brand", "s_name", "supplier_nation", "supplier_region")

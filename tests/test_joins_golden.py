@@ -118,4 +118,4 @@ def test_column_conditions_pass_through(golden, how):
 
 def test_sql_aliases_match_regardless_of_case(spark, golden):
     df = spark.sql("SELECT l.id AS l_id, R.bird FROM golden_r r JOIN golden_l L ON L.id = r.id")
-    assert sum(bag(df).values()) == EXPECTED_SIZES["inner"]
+    assert sum(bag(df).values()) == sum(expected(kinds.INNER).values())

@@ -5,6 +5,7 @@ into the parquet scan and only the needed columns read."""
 import pytest
 from bags import assert_same_bag, duck_for
 
+from joinery.operators import skew
 from joinery.operators.pair import JoinPair
 from joinery.plans import lines, shared, sides
 
@@ -67,3 +68,19 @@ def test_persisted_pair_joins_without_shuffles(spark, sf_small, hot_rows, tmp_pa
     finally:
         pair.release()
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
+
+
+@pytest.mark.parametrize("query", [sides.join_anti, sides.join_semi, sides.std_semi_via_exists, sides.std_anti_via_left_join],
+                         ids=lambda q: q.__name__)
+def test_semi_and_anti_joins_without_a_hot_key_are_plain(spark, data_root, query):
+    text = plan_text(query(spark, f"{data_root}/sf0.1"))
+    assert "_jn_salt" not in text and "Generate" not in text
+
+
+def test_wide_lines_read_each_table_once(spark, sf_mid, monkeypatch):
+    sampled = []
+    found = skew.hot_candidates
+    monkeypatch.setattr(skew, "hot_candidates", lambda left, *a: sampled.append(left) or found(left, *a))
+    shared.enriched_order_lines(spark, sf_mid)
+    assert len(sampled) == 7
+    assert all("Join" not in df._jdf.queryExecution().analyzed().toString() for df in sampled)

@@ -3,6 +3,7 @@ holds a third of the rows, NULL keys are common and rows repeat."""
 
 import random
 from collections import Counter
+from datetime import datetime
 
 import pytest
 from fixtures import brute_join
@@ -10,7 +11,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from joinery.operators import skew
-from joinery.operators.joins import join
+from joinery.operators.as_of import as_of_join
+from joinery.operators.joins import join, look_up
 
 SCHEMA_L = T.StructType([T.StructField("k", T.IntegerType()), T.StructField("v", T.StringType())])
 SCHEMA_R = T.StructType([T.StructField("k", T.IntegerType()), T.StructField("w", T.StringType())])
@@ -134,3 +136,33 @@ def test_salts_do_not_depend_on_shuffle_order(spark):
     first = Counter(tuple(r) for r in salted.left.collect())
     second = Counter(tuple(r) for r in salted.left.collect())
     assert first == second
+
+
+@pytest.mark.parametrize("hot_rows", [None, 8])
+@pytest.mark.parametrize("case", list(CASES))
+def test_look_up_is_a_left_join_to_unique_keys(spark, case, hot_rows):
+    lrows, rrows = CASES[case][0], [(k, f"r{k}") for k in range(0, 41, 2)] + [(7, "hot"), (None, "n")]
+    left, table = spark.createDataFrame(lrows, SCHEMA_L), spark.createDataFrame(rrows, SCHEMA_R)
+    got = Counter(tuple(r) for r in look_up(left, table, "k", suffixes=("_l", "_r"), hot_rows=hot_rows).collect())
+    assert got == Counter(brute_join(lrows, rrows, "left"))
+
+
+def test_rows_of_one_key_and_time_are_dealt_over_tasks(spark):
+    # a bulk load: one account, one load time; made up for this test
+    loaded = datetime(2026, 6, 1, 12, 30)
+    a = spark.createDataFrame([(7, f"a{i % 50}", loaded) for i in range(600)] + [(None, "n", loaded), (7, "early", datetime(2026, 1, 1))],
+                              "k int, v string, at timestamp")
+    b = spark.createDataFrame([(7, "old", datetime(2026, 5, 1)), (7, "now", loaded), (7, "now2", loaded), (7, "later", datetime(2026, 7, 1))],
+                              "k int, w string, at timestamp")
+    old = {name: spark.conf.get(name) for name in ("spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.coalescePartitions.enabled")}
+    try:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+        split, whole = (as_of_join(a, b, "k", "at", hot_rows=n) for n in (20, None))
+        assert Counter(map(tuple, split.collect())) == Counter(map(tuple, whole.collect()))
+        assert Counter(r["w"] for r in split.collect()) == {"now": 600, None: 2}
+        per_task = [r["count"] for r in split.where("w = 'now'").groupBy(F.spark_partition_id()).count().collect()]
+        assert len(per_task) >= 4 and max(per_task) < 400
+    finally:
+        for name, value in old.items():
+            spark.conf.set(name, value)
