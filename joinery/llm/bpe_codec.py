@@ -124,9 +124,9 @@ def encode(docs: DataFrame, ranks: bytes | None = None, id_col: str = "doc_id",
               .select(ID, MARK, TEXT, "last", F.explode(F.sequence(F.lit(0), "last")).alias("k"))
               .select(ID, MARK, "k", "last", F.col(TEXT).substr(F.col("k") * CHUNK + 1, F.lit(CHUNK + OVERLAP)).alias("chunk"))
               .repartition(ID, MARK, "k"))
-    pieces = chunks.mapInArrow(partial(_chunks, ranks), f"{ID} long, {MARK} int, k int, open string, tokens array<int>")
+    pieces = chunks.mapInArrow(partial(_chunks, ranks), f"{ID} long, {MARK} long, k int, open string, tokens array<int>")
     pieces = pieces.groupBy(ID, MARK).agg(F.collect_list(F.struct("k", "open", "tokens")).alias("pieces"))
-    tokens = pieces.mapInArrow(partial(_joined, ranks), f"{ID} long, {MARK} int, tokens array<int>")
+    tokens = pieces.mapInArrow(partial(_joined, ranks), f"{ID} long, {MARK} long, tokens array<int>")
     return short.unionAll(long.join(tokens, [ID, MARK]).select(*columns, "tokens"))
 
 

@@ -149,7 +149,7 @@ def find_items(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", te
         rows = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).distinct().collect()
         if rows or result is None:
             search = partial(_search, Items.of([tuple(r) for r in rows])) if rows else _nothing
-            found = bare(docs, id_col, text_col).mapInArrow(search, f"{ID} long, {MARK} int, item_id long, edits int")
+            found = bare(docs, id_col, text_col).mapInArrow(search, f"{ID} long, {MARK} long, item_id long, edits int")
             result = found if result is None else result.unionAll(found)
     return result
 

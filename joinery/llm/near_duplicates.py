@@ -9,11 +9,12 @@ decides.  Similarity is 1 - edits / words of the longer text.  Single words chan
 a text cost the most sequences: a pair with 12% of its words changed so becomes a candidate
 with a chance of over 0.99, one with 20% with about 0.92.
 
-Exact copies are one node from the start.  The members of a group of candidates are first
-aligned with a leader.  A group is done when links, of whatever group, join all its members.
-Where few pairs are still apart, all of these are aligned.  Larger groups are split by twice
-as many sketch values, with all their members, and led by the member that has the most links.
-Groups that no further value can split are compared pair by pair, so none is left undecided.
+Exact copies are one node from the start.  Documents that share a sketch value are a group
+of candidates.  In each turn, every group has one leader, and those of its members that no
+link has joined to the leader yet are aligned with it, so comparisons grow with a group's
+size and not with its square.  The next turn takes each group's most successful member as
+leader: an original whose copies are alike only to it is alike to every leader that they
+had, and so leads them next.  Turns end when they join nothing more.
 """
 
 from __future__ import annotations
@@ -22,7 +23,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from joinery.llm import words as w
@@ -34,8 +35,6 @@ SHINGLE = 5
 PICKED = 2
 SKETCHES = 64
 SIMILARITY = 0.8
-SPLIT = 16  # a group's members meet their leaders in so many parts, then the leaders meet
-APART = 16  # a group with at most so many pairs apart for each member is compared in whole
 
 _FACTORS = np.random.default_rng(7).integers(1, 2**63, SKETCHES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
@@ -68,14 +67,15 @@ def sketches(words: w.Words) -> tuple[np.ndarray, np.ndarray]:
 
 def _sketch_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for part in w.texts(batch.column("_row_text")):
-            rows, values = sketches(w.split(part))
+        for part in w.texts(batch.column(TEXT)):
+            words = w.split(part)
+            rows, values = sketches(words)
             own = batch.slice(part.rows.start, part.rows.stop - part.rows.start)
             counts = np.zeros(len(own) + 1, np.int32)
             counts[rows + 1] = SKETCHES
             keys = pa.ListArray.from_arrays(pa.array(np.cumsum(counts, dtype=np.int32)), pa.array(values.ravel().view(np.int64)))
-            yield pa.RecordBatch.from_arrays([own.column(ID), own.column(MARK), own.column("digest"), keys],
-                                             [ID, MARK, "digest", "keys"])
+            yield pa.RecordBatch.from_arrays([own.column(ID), own.column(MARK), own.column("node"),
+                                              pa.array(np.diff(words.bounds).astype(np.int32)), keys], [ID, MARK, "node", "words", "keys"])
 
 
 def _compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -85,7 +85,7 @@ def _compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             a, b = a.as_py().encode().split(), b.as_py().encode().split()
             most = int(round((1 - SIMILARITY) * max(len(a), len(b)), 9))
             alike.append(banded_distance(a, b, most) is not None)
-        yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(alike, pa.bool_())], [*batch.schema.names, "alike"])
+        yield pa.RecordBatch.from_arrays([batch.column("a"), batch.column("b"), pa.array(alike, pa.bool_())], ["a", "b", "alike"])
 
 
 def _kept(df: DataFrame, folder: str) -> DataFrame:
@@ -94,39 +94,12 @@ def _kept(df: DataFrame, folder: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
-def _led(groups: DataFrame) -> DataFrame:
-    """Pairs (a, b) of each group's members with a leader b.  A large group's members first
-    meet the leaders of its parts, and these the leader of all."""
-    parts = groups.withColumn("part", F.pmod(F.hash("node"), F.lit(SPLIT)))
-    leaders = parts.groupBy("key", "at", "part").agg(F.min("node").alias("b"))
-    inner = parts.join(leaders, ["key", "at", "part"]).select(F.col("node").alias("a"), "b")
-    tops = leaders.groupBy("key").agg(F.min("b").alias("top"))
-    outer = leaders.join(tops, "key").select(F.col("b").alias("a"), F.col("top").alias("b"))
-    return inner.unionAll(outer).where("a != b")
-
-
-def _linked(groups: DataFrame, links: DataFrame) -> DataFrame:
-    """Pairs (a, b) of each group's members with the one that has the most links (a, b) so far.
-    Among equals the choice changes with ``at``."""
-    ends = links.select(F.explode(F.array("a", "b")).alias("node")).groupBy("node").agg(F.count("*").alias("links"))
-    rank = F.struct(F.coalesce("links", F.lit(0)), F.xxhash64("node", "at"))
-    tops = groups.join(ends, "node", "left").groupBy("key").agg(F.max_by("node", rank).alias("b"))
-    tops = tops.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(SPLIT - 1))))
-    parts = groups.select("key", F.col("node").alias("a"), F.pmod(F.hash("node"), F.lit(SPLIT)).alias("part"))
-    return parts.join(tops, ["key", "part"]).where("a != b").select("a", "b")
-
-
-def _apart(groups: DataFrame) -> DataFrame:
-    """All pairs (a, b) of each group's members that differ in ``low``.  ``most`` is the commonest one in the group."""
-    rest = groups.where("low != most").select("key", F.col("node").alias("b"), F.col("low").alias("low_b"),
-                                              F.explode(F.sequence(F.lit(0), F.lit(SPLIT - 1))).alias("part"))
-    parts = groups.select("key", F.col("node").alias("a"), "low", "most", F.pmod(F.hash("node"), F.lit(SPLIT)).alias("part"))
-    return parts.join(rest, ["key", "part"]).where("low != low_b and (low = most or a > b)").select("a", "b")
-
-
 def connected(edges: DataFrame, folder: str) -> DataFrame:
     """The smallest node (``low``) of each node's component, by alternating large and small
-    stars (Kiveris et al. 2014).  Single nodes are absent."""
+    stars (Kiveris et al. 2014).  Single nodes are absent.
+
+    The lowest neighbours are written before they are joined, so that Spark can split the
+    join where many edges meet in one node."""
     def state(df: DataFrame):
         return df.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
 
@@ -135,9 +108,10 @@ def connected(edges: DataFrame, folder: str) -> DataFrame:
     while True:
         turn += 1
         both = edges.unionAll(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        low = both.groupBy("a").agg(F.least("a", F.min("b")).alias("low"))
-        large = both.join(low, "a").where("b > a").select(F.col("b").alias("a"), F.col("low").alias("b")).distinct()
-        low = large.groupBy("a").agg(F.min("b").alias("low"))
+        low = _kept(both.groupBy("a").agg(F.least("a", F.min("b")).alias("low")), f"{folder}/low-{turn}")
+        large = both.join(low, "a").where("b > a").select(F.col("b").alias("a"), F.col("low").alias("b"))
+        large = _kept(large.distinct(), f"{folder}/large-{turn}")
+        low = _kept(large.groupBy("a").agg(F.min("b").alias("low")), f"{folder}/lower-{turn}")
         small = large.join(low, "a").select(F.col("b").alias("a"), F.col("low").alias("b")).where("a != b")
         edges = _kept(small.unionAll(low.select("a", F.col("low").alias("b"))).distinct(), f"{folder}/round-{turn}")
         now = state(edges)
@@ -146,6 +120,22 @@ def connected(edges: DataFrame, folder: str) -> DataFrame:
         before = now
 
 
+def _led(groups: DataFrame, nodes: DataFrame, folder: str, turn: int) -> DataFrame:
+    """Pairs (a, b) of each group's leader with the members that are not in its class yet.
+
+    The leader is the member found alike in the largest share of its comparisons so far.
+    From the second turn on, only groups count in which the turn before joined something."""
+    members = groups.join(nodes, "node")
+    share = (F.col("alike") + 1) / (F.col("met") + 2)
+    tops = members.groupBy("key").agg(F.max_by(F.struct("node", "low", "words"), F.struct(share, F.xxhash64("node"))).alias("top"),
+                                      F.min("low").alias("lowest"), F.max("low").alias("highest"), F.max("joined").alias("last"))
+    tops = _kept(tops.where((F.col("lowest") != F.col("highest")) & (F.col("last") >= turn - 1)).select("key", "top"), f"{folder}/tops-{turn}")
+    longer = F.greatest("words", "top.words")
+    met = members.join(tops, "key").where((F.col("low") != F.col("top.low"))
+                                          & (longer - F.least("words", "top.words") <= longer * (1 - SIMILARITY) + 1e-6))
+    return met.select(F.greatest("node", "top.node").alias("a"), F.least("node", "top.node").alias("b")).distinct()
+
+
 def find_classes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The class of each document: ``_row_id`` and ``_row_mark`` name it (see ``rows.named``),
     ``class_id`` and ``class_mark`` name the first document of its class.
@@ -155,62 +145,57 @@ def find_classes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     a character, NULL among them, are equal.  There is one row for each id and text; an empty
     table gives an empty result.
     """
-    spark: SparkSession = docs.sparkSession
-    folder = new_run_folder(spark, "near_duplicates")
-    texts = bare(docs, id_col, text_col)
-    rows = texts.withColumn("digest", F.md5(TEXT)).mapInArrow(
-        _sketch_rows, f"{ID} long, {MARK} int, digest string, keys array<long>")
-    rows = _kept(rows, f"{folder}/sketches").withColumn("node", F.struct(F.col(ID).alias("id"), F.col(MARK).alias("mark")))
-    texts = texts.select(F.struct(F.col(ID).alias("id"), F.col(MARK).alias("mark")).alias("node"), TEXT)
-    copies = _kept(rows.groupBy("digest").agg(F.min("node").alias("first"), F.min_by("keys", "node").alias("keys")),
-                   f"{folder}/copies")
-
-    def grouped(members: DataFrame, values: int, turn: int) -> DataFrame:
-        """Members (node, at) with a key of so many sketch values from ``at`` on, without those that are alone."""
-        keys = members.join(copies.select(F.col("first").alias("node"), "keys"), "node")
-        chosen = F.slice(F.concat("keys", "keys"), F.col("at") + 1, values)
-        return shared(keys.select("node", "at", F.xxhash64("at", chosen).alias("key")), turn)
-
-    def shared(keys: DataFrame, turn: int) -> DataFrame:
-        several = keys.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key")
-        return _kept(keys.join(several, "key"), f"{folder}/groups-{turn}")
-
-    groups = shared(copies.select(F.col("first").alias("node"), F.posexplode("keys").alias("at", "key")), 0)
-    pairs, tried, classes, values, turn = _led(groups), None, None, 1, 0
+    folder = new_run_folder(docs.sparkSession, "near_duplicates")
+    texts = bare(docs, id_col, text_col).withColumn("node", F.unhex(F.md5(TEXT)))
+    rows = _kept(texts.mapInArrow(_sketch_rows, f"{ID} long, {MARK} long, node binary, words int, keys array<long>"), f"{folder}/sketches")
+    own = F.struct(F.col(ID).alias("id"), F.col(MARK).alias("mark"))
+    copies = rows.groupBy("node").agg(F.min(own).alias("first"), F.first("words").alias("words"), F.first("keys").alias("keys"))
+    copies = _kept(copies, f"{folder}/copies")
+
+    keys = copies.select("node", F.explode("keys").alias("key"))
+    several = keys.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key")
+    groups = _kept(keys.join(several, "key"), f"{folder}/groups")
+    nodes = copies.select("node", "words").join(groups.select("node").distinct(), "node")
+    nodes = _kept(nodes.select("*", F.col("node").alias("low"), *[F.lit(0).alias(c) for c in ("met", "alike", "joined")]), f"{folder}/nodes-0")
+    first = copies.join(nodes.select("node"), "node").select("node", F.col("first.id").alias(ID), F.col("first.mark").alias(MARK))
+    texts = texts.drop("node").join(first, [ID, MARK]).dropDuplicates([ID, MARK])
+    texts = _kept(texts.select("node", TEXT), f"{folder}/texts")   # one text for each node that has a candidate
+    unlike, turn = None, 0
     while True:
-        new = pairs.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
-        new = _kept(new if tried is None else new.join(tried.select("a", "b"), ["a", "b"], "left_anti"), f"{folder}/pairs-{turn}")
-        if groups.isEmpty() and new.isEmpty():
+        turn += 1
+        pairs = _led(groups, nodes, folder, turn)
+        pairs = _kept(pairs if unlike is None else pairs.join(unlike, ["a", "b"], "left_anti"), f"{folder}/pairs-{turn}")
+        if pairs.isEmpty():
             break
+        ends = pairs
         for side in ("a", "b"):
-            new = new.join(texts.select(F.col("node").alias(side), F.col(TEXT).alias(f"text_{side}")), side)
-        schema = "a struct<id:long,mark:int>, b struct<id:long,mark:int>, text_a string, text_b string, alike boolean"
-        compared = new.select("a", "b", "text_a", "text_b").mapInArrow(_compared, schema)
-        compared = _kept(compared if turn == 0 else compared.drop("text_a", "text_b"), f"{folder}/tried-{turn}")
-        tried = compared.select("a", "b", "alike") if tried is None else tried.unionAll(compared.select("a", "b", "alike"))
-        links = tried.where("alike").select("a", "b")
-        classes = connected(links, f"{folder}/classes-{turn}")
-
-        members = groups.join(classes, "node", "left").withColumn("low", F.coalesce("low", "node"))
-        sizes = members.groupBy("key", "low").agg(F.count("*").alias("n")).groupBy("key").agg(
-            F.sum("n").alias("n"), F.sum(F.col("n") * F.col("n")).alias("joined"), F.max_by("low", F.struct("n", "low")).alias("most"))
-        members = _kept(members.join(sizes.where("joined < n * n"), "key"), f"{folder}/open-{turn}")
-        if members.isEmpty():
-            break
-        if turn == 0:  # every member of a group was in a pair
-            both = F.explode(F.array(*[F.struct(F.col(x).alias("node"), F.col(f"text_{x}").alias(TEXT)) for x in "ab"])).alias("x")
-            texts = compared.select(both).select("x.*").join(members.select("node").distinct(), "node", "left_semi")
-            texts = _kept(texts.dropDuplicates(["node"]), f"{folder}/texts")
-        few = F.lit(values == SKETCHES) | (F.col("n") * F.col("n") - F.col("joined") <= 2 * APART * F.col("n"))
-        values, turn = min(2 * values, SKETCHES), turn + 1
-        groups = grouped(members.where(~few).select("node", "at"), values, turn)
-        pairs = _apart(members.where(few)).unionAll(_linked(groups, links))
-
-    nodes = rows.select(ID, MARK, "digest").dropDuplicates([ID, MARK]).join(copies.select("digest", "first"), "digest")
-    low = F.col("first")
-    if classes is not None:
-        nodes, low = nodes.join(classes.withColumnRenamed("node", "first"), "first", "left"), F.coalesce("low", "first")
-    return nodes.select(ID, MARK, low.getField("id").alias("class_id"), low.getField("mark").alias("class_mark"))
+            ends = ends.join(texts.select(F.col("node").alias(side), F.col(TEXT).alias(f"text_{side}")), side)
+        tried = _kept(ends.mapInArrow(_compared, "a binary, b binary, alike boolean"), f"{folder}/tried-{turn}")
+        new = tried.where("not alike").select("a", "b")
+        unlike = new if unlike is None else unlike.unionAll(new)
+        nodes = _joined(nodes, tried, folder, turn)
+
+    lows = copies.join(nodes.select("node", "low"), "node", "left").withColumn("low", F.coalesce("low", "node"))
+    firsts = _kept(lows.groupBy("low").agg(F.min("first").alias("class")), f"{folder}/firsts")
+    named_rows = rows.select(ID, MARK, "node").dropDuplicates([ID, MARK]).join(_kept(lows.select("node", "low"), f"{folder}/lows"), "node")
+    return named_rows.join(firsts, "low").select(ID, MARK, F.col("class.id").alias("class_id"), F.col("class.mark").alias("class_mark"))
+
+
+def _joined(nodes: DataFrame, tried: DataFrame, folder: str, turn: int) -> DataFrame:
+    """The nodes after a turn's comparisons: classes that a link joins take the lowest name of them."""
+    lows = nodes.select("node", "low")
+    links = tried.where("alike").select("a", "b")
+    for side in ("a", "b"):
+        links = links.join(lows.toDF(side, f"low_{side}"), side)
+    merged = connected(links.select(F.col("low_a").alias("a"), F.col("low_b").alias("b")).where("a != b"), f"{folder}/classes-{turn}")
+    ends = tried.select(F.explode(F.array("a", "b")).alias("node"), F.col("alike").cast("int").alias("hit"))
+    counts = _kept(ends.groupBy("node").agg(F.count("*").alias("new"), F.sum("hit").alias("hits")), f"{folder}/counts-{turn}")
+    now = (nodes.join(counts, "node", "left")
+           .join(merged.select(F.col("node").alias("low"), F.col("low").alias("lower")), "low", "left")
+           .select("node", "words", F.coalesce("lower", "low").alias("low"), (F.col("met") + F.coalesce("new", F.lit(0))).alias("met"),
+                   (F.col("alike") + F.coalesce("hits", F.lit(0))).alias("alike"),
+                   F.when(F.coalesce("hits", F.lit(0)) > 0, F.lit(turn)).otherwise(F.col("joined")).alias("joined")))
+    return _kept(now, f"{folder}/nodes-{turn}")
 
 
 def keep_one_of_each_class(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from joinery.llm.rows import ID, MARK
 from joinery.llm.words import mix
 
-FINDINGS = f"anchor long, block long, {ID} long, {MARK} int, start int, n int"
+FINDINGS = f"anchor long, block long, {ID} long, {MARK} long, start int, n int"
 PLACE = [ID, MARK, "start"]
 
 

@@ -15,7 +15,7 @@ def named(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> Da
     document.  ``_row_text`` is the text, empty for NULL."""
     text = F.coalesce(F.col(f"`{text_col}`").cast("string"), F.lit(""))
     return docs.withColumns({ID: F.coalesce(F.col(f"`{id_col}`").cast("long"), F.lit(LAST_ID)),
-                             MARK: F.hash(text), TEXT: text})
+                             MARK: F.xxhash64(text), TEXT: text})
 
 
 def bare(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

@@ -108,7 +108,7 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     seen = F.col("block").isNull() | F.coalesce((F.col("before.block") == F.col("block")) & (F.col("before.at") != here), F.lit(False))
     folder = new_run_folder(spark, "substring_dedup")
     known.select(*PLACE, "n", seen.alias("seen"), "varied").where("seen or varied").write.parquet(folder)
-    found = spark.read.schema(f"{ID} long, {MARK} int, start int, n int, seen boolean, varied boolean").parquet(folder)
+    found = spark.read.schema(f"{ID} long, {MARK} long, start int, n int, seen boolean, varied boolean").parquet(folder)
 
     ends = bare(docs, id_col, text_col).dropDuplicates([ID, MARK]).join(by_document(found.where("not seen")), [ID, MARK])
     windows = ends.select(ID, MARK, TEXT, "_spans").mapInArrow(_single_windows, FINDINGS)
