@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from joinery.llm import (
     bpe_codec,
+    collocations,
     decontamination,
     line_dedup,
     near_duplicates,
@@ -15,6 +16,7 @@ from joinery.llm import (
     substring_dedup,
     token_files,
     toxicity,
+    web_archive,
 )
 from joinery.llm.rows import ID, LAST_ID
 from joinery.session import new_run_folder, table_path
@@ -104,3 +106,16 @@ def secrets_in_documents(spark: SparkSession, base_dir: str) -> DataFrame:
 
     counts = [count(kind) for kind, *_ in secrets.FORMS]
     return found.select("doc_id", *counts, F.sha2(places("known_secrets"), 256).alias("base_sha256"), places("secrets").alias("spans"))
+
+
+def archived_pages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Archive all pages and return, read back, each one's payload size and digest and the page that holds its payload."""
+    folder = new_run_folder(spark, "web_archive")
+    web_archive.write(_table(spark, base_dir, "pages"), folder)
+    return web_archive.read(spark, folder).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def collocations_by_language(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The best 2,000 collocations of each language, with the counts that they rest on."""
+    found = collocations.find_collocations(_table(spark, base_dir, "documents"))
+    return found.select(F.col("group").alias("lang"), F.col("rank").cast("long").alias("rank"), "phrase", "a", "l", "r", "n", "score")

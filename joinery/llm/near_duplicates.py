@@ -109,9 +109,8 @@ def connected(edges: DataFrame, folder: str) -> DataFrame:
         turn += 1
         both = edges.unionAll(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
         low = _kept(both.groupBy("a").agg(F.least("a", F.min("b")).alias("low")), f"{folder}/low-{turn}")
-        large = both.join(low, "a").where("b > a").select(F.col("b").alias("a"), F.col("low").alias("b"))
-        large = _kept(large.distinct(), f"{folder}/large-{turn}")
-        low = _kept(large.groupBy("a").agg(F.min("b").alias("low")), f"{folder}/lower-{turn}")
+        large = both.join(low, "a").where("b > a").select(F.col("b").alias("a"), F.col("low").alias("b")).distinct()
+        low = large.groupBy("a").agg(F.min("b").alias("low"))
         small = large.join(low, "a").select(F.col("b").alias("a"), F.col("low").alias("b")).where("a != b")
         edges = _kept(small.unionAll(low.select("a", F.col("low").alias("b"))).distinct(), f"{folder}/round-{turn}")
         now = state(edges)
@@ -174,6 +173,9 @@ def find_classes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
         new = tried.where("not alike").select("a", "b")
         unlike = new if unlike is None else unlike.unionAll(new)
         nodes = _joined(nodes, tried, folder, turn)
+        if turn == 1:   # most groups are one class by now and stay so
+            apart = groups.join(nodes, "node").groupBy("key").agg(F.min("low").alias("low"), F.max("low").alias("high")).where("low != high")
+            groups = _kept(groups.join(apart.select("key"), "key"), f"{folder}/apart")
 
     lows = copies.join(nodes.select("node", "low"), "node", "left").withColumn("low", F.coalesce("low", "node"))
     firsts = _kept(lows.groupBy("low").agg(F.min("first").alias("class")), f"{folder}/firsts")
@@ -189,7 +191,7 @@ def _joined(nodes: DataFrame, tried: DataFrame, folder: str, turn: int) -> DataF
         links = links.join(lows.toDF(side, f"low_{side}"), side)
     merged = connected(links.select(F.col("low_a").alias("a"), F.col("low_b").alias("b")).where("a != b"), f"{folder}/classes-{turn}")
     ends = tried.select(F.explode(F.array("a", "b")).alias("node"), F.col("alike").cast("int").alias("hit"))
-    counts = _kept(ends.groupBy("node").agg(F.count("*").alias("new"), F.sum("hit").alias("hits")), f"{folder}/counts-{turn}")
+    counts = ends.groupBy("node").agg(F.count("*").alias("new"), F.sum("hit").alias("hits"))
     now = (nodes.join(counts, "node", "left")
            .join(merged.select(F.col("node").alias("low"), F.col("low").alias("lower")), "low", "left")
            .select("node", "words", F.coalesce("lower", "low").alias("low"), (F.col("met") + F.coalesce("new", F.lit(0))).alias("met"),
