@@ -27,7 +27,7 @@ from joinery.session import new_run_folder
 
 LONGEST = 3         # words of a phrase
 CHUNK = 32          # words of a chunk, on average
-BITS = 27           # the frequent pairs are marked in 2**BITS bits
+BITS = 26           # the frequent pairs are marked in 2**BITS bits
 PARTS = 64          # a group's best rows are first chosen in so many parts
 
 _LOWER = np.arange(256, dtype=np.uint8)
@@ -134,9 +134,9 @@ def _marked(pairs: DataFrame) -> np.ndarray:
     """The bit array of the given pairs, put together by Spark in words of 64 bits."""
     place = F.shiftrightunsigned("pair", 64 - BITS)
     bit = F.expr("shiftleft(1L, cast(place & 63 as int))")
-    rows = pairs.select(place.alias("place")).groupBy(F.shiftright("place", 6).alias("at")).agg(F.bit_or(bit).alias("bits")).toPandas()
+    rows = pairs.select(place.alias("place")).groupBy(F.shiftright("place", 6).alias("at")).agg(F.bit_or(bit).alias("bits")).toArrow()
     marked = np.zeros(1 << BITS - 6, np.uint64)
-    marked[rows["at"].to_numpy(np.int64)] = rows["bits"].to_numpy(np.int64).view(np.uint64)
+    marked[rows["at"].to_numpy()] = rows["bits"].to_numpy().view(np.uint64)
     return marked
 
 
