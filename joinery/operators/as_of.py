@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from joinery.operators.history import carry_forward, versions
 from joinery.operators.joins import look_up, output_names
 
 
@@ -17,32 +18,19 @@ def as_of_join(left: DataFrame, right: DataFrame, key: str, time: str, *, suffix
     row, or without a key or time, appears once, padded.
 
     No pairs are formed.  The distinct times of each key, of which a bulk load has one,
-    are stacked with the right rows, and each takes the last right row before it.  A key is
-    worked through in pieces of one ``span`` (a unit of ``date_trunc``), and the last right
-    row of each piece is handed on to the later ones.  The left rows then look up their key
-    and time, where those that share both are dealt over tasks beyond ``hot_rows``.
+    are stacked with the right rows, and each takes the last right row before it (see
+    ``carry_forward``).  The left rows then look up their key and time, where those that
+    share both are dealt over tasks beyond ``hot_rows``.
     """
-    rest = [c for c in right.columns if c not in (key, time)]
+    row = F.struct(F.col("_key").alias("key"), F.col("_time").alias("time"), "rest")
     known = F.col(f"`{key}`").isNotNull() & F.col(f"`{time}`").isNotNull()
-    named = [F.col(f"`{key}`").alias("_key"), F.col(f"`{time}`").alias("_time")]
-    candidates = right.where(known).groupBy(*named).agg(F.min(F.struct(*[F.col(f"`{c}`") for c in rest])).alias("rest"))
-    row = F.struct(F.col("_time").alias("time"), F.col("_key").alias("key"), "rest")
-    asked = left.where(known).select(*named).distinct()
-    rows = (candidates.select("_key", "_time", row.alias("found")).unionByName(asked, allowMissingColumns=True)
-            .withColumn("piece", F.date_trunc(span, "_time")))
-
-    until_now = (Window.partitionBy("_key", "piece").orderBy(F.col("_time"), F.col("found").isNull())
-                 .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    within = rows.select("_key", "_time", "piece", F.col("found").isNull().alias("asked"),
-                         F.last("found", ignorenulls=True).over(until_now).alias("found")).where("asked")
-    before = Window.partitionBy("_key").orderBy("piece").rowsBetween(Window.unboundedPreceding, -1)
-    earlier = (rows.groupBy("_key", "piece").agg(F.max_by("found", F.when(F.col("found").isNotNull(), F.col("_time"))).alias("latest"))
-                   .select("_key", "piece", F.last("latest", ignorenulls=True).over(before).alias("earlier"))
-                   .where("earlier is not null"))
-    answers = within.join(earlier, ["_key", "piece"], "left").select("_key", "_time", F.coalesce("found", "earlier").alias("_row"))
+    asked = left.where(known).select(F.col(f"`{key}`").alias("_key"), F.col(f"`{time}`").alias("_time")).distinct()
+    times = versions(right, key, time).select("_key", "_time", row.alias("_row")).unionByName(asked, allowMissingColumns=True)
+    times = times.groupBy("_key", "_time").agg(F.max("_row").alias("_row"))
+    answers = carry_forward(times, "_key", "_time", ["_row"], span).drop("_next")
 
     joined = look_up(left, answers, [(key, "_key"), (time, "_time")], hot_rows=hot_rows)
-    places = {key: F.col("_row.key"), time: F.col("_row.time")} | {c: F.col("_row.rest")[c] for c in rest}
+    places = {key: F.col("_row.key"), time: F.col("_row.time")} | {c: F.col("_row.rest")[c] for c in right.columns if c not in (key, time)}
     lnames, rnames = output_names(left.columns, right.columns, suffixes)
     return joined.select(*[F.col(f"`{c}`").alias(n) for c, n in zip(left.columns, lnames)],
                          *[places[c].alias(n) for c, n in zip(right.columns, rnames)])

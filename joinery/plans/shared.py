@@ -112,8 +112,59 @@ def enriched_order_lines(spark: SparkSession, base_dir: str) -> DataFrame:
                        "customer_nation", "customer_region", "p_name", "p_brand", "s_name", "supplier_nation", "supplier_region")
 
 
+def customer_overview(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One row for each customer with the numbers and sums of their orders, order lines and events.
+
+    What leads to no customer is gathered in one more row without a key, so every count and sum
+    adds up to that of its table.  Each table is summed before it is joined, so that no
+    order counts once for each of its lines."""
+    lines = read_table(spark, base_dir, "lineitem").groupBy("l_orderkey").agg(F.count("*").alias("n_lines"), F.sum("l_quantity").alias("quantity"))
+    orders = read_table(spark, base_dir, "orders").select("o_orderkey", "o_custkey", "o_totalprice")
+    bought = join(orders, lines, ("o_orderkey", "l_orderkey"), "full").groupBy(F.col("o_custkey").alias("customer")).agg(
+        F.count("o_orderkey").alias("n_orders"), F.sum("o_totalprice").alias("order_value"),
+        F.sum("n_lines").alias("n_lines"), F.sum("quantity").alias("quantity"))
+    events = read_table(spark, base_dir, "events").groupBy(F.col("user_id").alias("customer")).agg(
+        F.count("*").alias("n_events"), F.sum("value").alias("event_value"))
+    customers = read_table(spark, base_dir, "customer").select("c_custkey", "c_name", "c_mktsegment")
+    known = join(customers, bought.unionByName(events, allowMissingColumns=True), ("c_custkey", "customer"), "full")
+    counts, sums = ("n_orders", "n_lines", "n_events"), ("order_value", "quantity", "event_value")
+    rows = known.groupBy("c_custkey").agg(F.first("c_name").alias("c_name"), F.first("c_mktsegment").alias("c_mktsegment"),
+                                          *[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in counts],
+                                          *[F.coalesce(F.sum(c), F.lit(0.0)).alias(c) for c in sums])
+    return rows.select("c_custkey", "c_name", "c_mktsegment", *[c for pair in zip(counts, sums) for c in pair])
+
+
+def parts_ordered_together(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every two parts that share an order, with the numbers of orders that hold both, the one and the other."""
+    baskets = read_table(spark, base_dir, "lineitem").where("l_partkey is not null").select("l_orderkey", "l_partkey").distinct()
+    together = join(baskets, baskets, "l_orderkey", "inner", prefixes=("a_", "b_")).where("a_l_partkey < b_l_partkey")
+    pairs = together.groupBy(F.col("a_l_partkey").alias("part_1"), F.col("b_l_partkey").alias("part_2")).agg(F.count("*").alias("n_orders"))
+    for side in ("1", "2"):
+        alone = baskets.groupBy(F.col("l_partkey").alias(f"part_{side}")).agg(F.count("*").alias(f"n_orders_{side}"))
+        pairs = pairs.join(alone, f"part_{side}")
+    return pairs.select("part_1", "part_2", "n_orders", "n_orders_1", "n_orders_2")
+
+
 # What each query returns, as DuckDB SQL over the shared tables.
 
+CUSTOMER_OVERVIEW_SQL = """
+WITH o AS (SELECT c_custkey AS customer, count(*) AS n, sum(o_totalprice) AS v FROM orders LEFT JOIN customer ON o_custkey = c_custkey GROUP BY 1),
+l AS (SELECT c_custkey AS customer, count(*) AS n, sum(l_quantity) AS v
+      FROM lineitem LEFT JOIN orders ON l_orderkey = o_orderkey LEFT JOIN customer ON o_custkey = c_custkey GROUP BY 1),
+e AS (SELECT c_custkey AS customer, count(*) AS n, sum(value) AS v FROM events LEFT JOIN customer ON user_id = c_custkey GROUP BY 1),
+c AS (SELECT c_custkey, c_name, c_mktsegment FROM customer UNION ALL SELECT NULL, NULL, NULL
+      WHERE EXISTS (SELECT 1 FROM (SELECT customer FROM o UNION ALL SELECT customer FROM l UNION ALL SELECT customer FROM e) WHERE customer IS NULL))
+SELECT c_custkey, c_name, c_mktsegment, coalesce(o.n, 0) AS n_orders, coalesce(o.v, 0) AS order_value, coalesce(l.n, 0) AS n_lines,
+       coalesce(l.v, 0) AS quantity, coalesce(e.n, 0) AS n_events, coalesce(e.v, 0) AS event_value
+FROM c LEFT JOIN o ON c_custkey IS NOT DISTINCT FROM o.customer LEFT JOIN l ON c_custkey IS NOT DISTINCT FROM l.customer
+LEFT JOIN e ON c_custkey IS NOT DISTINCT FROM e.customer"""
+PARTS_TOGETHER_SQL = """
+WITH b AS (SELECT DISTINCT l_orderkey, l_partkey FROM lineitem WHERE l_partkey IS NOT NULL),
+n AS (SELECT l_partkey, count(*) AS n FROM b GROUP BY 1)
+SELECT x.l_partkey AS part_1, y.l_partkey AS part_2, count(*) AS n_orders, any_value(n1.n) AS n_orders_1, any_value(n2.n) AS n_orders_2
+FROM b x JOIN b y ON x.l_orderkey = y.l_orderkey AND x.l_partkey < y.l_partkey
+JOIN n n1 ON n1.l_partkey = x.l_partkey JOIN n n2 ON n2.l_partkey = y.l_partkey GROUP BY 1, 2"""
+
 ENRICHED_LINES_SQL = """
 SELECT l_orderkey, l_linenumber, l_quantity, l_extendedprice, l_discount, CAST(o_orderdate AS DATE) AS order_date,
        o_orderstatus, o_orderpriority, c_name, c_mktsegment, cn.n_name AS customer_nation, cr.r_name AS customer_region,

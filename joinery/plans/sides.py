@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from joinery import kinds
+from joinery.operators import history
 from joinery.operators.as_of import as_of_join
 from joinery.operators.joins import join
 from joinery.operators.preview import preview
@@ -59,6 +60,11 @@ def join_as_of(spark: SparkSession, base_dir: str) -> DataFrame:
     return as_of_join(read_table(spark, base_dir, A), read_table(spark, base_dir, B), "key", "loaded_at", suffixes=SUFFIXES)
 
 
+def overlapping_versions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The A and B versions of each key that were valid at the same time, and from when to when."""
+    return history.overlapping_versions(read_table(spark, base_dir, A), read_table(spark, base_dir, B), "key", "loaded_at")
+
+
 def join_left(spark: SparkSession, base_dir: str) -> DataFrame:
     """Inner pairs plus each unmatched A row, padded with NULLs."""
     return dataframe_join(spark, base_dir, "left")
@@ -341,3 +347,13 @@ m AS (SELECT a.id, b.*, row_number() OVER (PARTITION BY a.id ORDER BY b.loaded_a
       FROM a JOIN side_b b ON a.key = b.key AND b.loaded_at <= a.loaded_at)
 SELECT a.key AS key_a, col1_a, col2_a, a.loaded_at AS loaded_at_a, m.key AS key_b, col1_b, col2_b, m.loaded_at AS loaded_at_b
 FROM a LEFT JOIN m ON a.id = m.id AND place = 1"""
+
+OVERLAPPING_VERSIONS_SQL = """
+WITH va AS (SELECT key, loaded_at AS since, col1_a, col2_a, lead(loaded_at) OVER (PARTITION BY key ORDER BY loaded_at) AS until
+            FROM (SELECT * FROM side_a WHERE key IS NOT NULL QUALIFY row_number() OVER (
+                  PARTITION BY key, loaded_at ORDER BY col1_a NULLS FIRST, col2_a NULLS FIRST) = 1)),
+vb AS (SELECT key, loaded_at AS since, col1_b, col2_b, lead(loaded_at) OVER (PARTITION BY key ORDER BY loaded_at) AS until
+       FROM (SELECT * FROM side_b WHERE key IS NOT NULL QUALIFY row_number() OVER (
+             PARTITION BY key, loaded_at ORDER BY col1_b NULLS FIRST, col2_b NULLS FIRST) = 1))
+SELECT va.key, greatest(va.since, vb.since) AS valid_from, least(va.until, vb.until) AS valid_to, col1_a, col2_a, col1_b, col2_b
+FROM va JOIN vb ON va.key = vb.key AND (vb.until IS NULL OR va.since < vb.until) AND (va.until IS NULL OR vb.since < va.until)"""

@@ -6,7 +6,7 @@ import os
 import pytest
 from bags import assert_same_bag, duck_for
 
-from joinery.plans import catalogue, deliveries, lines, reports, shared, sides
+from joinery.plans import catalogue, deliveries, lines, messages, reports, shared, sides
 from joinery.streaming import joins as stream_joins
 from joinery.streaming import lines as stream_lines
 
@@ -61,6 +61,9 @@ CASES = [
     (reports.unmatched_both_sides, reports.UNMATCHED_ROWS_SQL),
     (reports.hot_join_keys, reports.HOT_KEYS_AT_DEFAULT_THRESHOLD_SQL),
     (sides.join_as_of, sides.A_WITH_CURRENT_B_SQL),
+    (sides.overlapping_versions, sides.OVERLAPPING_VERSIONS_SQL),
+    (shared.customer_overview, shared.CUSTOMER_OVERVIEW_SQL),
+    (shared.parts_ordered_together, shared.PARTS_TOGETHER_SQL),
     (shared.enriched_order_lines, shared.ENRICHED_LINES_SQL),
     (reports.foreign_key_report, reports.REFERENCE_COUNTS_SQL),
     (deliveries.apply_deliveries, deliveries.SIDES_AFTER_DELIVERY_SQL),
@@ -89,6 +92,16 @@ def test_query_matches_its_sql(spark, tables, query, sql):
     assert_same_bag(query(spark, base), con, sql)
 
 
+def test_overlap_by_period_is_close_to_exact_counts(spark, tables):
+    base, con = tables
+    exact = {(r[0], r[1]): r[2:] for r in con.execute(messages.OVERLAP_BY_PERIOD_SQL).fetchall()}
+    got = {(r[0], r[1]): r[2:] for r in messages.key_overlap_by_period(spark, base).collect()}
+    assert got.keys() == exact.keys()
+    for period, counts in exact.items():
+        for k, (n, estimate) in enumerate(zip(counts, got[period])):
+            assert abs(estimate - n) <= 0.05 * (counts[2] if k == 3 else n), period
+
+
 def test_hot_key_salting_path_matches_sql(spark, sf_small):
     """The side tables' catch-all key, made hot by a low threshold."""
     con = duck_for(sf_small)
