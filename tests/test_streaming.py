@@ -12,8 +12,14 @@ import pytest
 from fixtures import brute_join
 
 from joinery.plans.lines import judge_lines, valid_lines
-from joinery.sources.tables import LANDED_LINES_SCHEMA, SIDE_A_SCHEMA, SIDE_B_SCHEMA
-from joinery.streaming.joins import prepare_static_side, stream_static_join, stream_stream_inner, stream_stream_outer
+from joinery.sources.tables import LANDED_LINES_SCHEMA, NOTICES_SCHEMA, REPLIES_SCHEMA, SIDE_A_SCHEMA, SIDE_B_SCHEMA
+from joinery.streaming.joins import (
+    prepare_static_side,
+    stream_static_join,
+    stream_stream_inner,
+    stream_stream_join_left,
+    stream_stream_outer,
+)
 from joinery.streaming.lines import stream_typed_lines
 from joinery.streaming.runner import StreamOutput, read_output, read_stream, resume, run, run_with_stop, start
 
@@ -150,6 +156,23 @@ def test_stream_stream_outer_join_against_its_definition(spark, arrivals, tmp_pa
             assert not any(near(ra, r[4:]) for ra in all_a_rows())
 
 
+@pytest.mark.parametrize("max_files", [None, 1])
+def test_batches_do_not_change_notices_with_replies(spark, tmp_path, max_files):
+    # Made-up messages.  Notice 2 and reply 11 land exactly 72 hours after they were written, when newer
+    # rows have moved the watermark; reply 12 is a minute too late.
+    start, hour = dt.datetime(2026, 6, 1), dt.timedelta(hours=1)
+
+    def message(number, account, written, landed):
+        return number, account, f"m{number}", start + written * hour, start + landed * hour
+    notices = [message(1, 7, 0, 0), message(3, 8, 10, 10), message(2, 7, 0, 72), message(4, 9, 72, 72), message(5, 7, 900, 900), message(6, None, 901, 901)]
+    replies = [message(10, 7, 168, 168), message(13, 8, 9, 170), message(11, 7, 100, 172), message(12, 9, 101, 173 + 1 / 60), message(14, 5, 999, 999)]
+    for name, rows, schema in (("notices", notices, NOTICES_SCHEMA), ("replies", replies, REPLIES_SCHEMA)):
+        for row in rows:
+            spark.createDataFrame([row], schema).coalesce(1).write.mode("append").parquet(str(tmp_path / f"{name}.parquet"))
+    got = [(r.notice_id, r.reply_id) for r in stream_stream_join_left(spark, str(tmp_path), max_files).collect()]
+    assert sorted(got, key=repr) == sorted([(1, 10), (2, 10), (1, 11), (2, 11), (3, None), (4, None), (5, None), (6, None)], key=repr)
+
+
 @pytest.mark.parametrize("stop_after", [0, 1])
 def test_typed_lines_stream_resumes_without_duplicates(spark, tmp_path, stop_after):
     # Made-up delivered lines in three files, one of them resent under a second name.
