@@ -60,33 +60,39 @@ def banded_distance(a: Sequence, b: Sequence, most: int) -> int | None:
     return distance if distance <= most else None
 
 
-def _columns(pattern: Sequence, text: Sequence, free_start: bool):
-    """The distance of the pattern to the text up to each column."""
-    places, full = _places(pattern), (1 << len(pattern)) - 1
-    rise, fall, distance, last = full, 0, len(pattern), 1 << len(pattern) - 1
-    for x in text:
+def _full_distance(a: Sequence, b: Sequence) -> int:
+    places, full = _places(a), (1 << len(a)) - 1
+    rise, fall, distance, last = full, 0, len(a), 1 << len(a) - 1
+    for x in b:
         equal = places.get(x, 0)
         level = ((((equal & rise) + rise) ^ rise) | equal | fall) & full
         right_up, right_down = fall | (full & ~(level | rise)), level & rise
         distance += bool(right_up & last) - bool(right_down & last)
-        right_up = right_up << 1 | (not free_start)
+        right_up = right_up << 1 | 1
         rise = (right_down << 1 | (full & ~(level | right_up))) & full
         fall = level & right_up & full
-        yield distance
-
-
-def _full_distance(a: Sequence, b: Sequence) -> int:
-    distance = len(a)
-    for distance in _columns(a, b, free_start=False):
-        pass
     return distance
 
 
-def best_end(pattern: Sequence, text: Sequence) -> tuple[int, int]:
-    """The least edit distance of ``pattern`` to any stretch of ``text``, and where the
-    first such stretch ends."""
-    best = (len(pattern), 0)
-    for end, distance in enumerate(_columns(pattern, text, free_start=True), 1):
-        if distance < best[0]:
-            best = (distance, end)
-    return best
+def least_edits(pattern: Sequence, text: Sequence, most: int) -> int | None:
+    """The least edit distance of ``pattern`` to any stretch of ``text`` if it is at most ``most``, else None.
+
+    For each diagonal on which such a stretch can lie, and each number of edits, only the last cell
+    reached is kept (Landau and Vishkin 1989)."""
+    rows, columns = len(pattern), len(text)
+    diagonals = range(-most, columns - rows + most + 1)
+    reached = dict.fromkeys(range(max(columns - rows + most, 0) + 1), 0)
+    for edits in range(most + 1):
+        new = {}
+        for d in diagonals:
+            i = reached.get(d, -1) if not edits else max(reached.get(d, -2) + 1, reached.get(d - 1, -1), reached.get(d + 1, -2) + 1)
+            if i < 0 or i + d < 0:
+                continue
+            i = min(i, rows, columns - d)
+            while i < rows and i + d < columns and pattern[i] == text[i + d]:
+                i += 1
+            if i == rows:
+                return edits
+            new[d] = i
+        reached = new
+    return None

@@ -22,12 +22,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from joinery.llm import words as w
-from joinery.llm.align import best_end
+from joinery.llm.align import least_edits
 from joinery.llm.rows import ID, MARK, bare, named
+from joinery.session import new_run_folder
 
 Q = 12
 EDITS = 0.05                # edits allowed, as a share of an item's characters
-BLOCK_BYTES = 8 << 20       # item text held by each task at a time; more items take more passes
+BLOCK_BYTES = 2 << 20       # item text held by each task at a time, with an index of 64 MB; more items take more passes
 FILTER_BITS = 22
 
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
@@ -116,8 +117,8 @@ class Items:
             edits, text = int(self.edits[i]), self.texts[i]
             low = b * (edits + 1) - len(data)
             region = data[max(int(bounds[r]), low - edits):min(int(bounds[r + 1]), low + 3 * (edits + 1) + len(text))].tobytes()
-            distance = 0 if text in region else best_end(text, region)[0] if edits else edits + 1
-            if distance <= edits:
+            distance = 0 if text in region else least_edits(text, region, edits) if edits else None
+            if distance is not None:
                 found[r, i] = min(distance, found.get((r, i), distance))
         return found
 
@@ -139,19 +140,17 @@ def find_items(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", te
 
     ``benchmark`` has ``item_id`` and ``text``.  Items under ``Q`` characters, NULL among them,
     name nothing and are left out.  Items are held in blocks of about ``BLOCK_BYTES``; each
-    block is searched for in all documents.  Without items or documents the result is empty.
+    block is searched for in all documents, and its findings are written before the next is read.  Without items or documents the result is empty.
     """
+    spark, folder = docs.sparkSession, new_run_folder(docs.sparkSession, "decontamination")
     items = benchmark.select(F.col("item_id").cast("long"), F.col("text").cast("string")).where(F.octet_length(F.trim("text")) >= Q)
     size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    blocks = size // BLOCK_BYTES + 1
-    result = None
+    blocks, schema = size // BLOCK_BYTES + 1, f"{ID} long, {MARK} long, item_id long, edits int"
     for block in range(blocks):
         rows = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).distinct().collect()
-        if rows or result is None:
-            search = partial(_search, Items.of([tuple(r) for r in rows])) if rows else _nothing
-            found = bare(docs, id_col, text_col).mapInArrow(search, f"{ID} long, {MARK} long, item_id long, edits int")
-            result = found if result is None else result.unionAll(found)
-    return result
+        search = partial(_search, Items.of([tuple(r) for r in rows])) if rows else _nothing
+        bare(docs, id_col, text_col).mapInArrow(search, schema).write.mode("append").parquet(folder)
+    return spark.read.schema(schema).parquet(folder)
 
 
 def _nothing(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

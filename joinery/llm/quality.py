@@ -20,6 +20,7 @@ from joinery.llm import words as w
 
 GRAM = 5
 BUCKETS = 1 << 16
+UNIT = 1 << 24                  # scores are summed in whole steps of 1 / UNIT, so that no neighbouring text changes them
 TRUSTED_DOCUMENTS = 20_000   # trusted texts are at most so many, chosen by a hash of their id
 THRESHOLD = -0.25            # the least score of a document that is kept
 PRIOR = 0.5                  # added to each count
@@ -109,7 +110,7 @@ def _judged(text_col: str, model: np.ndarray, batches: Iterator[pa.RecordBatch])
         for part in w.texts(batch.column(text_col)):
             measures.append(np.stack(_measures(part)))
             buckets, bounds = _buckets(part)
-            scores.append(_sums(model[buckets], bounds) / np.maximum(np.diff(bounds), 1))
+            scores.append(_sums(model[buckets], bounds) / (np.maximum(np.diff(bounds), 1) * UNIT))
         measures = np.concatenate(measures or [np.zeros((len(RULES), 0), np.int64)], 1).astype(np.int64)
         score = np.concatenate(scores or [np.zeros(0)])
         failed = (measures[0] < LEAST_WORDS) | (100 * measures[4] > MOST_REPEATED * measures[0])
@@ -128,6 +129,6 @@ def judge(docs: DataFrame, trusted_ids: DataFrame, id_col: str = "doc_id", text_
     """
     added = [f"{c} long" for c in RULES] + ["base_failed boolean", "score double", "kept boolean"]
     docs = docs.drop(*{x.split()[0] for x in added} - {id_col, text_col})
-    model = likeness_model(docs, trusted_ids, id_col, text_col)
+    model = np.round(likeness_model(docs, trusted_ids, id_col, text_col) * UNIT).astype(np.int64)
     schema = ", ".join([f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema.fields] + added)
     return docs.mapInArrow(partial(_judged, text_col, model), schema)

@@ -8,13 +8,14 @@ that holds an offence.  A text's score is a logistic function of how often each
 offence matched.
 
 The vocabulary starts from short lists and grows by what labelled texts show: word
-beginnings that toxic texts share and others lack.  The weights start from given values and
+beginnings that toxic texts share and others lack.  Those mostly followed by a target are
+threats ("I will ... you"), the others insults.  The weights start from given values and
 move as far as other labelled texts ask for.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
 from functools import partial
 
@@ -48,6 +49,7 @@ TRAINING_DOCUMENTS = 20_000     # labelled texts used are at most so many, chose
 BEGINNINGS = range(4, 9)        # lengths of word beginnings that may be learned, in bytes
 LEAST_TEXTS = 5                 # toxic texts that must share a beginning
 LEAST_SHARE = 0.75              # of the texts with it that must be toxic
+LEAST_LEADING = 0.5             # of these, with a target soon after it, beyond which it is a threat and no insult
 MOST_LEARNED = 20_000
 REACH = 3                       # words over which a negation holds
 
@@ -102,11 +104,14 @@ def _reporting() -> Transducer:
 
 
 def _aiming() -> Transducer:
-    out = Transducer(False)
-    for on in (False, True):
+    """Holds an offence back until a target follows or the clause ends, unless one came before."""
+    out = Transducer((False, None))
+    for held in (None, *OFFENCES):
         for s in SYMBOLS:
-            after = s == "target" or on and s != END
-            out.arcs[on, s] = after, ("aimed" if on else "plain", s) if s in OFFENCES else s
+            waiting = ("plain", held) if held else s
+            out.arcs[(False, held), s] = (((False, None), waiting) if s == END else ((True, None), ("aimed", held) if held else s) if s == "target"
+                                          else ((False, s), waiting) if s in OFFENCES else ((False, held), s))
+            out.arcs[(True, None), s] = (s == END and (False, None) or (True, None)), ("aimed", s) if s in OFFENCES else s
     return out
 
 
@@ -126,10 +131,10 @@ class Model:
     bias: float
 
 
-def start_model(learned: np.ndarray | None = None) -> Model:
-    """The model before its weights are fitted, with learned beginnings as insults."""
+def start_model(insults: Iterable[int] = (), threats: Iterable[int] = ()) -> Model:
+    """The model before its weights are fitted, with the hashes of learned beginnings."""
     known = {int(h): SYMBOLS.index(kind) for kind, terms in VOCABULARY.items() for h in _hashes(terms.split())}
-    known = {int(h): SYMBOLS.index("insult") for h in (learned if learned is not None else ())} | known
+    known = {int(h): SYMBOLS.index(kind) for kind, found in (("insult", insults), ("threat", threats)) for h in found} | known
     terms = np.array(sorted(known), np.uint64)
     return Model(terms, np.array([known[t] for t in terms.tolist()]), START_WEIGHTS, START_BIAS)
 
@@ -152,10 +157,10 @@ def matches(part: w.Texts, model: Model) -> np.ndarray:
     clause = np.cumsum(_BREAKS[part.data])[words.begin] + words.row_of_each() if len(symbols) else symbols
     offends = np.isin(symbols, [SYMBOLS.index(o) for o in OFFENCES])
     chosen = np.flatnonzero(np.isin(clause, clause[offends]))
-    place, state, before = {f: i for i, f in enumerate(FEATURES)}, GRAMMAR.start, None
-    for row, own, symbol in zip(words.row_of_each()[chosen].tolist(), clause[chosen].tolist(), symbols[chosen].tolist()):
-        if own != before:
-            state, before = GRAMMAR.start, own
+    ends = np.flatnonzero(np.diff(clause[chosen], append=-1)) + 1          # each clause closes with END
+    rows = np.insert(words.row_of_each()[chosen], ends, words.row_of_each()[chosen][ends - 1])
+    place, state = {f: i for i, f in enumerate(FEATURES)}, GRAMMAR.start
+    for row, symbol in zip(rows.tolist(), np.insert(symbols[chosen], ends, SYMBOLS.index(END)).tolist()):
         state, written = GRAMMAR.arcs[state, SYMBOLS[symbol]]
         if written in place:
             out[row, place[written]] += 1
@@ -163,17 +168,21 @@ def matches(part: w.Texts, model: Model) -> np.ndarray:
 
 
 def _term_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """In how many texts, and toxic texts, each word and beginning stands."""
+    """In how many texts, toxic texts, and toxic texts with a target soon after it, each word and beginning stands."""
+    targets = np.sort(_hashes(VOCABULARY["target"].split()))
     for batch in batches:
         toxic = batch.column(1).to_numpy(zero_copy_only=False)
         for part in w.texts(batch.column(0)):
             words, begun = _begun(part)
             row = words.row_of_each()
-            pairs = np.unique(np.stack([np.concatenate(begun), np.tile(row, len(begun)).astype(np.uint64)]), axis=1)
+            before = np.concatenate([[0], np.cumsum(np.isin(words.hashes, targets))])
+            leads = before[np.minimum(np.arange(len(row)) + 1 + REACH, words.bounds[row + 1])] > before[1:]
+            pairs, own = np.unique(np.stack([np.concatenate(begun), np.tile(row, len(begun)).astype(np.uint64)]), axis=1, return_inverse=True)
+            leads = np.bincount(own.ravel(), np.tile(leads, len(begun)), pairs.shape[1]) > 0
             terms, at = np.unique(pairs[0], return_inverse=True)
-            bad = np.bincount(at, toxic[part.rows][pairs[1].astype(np.int64)], len(terms)).astype(np.int64)
-            yield pa.RecordBatch.from_arrays([pa.array(terms.view(np.int64)), pa.array(np.bincount(at, minlength=len(terms))), pa.array(bad)],
-                                             ["term", "texts", "toxic"])
+            bad = toxic[part.rows][pairs[1].astype(np.int64)]
+            sums = [np.bincount(at, x, len(terms)).astype(np.int64) for x in (np.ones(len(at)), bad, bad * leads)]
+            yield pa.RecordBatch.from_arrays([pa.array(terms.view(np.int64)), *map(pa.array, sums)], ["term", "texts", "toxic", "leads"])
 
 
 def _keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -219,16 +228,19 @@ def train(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col:
     copies about one is used.  Rows with a NULL are left out; without labels the starting
     model stays.
     """
-    labels = labels.select(F.col("doc_id").alias("_labelled"), F.col("toxic").cast("int").alias("toxic")).dropna().dropDuplicates(["_labelled"])
+    labels = labels.select(F.col("doc_id").alias("_labelled"), F.col("toxic").cast("int").alias("toxic")).dropna()
+    labels = labels.groupBy("_labelled").agg(F.max("toxic").alias("toxic"))
     labels = labels.orderBy(F.xxhash64("_labelled"), "_labelled").limit(TRAINING_DOCUMENTS)
     known = docs.join(F.broadcast(labels), F.col(f"`{id_col}`") == F.col("_labelled"))
     known = known.select(F.col(f"`{text_col}`").cast("string").alias("text"), "toxic", F.pmod(F.hash("_labelled"), F.lit(2)).alias("half"))
-    known = known.mapInArrow(_keys, "text string, toxic int, half int, key long").dropDuplicates(["key"]).persist()
-    terms = (known.where("half = 0").select("text", "toxic").mapInArrow(_term_counts, "term long, texts long, toxic long")
-             .groupBy("term").agg(F.sum("texts").alias("texts"), F.sum("toxic").alias("toxic"))
+    known = known.mapInArrow(_keys, "text string, toxic int, half int, key long")
+    known = known.groupBy("key").agg(F.min(F.struct("text", "toxic", "half")).alias("row")).select("row.*").persist()   # the same row in every run
+    terms = (known.where("half = 0").select("text", "toxic").mapInArrow(_term_counts, "term long, texts long, toxic long, leads long")
+             .groupBy("term").agg(*[F.sum(c).alias(c) for c in ("texts", "toxic", "leads")])
              .where((F.col("toxic") >= LEAST_TEXTS) & (F.col("toxic") >= LEAST_SHARE * F.col("texts")))
              .orderBy(F.desc("toxic"), "term").limit(MOST_LEARNED).toPandas())
-    model = start_model(terms["term"].to_numpy(np.int64).view(np.uint64))
+    found, threat = terms["term"].to_numpy(np.int64).view(np.uint64), (terms["leads"] > LEAST_LEADING * terms["toxic"]).to_numpy(bool)
+    model = start_model(found[~threat], found[threat])
     rows = known.where("half = 1").select("text", "toxic").mapInArrow(partial(_matched, model), "toxic int, found array<double>").collect()
     known.unpersist()
     if rows:

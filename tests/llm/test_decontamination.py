@@ -2,7 +2,7 @@
 
 import random
 
-from joinery.llm.align import best_end
+from joinery.llm.align import least_edits
 from joinery.llm.decontamination import Q, Items, find_items, remove_contaminated
 
 
@@ -26,8 +26,8 @@ def test_finds_items_within_their_edits(spark):
     index, wanted = Items.of(items[:30]), {}
     for i, words, _ in docs[:200]:
         for k in range(30):
-            distance = best_end(index.texts[k], "".join(c.lower() if c.isascii() else c for c in " ".join(words.split())).encode())[0]
-            if distance <= index.edits[k] and len(index.texts[k]) >= Q:
+            distance = least_edits(index.texts[k], "".join(c.lower() if c.isascii() else c for c in " ".join(words.split())).encode(), int(index.edits[k]))
+            if distance is not None and len(index.texts[k]) >= Q:
                 wanted[i, items[k][0]] = distance
     got = {(r[0], r[2]): r.edits for r in find_items(table, benchmark).collect() if r[0] < 200}
     assert got == wanted and len(got) > 40

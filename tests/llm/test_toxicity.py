@@ -14,7 +14,16 @@ def test_the_grammar_tells_clauses_apart(spark):
     counts = [toxicity.matches(p, model) for p in words.texts(pa.array([t for _, t in rows]))][0]
     marks = [[toxicity.FEATURES[i] for i in line.nonzero()[0]] for line in counts]
     assert marks == [[("aimed", "insult")], [("plain", "insult")], [("denied", "insult")], [("reported", "insult")],
-                     [("plain", "threat")], [("plain", "threat")], [], []]
+                     [("aimed", "threat")], [("plain", "threat")], [], []]
+
+
+def test_learns_threats_from_the_targets_that_follow_them(spark):
+    rows = [(i, f"soon i will {'zorglify you all' if i % 3 == 0 else 'visit the old town'} on day {i} " + " ".join(f"w{(i * k) % 97}" for k in range(1, 9)))
+            for i in range(600)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    model = toxicity.train(docs, spark.createDataFrame([(i, int(i % 3 == 0)) for i in range(600)], "doc_id long, toxic int"))
+    term = toxicity._hashes(["zorgli"])[0]
+    assert toxicity.SYMBOLS[model.symbols[list(model.terms).index(term)]] == "threat"
 
 
 def test_learns_unknown_insults_and_keeps_clean_texts(spark):
