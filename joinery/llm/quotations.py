@@ -1,9 +1,11 @@
 """Reply structure of conversations, from the passages that messages quote.
 
-A quoted line begins with one '>' for each level, spaces between them allowed.  Quoted
-lines are normalised, hashed and joined to the message of the same conversation that first
-wrote them.  A message answers the one that most of its first-level quotes come from.  Only
-built-in SQL functions run.
+A quoted line begins with one '>' for each level, spaces between them allowed.  Lines of one
+level that follow each other are a passage.  Mail programs wrap quotes anew, so a passage is
+read as running text and cut into sentences; its lines count as well, for quotes of a single
+line.  Sentences and lines are normalised, hashed and joined to the message of the same
+conversation that first wrote them.  A message answers the one that most of its quotes of the
+lowest level come from.  Only built-in SQL functions run.
 """
 
 from __future__ import annotations
@@ -17,6 +19,9 @@ QUOTE = r"^(?:\x20{0,3}>)+\x20?"
 # Lines that introduce a quote: "On Monday Ann wrote:" in English, German, French and Spanish.
 INTRODUCTION = r"(?i)^.{0,200}\b(wrote|schrieb|a écrit|escribió)[^:]{0,100}:\s*$"
 
+PARTED = "\x01"      # stands where a passage is interrupted
+SENTENCE_END = r"[.!?:;]+(?=\s|$)|\x01"
+
 
 def _lines(text: Column) -> Column:
     """Each line with its quote level and what follows the marks."""
@@ -34,14 +39,24 @@ def _without_quotes(lines: Column) -> Column:
     return F.trim(F.array_join(F.transform(F.filter(lines, own), lambda x: x["text"]), "\n"), F.lit(" \n"))
 
 
+def _passages(lines: Column) -> Column:
+    """The sentences and lines of each level's passages, with the level."""
+    def of_level(level: Column) -> Column:
+        own = F.filter(lines, lambda x: x["level"] == level)
+        running = F.array_join(F.transform(lines, lambda x: F.when(x["level"] == level, x["text"]).otherwise(PARTED)), " ")
+        parts = F.concat(F.split(running, SENTENCE_END), F.transform(own, lambda x: x["text"]))
+        plain = F.transform(parts, lambda x: F.trim(F.lower(F.regexp_replace(x, r"[^\p{L}\p{N}]+", " "))))
+        return F.transform(F.array_distinct(plain), lambda x: F.struct(level.alias("level"), x.alias("text")))
+    return F.flatten(F.transform(F.array_distinct(F.transform(lines, lambda x: x["level"])), of_level))
+
+
 def quoted_passages(messages: DataFrame) -> DataFrame:
-    """Each quoted line that another message wrote: ``conv_id``, ``turn``, ``level`` and ``source``, the turn that wrote it first."""
-    lines = messages.select("conv_id", "turn", F.explode(_lines(F.col("text"))).alias("line"))
-    plain = F.trim(F.lower(F.regexp_replace("line.text", r"[^\p{L}\p{N}]+", " ")))
-    lines = lines.select("conv_id", "turn", "line.level", plain.alias("plain")).where("plain != '' and turn is not null")
-    lines = lines.select("conv_id", "turn", "level", F.xxhash64("plain").alias("passage"))
-    written = lines.where("level = 0").groupBy("conv_id", "passage").agg(F.min("turn").alias("source"))
-    return lines.where("level > 0").join(written, ["conv_id", "passage"]).where("source < turn").select("conv_id", "turn", "level", "source")
+    """Each quoted sentence or line that another message wrote: ``conv_id``, ``turn``, ``level`` and ``source``, the turn that wrote it first."""
+    parts = messages.where("turn is not null").select("conv_id", "turn", _lines(F.col("text")).alias("lines"))
+    parts = parts.select("conv_id", "turn", F.explode(_passages(F.col("lines"))).alias("part")).where("part.text != ''")
+    parts = parts.select("conv_id", "turn", "part.level", F.xxhash64("part.text").alias("passage"))
+    written = parts.where("level = 0").groupBy("conv_id", "passage").agg(F.min("turn").alias("source"))
+    return parts.where("level > 0").join(written, ["conv_id", "passage"]).where("source < turn").select("conv_id", "turn", "level", "source")
 
 
 def _threads(answers: DataFrame, folder: str) -> DataFrame:
@@ -71,8 +86,8 @@ def link_replies(messages: DataFrame) -> DataFrame:
     conversation or turn are linked to none; a NULL text stays NULL.
     """
     messages = messages.drop("reply_to", "thread", "depth")
-    votes = quoted_passages(messages).where("level = 1").groupBy("conv_id", "turn", "source").count()
-    answers = votes.groupBy("conv_id", "turn").agg(F.max_by("source", F.struct("count", "source")).alias("reply_to"))
+    votes = quoted_passages(messages).groupBy("conv_id", "turn", "level", "source").count()
+    answers = votes.groupBy("conv_id", "turn").agg(F.max_by("source", F.struct(-F.col("level"), "count", "source")).alias("reply_to"))
     threads = _threads(answers, new_run_folder(messages.sparkSession, "quotations"))
     rest = [F.col(f"`{c}`") for c in messages.columns if c != "text"]
     parsed = messages.select(*rest, _lines(F.col("text")).alias("_lines"))

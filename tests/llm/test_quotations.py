@@ -32,3 +32,11 @@ def test_long_chains_and_empty_tables(spark):
     table = spark.createDataFrame(rows, "conv_id long, turn long, text string")
     assert sorted((r.turn, r.thread, r.depth) for r in link_replies(table).collect()) == [(i, 0, i) for i in range(70)]
     assert link_replies(table.limit(0)).count() == 0
+
+
+def test_quotes_that_were_wrapped_anew_are_linked(spark):
+    long = "We could take the early train from the old station. It leaves at six and is never full, so there is no need to book seats."
+    wrapped = "> We could take the early train from the\n> old station. It leaves at six and is never\n> full, so there is no need to book seats.\nGood idea."
+    rows = [(1, 0, "Hello"), (1, 1, long), (1, 2, wrapped), (1, 3, ">> It leaves at six and is never full, so\n>> there is no need to book seats.\nI agree.")]
+    got = {r.turn: (r.reply_to, r.text) for r in link_replies(spark.createDataFrame(rows, "conv_id long, turn long, text string")).collect()}
+    assert got == {0: (None, "Hello"), 1: (None, long), 2: (1, "Good idea."), 3: (1, "I agree.")}
