@@ -22,7 +22,7 @@ import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from joinery.llm.rows import ID, MARK, TEXT, named
+from joinery.llm.rows import ID, MARK, TEXT, keeps_columns, named
 
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 CHUNK = 1 << 16     # characters
@@ -104,6 +104,7 @@ def _joined(ranks: bytes, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Reco
         yield pa.RecordBatch.from_arrays([batch.column(ID), batch.column(MARK), _lists(rows)], [ID, MARK, "tokens"])
 
 
+@keeps_columns
 def encode(docs: DataFrame, ranks: bytes | None = None, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Add ``tokens``, the ids of each whole text, replacing an input column of that name.
 

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from joinery.llm import words as w
 from joinery.llm.align import least_edits
-from joinery.llm.rows import ID, MARK, bare, named
+from joinery.llm.rows import ID, MARK, bare, keeps_columns, named
 from joinery.session import new_run_folder
 
 Q = 12
@@ -157,6 +157,7 @@ def _nothing(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     return iter(())
 
 
+@keeps_columns
 def remove_contaminated(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The documents that hold no benchmark item."""
     found = find_items(docs, benchmark, id_col, text_col).select(ID, MARK).distinct()

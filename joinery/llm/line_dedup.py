@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from joinery.llm import words as w
 from joinery.llm.repeats import FINDINGS, by_document, covered, later_places, settled
-from joinery.llm.rows import ID, MARK, bare, named
+from joinery.llm.rows import ID, MARK, bare, keeps_columns, named
 
 WINDOW = 3
 NEWLINE = np.zeros(256, bool)
@@ -65,6 +65,7 @@ def _removed(text_col: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Re
                                           pa.array(counts)], [*names, "lines_removed"])
 
 
+@keeps_columns
 def remove_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Remove each line covered by a three-line window that also starts earlier.
 

@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from joinery.llm import words as w
 from joinery.llm.align import banded_distance
-from joinery.llm.rows import ID, MARK, TEXT, bare, named
+from joinery.llm.rows import ID, MARK, TEXT, bare, keeps_columns, named
 from joinery.session import new_run_folder
 
 SHINGLE = 5
@@ -200,6 +200,7 @@ def _joined(nodes: DataFrame, tried: DataFrame, folder: str, turn: int) -> DataF
     return _kept(now, f"{folder}/nodes-{turn}")
 
 
+@keeps_columns
 def keep_one_of_each_class(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The documents without those that are near-duplicates of an earlier one.
 

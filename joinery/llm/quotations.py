@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from joinery.llm.rows import keeps_columns
 from joinery.session import new_run_folder
 
 QUOTE = r"^(?:\x20{0,3}>)+\x20?"
@@ -75,6 +76,7 @@ def _threads(answers: DataFrame, folder: str) -> DataFrame:
         turn += 1
 
 
+@keeps_columns
 def link_replies(messages: DataFrame) -> DataFrame:
     """Messages without their quotes, with their place in the reply structure.
 

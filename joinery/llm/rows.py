@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import wraps
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -21,3 +24,17 @@ def named(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> Da
 def bare(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Only the row name and the text."""
     return named(docs, id_col, text_col).select(ID, MARK, TEXT)
+
+
+def keeps_columns(operator: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Let input columns whose names begin with "_", as working columns do, pass an operator under other names."""
+    @wraps(operator)
+    def safe(docs: DataFrame, *args, **kwargs) -> DataFrame:
+        asked = {x for x in (*args, *kwargs.values()) if isinstance(x, str)}
+        marks = "own"
+        while any(c.startswith(marks) for c in docs.columns):
+            marks += "n"
+        renamed = {c: marks + c for c in docs.columns if c.startswith("_") and c not in asked}
+        out = operator(docs.withColumnsRenamed(renamed), *args, **kwargs)
+        return out.withColumnsRenamed({new: old for old, new in renamed.items()})
+    return safe

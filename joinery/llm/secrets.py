@@ -12,7 +12,7 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from joinery.llm.rows import TEXT, named
+from joinery.llm.rows import TEXT, keeps_columns, named
 
 # Kind, pattern, and the group that must have a least number of characters.
 FORMS = [
@@ -95,6 +95,7 @@ def likelihood_ratios(samples: DataFrame) -> list[float]:
     return [a - b for a, b in zip(logs(counts[True]), logs(counts[False]))]
 
 
+@keeps_columns
 def find_secrets(docs: DataFrame, ratios: list[float], id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Add ``secrets``, the spans found in each whole text, and ``known_secrets``, those of FORMS.
 

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from joinery.llm import words as w
 from joinery.llm.repeats import FINDINGS, PLACE, by_document, covered, later_places, settled
-from joinery.llm.rows import ID, MARK, TEXT, bare, named
+from joinery.llm.rows import ID, MARK, TEXT, bare, keeps_columns, named
 from joinery.session import new_run_folder
 
 WINDOW = 20
@@ -87,6 +87,7 @@ def _removed(text_col: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Re
              pa.array(n_removed, pa.int64())], [*names, "kept_text", "n_words", "n_removed"])
 
 
+@keeps_columns
 def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Remove every word covered by a ``WINDOW``-word window that also starts earlier.
 
