@@ -14,16 +14,17 @@ from __future__ import annotations
 import argparse
 import sys
 
-from joinery.plans import catalogue, deliveries, lines, reports, shared, sides
+from joinery.plans import accounts, catalogue, deliveries, lines, reports, shared, sides
 from joinery.streaming import joins as stream_joins
+from joinery.streaming import latest
 from joinery.streaming import lines as stream_lines
 
-_MODULES = (sides, shared, lines, deliveries, reports, catalogue, stream_joins, stream_lines)
+_MODULES = (sides, shared, lines, deliveries, accounts, reports, catalogue, stream_joins, latest, stream_lines)
 
 
 def jobs() -> dict:
     """Every job of the library by name: public functions of the plan and
-    streaming modules that take ``(spark, base_dir)`` and return a DataFrame."""
+    streaming modules that need just ``(spark, base_dir)`` and return a DataFrame."""
     found = {}
     for module in _MODULES:
         for name in dir(module):
@@ -31,7 +32,7 @@ def jobs() -> dict:
             code = getattr(fn, "__code__", None)
             if (callable(fn) and not name.startswith("_") and getattr(fn, "__module__", "") == module.__name__
                     and code is not None and code.co_varnames[:2] == ("spark", "base_dir")
-                    and code.co_argcount == 2 and fn.__annotations__.get("return") == "DataFrame"):
+                    and code.co_argcount - len(fn.__defaults__ or ()) == 2 and fn.__annotations__.get("return") == "DataFrame"):
                 found[name] = fn
     return dict(sorted(found.items()))
 

@@ -13,7 +13,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Session settings read by the skew-aware joins (see operators/skew.py).
 HOT_KEY_ROWS_CONF = "joinery.skew.hotKeyRows"
@@ -78,6 +78,16 @@ def publish(spark: SparkSession, staged: str, folder: str) -> None:
         raise OSError(f"could not rename {staged} to {folder}")
 
 
+def write_once(rows: DataFrame, folder: str) -> DataFrame:
+    """Write ``rows`` as ``folder`` unless an earlier start of the run did, and read them from there."""
+    spark = rows.sparkSession
+    if not folder_exists(spark, folder):
+        staged = f"{folder}-{uuid.uuid4().hex[:8]}.part"
+        rows.write.parquet(staged)
+        publish(spark, staged, folder)
+    return spark.read.schema(rows.schema).parquet(folder)
+
+
 def table_path(base_dir: str, name: str) -> str:
     """Path of a named parquet table inside a data folder."""
     return os.path.join(base_dir, f"{name}.parquet")

@@ -6,8 +6,9 @@ import os
 import pytest
 from bags import assert_same_bag, duck_for
 
-from joinery.plans import catalogue, deliveries, lines, messages, reports, shared, sides
+from joinery.plans import accounts, catalogue, deliveries, lines, messages, reports, shared, sides
 from joinery.streaming import joins as stream_joins
+from joinery.streaming import latest
 from joinery.streaming import lines as stream_lines
 
 CASES = [
@@ -67,6 +68,8 @@ CASES = [
     (shared.enriched_order_lines, shared.ENRICHED_LINES_SQL),
     (reports.foreign_key_report, reports.REFERENCE_COUNTS_SQL),
     (deliveries.apply_deliveries, deliveries.SIDES_AFTER_DELIVERY_SQL),
+    (accounts.current_accounts, accounts.CURRENT_ACCOUNTS_SQL),
+    (latest.latest_match_stream, latest.REPLIES_WITH_LATEST_NOTICE_SQL),
     (catalogue.join_catalogue, catalogue.STATEMENT_SIZES_SQL),
     (catalogue.join_forms_agree, catalogue.FORMS_PER_KIND_SQL),
     (catalogue.join_identity_checks, catalogue.OUTER_JOIN_IDENTITIES_SQL),

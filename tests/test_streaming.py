@@ -21,6 +21,7 @@ from joinery.streaming.joins import (
     stream_stream_outer,
 )
 from joinery.streaming.lines import stream_typed_lines
+from joinery.streaming.latest import latest_match_stream
 from joinery.streaming.runner import StreamOutput, read_output, read_stream, resume, run, run_with_stop, start
 
 
@@ -173,6 +174,25 @@ def test_batches_do_not_change_notices_with_replies(spark, tmp_path, max_files):
     assert sorted(got, key=repr) == sorted([(1, 10), (2, 10), (1, 11), (2, 11), (3, None), (4, None), (5, None), (6, None)], key=repr)
 
 
+@pytest.mark.parametrize("max_files", [None, 1])
+def test_batches_do_not_change_the_latest_notice(spark, tmp_path, max_files):
+    # Made-up messages of accounts 7 to 9, by hour.  Notice 3 lands after the reply it belongs to, notice 4 too
+    # late.  Notice 1 still answers reply 13 weeks later; notices 5 and 6 were sent at one time.
+    start, hour = dt.datetime(2026, 6, 1), dt.timedelta(hours=1)
+
+    def message(number, account, written, landed):
+        return number, account, f"m{number}", start + written * hour, start + landed * hour
+    notices = [message(1, 8, 0, 0), message(2, 7, 10, 10), message(2, 7, 10, 10), message(4, 7, 19, 92), message(3, 7, 20, 92),
+               message(6, 7, 300, 300), message(5, 7, 300, 301), message(7, None, 400, 400), message(8, 9, 900, 900)]
+    replies = [message(10, 7, 9, 9), message(11, 7, 21, 21), message(11, 7, 21, 21), message(12, 7, 300, 302), message(13, 8, 800, 800),
+               message(14, None, 801, 801), message(15, 9, 901, 901), message(16, 7, 902, 902), message(17, 7, 903, 999)]
+    for name, rows, schema in (("notices", notices, NOTICES_SCHEMA), ("replies", replies, REPLIES_SCHEMA)):
+        for row in rows:
+            spark.createDataFrame([row], schema).coalesce(1).write.mode("append").parquet(str(tmp_path / f"{name}.parquet"))
+    got = [(r.reply_id, r.notice_id) for r in latest_match_stream(spark, str(tmp_path), max_files).collect()]
+    assert sorted(got) == [(10, None), (11, 3), (11, 3), (12, 6), (13, 1), (14, None), (15, 8), (16, 6)]
+
+
 @pytest.mark.parametrize("stop_after", [0, 1])
 def test_typed_lines_stream_resumes_without_duplicates(spark, tmp_path, stop_after):
     # Made-up delivered lines in three files, one of them resent under a second name.
