@@ -69,6 +69,7 @@ CASES = [
     (reports.foreign_key_report, reports.REFERENCE_COUNTS_SQL),
     (deliveries.apply_deliveries, deliveries.SIDES_AFTER_DELIVERY_SQL),
     (accounts.current_accounts, accounts.CURRENT_ACCOUNTS_SQL),
+    (deliveries.join_after_deliveries, deliveries.PAIRS_AFTER_DELIVERY_SQL),
     (latest.latest_match_stream, latest.REPLIES_WITH_LATEST_NOTICE_SQL),
     (catalogue.join_catalogue, catalogue.STATEMENT_SIZES_SQL),
     (catalogue.join_forms_agree, catalogue.FORMS_PER_KIND_SQL),
