@@ -20,6 +20,8 @@ HOT_KEY_ROWS_CONF = "joinery.skew.hotKeyRows"
 HOT_KEY_PAIRS_CONF = "joinery.skew.hotKeyPairs"
 SMALL_SIDE_ROWS_CONF = "joinery.broadcast.maxRows"
 SMALL_SIDE_BYTES_CONF = "joinery.broadcast.maxBytes"
+# The most files that a stream over a table reads in one batch.
+STREAM_FILES_CONF = "joinery.stream.maxFiles"
 # Names a run, so that it can be stopped and continued.
 RUN_NAME_CONF = "joinery.run.name"
 

@@ -19,6 +19,8 @@ from pyspark.sql import types as T
 from pyspark.errors import StreamingQueryException
 from pyspark.sql.streaming import StreamingQuery
 
+from joinery.session import STREAM_FILES_CONF, conf_int
+
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 _STATE_PROVIDER_CONF = "spark.sql.streaming.stateStore.providerClass"
 _CHANGELOG_CONF = "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled"
@@ -59,8 +61,11 @@ def read_table_stream(spark: SparkSession, base_dir: str, name: str, schema: T.S
     """Read a whole table as a stream, whether it is one file or a folder of part files.
 
     A file source lists what its path matches; the pattern matches the table's own path
-    alone, so no other table's files are read."""
-    return read_stream(spark, f"{base_dir}/{name}.parque[t]", schema, max_files_per_trigger=max_files_per_trigger)
+    alone, so no other table's files are read.  With ``joinery.stream.maxFiles`` set, a batch takes that many
+    files at most, oldest first, so that a large backlog is worked off, and can resume, in steps.
+    Joins with a watermark need files that were written in order of time then."""
+    most = max_files_per_trigger or conf_int(spark, STREAM_FILES_CONF, 0) or None
+    return read_stream(spark, f"{base_dir}/{name}.parque[t]", schema, max_files_per_trigger=most)
 
 
 def use_rocksdb_state(spark: SparkSession) -> None:

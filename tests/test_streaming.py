@@ -22,7 +22,7 @@ from joinery.streaming.joins import (
 )
 from joinery.streaming.lines import stream_typed_lines
 from joinery.streaming.latest import latest_match_stream
-from joinery.streaming.runner import StreamOutput, read_output, read_stream, resume, run, run_with_stop, start
+from joinery.streaming.runner import StreamOutput, read_output, read_stream, read_table_stream, resume, run, run_with_stop, start
 
 
 def ts(day, minute=0):
@@ -231,3 +231,15 @@ def test_resume_after_a_stop_at_any_early_moment(spark, arrivals, tmp_path):
         done = resume(build, out, committed=first.lastProgress is not None)
         got = Counter(tuple(r) for r in read_output(spark, done, build().schema).collect())
         assert got == want, i
+
+
+def test_session_setting_limits_the_files_of_a_batch(spark, tmp_path):
+    for k in range(3):
+        spark.createDataFrame([(k, "a", "b", None)], SIDE_A_SCHEMA).coalesce(1).write.mode("append").parquet(str(tmp_path / "side_a.parquet"))
+    spark.conf.set("joinery.stream.maxFiles", "1")
+    try:
+        query = start(read_table_stream(spark, str(tmp_path), "side_a", SIDE_A_SCHEMA), StreamOutput(str(tmp_path / "out")))
+        query.awaitTermination()
+        assert [p["numInputRows"] for p in query.recentProgress if p["numInputRows"]] == [1, 1, 1]
+    finally:
+        spark.conf.unset("joinery.stream.maxFiles")
