@@ -46,7 +46,7 @@ LANDED_LINES_SCHEMA = T.StructType([
     T.StructField("col2_text", T.StringType(), True),
 ])
 
-# The declared left table of the join catalogue: the key may not be NULL.
+# Messages to accounts and from them, with the time each was written and landed.
 NOTICES_SCHEMA = T.StructType([
     T.StructField("notice_id", T.LongType()),
     T.StructField("account", T.LongType()),
@@ -63,6 +63,7 @@ REPLIES_SCHEMA = T.StructType([
     T.StructField("landed_at", T.TimestampType()),
 ])
 
+# The declared left table of the join catalogue: the key may not be NULL.
 LEFT_DECLARED_SCHEMA = T.StructType([
     T.StructField("key", T.IntegerType(), False),
     T.StructField("col1_a", T.StringType(), True),
