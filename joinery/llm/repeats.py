@@ -51,8 +51,9 @@ def later_places(findings: DataFrame) -> DataFrame:
     return found.where(F.col("block").isNull() | (F.col("before") != F.struct(*PLACE))).select(*PLACE, "n")
 
 
-def by_document(places: DataFrame) -> DataFrame:
-    return places.groupBy(ID, MARK).agg(F.collect_list(F.struct("start", "n")).alias("_spans"))
+def by_document(places: DataFrame, *more: str) -> DataFrame:
+    """The start and length of each document's places, and the columns ``more``."""
+    return places.groupBy(ID, MARK).agg(F.collect_list(F.struct("start", "n", *more)).alias("_spans"))
 
 
 def covered(spans: pa.ListScalar, size: int, reach: int) -> np.ndarray:
