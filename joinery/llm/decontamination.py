@@ -6,8 +6,8 @@ A stretch of text within ``e`` edits of an item of ``m`` characters shares at le
 document's shared sequences are therefore counted in overlapping bands of diagonals;
 bands with enough of them are aligned with the item, and the alignment decides.
 
-Letters are compared without ASCII case and runs of white space as one space.  A
-character is a UTF-8 byte here.
+Letters are compared without ASCII case and runs of white space as one space.  Characters
+are code points, so a changed letter is one edit in any script.
 """
 
 from __future__ import annotations
@@ -48,9 +48,25 @@ def plain(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]
     return data[keep], kept[bounds]
 
 
-def _grams(data: np.ndarray) -> np.ndarray:
-    eight = w.eight_bytes(data)
-    return eight[:-Q + 1] * _FACTOR + eight[Q - 8:len(eight) - 7] * np.uint64(3) if len(data) >= Q else eight[:0]
+def _characters(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each character of UTF-8 text begins, the end last, and its bytes as one number."""
+    begin = np.append(np.flatnonzero((data & 0xC0) != 0x80), len(data))
+    values = data[begin[:-1]].astype(np.uint64)
+    if len(values) < len(data):
+        for i in range(1, 4):
+            longer = np.flatnonzero(np.diff(begin) > i)
+            values[longer] = values[longer] << np.uint64(8) | data[begin[longer] + i]
+    return begin, values
+
+
+def _grams(characters: np.ndarray) -> np.ndarray:
+    """Hash of each ``Q`` characters, from those of halves as long as that works."""
+    hashes, size = characters, 1
+    for bit in bin(Q)[3:]:
+        hashes, size = hashes[:-size] * _FACTOR ** np.uint64(size) + hashes[size:], 2 * size
+        if bit == "1":
+            hashes, size = hashes[:-1] * _FACTOR + characters[size:], size + 1
+    return hashes * _FACTOR if len(characters) >= Q else characters[:0]
 
 
 @dataclass
@@ -58,7 +74,7 @@ class Items:
     """Benchmark items and an index of their character sequences."""
 
     ids: np.ndarray
-    texts: list[bytes]
+    texts: list[str]
     edits: np.ndarray
     needed: np.ndarray
     grams: np.ndarray      # sorted, each once
@@ -72,10 +88,10 @@ class Items:
         texts = []
         for _, text in rows:
             data = np.frombuffer((text or "").strip().encode(), np.uint8)
-            texts.append(plain(data, np.array([0, len(data)]))[0])
+            texts.append(plain(data, np.array([0, len(data)]))[0].tobytes().decode())
         sizes = np.array([len(t) for t in texts], np.int64)
         edits = np.maximum(np.minimum((sizes * EDITS).astype(np.int64), (sizes - Q) // Q), 0)
-        grams = [_grams(t) for t in texts]
+        grams = [_grams(_characters(np.frombuffer(t.encode(), np.uint8))[1]) for t in texts]
         item = np.repeat(np.arange(len(texts)), [len(g) for g in grams])
         offset = np.concatenate([np.arange(len(g)) for g in grams] or [np.zeros(0, np.int64)])
         flat = np.concatenate(grams or [np.zeros(0, np.uint64)])
@@ -83,12 +99,14 @@ class Items:
         unique, first = np.unique(flat[order], return_index=True)
         maybe = np.zeros(1 << FILTER_BITS, bool)
         maybe[unique >> np.uint64(64 - FILTER_BITS)] = True
-        return cls(np.array([i for i, _ in rows], np.int64), [t.tobytes() for t in texts], edits,
+        return cls(np.array([i for i, _ in rows], np.int64), texts, edits,
                    sizes - Q + 1 - Q * edits, unique, np.append(first, len(flat)), item[order], offset[order], maybe)
 
     def found_in(self, data: np.ndarray, bounds: np.ndarray) -> dict[tuple[int, int], int]:
         """The least edits of each item found in each row, by (row, item)."""
-        grams = _grams(data)
+        begin, characters = _characters(data)
+        bounds = np.searchsorted(begin, bounds)
+        grams = _grams(characters)
         at = np.flatnonzero(self.maybe[grams >> np.uint64(64 - FILTER_BITS)])
         place = np.minimum(np.searchsorted(self.grams, grams[at]), len(self.grams) - 1)
         real = self.grams[place] == grams[at]
@@ -100,7 +118,7 @@ class Items:
         each = np.repeat(self.first[place] - np.cumsum(times) + times, times) + np.arange(times.sum())
         item, at, row = self.item[each], np.repeat(at, times), np.repeat(row, times)
         reach = self.edits[item] + 1
-        diagonal = at - self.offset[each] + len(data)   # above zero
+        diagonal = at - self.offset[each] + len(characters)   # above zero
         band = diagonal // reach
         keys = np.stack([np.tile(row, 2), np.tile(item, 2), np.concatenate([band, band - 1])])
         order = np.lexsort(keys[::-1])
@@ -115,8 +133,9 @@ class Items:
             if found.get((r, i)) == 0:
                 continue
             edits, text = int(self.edits[i]), self.texts[i]
-            low = b * (edits + 1) - len(data)
-            region = data[max(int(bounds[r]), low - edits):min(int(bounds[r + 1]), low + 3 * (edits + 1) + len(text))].tobytes()
+            low = b * (edits + 1) - len(characters)
+            first, last = max(bounds[r], low - edits), min(bounds[r + 1], low + 3 * (edits + 1) + len(text))
+            region = data[begin[first]:begin[last]].tobytes().decode("utf-8", "replace")
             distance = 0 if text in region else least_edits(text, region, edits) if edits else None
             if distance is not None:
                 found[r, i] = min(distance, found.get((r, i), distance))
@@ -143,7 +162,7 @@ def find_items(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", te
     block is searched for in all documents, and its findings are written before the next is read.  Without items or documents the result is empty.
     """
     spark, folder = docs.sparkSession, new_run_folder(docs.sparkSession, "decontamination")
-    items = benchmark.select(F.col("item_id").cast("long"), F.col("text").cast("string")).where(F.octet_length(F.trim("text")) >= Q)
+    items = benchmark.select(F.col("item_id").cast("long"), F.col("text").cast("string")).where(F.char_length(F.trim("text")) >= Q)
     size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks, schema = size // BLOCK_BYTES + 1, f"{ID} long, {MARK} long, item_id long, edits int"
     for block in range(blocks):

@@ -26,7 +26,7 @@ def test_finds_items_within_their_edits(spark):
     index, wanted = Items.of(items[:30]), {}
     for i, words, _ in docs[:200]:
         for k in range(30):
-            distance = least_edits(index.texts[k], "".join(c.lower() if c.isascii() else c for c in " ".join(words.split())).encode(), int(index.edits[k]))
+            distance = least_edits(index.texts[k], "".join(c.lower() if c.isascii() else c for c in " ".join(words.split())), int(index.edits[k]))
             if distance is not None and len(index.texts[k]) >= Q:
                 wanted[i, items[k][0]] = distance
     got = {(r[0], r[2]): r.edits for r in find_items(table, benchmark).collect() if r[0] < 200}
@@ -36,3 +36,11 @@ def test_finds_items_within_their_edits(spark):
     assert sorted(r.doc_id for r in kept.collect()) == sorted({d[0] for d in docs if d[0] is not None} - {i for i, _ in wanted})
     assert remove_contaminated(table.limit(0), benchmark).count() == 0
     assert find_items(table, benchmark.limit(0)).count() == 0
+
+
+def test_a_changed_letter_is_one_edit_in_any_script(spark):
+    item = "Сколько рек впадает в озеро Байкал и сколько из него вытекает? 一二三四五六七八九十 🌊🌊"
+    changed = item.replace("рек", "рук").replace("九", "八").replace("🌊🌊", "🌊🌍")
+    docs = spark.createDataFrame([(1, f"Вопрос:  {changed} Ответ"), (2, f"é{item}é"), (3, item[:40])], "doc_id long, text string")
+    found = find_items(docs, spark.createDataFrame([(5, item)], "item_id long, text string")).collect()
+    assert sorted((r[0], r.item_id, r.edits) for r in found) == [(1, 5, 3), (2, 5, 0)]
