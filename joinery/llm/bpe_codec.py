@@ -76,6 +76,21 @@ def piece(text: str, first: bool, last: bool, chunk: int = CHUNK, overlap: int =
     return text[begin.start() if begin else 0:end.start() if end else len(text) if last else chunk], whole
 
 
+def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The chunks of each text with the overlap after them, some at a time."""
+    for batch in batches:
+        for own, mark, text in zip(*(batch.column(c) for c in (ID, MARK, TEXT))):
+            text = text.as_py()
+            last = (len(text) - 1) // CHUNK
+            for k in range(0, last + 1, 32):
+                some = range(k, min(k + 32, last + 1))
+                chunks = [text[i * CHUNK:(i + 1) * CHUNK + OVERLAP] for i in some]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([own.as_py()] * len(some), pa.int64()), pa.array([mark.as_py()] * len(some), pa.int64()),
+                     pa.array(some, pa.int32()), pa.array([last] * len(some), pa.int32()), pa.array(chunks, pa.string())],
+                    [ID, MARK, "k", "last", "chunk"])
+
+
 def _chunks(ranks: bytes, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     encode = encoding(ranks).encode_to_numpy
     for batch in batches:
@@ -120,11 +135,8 @@ def encode(docs: DataFrame, ranks: bytes | None = None, id_col: str = "doc_id",
     short = rows.where(size <= CHUNK).select(*columns, TEXT).mapInArrow(partial(_whole, ranks), f"{schema}, tokens array<int>")
 
     long = rows.where(size > CHUNK)
-    last = F.floor((size - 1) / CHUNK).cast("int")
-    chunks = (long.dropDuplicates([ID, MARK]).select(ID, MARK, TEXT, last.alias("last"))
-              .select(ID, MARK, TEXT, "last", F.explode(F.sequence(F.lit(0), "last")).alias("k"))
-              .select(ID, MARK, "k", "last", F.col(TEXT).substr(F.col("k") * CHUNK + 1, F.lit(CHUNK + OVERLAP)).alias("chunk"))
-              .repartition(ID, MARK, "k"))
+    chunks = long.dropDuplicates([ID, MARK]).select(ID, MARK, TEXT).mapInArrow(
+        _cut, f"{ID} long, {MARK} long, k int, last int, chunk string").repartition(ID, MARK, "k")
     pieces = chunks.mapInArrow(partial(_chunks, ranks), f"{ID} long, {MARK} long, k int, open string, tokens array<int>")
     pieces = pieces.groupBy(ID, MARK).agg(F.collect_list(F.struct("k", "open", "tokens")).alias("pieces"))
     tokens = pieces.mapInArrow(partial(_joined, ranks), f"{ID} long, {MARK} long, tokens array<int>")
