@@ -18,6 +18,7 @@ from joinery.streaming.joins import (
     stream_static_join,
     stream_stream_inner,
     stream_stream_join_left,
+    stream_stream_join_outer,
     stream_stream_outer,
 )
 from joinery.streaming.lines import stream_typed_lines
@@ -157,6 +158,21 @@ def test_stream_stream_outer_join_against_its_definition(spark, arrivals, tmp_pa
             assert not any(near(ra, r[4:]) for ra in all_a_rows())
 
 
+@pytest.mark.parametrize("hot_rows", [1_000_000, 4])
+def test_outer_stream_join_pairs_no_rows_without_a_key(spark, tmp_path, hot_rows):
+    """Each row stands in all its pairs or once padded, whether or not key 100 is dealt over tasks."""
+    # Made-up rows: a frequent key on both sides, keys of one side only, and rows without a key at the same time.
+    a_rows = [(100, f"a{i}", None, ts(1 + i % 12, i)) for i in range(24)] + [(None, "n", "c", ts(3)), (7, "only", "c", ts(3))]
+    b_rows = [(100, f"b{i}", None, ts(2 * i + 1, i)) for i in range(8)] + [(None, "m", "d", ts(3, 1)), (8, "only", "d", ts(3)), (100, "far", "d", ts(28))]
+    spark.createDataFrame(a_rows, SIDE_A_SCHEMA).write.parquet(str(tmp_path / "side_a.parquet"))
+    spark.createDataFrame(b_rows, SIDE_B_SCHEMA).write.parquet(str(tmp_path / "side_b.parquet"))
+    got = Counter(tuple(r) for r in stream_stream_join_outer(spark, str(tmp_path), hot_rows=hot_rows).collect())
+    pairs = [a + b for a in a_rows for b in b_rows if a[0] is not None and a[0] == b[0] and abs(a[3] - b[3]) <= dt.timedelta(days=7)]
+    none = (None,) * 4
+    alone = [a + none for a in a_rows if all(p[:4] != a for p in pairs)] + [none + b for b in b_rows if all(p[4:] != b for p in pairs)]
+    assert got == Counter(pairs + alone)
+
+
 @pytest.mark.parametrize("max_files", [None, 1])
 def test_batches_do_not_change_notices_with_replies(spark, tmp_path, max_files):
     # Made-up messages.  Notice 2 and reply 11 land exactly 72 hours after they were written, when newer
