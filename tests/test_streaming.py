@@ -11,6 +11,7 @@ from collections import Counter
 import pytest
 from fixtures import brute_join
 
+from joinery.operators import skew
 from joinery.plans.lines import judge_lines, valid_lines
 from joinery.sources.tables import LANDED_LINES_SCHEMA, NOTICES_SCHEMA, REPLIES_SCHEMA, SIDE_A_SCHEMA, SIDE_B_SCHEMA
 from joinery.streaming.joins import (
@@ -104,6 +105,22 @@ def test_stream_stream_inner_pairs_rows_in_either_order(spark, arrivals, tmp_pat
     assert got == Counter(brute_join(all_a_rows(), B_ROWS, "inner"))
 
 
+def test_hot_keys_of_two_streams_are_dealt_over_tasks(spark, arrivals, tmp_path):
+    folder, static = arrivals
+    write_files(spark, folder, [B_ROWS[:3], B_ROWS[3:]], SIDE_B_SCHEMA, "side_b")
+    rows = spark.createDataFrame(all_a_rows(), SIDE_A_SCHEMA)
+    hot = skew.arrived_hot_keys(rows, static, [("key", "key")], 1, 4, str(tmp_path / "hot"))
+    cells = skew.deal_stream(rows.where("key = 100"), ["key"], hot, True).select(skew.SALT).distinct().count()
+    assert 100 in [r[0] for r in hot.collect()] and cells > 1
+    out = StreamOutput(str(tmp_path / "ss_hot"))
+    a = read_stream(spark, folder, SIDE_A_SCHEMA, "side_a_*.parquet", max_files_per_trigger=1)
+    b = read_stream(spark, folder, SIDE_B_SCHEMA, "side_b_*.parquet", max_files_per_trigger=1)
+    joined = stream_stream_inner(a, b, "key", hot)
+    run(joined, out)
+    got = Counter(tuple(r) for r in read_output(spark, out, joined.schema).collect())
+    assert got == Counter(brute_join(all_a_rows(), B_ROWS, "inner"))
+
+
 def test_stream_typed_lines_on_made_up_deliveries(spark, tmp_path):
     # Made-up delivered lines, including a file sent twice under a second name.
     lines = [("drop/f1.csv", 2, "a", " 7 ", "x", None), ("drop/f1.csv", 3, "a", "1e3", "y", "z"),
