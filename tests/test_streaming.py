@@ -149,6 +149,17 @@ def test_hot_key_of_the_static_side_is_split(spark, arrivals, tmp_path, how):
     assert got == Counter(brute_join(all_a_rows(), rows, how))
 
 
+def test_batches_are_not_broadcast_to_a_written_static_side(spark, arrivals, tmp_path):
+    _, static = arrivals
+    side = prepare_static_side(static, ["key"], str(tmp_path / "static"), max_broadcast_rows=0)
+    batch = spark.createDataFrame(all_a_rows(), SIDE_A_SCHEMA)
+    for how in ("inner", "left"):
+        joined = stream_static_join(batch, static, "key", how, prepared=side)
+        plan = joined._jdf.queryExecution().executedPlan().toString()
+        assert "SortMergeJoin" in plan and "Broadcast" not in plan
+    side.release()
+
+
 def test_stream_stream_outer_join_against_its_definition(spark, arrivals, tmp_path):
     folder, _ = arrivals
     # Made-up side_b arrivals: one row per key of side_a, some far in time from every side_a row.
