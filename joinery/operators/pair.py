@@ -115,7 +115,7 @@ class JoinPair:
         by = [F.col(f"`{c}`") for c in cols]
         # One task per bucket, so each bucket is one file.
         (df.repartition(n, *by).write.bucketBy(n, *cols).sortBy(*cols)
-           .option("path", f"{self._folder}/{name}").saveAsTable(name))
+           .option("compression", "zstd").option("path", f"{self._folder}/{name}").saveAsTable(name))
         self._tables.append(name)
         return spark.table(name)
 

@@ -118,7 +118,8 @@ def join_catalogue(spark: SparkSession, base_dir: str) -> DataFrame:
         name, style, kind, df = item
         folder = f"{run}/{name}"
         if df is not None:
-            df.write.parquet(f"{staging}/{name}")
+            # The results repeat the rows of both sides many times; a stronger codec keeps them small.
+            df.write.option("compression", "zstd").parquet(f"{staging}/{name}")
             publish(spark, f"{staging}/{name}", folder)
         n = spark.read.parquet(folder).count()  # parquet footers answer this
         log.info("join_catalogue %s: %d rows in %s", name, n, folder)

@@ -1,9 +1,14 @@
 """What jobs write beside their result: rejected rows, quarantined lines and counts."""
 
+import glob
+import os
+
 from bags import spark_bag
 
+from joinery.plans import catalogue
 from joinery.plans.deliveries import pairs_after_change, pairs_of_sides
 from joinery.plans.lines import judge_lines, write_typed_and_quarantine
+from joinery.session import work_root
 from joinery.sources.tables import LANDED_LINES_SCHEMA, LEFT_DECLARED_SCHEMA, SIDE_A_SCHEMA
 from joinery.sources.typed import read_declared
 
@@ -42,3 +47,11 @@ def test_changed_keys_replace_their_pairs_and_no_others(spark):
     once = pairs_after_change(pairs_of_sides(a, b), changed, new_a, new_b)
     assert spark_bag(once) == spark_bag(pairs_of_sides(new_a, new_b)) and once.count() == 4
     assert spark_bag(pairs_after_change(once, changed, new_a, new_b)) == spark_bag(once)
+
+
+def test_catalogue_results_are_written_with_the_stronger_codec(spark, sf_small):
+    catalogue.join_catalogue(spark, sf_small)
+    root = os.path.join(work_root(spark).removeprefix("file:"), "joinery", "join_catalogue")
+    run = max(glob.glob(os.path.join(root, "run-*")), key=os.path.getmtime)
+    files = glob.glob(os.path.join(run, "*join*", "part-*.parquet"))
+    assert files and all(f.endswith(".zstd.parquet") for f in files)
