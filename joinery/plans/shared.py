@@ -134,14 +134,23 @@ def customer_overview(spark: SparkSession, base_dir: str) -> DataFrame:
     return rows.select("c_custkey", "c_name", "c_mktsegment", *[c for pair in zip(counts, sums) for c in pair])
 
 
+LINES_A_TASK = 500_000   # order lines for each task that pairs the parts of orders
+
+
 def parts_ordered_together(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every two parts that share an order, with the numbers of orders that hold both, the one and the other."""
-    baskets = read_table(spark, base_dir, "lineitem").where("l_partkey is not null").select("l_orderkey", "l_partkey").distinct()
-    together = join(baskets, baskets, "l_orderkey", "inner", prefixes=("a_", "b_")).where("a_l_partkey < b_l_partkey")
-    pairs = together.groupBy(F.col("a_l_partkey").alias("part_1"), F.col("b_l_partkey").alias("part_2")).agg(F.count("*").alias("n_orders"))
+    lines = read_table(spark, base_dir, "lineitem")
+    # The tasks grow in number with the table, not in size.
+    tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), lines.count() // LINES_A_TASK)
+    baskets = lines.where("l_partkey is not null").select("l_orderkey", "l_partkey").distinct()
+    spread = baskets.repartition(tasks, "l_orderkey")
+    together = join(spread, spread, "l_orderkey", "inner", prefixes=("a_", "b_")).where("a_l_partkey < b_l_partkey")
+    # Most pairs are rare: counted before the shuffle, nearly all pairs of a task's orders would be held in its memory.
+    pairs = together.select(F.col("a_l_partkey").alias("part_1"), F.col("b_l_partkey").alias("part_2")).repartition(tasks, "part_1", "part_2")
+    pairs = pairs.groupBy("part_1", "part_2").agg(F.count("*").alias("n_orders"))
     for side in ("1", "2"):
-        alone = baskets.groupBy(F.col("l_partkey").alias(f"part_{side}")).agg(F.count("*").alias(f"n_orders_{side}"))
-        pairs = pairs.join(alone, f"part_{side}")
+        alone = baskets.repartition(tasks, "l_partkey").groupBy(F.col("l_partkey").alias(f"part_{side}")).agg(F.count("*").alias(f"n_orders_{side}"))
+        pairs = pairs.repartition(tasks, f"part_{side}").join(alone, f"part_{side}")
     return pairs.select("part_1", "part_2", "n_orders", "n_orders_1", "n_orders_2")
 
 

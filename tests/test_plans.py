@@ -2,6 +2,8 @@
 Cartesian products for equi-joins, no Python in the plan, filters pushed
 into the parquet scan and only the needed columns read."""
 
+import re
+
 import pytest
 from bags import assert_same_bag, duck_for
 
@@ -84,3 +86,10 @@ def test_wide_lines_read_each_table_once(spark, sf_mid, monkeypatch):
     shared.enriched_order_lines(spark, sf_mid)
     assert len(sampled) == 7
     assert all("Join" not in df._jdf.queryExecution().analyzed().toString() for df in sampled)
+
+
+def test_part_pairs_are_counted_in_more_tasks_on_a_larger_table(spark, sf_small, monkeypatch):
+    monkeypatch.setattr(shared, "LINES_A_TASK", 100)
+    plan = shared.parts_ordered_together(spark, sf_small)._jdf.queryExecution().executedPlan().toString()
+    tasks = re.search(r"hashpartitioning\(part_1#\d+L, part_2#\d+L, (\d+)\)", plan)
+    assert tasks and int(tasks[1]) == spark.read.parquet(f"{sf_small}/lineitem.parquet").count() // 100
