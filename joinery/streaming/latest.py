@@ -14,7 +14,7 @@ from collections.abc import Iterator
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from joinery.operators.as_of import as_of_join
 from joinery.operators.joins import anti_join, semi_join
@@ -26,60 +26,41 @@ IN_TIME = "INTERVAL 72 HOURS"
 # Spark drops rows as old as the watermark, so that trails a little more than the lateness allowed.
 WATERMARK = "72 hours 1 second"
 MATCHES = "reply_id long, account long, replied_us long, notice_id long, subject string, sent_us long"
-
-
-class LatestNotice(StatefulProcessor):
-    """Answers the replies of an account once no notice sent before them can land any more."""
-
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.handle = handle
-        self.notices = handle.getListState("notices", "sent_us long, notice_id long, subject string")
-        self.waiting = handle.getListState("waiting", "replied_us long, reply_id long")
-
-    def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
-        notices, replies = [], []
-        for batch in rows:
-            for is_reply, at, number, subject in zip(batch["is_reply"], batch["at_us"], batch["number"], batch["subject"]):
-                if is_reply:
-                    replies.append((int(at), int(number)))
-                else:
-                    notices.append((int(at), int(number), subject))
-        if notices:
-            self.notices.appendList(notices)
-        if replies:
-            self.waiting.appendList(replies)
-            self.wake_after(min(replies)[0])
-        return iter(())
-
-    def wake_after(self, at_us: int) -> None:
-        self.handle.registerTimer(at_us // 1000 + 1)
-
-    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
-        settled = timerValues.getCurrentWatermarkInMs() * 1000
-        waiting = sorted(tuple(r) for r in self.waiting.get())
-        notices = sorted({tuple(n) for n in self.notices.get()}, key=lambda n: n[:2])
-        times = [n[0] for n in notices]
-        done = bisect_right(waiting, settled, key=lambda r: r[0])
-        found = []
-        for at, reply_id in waiting[:done]:
-            place = bisect_right(times, at)
-            sent, notice_id, subject = notices[place - 1] if place else (None, None, None)
-            found.append((reply_id, key[0], at, notice_id, subject, sent))
-
-        # Later replies are newer than the watermark: of the notices before it, only the last can answer them.
-        self.notices.clear()
-        if notices:
-            self.notices.put(notices[max(bisect_right(times, settled) - 1, 0):])
-        self.waiting.clear()
-        if waiting[done:]:
-            self.waiting.put(waiting[done:])
-            self.wake_after(waiting[done][0])
-        if found:
-            table = pd.DataFrame(found, columns=["reply_id", "account", "replied_us", "notice_id", "subject", "sent_us"])
-            yield table.astype({"notice_id": "Int64", "sent_us": "Int64"})
-
-    def close(self) -> None:
-        pass
+KEPT = ("notices array<struct<account: long, sent_us: long, notice_id: long, subject: string>>, "
+        "waiting array<struct<replied_us: long, reply_id: long, account: long>>")
+# Accounts share a state in so many groups: each call for a state costs far more than the rows in it.
+GROUPS = 1 << 13
+
+
+def answer_replies(key: tuple, rows: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Answers the replies of a group of accounts once no notice sent before them can land any more."""
+    notices, waiting = ([tuple(r) for r in kept] for kept in state.get) if state.exists else ([], [])
+    for batch in rows:
+        for account, is_reply, at, number, subject in zip(*[batch[c] for c in ("account", "is_reply", "at_us", "number", "subject")]):
+            if is_reply:
+                waiting.append((int(at), int(number), int(account)))
+            else:
+                notices.append((int(account), int(at), int(number), subject))
+    settled = state.getCurrentWatermarkMs() * 1000
+    waiting.sort()
+    notices = sorted(set(notices), key=lambda n: n[:3])
+    places = [n[:2] for n in notices]
+    done = bisect_right(waiting, settled, key=lambda r: r[0])
+    found = []
+    for at, reply_id, account in waiting[:done]:
+        place = bisect_right(places, (account, at))
+        known = place and places[place - 1][0] == account
+        sent, notice_id, subject = notices[place - 1][1:] if known else (None, None, None)
+        found.append((reply_id, account, at, notice_id, subject, sent))
+
+    # Later replies are newer than the watermark: of an account's notices before it, only the last can answer them.
+    last = [i + 1 == len(notices) or places[i + 1][0] != account or places[i + 1][1] > settled for i, (account, _) in enumerate(places)]
+    state.update(([n for n, keep in zip(notices, last) if keep], waiting[done:]))
+    if waiting[done:]:
+        state.setTimeoutTimestamp(waiting[done][0] // 1000 + 1)
+    if found:
+        table = pd.DataFrame(found, columns=["reply_id", "account", "replied_us", "notice_id", "subject", "sent_us"])
+        yield table.astype({"notice_id": "Int64", "sent_us": "Int64"})
 
 
 def latest_notices(notices: DataFrame, replies: DataFrame) -> DataFrame:
@@ -92,8 +73,9 @@ def latest_notices(notices: DataFrame, replies: DataFrame) -> DataFrame:
     written = replies.where("account is not null").withWatermark("replied_at", WATERMARK).select(
         "account", F.col("replied_at").alias("at"), F.lit(True).alias("is_reply"), F.col("reply_id").alias("number"),
         F.lit(None).cast("string").alias("subject"))
-    messages = sent.unionByName(written).withColumn("at_us", F.unix_micros("at"))
-    matched = messages.groupBy("account").transformWithStateInPandas(LatestNotice(), MATCHES, "Append", "eventTime")
+    group = F.pmod(F.xxhash64("account"), F.lit(GROUPS))
+    messages = sent.unionByName(written).withColumns({"at_us": F.unix_micros("at"), "accounts": group})
+    matched = messages.groupBy("accounts").applyInPandasWithState(answer_replies, MATCHES, KEPT, "append", GroupStateTimeout.EventTimeTimeout)
     matched = matched.select("reply_id", "account", F.timestamp_micros("replied_us").alias("replied_at"),
                              "notice_id", "subject", F.timestamp_micros("sent_us").alias("sent_at"))
     unknown = replies.where("account is null").select("reply_id", "account", "replied_at")

@@ -9,11 +9,13 @@ import time
 from collections import Counter
 
 import pytest
+from bags import assert_same_bag, duck_for
 from fixtures import brute_join
 
 from joinery.operators import skew
 from joinery.plans.lines import judge_lines, valid_lines
 from joinery.sources.tables import LANDED_LINES_SCHEMA, NOTICES_SCHEMA, REPLIES_SCHEMA, SIDE_A_SCHEMA, SIDE_B_SCHEMA
+from joinery.streaming import latest
 from joinery.streaming.joins import (
     prepare_static_side,
     stream_static_join,
@@ -237,6 +239,11 @@ def test_batches_do_not_change_the_latest_notice(spark, tmp_path, max_files):
     assert sorted(got) == [(10, None), (11, 3), (11, 3), (12, 6), (13, 1), (14, None), (15, 8), (16, 6)]
 
 
+def test_accounts_that_share_a_state_keep_their_own_notices(spark, sf_small, monkeypatch):
+    monkeypatch.setattr(latest, "GROUPS", 1)
+    assert_same_bag(latest_match_stream(spark, sf_small), duck_for(sf_small), latest.REPLIES_WITH_LATEST_NOTICE_SQL)
+
+
 @pytest.mark.parametrize("stop_after", [0, 1])
 def test_typed_lines_stream_resumes_without_duplicates(spark, tmp_path, stop_after):
     # Made-up delivered lines in three files, one of them resent under a second name.
