@@ -1,29 +1,35 @@
 """Near-duplicate documents by Order MinHash (Marçais et al. 2019).
 
 A document's sketch takes, for each of ``SKETCHES`` hash functions, the
-``PICKED`` five-word sequences with the lowest hashes and keeps them in text order.
+``PICKED`` three-word sequences with the lowest hashes and keeps them in text order.
 Repeated sequences are told apart by their occurrence number.  Documents alike in
 edit distance, not just in their set of words, therefore agree in sketch values.
 Documents that share a value are candidates; a banded alignment of their words
 decides.  Similarity is 1 - edits / words of the longer text.  Single words changed all over
-a text cost the most sequences: a pair with 12% of its words changed so becomes a candidate
-with a chance of over 0.99, one with 20% with about 0.92.
+a text cost the most sequences: a pair with 20% of its words changed so still becomes a
+candidate with a chance of over 0.99, and of about 0.98 if the changes lie evenly.  Texts under
+50 words have few sequences, so theirs are of two words; of those under ten words, all pairs
+with one word changed, added or left out are candidates.
 
 Exact copies are one node from the start.  Documents that share a sketch value are a group
 of candidates.  In each turn, every group has one leader, and those of its members that no
 link has joined to the leader yet are aligned with it, so comparisons grow with a group's
 size and not with its square.  The next turn takes each group's most successful member as
 leader: an original whose copies are alike only to it is alike to every leader that they
-had, and so leads them next.  Turns end when they join nothing more.
+had, and so leads them next.  Turns end when they join nothing more.  Few groups then hold
+several classes, and all pairs between these are compared: first by bits that tell how
+often words occur, which rules out many, and then by alignment.  So no link between candidates is lost.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from joinery.llm import words as w
@@ -31,26 +37,35 @@ from joinery.llm.align import banded_distance
 from joinery.llm.rows import ID, MARK, TEXT, bare, keeps_columns, named
 from joinery.session import new_run_folder
 
-SHINGLE = 5
+SHINGLE = 3
 PICKED = 2
 SKETCHES = 64
 SIMILARITY = 0.8
+LEAST_WORDS = 5                                # with fewer, one changed word is too much
+BINS, LEVELS = 256, 8                          # parts of all words, and occurrences told apart in each
+BLOCK = 500                                    # members of a group that meet those of another block in one task
+PAIRS_AT_A_TIME = 100_000
+SIZES = [(2, 8, 50), (SHINGLE, 40, np.inf)]    # words of a sequence, for texts from and below these numbers of words
 
 _FACTORS = np.random.default_rng(7).integers(1, 2**63, SKETCHES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
-def sketches(words: w.Words) -> tuple[np.ndarray, np.ndarray]:
-    """The rows that have a sketch (those of ``SHINGLE`` words or more), and a line of sketch values for each."""
-    starts = w.gram_starts(words.bounds, SHINGLE)
+def sketches(words: w.Words, size: int = SHINGLE, least: int = 0, below: float = np.inf) -> tuple[np.ndarray, np.ndarray]:
+    """The rows that have a sketch, and a line of sketch values for each.
+
+    Rows of ``least`` words or more, but fewer than ``below``, have one, if they hold a sequence of ``size`` words."""
+    starts = w.gram_starts(words.bounds, size)
+    row, lengths = words.row_of_each()[starts], np.diff(words.bounds)
+    chosen = (lengths[row] >= least) & (lengths[row] < below)
+    starts, row = starts[chosen], row[chosen]
     if not len(starts):
         return np.zeros(0, np.int64), np.zeros((0, SKETCHES), np.uint64)
-    row = words.row_of_each()[starts]
-    grams = w.grams(words.hashes, SHINGLE)[starts]
+    grams = w.grams(words.hashes, size)[starts]
     grams = w.mix(grams + w.copies_in_row(grams, row)[0].astype(np.uint64))
     rows, first, counts = np.unique(row, return_index=True, return_counts=True)
     own = np.repeat(np.arange(len(rows)), counts)
     out = np.empty((len(rows), SKETCHES), np.uint64)
-    for k, factor in enumerate(_FACTORS):
+    for k, factor in enumerate(_FACTORS[:SKETCHES]):
         ranks, at = grams * factor, []
         for _ in range(PICKED):
             lowest = np.minimum.reduceat(ranks, first)
@@ -65,24 +80,105 @@ def sketches(words: w.Words) -> tuple[np.ndarray, np.ndarray]:
     return rows, out
 
 
+def _with_a_word_left_out(words: w.Words) -> tuple[np.ndarray, np.ndarray]:
+    """Rows and hashes of the shortest texts, whole and without each one of their words.
+
+    Two of these texts are alike if one word differs at most, and then they share a hash."""
+    lengths, rows, values = np.diff(words.bounds), [np.zeros(0, np.int64)], [np.zeros(0, np.uint64)]
+    for n in range(LEAST_WORDS, 2 * LEAST_WORDS):
+        own = np.flatnonzero(lengths == n)
+        table = words.hashes[words.bounds[own][:, None] + np.arange(n)]
+        for part in (table, *[np.delete(table, i, 1) for i in range(n)]):
+            value = np.zeros(len(own), np.uint64)
+            for column in part.T:
+                value = w.mix(value * np.uint64(31) + column)
+            rows.append(own)
+            values.append(value)
+    return np.concatenate(rows), np.concatenate(values)
+
+
+def candidate_keys(words: w.Words) -> tuple[np.ndarray, np.ndarray]:
+    """All values by which rows become candidates, row after row, and their number for each row."""
+    rows, values = _with_a_word_left_out(words)
+    rows, values = [rows], [values]
+    for size, least, below in SIZES:
+        own, lines = sketches(words, size, least, below)
+        rows.append(np.repeat(own, lines.shape[1]))
+        values.append(lines.ravel())
+    rows, values = np.concatenate(rows), np.concatenate(values)
+    return values[np.argsort(rows, kind="stable")], np.bincount(rows, minlength=len(words.bounds) - 1)
+
+
+def word_bits(words: w.Words) -> np.ndarray:
+    """For each row, how often words of each of ``BINS`` parts of all words occur in it, up to ``LEVELS``, as so many bits set.
+
+    The bits in which two texts differ and the difference of their lengths add up to twice the edits between them at most."""
+    n = len(words.bounds) - 1
+    bins = words.row_of_each() * BINS + (w.mix(words.hashes) % np.uint64(BINS)).astype(np.int64)
+    counts = np.bincount(bins, minlength=n * BINS).reshape(n, BINS)
+    return np.packbits(np.hstack([counts > level for level in range(LEVELS)]), axis=1).view(np.int64)
+
+
 def _sketch_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for part in w.texts(batch.column(TEXT)):
             words = w.split(part)
-            rows, values = sketches(words)
+            values, counts = candidate_keys(words)
             own = batch.slice(part.rows.start, part.rows.stop - part.rows.start)
-            counts = np.zeros(len(own) + 1, np.int32)
-            counts[rows + 1] = SKETCHES
-            keys = pa.ListArray.from_arrays(pa.array(np.cumsum(counts, dtype=np.int32)), pa.array(values.ravel().view(np.int64)))
+            keys = pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(counts)).astype(np.int32)), pa.array(values.view(np.int64)))
+            bits = word_bits(words)
+            bits = pa.ListArray.from_arrays(pa.array(np.arange(len(own) + 1, dtype=np.int32) * bits.shape[1]), pa.array(bits.ravel()))
             yield pa.RecordBatch.from_arrays([own.column(ID), own.column(MARK), own.column("node"),
-                                              pa.array(np.diff(words.bounds).astype(np.int32)), keys], [ID, MARK, "node", "words", "keys"])
+                                              pa.array(np.diff(words.bounds).astype(np.int32)), bits, keys], [ID, MARK, "node", "words", "bits", "keys"])
+
+
+def _paired(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Pairs within each cell, whose rows follow one another; a cell may go on in the next batch."""
+    left = None
+    for batch in batches:
+        table = pa.Table.from_batches([batch] if left is None else [left, batch]).combine_chunks()
+        last = (table.column("key")[-1], table.column("cell")[-1])
+        same = pc.and_(pc.equal(table.column("key"), last[0]), pc.equal(table.column("cell"), last[1]))
+        whole = len(table) - pc.sum(same).as_py()
+        left = table.slice(whole).combine_chunks().to_batches()[0]
+        if whole:
+            yield from _pairs_of_cells(table.slice(0, whole).combine_chunks().to_batches()[0])
+    if left is not None:
+        yield from _pairs_of_cells(left)
+
+
+def _pairs_of_cells(rows: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    key, cell, own, words, block, blocks = (rows.column(c).to_numpy() for c in ("key", "cell", "class", "words", "block", "blocks"))
+    bits = rows.column("bits").flatten().to_numpy().reshape(len(rows), -1)
+    keys = [frozenset(k) for k in rows.column("keys").to_pylist()]
+    ends = np.append(np.flatnonzero((key[1:] != key[:-1]) | (cell[1:] != cell[:-1])) + 1, len(rows))
+    at = np.arange(len(rows))
+    after = ends[np.searchsorted(ends, at, "right")] - at - 1      # rows of the same cell that follow each one
+    before = np.append(0, np.cumsum(after))
+    first = 0
+    while first < len(rows):
+        last = max(first + 1, int(np.searchsorted(before, before[first] + PAIRS_AT_A_TIME, "right")) - 1)
+        a = np.repeat(at[first:last], after[first:last])
+        b = a + 1 + np.arange(len(a)) - (before[a] - before[first])
+        low, high = np.minimum(block[a], block[b]), np.maximum(block[a], block[b])
+        most = 2 * (1 - SIMILARITY) * np.maximum(words[a], words[b]) + 1e-6 - np.abs(words[a] - words[b])
+        chosen = (own[a] != own[b]) & (cell[a] == low * blocks[a] + high) & (most >= np.abs(words[a] - words[b]))
+        a, b, most = a[chosen], b[chosen], most[chosen]
+        chosen = np.bitwise_count((bits[a] ^ bits[b]).view(np.uint64)).sum(1) <= most
+        a, b = a[chosen], b[chosen]
+        chosen = np.array([k == min(keys[i] & keys[j]) for k, i, j in zip(key[a].tolist(), a.tolist(), b.tolist())], bool)
+        yield pa.RecordBatch.from_arrays([rows.column("node").take(pa.array(x[chosen])) for x in (a, b)], ["a", "b"])
+        first = last
 
 
 def _compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         alike = []
-        for a, b in zip(batch.column("text_a"), batch.column("text_b")):
-            a, b = a.as_py().encode().split(), b.as_py().encode().split()
+        for a, b in zip(batch.column("text_a").to_pylist(), batch.column("text_b").to_pylist()):
+            if a is None:   # their words alone show that they are unlike
+                alike.append(False)
+                continue
+            a, b = a.encode().split(), b.encode().split()
             most = int(round((1 - SIMILARITY) * max(len(a), len(b)), 9))
             alike.append(banded_distance(a, b, most) is not None)
         yield pa.RecordBatch.from_arrays([batch.column("a"), batch.column("b"), pa.array(alike, pa.bool_())], ["a", "b", "alike"])
@@ -119,6 +215,13 @@ def connected(edges: DataFrame, folder: str) -> DataFrame:
         before = now
 
 
+def _may_be_alike(a: str, b: str) -> Column:
+    """Whether the lengths and word bits of two texts, in columns that end in ``a`` and ``b``, leave them a chance to be alike."""
+    words = F.col(f"words{a}"), F.col(f"words{b}")
+    differing = [F.bit_count(F.get(f"bits{a}", F.lit(i)).bitwiseXOR(F.get(f"bits{b}", F.lit(i)))) for i in range(BINS * LEVELS // 64)]
+    return reduce(Column.__add__, differing, F.abs(words[0] - words[1])) <= F.greatest(*words) * (2 * (1 - SIMILARITY)) + 1e-6
+
+
 def _led(groups: DataFrame, nodes: DataFrame, folder: str, turn: int) -> DataFrame:
     """Pairs (a, b) of each group's leader with the members that are not in its class yet.
 
@@ -135,6 +238,30 @@ def _led(groups: DataFrame, nodes: DataFrame, folder: str, turn: int) -> DataFra
     return met.select(F.greatest("node", "top.node").alias("a"), F.least("node", "top.node").alias("b")).distinct()
 
 
+def _still_apart(groups: DataFrame, nodes: DataFrame, bits: DataFrame, folder: str) -> DataFrame:
+    """All pairs (a, b) of candidates in different classes that may be alike, each once.
+
+    Large groups are dealt in blocks, and each two blocks meet in a cell of their own, so no task gets a whole
+    group.  Texts that share several groups are paired in the first of these."""
+    members = groups.join(nodes.select("node", "low", "words"), "node")
+    apart = members.groupBy("key").agg(F.min("low").alias("lowest"), F.max("low").alias("highest"), F.ceil(F.count("*") / BLOCK).alias("blocks"))
+    members = _kept(members.join(apart.where("lowest != highest").select("key", "blocks"), "key"), f"{folder}/members")
+    own = members.groupBy("node").agg(F.collect_set("key").alias("keys")).join(bits, "node")
+    members = members.join(own, "node").withColumn("block", F.expr("pmod(xxhash64(node), blocks)"))
+    members = members.withColumn("cell", F.explode(F.expr("transform(sequence(0, blocks - 1), x -> least(x, block) * blocks + greatest(x, block))")))
+    cells = members.select("key", "cell", "node", F.xxhash64("low").alias("class"), "words", "block", "blocks", "bits", "keys")
+    pairs = cells.repartition("key", "cell").sortWithinPartitions("key", "cell").mapInArrow(_paired, "a binary, b binary")
+    return pairs.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
+
+
+def _aligned(pairs: DataFrame, texts: DataFrame, folder: str) -> DataFrame:
+    """The pairs with ``alike``: whether an alignment of their texts shows them to be near-duplicates."""
+    for side in ("a", "b"):
+        pairs = pairs.join(texts.select(*[F.col(c).alias(f"{c}_{side}" if c != "node" else side) for c in texts.columns]), side)
+    ends = [F.when(_may_be_alike("_a", "_b"), F.col(f"{TEXT}_{side}")).alias(f"text_{side}") for side in ("a", "b")]
+    return _kept(pairs.select("a", "b", *ends).mapInArrow(_compared, "a binary, b binary, alike boolean"), folder)
+
+
 def find_classes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The class of each document: ``_row_id`` and ``_row_mark`` name it (see ``rows.named``),
     ``class_id`` and ``class_mark`` name the first document of its class.
@@ -146,9 +273,9 @@ def find_classes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     """
     folder = new_run_folder(docs.sparkSession, "near_duplicates")
     texts = bare(docs, id_col, text_col).withColumn("node", F.unhex(F.md5(TEXT)))
-    rows = _kept(texts.mapInArrow(_sketch_rows, f"{ID} long, {MARK} long, node binary, words int, keys array<long>"), f"{folder}/sketches")
+    rows = _kept(texts.mapInArrow(_sketch_rows, f"{ID} long, {MARK} long, node binary, words int, bits array<long>, keys array<long>"), f"{folder}/sketches")
     own = F.struct(F.col(ID).alias("id"), F.col(MARK).alias("mark"))
-    copies = rows.groupBy("node").agg(F.min(own).alias("first"), F.first("words").alias("words"), F.first("keys").alias("keys"))
+    copies = rows.groupBy("node").agg(F.min(own).alias("first"), *[F.first(c).alias(c) for c in ("words", "bits", "keys")])
     copies = _kept(copies, f"{folder}/copies")
 
     keys = copies.select("node", F.explode("keys").alias("key"))
@@ -156,9 +283,9 @@ def find_classes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     groups = _kept(keys.join(several, "key"), f"{folder}/groups")
     nodes = copies.select("node", "words").join(groups.select("node").distinct(), "node")
     nodes = _kept(nodes.select("*", F.col("node").alias("low"), *[F.lit(0).alias(c) for c in ("met", "alike", "joined")]), f"{folder}/nodes-0")
-    first = copies.join(nodes.select("node"), "node").select("node", F.col("first.id").alias(ID), F.col("first.mark").alias(MARK))
+    first = copies.join(nodes.select("node"), "node").select("node", F.col("first.id").alias(ID), F.col("first.mark").alias(MARK), "words", "bits")
     texts = texts.drop("node").join(first, [ID, MARK]).dropDuplicates([ID, MARK])
-    texts = _kept(texts.select("node", TEXT), f"{folder}/texts")   # one text for each node that has a candidate
+    texts = _kept(texts.select("node", "words", "bits", TEXT), f"{folder}/texts")   # one text for each node that has a candidate
     unlike, turn = None, 0
     while True:
         turn += 1
@@ -166,10 +293,7 @@ def find_classes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
         pairs = _kept(pairs if unlike is None else pairs.join(unlike, ["a", "b"], "left_anti"), f"{folder}/pairs-{turn}")
         if pairs.isEmpty():
             break
-        ends = pairs
-        for side in ("a", "b"):
-            ends = ends.join(texts.select(F.col("node").alias(side), F.col(TEXT).alias(f"text_{side}")), side)
-        tried = _kept(ends.mapInArrow(_compared, "a binary, b binary, alike boolean"), f"{folder}/tried-{turn}")
+        tried = _aligned(pairs, texts, f"{folder}/tried-{turn}")
         new = tried.where("not alike").select("a", "b")
         unlike = new if unlike is None else unlike.unionAll(new)
         nodes = _joined(nodes, tried, folder, turn)
@@ -177,6 +301,11 @@ def find_classes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
             apart = groups.join(nodes, "node").groupBy("key").agg(F.min("low").alias("low"), F.max("low").alias("high")).where("low != high")
             groups = _kept(groups.join(apart.select("key"), "key"), f"{folder}/apart")
 
+    if unlike is not None:
+        rest = _kept(_still_apart(groups, nodes, texts.select("node", "bits"), folder), f"{folder}/rest")
+        rest = rest.join(unlike, ["a", "b"], "left_anti")
+        nodes = _joined(nodes, _aligned(rest, texts, f"{folder}/tried-last"), folder, turn)
+
     lows = copies.join(nodes.select("node", "low"), "node", "left").withColumn("low", F.coalesce("low", "node"))
     firsts = _kept(lows.groupBy("low").agg(F.min("first").alias("class")), f"{folder}/firsts")
     named_rows = rows.select(ID, MARK, "node").dropDuplicates([ID, MARK]).join(_kept(lows.select("node", "low"), f"{folder}/lows"), "node")
