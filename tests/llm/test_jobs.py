@@ -124,6 +124,16 @@ def test_pipeline_stages_keep_whole_documents(spark, tables):
     assert bag(coded, "doc_id", "decoded_sha256") == Counter((i, sha(text)) for i, text in texts)
 
 
+def test_pipeline_drops_copies_with_every_fifth_word_changed(spark, tables):
+    docs = spark.read.parquet(os.path.join(tables[0], "documents.parquet"))
+    first = [f"w{i}" for i in range(200)]
+    copy = [f"x{i}" if i % 5 == 2 else word for i, word in enumerate(first)]
+    other = [f"x{i}" if i % 4 == 2 else word for i, word in enumerate(first)]
+    texts = spark.createDataFrame([(1, " ".join(first)), (2, " ".join(copy)), (3, " ".join(reversed(other)))], "doc_id long, text string")
+    rows = docs.limit(0).unionByName(texts, allowMissingColumns=True)
+    assert sorted(r.doc_id for r in corpus_pipeline.keep_one_near_duplicate(spark, rows, tables[0]).collect()) == [1, 3]
+
+
 def test_pipeline_runs_from_documents_to_tokens(spark, data_root):
     rows = corpus_pipeline.run(spark, os.path.join(data_root, "sf0.001"))
     assert {"doc_id", "tokens", "decoded_sha256"} <= set(rows.columns) and "text" not in rows.columns
