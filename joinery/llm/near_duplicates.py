@@ -17,19 +17,20 @@ link has joined to the leader yet are aligned with it, so comparisons grow with
 size and not with its square.  The next turn takes each group's most successful member as
 leader: an original whose copies are alike only to it is alike to every leader that they
 had, and so leads them next.  Turns end when they join nothing more.  Few groups then hold
-several classes, and all pairs between these are compared: first by bits that tell how
-often words occur, which rules out many, and then by alignment.  So no link between candidates is lost.
+several classes, and all pairs between these are compared.  So no link between candidates is lost.
+
+How often words occur in two texts bounds their edits from below.  Pairs that this rules out
+are never joined with their texts; only the others are aligned.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from joinery.llm import words as w
@@ -42,7 +43,8 @@ PICKED = 2
 SKETCHES = 64
 SIMILARITY = 0.8
 LEAST_WORDS = 5                                # with fewer, one changed word is too much
-BINS, LEVELS = 256, 8                          # parts of all words, and occurrences told apart in each
+BINS, FINE_BINS = 256, 2048                    # parts of all words whose occurrences are counted, for few pairs of a text and for many
+LEVELS = 8                                     # occurrences in each part that a first, quick test tells apart
 BLOCK = 500                                    # members of a group that meet those of another block in one task
 PAIRS_AT_A_TIME = 100_000
 SIZES = [(2, 8, 50), (SHINGLE, 40, np.inf)]    # words of a sequence, for texts from and below these numbers of words
@@ -109,14 +111,28 @@ def candidate_keys(words: w.Words) -> tuple[np.ndarray, np.ndarray]:
     return values[np.argsort(rows, kind="stable")], np.bincount(rows, minlength=len(words.bounds) - 1)
 
 
-def word_bits(words: w.Words) -> np.ndarray:
-    """For each row, how often words of each of ``BINS`` parts of all words occur in it, up to ``LEVELS``, as so many bits set.
-
-    The bits in which two texts differ and the difference of their lengths add up to twice the edits between them at most."""
+def word_counts(words: w.Words, parts: int = BINS) -> pa.ListArray:
+    """For each row, how often words of each of ``parts`` parts of all words occur in it, 65,535 at most, four counts to a number."""
     n = len(words.bounds) - 1
-    bins = words.row_of_each() * BINS + (w.mix(words.hashes) % np.uint64(BINS)).astype(np.int64)
-    counts = np.bincount(bins, minlength=n * BINS).reshape(n, BINS)
-    return np.packbits(np.hstack([counts > level for level in range(LEVELS)]), axis=1).view(np.int64)
+    bins = words.row_of_each() * parts + (w.mix(words.hashes) % np.uint64(parts)).astype(np.int64)
+    counts = np.minimum(np.bincount(bins, minlength=n * parts), 65535).astype(np.uint16).view(np.int64)
+    return pa.ListArray.from_arrays(pa.array(np.arange(n + 1, dtype=np.int32) * (parts // 4)), pa.array(counts))
+
+
+def _unpacked(counts: pa.ListArray) -> np.ndarray:
+    return counts.flatten().to_numpy().view(np.uint16).reshape(len(counts), -1)
+
+
+def _differing_words(counts_a: np.ndarray, counts_b: np.ndarray) -> np.ndarray:
+    """The sum of all differences between two texts' counts, line by line.
+
+    This and the difference of their lengths add up to twice the edits between them at most."""
+    return (np.maximum(counts_a, counts_b) - np.minimum(counts_a, counts_b)).sum(1, dtype=np.int64)
+
+
+def _most_differing(words_a: np.ndarray, words_b: np.ndarray) -> np.ndarray:
+    """The most that ``_differing_words`` can be for alike texts of these lengths."""
+    return 2 * (1 - SIMILARITY) * np.maximum(words_a, words_b) + 1e-6 - np.abs(words_a - words_b)
 
 
 def _sketch_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -126,10 +142,15 @@ def _sketch_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             values, counts = candidate_keys(words)
             own = batch.slice(part.rows.start, part.rows.stop - part.rows.start)
             keys = pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(counts)).astype(np.int32)), pa.array(values.view(np.int64)))
-            bits = word_bits(words)
-            bits = pa.ListArray.from_arrays(pa.array(np.arange(len(own) + 1, dtype=np.int32) * bits.shape[1]), pa.array(bits.ravel()))
             yield pa.RecordBatch.from_arrays([own.column(ID), own.column(MARK), own.column("node"),
-                                              pa.array(np.diff(words.bounds).astype(np.int32)), bits, keys], [ID, MARK, "node", "words", "bits", "keys"])
+                                              pa.array(np.diff(words.bounds).astype(np.int32)), word_counts(words), keys], [ID, MARK, "node", "words", "counts", "keys"])
+
+
+def _finely_counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for part in w.texts(batch.column(TEXT)):
+            own = batch.column("node").slice(part.rows.start, part.rows.stop - part.rows.start)
+            yield pa.RecordBatch.from_arrays([own, word_counts(w.split(part), FINE_BINS)], ["node", "counts"])
 
 
 def _paired(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -149,7 +170,9 @@ def _paired(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _pairs_of_cells(rows: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
     key, cell, own, words, block, blocks = (rows.column(c).to_numpy() for c in ("key", "cell", "class", "words", "block", "blocks"))
-    bits = rows.column("bits").flatten().to_numpy().reshape(len(rows), -1)
+    counts = _unpacked(rows.column("counts"))
+    coarse = counts.reshape(len(rows), min(BINS, counts.shape[1]), -1).sum(2)
+    bits = np.packbits(np.hstack([coarse > level for level in range(LEVELS)]), axis=1).view(np.uint64)
     keys = [frozenset(k) for k in rows.column("keys").to_pylist()]
     ends = np.append(np.flatnonzero((key[1:] != key[:-1]) | (cell[1:] != cell[:-1])) + 1, len(rows))
     at = np.arange(len(rows))
@@ -161,23 +184,30 @@ def _pairs_of_cells(rows: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         a = np.repeat(at[first:last], after[first:last])
         b = a + 1 + np.arange(len(a)) - (before[a] - before[first])
         low, high = np.minimum(block[a], block[b]), np.maximum(block[a], block[b])
-        most = 2 * (1 - SIMILARITY) * np.maximum(words[a], words[b]) + 1e-6 - np.abs(words[a] - words[b])
+        most = _most_differing(words[a], words[b])
         chosen = (own[a] != own[b]) & (cell[a] == low * blocks[a] + high) & (most >= np.abs(words[a] - words[b]))
         a, b, most = a[chosen], b[chosen], most[chosen]
-        chosen = np.bitwise_count((bits[a] ^ bits[b]).view(np.uint64)).sum(1) <= most
-        a, b = a[chosen], b[chosen]
+        chosen = np.bitwise_count(bits[a] ^ bits[b]).sum(1) <= most
+        a, b, most = a[chosen], b[chosen], most[chosen]
         chosen = np.array([k == min(keys[i] & keys[j]) for k, i, j in zip(key[a].tolist(), a.tolist(), b.tolist())], bool)
-        yield pa.RecordBatch.from_arrays([rows.column("node").take(pa.array(x[chosen])) for x in (a, b)], ["a", "b"])
+        a, b, most = a[chosen], b[chosen], most[chosen]
+        for some in np.split(np.arange(len(a)), range(5_000, len(a), 5_000)):
+            near = some[_differing_words(counts[a[some]], counts[b[some]]) <= most[some]]
+            yield pa.RecordBatch.from_arrays([rows.column("node").take(pa.array(x[near])) for x in (a, b)], ["a", "b"])
         first = last
 
 
+def _weighed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        most = _most_differing(*(batch.column(f"words_{x}").to_numpy() for x in "ab"))
+        near = _differing_words(*(_unpacked(batch.column(f"counts_{x}")) for x in "ab")) <= most
+        yield pa.RecordBatch.from_arrays([batch.column("a"), batch.column("b"), pa.array(near)], ["a", "b", "near"])
+
+
 def _compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         alike = []
         for a, b in zip(batch.column("text_a").to_pylist(), batch.column("text_b").to_pylist()):
-            if a is None:   # their words alone show that they are unlike
-                alike.append(False)
-                continue
             a, b = a.encode().split(), b.encode().split()
             most = int(round((1 - SIMILARITY) * max(len(a), len(b)), 9))
             alike.append(banded_distance(a, b, most) is not None)
@@ -215,13 +245,6 @@ def connected(edges: DataFrame, folder: str) -> DataFrame:
         before = now
 
 
-def _may_be_alike(a: str, b: str) -> Column:
-    """Whether the lengths and word bits of two texts, in columns that end in ``a`` and ``b``, leave them a chance to be alike."""
-    words = F.col(f"words{a}"), F.col(f"words{b}")
-    differing = [F.bit_count(F.get(f"bits{a}", F.lit(i)).bitwiseXOR(F.get(f"bits{b}", F.lit(i)))) for i in range(BINS * LEVELS // 64)]
-    return reduce(Column.__add__, differing, F.abs(words[0] - words[1])) <= F.greatest(*words) * (2 * (1 - SIMILARITY)) + 1e-6
-
-
 def _led(groups: DataFrame, nodes: DataFrame, folder: str, turn: int) -> DataFrame:
     """Pairs (a, b) of each group's leader with the members that are not in its class yet.
 
@@ -238,28 +261,45 @@ def _led(groups: DataFrame, nodes: DataFrame, folder: str, turn: int) -> DataFra
     return met.select(F.greatest("node", "top.node").alias("a"), F.least("node", "top.node").alias("b")).distinct()
 
 
-def _still_apart(groups: DataFrame, nodes: DataFrame, bits: DataFrame, folder: str) -> DataFrame:
-    """All pairs (a, b) of candidates in different classes that may be alike, each once.
+def _still_apart(groups: DataFrame, nodes: DataFrame, counts: DataFrame, folder: str) -> DataFrame:
+    """All pairs (a, b) of candidates in different classes that may be alike by their word ``counts``, each once.
 
     Large groups are dealt in blocks, and each two blocks meet in a cell of their own, so no task gets a whole
     group.  Texts that share several groups are paired in the first of these."""
     members = groups.join(nodes.select("node", "low", "words"), "node")
     apart = members.groupBy("key").agg(F.min("low").alias("lowest"), F.max("low").alias("highest"), F.ceil(F.count("*") / BLOCK).alias("blocks"))
     members = _kept(members.join(apart.where("lowest != highest").select("key", "blocks"), "key"), f"{folder}/members")
-    own = members.groupBy("node").agg(F.collect_set("key").alias("keys")).join(bits, "node")
+    own = members.groupBy("node").agg(F.collect_set("key").alias("keys")).join(counts.toDF("node", "counts"), "node")
     members = members.join(own, "node").withColumn("block", F.expr("pmod(xxhash64(node), blocks)"))
     members = members.withColumn("cell", F.explode(F.expr("transform(sequence(0, blocks - 1), x -> least(x, block) * blocks + greatest(x, block))")))
-    cells = members.select("key", "cell", "node", F.xxhash64("low").alias("class"), "words", "block", "blocks", "bits", "keys")
+    cells = members.select("key", "cell", "node", F.xxhash64("low").alias("class"), "words", "block", "blocks", "counts", "keys")
     pairs = cells.repartition("key", "cell").sortWithinPartitions("key", "cell").mapInArrow(_paired, "a binary, b binary")
     return pairs.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
 
 
-def _aligned(pairs: DataFrame, texts: DataFrame, folder: str) -> DataFrame:
-    """The pairs with ``alike``: whether an alignment of their texts shows them to be near-duplicates."""
+def _with_both(pairs: DataFrame, nodes: DataFrame) -> DataFrame:
+    """The pairs with the columns of ``nodes`` for each of their ends, named ``_a`` and ``_b``."""
     for side in ("a", "b"):
-        pairs = pairs.join(texts.select(*[F.col(c).alias(f"{c}_{side}" if c != "node" else side) for c in texts.columns]), side)
-    ends = [F.when(_may_be_alike("_a", "_b"), F.col(f"{TEXT}_{side}")).alias(f"text_{side}") for side in ("a", "b")]
-    return _kept(pairs.select("a", "b", *ends).mapInArrow(_compared, "a binary, b binary, alike boolean"), folder)
+        pairs = pairs.join(nodes.select(*[F.col(c).alias(f"{c}_{side}" if c != "node" else side) for c in nodes.columns]), side)
+    return pairs
+
+
+def _aligned(pairs: DataFrame, texts: DataFrame, folder: str) -> DataFrame:
+    """The pairs with ``alike``: whether an alignment of their texts shows them to be near-duplicates.
+
+    ``pairs`` are read from storage.  Texts in none of them are left out before any text is shuffled, where
+    the pairs are few enough to be broadcast."""
+    ends = pairs.select(F.col("a").alias("node")).unionAll(pairs.select("b"))
+    texts = texts.select("node", F.col(TEXT).alias("text")).join(ends, "node", "left_semi")
+    return _kept(_with_both(pairs, texts).select("a", "b", "text_a", "text_b").mapInArrow(_compared, "a binary, b binary, alike boolean"), folder)
+
+
+def _tried(pairs: DataFrame, texts: DataFrame, folder: str, turn: int) -> DataFrame:
+    """As ``_aligned``, but pairs that their word counts show to be unlike are not aligned."""
+    both = _with_both(pairs, texts.select("node", "words", "counts")).select("a", "b", "words_a", "words_b", "counts_a", "counts_b")
+    weighed = _kept(both.mapInArrow(_weighed, "a binary, b binary, near boolean"), f"{folder}/weighed-{turn}")
+    near = _kept(weighed.where("near").select("a", "b"), f"{folder}/near-{turn}")
+    return _aligned(near, texts, f"{folder}/tried-{turn}").unionAll(weighed.where("not near"))
 
 
 def find_classes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -273,9 +313,9 @@ def find_classes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     """
     folder = new_run_folder(docs.sparkSession, "near_duplicates")
     texts = bare(docs, id_col, text_col).withColumn("node", F.unhex(F.md5(TEXT)))
-    rows = _kept(texts.mapInArrow(_sketch_rows, f"{ID} long, {MARK} long, node binary, words int, bits array<long>, keys array<long>"), f"{folder}/sketches")
+    rows = _kept(texts.mapInArrow(_sketch_rows, f"{ID} long, {MARK} long, node binary, words int, counts array<long>, keys array<long>"), f"{folder}/sketches")
     own = F.struct(F.col(ID).alias("id"), F.col(MARK).alias("mark"))
-    copies = rows.groupBy("node").agg(F.min(own).alias("first"), *[F.first(c).alias(c) for c in ("words", "bits", "keys")])
+    copies = rows.groupBy("node").agg(F.min(own).alias("first"), *[F.first(c).alias(c) for c in ("words", "counts", "keys")])
     copies = _kept(copies, f"{folder}/copies")
 
     keys = copies.select("node", F.explode("keys").alias("key"))
@@ -283,9 +323,9 @@ def find_classes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     groups = _kept(keys.join(several, "key"), f"{folder}/groups")
     nodes = copies.select("node", "words").join(groups.select("node").distinct(), "node")
     nodes = _kept(nodes.select("*", F.col("node").alias("low"), *[F.lit(0).alias(c) for c in ("met", "alike", "joined")]), f"{folder}/nodes-0")
-    first = copies.join(nodes.select("node"), "node").select("node", F.col("first.id").alias(ID), F.col("first.mark").alias(MARK), "words", "bits")
+    first = copies.join(nodes.select("node"), "node").select("node", F.col("first.id").alias(ID), F.col("first.mark").alias(MARK), "words", "counts")
     texts = texts.drop("node").join(first, [ID, MARK]).dropDuplicates([ID, MARK])
-    texts = _kept(texts.select("node", "words", "bits", TEXT), f"{folder}/texts")   # one text for each node that has a candidate
+    texts = _kept(texts.select("node", "words", "counts", TEXT), f"{folder}/texts")   # one text for each node that has a candidate
     unlike, turn = None, 0
     while True:
         turn += 1
@@ -293,7 +333,7 @@ def find_classes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
         pairs = _kept(pairs if unlike is None else pairs.join(unlike, ["a", "b"], "left_anti"), f"{folder}/pairs-{turn}")
         if pairs.isEmpty():
             break
-        tried = _aligned(pairs, texts, f"{folder}/tried-{turn}")
+        tried = _tried(pairs, texts, folder, turn)
         new = tried.where("not alike").select("a", "b")
         unlike = new if unlike is None else unlike.unionAll(new)
         nodes = _joined(nodes, tried, folder, turn)
@@ -302,8 +342,9 @@ def find_classes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
             groups = _kept(groups.join(apart.select("key"), "key"), f"{folder}/apart")
 
     if unlike is not None:
-        rest = _kept(_still_apart(groups, nodes, texts.select("node", "bits"), folder), f"{folder}/rest")
-        rest = rest.join(unlike, ["a", "b"], "left_anti")
+        counts = texts.select("node", TEXT).mapInArrow(_finely_counted, "node binary, counts array<long>")
+        rest = _kept(_still_apart(groups, nodes, counts, folder), f"{folder}/rest")
+        rest = _kept(rest.join(unlike, ["a", "b"], "left_anti"), f"{folder}/untried")
         nodes = _joined(nodes, _aligned(rest, texts, f"{folder}/tried-last"), folder, turn)
 
     lows = copies.join(nodes.select("node", "low"), "node", "left").withColumn("low", F.coalesce("low", "node"))
