@@ -26,9 +26,26 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
     return left.withColumn("n_chars", F.when(F.col("lines_removed") > 0, F.char_length("text")).otherwise(F.col("n_chars"))).select(*docs.columns)
 
 
+def shortened_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Id and text of the documents that lost lines, with their whole text (``version``).
+
+    Only the texts of ids whose text changed are joined.  An original counts if it holds all lines that are left."""
+    folder, originals = new_run_folder(spark, "shortened_documents"), spark.read.parquet(table_path(sf_dir, "documents"))
+    marks = [x.select("doc_id", F.xxhash64("text").alias(name)) for x, name in ((docs, "now"), (originals, "before"))]
+    marks[0].join(marks[1], "doc_id").where("now != before").select("doc_id").distinct().write.parquet(f"{folder}/ids")
+    ids = spark.read.schema(docs.select("doc_id").schema).parquet(f"{folder}/ids")
+    now = docs.select("doc_id", "text").join(ids, "doc_id", "left_semi")
+    before = originals.select("doc_id", F.col("text").alias("version")).join(ids, "doc_id", "left_semi")
+    both = now.join(before, "doc_id").where("text != version and size(array_except(split(text, '\\n'), split(version, '\\n'))) = 0")
+    both.write.parquet(f"{folder}/texts")
+    return spark.read.schema(both.schema).parquet(f"{folder}/texts")
+
+
 def keep_one_near_duplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group of near-duplicates."""
-    return near_duplicates.keep_one_of_each_class(docs)
+    """Keep the first document of each group of near-duplicates.
+
+    A near copy shares most lines with its original and has lost them by now, so whole texts count too."""
+    return near_duplicates.keep_one_of_each_class(docs, versions=shortened_documents(spark, docs, sf_dir))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -370,11 +370,30 @@ def _joined(nodes: DataFrame, tried: DataFrame, folder: str, turn: int) -> DataF
     return _kept(now, f"{folder}/nodes-{turn}")
 
 
+def _first_of_each_class(docs: DataFrame, versions: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """The names of the documents that come first in their class, where all versions of a document are in one class."""
+    folder = new_run_folder(docs.sparkSession, "near_duplicates")
+    texts = docs.select(f"`{id_col}`", f"`{text_col}`").unionAll(versions.select(f"`{id_col}`", "version"))
+    classes = find_classes(texts, id_col, text_col).select(ID, MARK, F.struct("class_id", "class_mark").alias("class"))
+    classes = _kept(classes, f"{folder}/classes")
+    links = named(versions, id_col, text_col).select(ID, MARK, F.xxhash64("version").alias("other"))
+    links = links.join(classes.withColumnRenamed("class", "a"), [ID, MARK]).select(ID, F.col("other").alias(MARK), "a")
+    links = links.join(classes.withColumnRenamed("class", "b"), [ID, MARK]).where("a != b")
+    merged = connected(links.select("a", "b"), f"{folder}/merged").withColumnRenamed("node", "class")
+    own = classes.join(bare(docs, id_col, text_col).select(ID, MARK), [ID, MARK], "left_semi").join(merged, "class", "left")
+    firsts = own.groupBy(F.coalesce("low", "class")).agg(F.min(F.struct(ID, MARK)).alias("first"))
+    return firsts.select(f"first.{ID}", f"first.{MARK}")
+
+
 @keeps_columns
-def keep_one_of_each_class(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def keep_one_of_each_class(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", versions: DataFrame | None = None) -> DataFrame:
     """The documents without those that are near-duplicates of an earlier one.
 
     The first document of each class stays, by id (NULL last).  Rows equal in id and text are
-    one document and stay or go together."""
-    first = find_classes(docs, id_col, text_col).where(f"{ID} = class_id and {MARK} = class_mark").select(ID, MARK)
+    one document and stay or go together.  ``versions`` names, by id and text, documents that had
+    another text (``version``) before; documents are near-duplicates if any of their texts are."""
+    if versions is None:
+        first = find_classes(docs, id_col, text_col).where(f"{ID} = class_id and {MARK} = class_mark").select(ID, MARK)
+    else:
+        first = _first_of_each_class(docs, versions, id_col, text_col)
     return named(docs, id_col, text_col).join(first, [ID, MARK], "left_semi").select(*[F.col(f"`{c}`") for c in docs.columns])

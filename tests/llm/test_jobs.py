@@ -134,6 +134,20 @@ def test_pipeline_drops_copies_with_every_fifth_word_changed(spark, tables):
     assert sorted(r.doc_id for r in corpus_pipeline.keep_one_near_duplicate(spark, rows, tables[0]).collect()) == [1, 3]
 
 
+def test_pipeline_drops_near_copies_that_lost_their_shared_lines(spark, tables, tmp_path):
+    docs = spark.read.parquet(os.path.join(tables[0], "documents.parquet"))
+    first = [[f"w{i}x{k}" for k in range(8)] for i in range(40)]
+    copy = [[f"y{i}", *line[1:]] if i % 8 < 2 else line for i, line in enumerate(first)]
+    other = [[f"z{i}x{k}" for k in range(8)] if i >= 20 else line for i, line in enumerate(first)]
+    texts = [(n, "\n".join(map(" ".join, lines))) for n, lines in enumerate((first, copy, other), 1)]
+    rows = docs.limit(0).unionByName(spark.createDataFrame(texts, "doc_id long, text string"), allowMissingColumns=True)
+    rows.write.parquet(str(tmp_path / "documents.parquet"))
+    left = corpus_pipeline.drop_repeated_lines(spark, spark.read.parquet(str(tmp_path / "documents.parquet")), str(tmp_path))
+    assert {r.doc_id: r.text.count("\n") + 1 for r in left.collect()} == {1: 40, 2: 10, 3: 20}
+    kept = corpus_pipeline.keep_one_near_duplicate(spark, left, str(tmp_path))
+    assert sorted(r.doc_id for r in kept.collect()) == [1, 3]
+
+
 def test_pipeline_runs_from_documents_to_tokens(spark, data_root):
     rows = corpus_pipeline.run(spark, os.path.join(data_root, "sf0.001"))
     assert {"doc_id", "tokens", "decoded_sha256"} <= set(rows.columns) and "text" not in rows.columns
