@@ -46,7 +46,8 @@ LEAST_WORDS = 5                                # with fewer, one changed word is
 BINS, FINE_BINS = 256, 2048                    # parts of all words whose occurrences are counted, for few pairs of a text and for many
 LEVELS = 8                                     # occurrences in each part that a first, quick test tells apart
 BLOCK = 500                                    # members of a group that meet those of another block in one task
-PAIRS_AT_A_TIME = 100_000
+SLICE_BYTES = 1 << 20                          # bytes of text that are sketched or counted at a time
+ROWS_AT_A_TIME, PAIRS_AT_A_TIME, COUNTED_AT_A_TIME = 2_000, 25_000, 1_000    # what a task pairs and compares in one step; bounds its memory
 SIZES = [(2, 8, 50), (SHINGLE, 40, np.inf)]    # words of a sequence, for texts from and below these numbers of words
 
 _FACTORS = np.random.default_rng(7).integers(1, 2**63, SKETCHES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -137,7 +138,7 @@ def _most_differing(words_a: np.ndarray, words_b: np.ndarray) -> np.ndarray:
 
 def _sketch_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for part in w.texts(batch.column(TEXT)):
+        for part in w.texts(batch.column(TEXT), SLICE_BYTES):
             words = w.split(part)
             values, counts = candidate_keys(words)
             own = batch.slice(part.rows.start, part.rows.stop - part.rows.start)
@@ -148,7 +149,7 @@ def _sketch_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _finely_counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for part in w.texts(batch.column(TEXT)):
+        for part in w.texts(batch.column(TEXT), SLICE_BYTES):
             own = batch.column("node").slice(part.rows.start, part.rows.stop - part.rows.start)
             yield pa.RecordBatch.from_arrays([own, word_counts(w.split(part), FINE_BINS)], ["node", "counts"])
 
@@ -156,7 +157,7 @@ def _finely_counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
 def _paired(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Pairs within each cell, whose rows follow one another; a cell may go on in the next batch."""
     left = None
-    for batch in batches:
+    for batch in (b.slice(first, ROWS_AT_A_TIME) for b in batches for first in range(0, len(b), ROWS_AT_A_TIME)):
         table = pa.Table.from_batches([batch] if left is None else [left, batch]).combine_chunks()
         last = (table.column("key")[-1], table.column("cell")[-1])
         same = pc.and_(pc.equal(table.column("key"), last[0]), pc.equal(table.column("cell"), last[1]))
@@ -191,7 +192,7 @@ def _pairs_of_cells(rows: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         a, b, most = a[chosen], b[chosen], most[chosen]
         chosen = np.array([k == min(keys[i] & keys[j]) for k, i, j in zip(key[a].tolist(), a.tolist(), b.tolist())], bool)
         a, b, most = a[chosen], b[chosen], most[chosen]
-        for some in np.split(np.arange(len(a)), range(5_000, len(a), 5_000)):
+        for some in np.split(np.arange(len(a)), range(COUNTED_AT_A_TIME, len(a), COUNTED_AT_A_TIME)):
             near = some[_differing_words(counts[a[some]], counts[b[some]]) <= most[some]]
             yield pa.RecordBatch.from_arrays([rows.column("node").take(pa.array(x[near])) for x in (a, b)], ["a", "b"])
         first = last
@@ -207,8 +208,8 @@ def _weighed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         alike = []
-        for a, b in zip(batch.column("text_a").to_pylist(), batch.column("text_b").to_pylist()):
-            a, b = a.encode().split(), b.encode().split()
+        for a, b in zip(batch.column("text_a"), batch.column("text_b")):    # one pair at a time: a batch can hold much text
+            a, b = a.as_py().encode().split(), b.as_py().encode().split()
             most = int(round((1 - SIMILARITY) * max(len(a), len(b)), 9))
             alike.append(banded_distance(a, b, most) is not None)
         yield pa.RecordBatch.from_arrays([batch.column("a"), batch.column("b"), pa.array(alike, pa.bool_())], ["a", "b", "alike"])

@@ -32,13 +32,17 @@ def mix(h: np.ndarray) -> np.ndarray:
 def _powers(base: np.uint64, n: int) -> np.ndarray:
     out = np.full(n, base, np.uint64)
     out[:1] = 1
-    return np.cumprod(out, dtype=np.uint64)
+    return np.cumprod(out, out=out)
 
 
 def range_hashes(values: np.ndarray, first: np.ndarray, last: np.ndarray) -> np.ndarray:
-    """Hash of ``values[first:last]`` for each pair of bounds, wherever it stands."""
+    """Hash of ``values[first:last]`` for each pair of bounds, wherever it stands.
+
+    There is a value for each byte of a text, so what is as long as ``values`` is reused, not copied."""
     sums = np.zeros(len(values) + 1, np.uint64)
-    np.cumsum(values * _powers(_BASE, len(values)), out=sums[1:])
+    sums[1:] = _powers(_BASE, len(values))
+    sums[1:] *= values
+    np.cumsum(sums, out=sums)
     return mix((sums[last] - sums[first]) * _powers(_INVERSE, len(values) + 1)[first] + (last - first).astype(np.uint64))
 
 
